@@ -9,5 +9,9 @@ class SchemaMismatch(ValueError):
     """A stored log has other field names or types than its declared schema."""
 
 
+class ProgressMismatch(ValueError):
+    """An output was not written under the given progress folder, so resuming would lose or repeat rows."""
+
+
 class OutOfOrder(ValueError):
     """A stream delivered offsets below those that the job has already passed."""

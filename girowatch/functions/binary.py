@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DOUBLE_BYTES = 8
 MAX_VARINT_BYTES = 5
 
 
@@ -11,9 +12,9 @@ def unsigned_at(data: Column, position: Column | int, length: int = 1) -> Column
     return F.conv(F.hex(F.substring(data, position, length)), 16, 10).try_cast("long")
 
 
-def little_endian_at(data: Column, position: int) -> Column:
+def little_endian_at(data: Column, position: Column | int) -> Column:
     """The 64 bits of the eight little-endian bytes at a position."""
-    reordered = F.concat(*(F.substring(data, position + index, 1) for index in reversed(range(8))))
+    reordered = F.concat(*(F.substring(data, position + index, 1) for index in reversed(range(DOUBLE_BYTES))))
     return F.conv(F.hex(reordered), 16, -10).try_cast("long")
 
 
@@ -50,3 +51,25 @@ def leading_varint(window: Column) -> Column:
 def unzigzag(number: Column) -> Column:
     """The signed number behind a zigzag code: 0, 1, 2, 3 stand for 0, -1, 1, -2."""
     return F.shiftright(number, 1).bitwiseXOR(-number.bitwiseAND(1))
+
+
+def big_endian_bytes(number: Column, length: int) -> Column:
+    """A number that fits the given count of bytes, most significant byte first."""
+    return F.unhex(F.lpad(F.hex(number), 2 * length, "0"))
+
+
+def double_bytes(value: Column) -> Column:
+    """The eight little-endian bytes of a double that is not null."""
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("long")
+    swapped = F.reflect(F.lit("java.lang.Long"), F.lit("reverseBytes"), bits).cast("long")
+    return big_endian_bytes(swapped, DOUBLE_BYTES)
+
+
+def varint_bytes(number: Column) -> Column:
+    """A number from 0 to 2^35 - 1 in groups of seven bits, lowest first; a set top bit means that more follow."""
+    parts = []
+    for index in range(MAX_VARINT_BYTES):
+        rest = F.shiftright(number, 7 * index)
+        byte = big_endian_bytes(F.when(rest > 0x7F, rest.bitwiseAND(0x7F) + 0x80).otherwise(rest), 1)
+        parts.append(F.when(rest > 0, byte).otherwise(b"") if index else byte)
+    return F.concat(*parts)

@@ -1,13 +1,14 @@
 """Groups of clients that are connected, with or without regard to direction."""
 
 from functools import reduce
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from girowatch.graph.network import both_ways, name_groups, number_clients, settle
+from girowatch.graph.network import both_ways, name_groups, settle
 from girowatch.operators.joins import lookup
-from girowatch.sources.scratch import Stored, materialize, store
+from girowatch.sources.scratch import Stored, store
 from girowatch.sources.tables import no_rows
 
 # Trimming goes on as long as a pass leaves at most this share of the edges.
@@ -20,8 +21,8 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
     This is the alternating large-star, small-star method of Kiveris et al. (2014). It rewires the edges
     until each component is a star around its least node, in about log n passes, and never adds an edge.
     """
-    links = store(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     src, dst, least = F.col("src"), F.col("dst"), F.col("least")
+    links = store(edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")).distinct())
     while True:
         around = both_ways(links.rows)
         ranges = around.groupBy("src").agg(F.min("dst").alias("least"), F.max("dst").alias("greatest"))
@@ -35,8 +36,7 @@ def connected_nodes(edges: DataFrame) -> DataFrame:
         small = lookup(large, large.groupBy("src").agg(F.min("dst").alias("least")), ["src"]).select(
             F.when(dst == least, src).otherwise(dst).alias("src"), least.alias("dst")
         )
-        outdated, links = links, store(small.distinct())
-        outdated.discard()
+        links = store(small.distinct(), replacing=links)
         neighbours.discard()
 
 
@@ -48,50 +48,48 @@ def linked_groups(edges: DataFrame) -> DataFrame:
 def rings(edges: DataFrame) -> DataFrame:
     """Each client that can reach another and be reached back, with the name and size of its ring.
 
-    Every node learns the least node that reaches it and the least that it reaches. Where the two agree, the
-    node is in that one's ring. A ring's members share both labels, so edges between different labels are
-    dropped and all remaining parts are searched again, side by side.
+    Every node learns the busiest node that reaches it and the busiest that it reaches. Where the two agree,
+    the node is in that one's ring. A ring's members share both labels, so edges between different labels are
+    dropped and all remaining parts are searched again, side by side. Labels travel one edge per pass, and
+    busy nodes are few edges away from all others.
     """
-    network = number_clients(edges.select("src", "dst").distinct())
-    found = [no_rows(edges.sparkSession, "node bigint, group bigint")]
-    remaining = _trim(network.edges)
+    found = [no_rows(edges.sparkSession, "client string, group string")]
+    remaining = _trim(edges.select("src", "dst").distinct())
     while remaining.figures["size"]:
-        labels = _least_relatives(remaining.rows)
+        labels = _busiest_relatives(remaining.rows)
         in_ring = F.col("upstream") == F.col("downstream")
-        found.append(labels.where(in_ring).select("node", F.col("upstream").alias("group")))
+        found.append(labels.where(in_ring).select(F.col("node").alias("client"), F.col("upstream").alias("group")))
         open_labels = labels.where(~in_ring)
         leaving = lookup(remaining.rows, open_labels.withColumnRenamed("node", "src"), ["src"])
         alike = lookup(leaving, open_labels.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"], "semi")
-        remaining = _trim(materialize(alike.select("src", "dst")))
-    members = network.clients.join(reduce(DataFrame.unionByName, found), "node")
+        remaining = _trim(alike.select("src", "dst"))
+    members = reduce(DataFrame.unionByName, found)
     return name_groups(members, "ring_name", "ring_size").where(F.col("ring_size") > 1)
 
 
 def _trim(edges: DataFrame) -> Stored:
     """Drop edges that start where none ends or end where none starts, since they lie on no cycle."""
-    size = None
-    while True:
+    kept, size_before = store(edges, size=F.count("*")), inf
+    while 0 < kept.figures["size"] <= _WORTH_TRIMMING * size_before:
+        edges, size_before = kept.rows, kept.figures["size"]
         fed = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), ["src"], "semi")
-        kept = store(lookup(fed, edges.select(F.col("src").alias("dst")).distinct(), ["dst"], "semi"), size=F.count("*"))
-        if not kept.figures["size"] or (size is not None and kept.figures["size"] > _WORTH_TRIMMING * size):
-            return kept
-        edges, size = kept.rows, kept.figures["size"]
+        leading_on = lookup(fed, edges.select(F.col("src").alias("dst")).distinct(), ["dst"], "semi")
+        kept = store(leading_on, replacing=kept, size=F.count("*"))
+    return kept
 
 
-def _least_relatives(edges: DataFrame) -> DataFrame:
-    """The least node ``upstream`` and ``downstream`` of each node, itself included."""
+def _busiest_relatives(edges: DataFrame) -> DataFrame:
+    """The node with the most edges ``upstream`` and ``downstream`` of each node, itself included."""
     steps = both_ways(edges).withColumnRenamed("src", "node")
     keys = ["forward", "node"]
 
-    def offers(improved: DataFrame, known: DataFrame) -> DataFrame:
-        to_neighbours = lookup(steps, improved, keys).select("forward", F.col("dst").alias("node"), "value")
-        # A node also takes the label of its label, so that a long chain needs only about log n passes.
-        followers = known.select("forward", F.col("node").alias("follower"), F.col("value").alias("node"))
-        to_followers = lookup(followers, improved, keys).select("forward", F.col("follower").alias("node"), "value")
-        return to_neighbours.unionByName(to_followers)
-
-    start = steps.select("forward", F.explode(F.array("node", "dst")).alias("node")).withColumn("value", F.col("node"))
-    forward, value = F.col("forward"), F.col("value")
-    return settle(start, keys, offers).groupBy("node").agg(
-        F.min(F.when(forward, value)).alias("upstream"), F.min(F.when(~forward, value)).alias("downstream")
+    def offers(improved: DataFrame) -> DataFrame:
+        return lookup(steps, improved, keys).select("forward", F.col("dst").alias("node"), "value")
+
+    # Ties go by hash, not by name, so that a chain of rings is cut at random places and halves on average.
+    precedence = F.struct((-F.count("*")).alias("idleness"), F.xxhash64("node").alias("lot"), "node")
+    own = steps.groupBy("node").agg(precedence.alias("value"))
+    forward, label = F.col("forward"), F.col("value.node")
+    return settle(own.withColumn("forward", F.explode(F.lit([True, False]))), keys, offers).groupBy("node").agg(
+        F.min(F.when(forward, label)).alias("upstream"), F.min(F.when(~forward, label)).alias("downstream")
     )

@@ -3,14 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.operators.joins import lookup
-from girowatch.operators.ordered import row_count, running
 from girowatch.operators.records import between_clients
 from girowatch.sources.scratch import materialize, store
 
+HASH_BITS = 56
+
 
 def edges_of(transfers: DataFrame, *keep: str) -> DataFrame:
     """One edge per transfer between two clients, from the debtor to the credit party."""
@@ -36,14 +37,27 @@ class NumberedNetwork:
 
 
 def number_clients(edges: DataFrame) -> NumberedNetwork:
-    """Number the clients in an order that looks random but depends on their names alone."""
-    edges = materialize(edges)
-    names = materialize(edges.select(F.explode(F.array("src", "dst")).alias("client")).distinct())
-    shuffled = names.withColumn("lot", F.xxhash64("client"))
-    clients = materialize(running(shuffled, [], ["lot", "client"], node=row_count()).drop("lot"))
+    """Number the clients in an order that looks random but depends on their names alone.
+
+    A number is a hash of the name, followed by the name's place among those with the same hash. That place
+    is 0 for all but a handful even of billions of names, so the edges need to be joined to those few only.
+    """
+    spare_bits = 64 - HASH_BITS
+
+    def hashed(name: str) -> Column:
+        return F.shiftleft(F.xxhash64(name), spare_bits)
+
+    names = edges.select(F.explode(F.array("src", "dst")).alias("client")).distinct()
+    place = F.row_number().over(Window.partitionBy(hashed("client")).orderBy("client")) - 1
+    placed = store(names.withColumn("place", place), last_place=F.max("place"))
+    last_place = placed.figures["last_place"] or 0
+    if last_place >= 2**spare_bits:
+        raise ValueError(f"{last_place + 1} names share one hash, which cannot be chance")
+    displaced = materialize(placed.rows.where(F.col("place") > 0)) if last_place else placed.rows.limit(0)
     for end in ("src", "dst"):
-        edges = lookup(edges, clients.withColumnRenamed("client", end), [end]).drop(end).withColumnRenamed("node", end)
-    return NumberedNetwork(clients, materialize(edges))
+        joined = lookup(edges, displaced.withColumnRenamed("client", end), [end], "left")
+        edges = joined.withColumn(end, hashed(end) + F.zeroifnull("place")).drop("place")
+    return NumberedNetwork(placed.rows.select("client", (hashed("client") + F.col("place")).alias("node")), edges)
 
 
 def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
@@ -52,23 +66,19 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     return lookup(members, groups, ["group"]).select("client", name, size)
 
 
-def settle(start: DataFrame, keys: Sequence[str], offers: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def settle(start: DataFrame, keys: Sequence[str], offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keep the least ``value`` per key, asking for more offers until none is an improvement.
 
-    ``offers`` gets the rows that improved in the last pass, and all rows.
+    ``offers`` gets only the rows that improved in the last pass.
     """
-    candidates = start.withColumn("is_offer", F.lit(True))
+    best = F.min("value")
+    improved = ~best.eqNullSafe(F.min(F.when(F.isnotnull("improved"), F.col("value"))))
+    columns = [best.alias("value"), improved.alias("improved")]
+    candidates = start.withColumn("improved", F.lit(None).cast("boolean"))
     state = None
     while True:
-        best = candidates.groupBy(*keys).agg(
-            F.min("value").alias("value"), F.min(F.when(~F.col("is_offer"), F.col("value"))).alias("before")
-        )
-        marked = best.select(*keys, "value", (~F.col("value").eqNullSafe(F.col("before"))).alias("improved"))
-        outdated, state = state, store(marked, improvements=F.count_if("improved"))
-        if outdated is not None:
-            outdated.discard()
-        known = state.rows.drop("improved")
+        state = store(candidates.groupBy(*keys).agg(*columns), replacing=state, improvements=F.count_if("improved"))
         if not state.figures["improvements"]:
-            return known
-        offered = offers(state.rows.where("improved").drop("improved"), known)
-        candidates = known.withColumn("is_offer", F.lit(False)).unionByName(offered.withColumn("is_offer", F.lit(True)))
+            return state.rows.drop("improved")
+        offered = offers(state.rows.where("improved").drop("improved"))
+        candidates = state.rows.unionByName(offered, allowMissingColumns=True)

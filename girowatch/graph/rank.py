@@ -1,57 +1,86 @@
-"""Weighted PageRank over the flow of money."""
+"""Weighted PageRank over the flow of money.
+
+Each step joins the clients' accounts to their outgoing routes and sums what arrives, in one shuffle. A
+client with very many payers is absorbed by the partial sums. One with very many payees is given relays,
+extra accounts that each serve a part of those payees, so no key of the join is large either.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_payment
-from girowatch.graph.network import edges_of, number_clients
+from girowatch.graph.network import NumberedNetwork, edges_of, number_clients
 from girowatch.operators.joins import lookup
 from girowatch.sources.scratch import materialize, store
 
-# Steps that share one plan, and with it one shuffle or broadcast of the edges.
-_STEPS_PER_PASS = 8
+PAYEES_PER_RELAY = 65_536
+
+# Steps that share one plan, and with it one shuffle of the routes.
+_STEPS_PER_PASS = 6
 
 
-def money_rank(transfers: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
+def money_rank(
+    transfers: DataFrame, damping: float = 0.85, tolerance: float = 0.0005, payees_per_relay: int = PAYEES_PER_RELAY
+) -> DataFrame:
     """Each client's share of a flow that follows payments in proportion to their amounts; the scores sum to 1.
 
-    Every client starts with one unit ``pending``. A step books what is pending as ``held`` and passes the
-    damped part of it on to the payees. Once nobody has more than ``tolerance`` pending, what is still to come
-    is at most that fraction of the full result, for every client; so each score is that accurate. Clients
-    below the tolerance pass nothing on, which makes the later steps cheap.
+    Changes fade at least as fast as the damping, so the largest relative change of a pass gives an estimate
+    of all that is still to come. The passes end when that is within ``tolerance`` for every client. Spreading
+    the scores of clients who pay nobody over everyone would only scale the result, so it is left to the end.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and the tolerance positive")
-    paid = edges_of(transfers.where(is_payment()), "amount").groupBy("src", "dst").agg(F.sum("amount").alias("paid"))
-    network = number_clients(paid)
-    spent = network.edges.groupBy("src").agg(F.sum("paid").alias("spent"))
-    onward = lookup(network.edges, spent, ["src"]).select("src", "dst", (damping * (F.col("paid") / F.col("spent"))).alias("share"))
-    # An edge without a share carries a client's own account into the next step.
-    nodes = network.clients.select(F.col("node").alias("src"))
-    routes = materialize(onward.unionByName(nodes.withColumn("dst", F.col("src")), allowMissingColumns=True))
-
-    accounts = nodes.withColumns({"held": F.lit(0.0), "pending": F.lit(1.0)})
+    network = number_clients(edges_of(transfers.where(is_payment()), "amount"))
+    routes = store(_routes(network, damping, payees_per_relay), relays=F.max("relay"))
+    # Money that goes through a relay is damped only at every other step.
+    fading = damping ** (_STEPS_PER_PASS / (2 if routes.figures["relays"] else 1))
+    step = _stepper(routes.rows, damping)
+    score, before = F.col("score"), F.col("before")
+    figures = {"change": F.max(F.abs(score / before - 1)), "total": F.sum(F.when(F.col("relay") == 0, score))}
+
+    accounts = network.clients.selectExpr("node", "0 AS relay", "1D AS score")
     state = None
-    while state is None or (state.figures["most_pending"] or 0) > tolerance:
+    while state is None or (state.figures["change"] or 0) * fading / (1 - fading) > tolerance:
+        accounts = accounts.withColumn("before", score)
         for _ in range(_STEPS_PER_PASS):
-            accounts = _step(accounts, routes, tolerance)
-        outdated, state = state, store(accounts, most_pending=F.max("pending"), total=F.sum(F.col("held") + F.col("pending")))
+            accounts = step(accounts)
+        state = store(accounts, replacing=state, **figures)
         accounts = state.rows
-        if outdated is not None:
-            outdated.discard()
-    score = (F.col("held") + F.col("pending")) / F.lit(state.figures["total"])
-    return network.clients.join(accounts.withColumnRenamed("src", "node"), "node").select("client", score.alias("score"))
-
-
-def _step(accounts: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame:
-    pending, is_own = F.col("pending"), F.isnull("share")
-    moving = F.when(pending > tolerance, pending).otherwise(0.0)
-    return (
-        lookup(routes, accounts, ["src"])
-        .where(is_own | (pending > tolerance))
-        .groupBy(F.col("dst").alias("src"))
-        .agg(
-            F.sum(F.when(is_own, F.col("held") + moving)).alias("held"),
-            F.sum(F.when(is_own, pending - moving).otherwise(moving * F.col("share"))).alias("pending"),
-        )
-    )
+    share = score / F.lit(state.figures["total"])
+    return network.clients.join(accounts.where(F.col("relay") == 0), "node").select("client", share.alias("score"))
+
+
+def _routes(network: NumberedNetwork, damping: float, payees_per_relay: int) -> DataFrame:
+    """The ``share`` of an account's score that goes to each other account. A client's own is relay 0.
+
+    A route without a share leads from each client to itself, and brings the part that everyone gets.
+    """
+    paid = materialize(network.edges.groupBy("src", "dst").agg(F.sum("amount").alias("paid")))
+    relays = F.when(F.count("*") > payees_per_relay, F.ceil(F.count("*") / payees_per_relay)).cast("int")
+    payers = paid.groupBy("src").agg(F.sum("paid").alias("spent"), relays.alias("relays"))
+    own = F.lit(0)
+    serving = F.coalesce(F.pmod(F.hash("dst"), "relays") + 1, own)
+    share = damping * (F.col("paid") / F.col("spent"))
+    to_payees = lookup(paid, payers, ["src"]).select("src", serving, "dst", own, share)
+    to_relays = payers.select("src", own, "src", F.explode(F.sequence(F.lit(1), "relays")), F.lit(1.0))
+    to_self = network.clients.select("node", own, "node", own, F.lit(None))
+    return to_payees.union(to_relays).union(to_self).toDF("node", "relay", "to_node", "to_relay", "share")
+
+
+def _stepper(routes: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    is_own = F.isnull("share")
+    target = [F.col("to_node").alias("node"), F.col("to_relay").alias("relay")]
+    arrivals = [
+        F.sum(F.when(is_own, 1 - damping).otherwise(F.col("score") * F.col("share"))).alias("score"),
+        F.max(F.when(is_own, F.col("before"))).alias("before"),
+    ]
+    # Spark would infer this filter for all steps but the last, which could then not share their shuffle.
+    routes = routes.where(F.isnotnull("to_node") & F.isnotnull("to_relay"))
+
+    def step(accounts: DataFrame) -> DataFrame:
+        # The accounts are already partitioned by the last step, and a hash join spares sorting the routes.
+        return routes.join(accounts.hint("shuffle_hash"), ["node", "relay"]).groupBy(*target).agg(*arrivals)
+
+    return step

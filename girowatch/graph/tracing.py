@@ -19,7 +19,7 @@ def exposure_hops(transfers: DataFrame, verdicts: DataFrame, threshold: float =
     frauds = big_amounts(transfers, threshold).join(verdicts.where("is_fraud"), list(POSITION), "semi")
     steps = materialize(edges_of(transfers).distinct().withColumnRenamed("src", "client"))
 
-    def one_hop_further(reached: DataFrame, _: DataFrame) -> DataFrame:
+    def one_hop_further(reached: DataFrame) -> DataFrame:
         further = F.col("value").withField("hops", F.col("value.hops") + 1)
         return lookup(steps, reached, ["client"]).select(F.col("dst").alias("client"), further.alias("value"))
 
@@ -44,9 +44,11 @@ def tainted_clients(transfers: DataFrame, verdicts: DataFrame, minimum: float =
     def arrivals(tainted: DataFrame) -> DataFrame:
         return tainted.select(F.col("credit").alias("client"), F.col("ts").alias("value"))
 
-    def passed_on(reached: DataFrame, _: DataFrame) -> DataFrame:
+    def passed_on(reached: DataFrame) -> DataFrame:
         return arrivals(lookup(carriers, reached, ["client"]).where(after_taint))
 
     first_tainted = settle(arrivals(carriers.where("is_fraud")), ["client"], passed_on)
     tainted = lookup(carriers, first_tainted, ["client"], "left").where(F.col("is_fraud") | after_taint)
-    return arrivals(tainted).groupBy("client").agg(F.min("value").alias("tainted_at"), F.count("*").alias("tainted_transfers"))
+    return arrivals(tainted).groupBy("client").agg(
+        F.min("value").alias("tainted_at"), F.count("*").alias("tainted_transfers")
+    )

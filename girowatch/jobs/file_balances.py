@@ -4,41 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_bookable
-from girowatch.jobs.intake import FileIntake
-from girowatch.jobs.publishing import refuse_bad_lines, set_aside
+from girowatch.jobs.intake import FileLedger, set_aside
 from girowatch.operators.balances import postings
 from girowatch.operators.lines import TRANSFER_LINES, good_lines, parse_transfer_lines
 from girowatch.sources.tables import KeyedTable
 from girowatch.sources.text_files import as_lines
 
 
-def _parse_for_booking(lines: DataFrame) -> DataFrame:
-    """An amount that can be read but not booked, such as NaN, makes a line bad here too."""
-    reason = F.coalesce("reason", F.when(~is_bookable("payload.amount"), "unbookable_amount"))
-    return parse_transfer_lines(lines).withColumn("reason", reason)
-
-
-def _movements(parsed: DataFrame) -> DataFrame:
-    entries = postings(good_lines(parsed).select("file_name", "payload.*"))
-    return entries.groupBy("client").agg(F.sum("amount").alias("amount"), F.count_distinct("file_name").alias("file_count"))
+def file_balance_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each client's exact balance, and the number of files that contributed to it."""
+    return KeyedTable(spark, path, "client string, amount decimal(38,2), file_count bigint", keys=["client"])
 
 
 def merge_transfer_files(
-    spark: SparkSession, files: DataFrame | str, balances: str, progress: str, quarantine: str | None = None
+    spark: SparkSession, files: DataFrame | str, balances: str, quarantine: str | None = None
 ) -> KeyedTable:
     """Add the files that were not applied before to a table of balances, rewriting only the clients in them."""
-    table = KeyedTable(spark, balances, "client string, amount decimal(38,2), file_count bigint", keys=["client"])
+    table = file_balance_table(spark, balances)
+    batch_id, lines = FileLedger(table.changes).begin_load(as_lines(spark, files))
+    parsed = _parse_for_booking(lines)
+    set_aside(parsed, TRANSFER_LINES, quarantine)
+    known = table.read().select("client", F.struct("amount", "file_count").alias("before"))
+    sums = {name: F.col(name) + F.zeroifnull(F.col("before")[name]) for name in ("amount", "file_count")}
+    table.upsert(batch_id, _movements(parsed).join(known, "client", "left").withColumns(sums))
+    return table
 
-    def merge(lines: DataFrame, load: int) -> None:
-        parsed = _parse_for_booking(lines)
-        set_aside(parsed, TRANSFER_LINES, quarantine, load)
-        known = table.read().select("client", F.struct("amount", "file_count").alias("before"))
-        sums = {name: F.col(name) + F.zeroifnull(F.col("before")[name]) for name in ("amount", "file_count")}
-        table.upsert(load, _movements(parsed).join(known, "client", "left").withColumns(sums))
 
-    def check(lines: DataFrame) -> None:
-        if quarantine is None:
-            refuse_bad_lines(_parse_for_booking(lines), TRANSFER_LINES)
+def _parse_for_booking(lines: DataFrame) -> DataFrame:
+    """An amount that can be read but not booked, such as NaN, makes a line bad here too."""
+    reason = F.coalesce("reason", F.when(~is_bookable("payload.amount"), "unbookable_amount"))
+    return parse_transfer_lines(lines).withColumn("reason", reason)
 
-    FileIntake(spark, progress).accept(as_lines(spark, files), merge, check)
-    return table
+
+def _movements(parsed: DataFrame) -> DataFrame:
+    entries = postings(good_lines(parsed).select("file_name", "payload.*"))
+    return entries.groupBy("client").agg(
+        F.sum("amount").alias("amount"), F.count_distinct("file_name").alias("file_count")
+    )

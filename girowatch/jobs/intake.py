@@ -1,45 +1,49 @@
-"""Applying each delivered file exactly once, however often it is offered and wherever a load breaks off."""
-
-from collections.abc import Callable
+"""Checking delivered files and applying each of them once, however often it is offered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girowatch.operators.joins import lookup
-from girowatch.operators.lines import with_read_time
+from girowatch.operators.lines import LineFormat, bad_lines
+from girowatch.operators.records import fail_on_any
 from girowatch.sources.tables import AppendTable
 
 
-class FileIntake:
-    """Numbered loads of lines, and the record of which files have been applied.
+def line_quarantine(spark: SparkSession, quarantine: str, line_format: LineFormat) -> AppendTable:
+    """The lines of one format that were set aside for repair."""
+    columns = "source string, line_no bigint, file_name string, raw_line string, reason string"
+    return AppendTable(spark, f"{quarantine}/{line_format.source}", columns)
+
+
+def set_aside(parsed: DataFrame, line_format: LineFormat, quarantine: str | None) -> None:
+    """Add the bad lines to the quarantine, unless an earlier attempt did; without one, fail if there are any."""
+    bad = bad_lines(parsed, line_format.source)
+    if quarantine is None:
+        fail_on_any(bad, "a line cannot be loaded")
+        return
+    table = line_quarantine(parsed.sparkSession, quarantine, line_format)
+    identity = ["file_name", "raw_line"]
+    table.append(table.next_batch(), lookup(bad, table.read().select(*identity).distinct(), identity, "anti"))
+
 
-    A load is first stored whole, then applied, then recorded. One that was stored but not recorded is
-    applied again, under the same number, before anything new is accepted; so ``apply`` must ignore a number
-    that it has seen, as the tables of this library do.
+class FileLedger:
+    """The record, kept inside a table's folder, of the files behind each of its batches.
+
+    A load's files are noted before the table is written, but count as applied only once the table holds
+    that batch. The table's own atomic write thus commits both, and a load that broke off counts for nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.loads = AppendTable(spark, f"{path}/loads", "line_no bigint, file_name string, raw_line string, read_at timestamp")
-        self.applied = AppendTable(spark, f"{path}/applied_files", "file_name string, line_count bigint")
-
-    def accept(
-        self,
-        offered: DataFrame,
-        apply: Callable[[DataFrame, int], object],
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Apply the lines of the files not applied before. ``check`` may refuse them before anything is stored."""
-        self._finish(apply)
-        new = lookup(offered, self.applied.read().select("file_name"), ["file_name"], "anti")
-        if new.isEmpty():
-            return
-        if check is not None:
-            check(new)
-        self.loads.append(self.loads.next_batch(), with_read_time(new))
-        self._finish(apply)
-
-    def _finish(self, apply: Callable[[DataFrame, int], object]) -> None:
-        for load in sorted(set(self.loads.batches()) - set(self.applied.batches())):
-            lines = self.loads.read([load])
-            apply(lines, load)
-            self.applied.append(load, lines.groupBy("file_name").agg(F.count("*").alias("line_count")))
+    def __init__(self, target: AppendTable):
+        self._target = target
+        self._notes = AppendTable(target.spark, f"{target.path}/_files", "file_name string, line_count bigint")
+
+    def applied(self) -> DataFrame:
+        """The ``file_name`` and ``line_count`` of each applied file, and the ``batch`` that it went into."""
+        return self._notes.read(sorted(set(self._notes.batches()) & set(self._target.batches())), numbered=True)
+
+    def begin_load(self, offered: DataFrame) -> tuple[int, DataFrame]:
+        """Note the files not applied yet. Returns the batch number to write them under, and their lines."""
+        new = lookup(offered, self.applied().select("file_name"), ["file_name"], "anti")
+        batch_id = max(self._notes.next_batch(), self._target.next_batch())
+        self._notes.append(batch_id, new.groupBy("file_name").agg(F.count("*").alias("line_count")))
+        return batch_id, new

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from girowatch.operators.changelog import compact, first_records
-from girowatch.operators.frames import TRANSFER_SCHEMA_ID, decode_frames
+from girowatch.operators.frames import TRANSFER_FRAMES, WireFormat, decode_frames
 from girowatch.operators.records import fail_on_any, field_report
 from girowatch.schemas import BALANCE_LOG, ENVELOPE, FRAME_LOG, TRANSFER_LOG, USER_LOG
 from girowatch.sources.logs import read_log, require_schema
@@ -33,17 +33,17 @@ def check_logs(spark: SparkSession, logs: dict[str, tuple[str, StructType]], str
 
 
 def decode_frame_log(
-    spark: SparkSession, frame_log: str, quarantine: str | None = None, schema_id: int = TRANSFER_SCHEMA_ID
+    spark: SparkSession, frame_log: str, quarantine: str | None = None, wire: WireFormat = TRANSFER_FRAMES
 ) -> DataFrame:
     """Decode a log of wire frames. Unreadable ones fail the job, unless they can go to a quarantine, intact."""
-    is_readable = F.col("status") == "ok"
-    decoded = decode_frames(read_log(spark, frame_log, FRAME_LOG), schema_id)
-    decoded = materialize(decoded.withColumn("frame", F.when(~is_readable, F.col("frame"))))
-    unreadable = decoded.where(~is_readable).drop("payload")
+    is_unreadable = ~wire.is_readable()
+    decoded = decode_frames(read_log(spark, frame_log, FRAME_LOG), wire)
+    decoded = materialize(decoded.withColumn("frame", F.when(is_unreadable, F.col("frame"))))
+    unreadable = decoded.where(is_unreadable).drop("payload")
     if quarantine is None:
         fail_on_any(unreadable, "a frame cannot be read")
     else:
-        unreadable.write.mode("append").parquet(f"{quarantine}/transfer_frames")
+        unreadable.write.mode("append").parquet(f"{quarantine}/{wire.source}")
     return decoded.drop("frame")
 
 
@@ -57,7 +57,9 @@ def compact_log(spark: SparkSession, log: str, compacted: str, schema: StructTyp
     return survivors
 
 
-def peek(spark: SparkSession, log: str, schema: StructType = TRANSFER_LOG, count: int = 20, echo: bool = False) -> DataFrame:
+def peek(
+    spark: SparkSession, log: str, schema: StructType = TRANSFER_LOG, count: int = 20, echo: bool = False
+) -> DataFrame:
     """The first records of a log by event time. With ``echo``, also print the key and value of each."""
     first = first_records(read_log(spark, log, schema), count)
     if echo:

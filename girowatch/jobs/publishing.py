@@ -4,19 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from girowatch.jobs.intake import FileLedger, line_quarantine, set_aside
 from girowatch.operators.lines import (
     TRANSFER_LINES,
     USER_LINES,
     LineFormat,
-    bad_lines,
     before_first_failure,
     file_summaries,
     good_lines,
 )
-from girowatch.operators.records import fail_on_any
 from girowatch.sources.logs import PARTITIONS, PublishedLog
 from girowatch.sources.scratch import materialize
-from girowatch.sources.tables import AppendTable
 from girowatch.sources.text_files import as_lines
 
 
@@ -26,48 +24,21 @@ def line_log(spark: SparkSession, path: str, line_format: LineFormat, partitions
     return PublishedLog(spark, path, schema, partitions)
 
 
-def line_quarantine(spark: SparkSession, quarantine: str, line_format: LineFormat) -> AppendTable:
-    """The lines of one format that were set aside for repair."""
-    columns = "source string, line_no bigint, file_name string, raw_line string, reason string"
-    return AppendTable(spark, f"{quarantine}/{line_format.source}", columns)
-
-
-def refuse_bad_lines(parsed: DataFrame, line_format: LineFormat) -> None:
-    """Raise ``BadRecords`` if any line cannot be loaded."""
-    fail_on_any(bad_lines(parsed, line_format.source), "a line cannot be loaded")
-
-
-def set_aside(parsed: DataFrame, line_format: LineFormat, quarantine: str | None, load: int) -> None:
-    """Write the bad lines of a load to the quarantine; without one, fail if there are any."""
-    if quarantine is None:
-        refuse_bad_lines(parsed, line_format)
-    else:
-        table = line_quarantine(parsed.sparkSession, quarantine, line_format)
-        table.append(load, bad_lines(parsed, line_format.source))
-
-
-def _line_sequence(lines: DataFrame) -> Column:
-    """Offsets follow from line numbers, so publishing neither sorts nor shuffles."""
-    return F.col("line_no") - (lines.agg(F.min("line_no")).first()[0] or 0)
-
-
-def publish_lines(
-    lines: DataFrame, line_format: LineFormat, log: PublishedLog, quarantine: str | None = None, load: int | None = None
-) -> PublishedLog:
-    """Publish the good lines and set the bad ones aside. Repeating a numbered ``load`` changes nothing."""
-    load = log.next_batch() if load is None else load
-    parsed = line_format.parse(lines)
-    set_aside(parsed, line_format, quarantine, load)
-    log.publish(load, good_lines(parsed), _line_sequence(lines))
-    return log
-
-
 def publish_user_files(
-    spark: SparkSession, files: DataFrame | str, user_log: str, quarantine: str | None = None, partitions: int = PARTITIONS
+    spark: SparkSession,
+    files: DataFrame | str,
+    user_log: str,
+    quarantine: str | None = None,
+    partitions: int = PARTITIONS,
+    new_only: bool = False,
 ) -> PublishedLog:
-    """Publish the users in ``name;city`` files to the user log, keyed by name."""
+    """Publish the users in ``name;city`` files to the user log, keyed by name.
+
+    A bad line fails the job before anything is published, unless there is a ``quarantine`` for it. With
+    ``new_only``, the names of the files are recorded, and files whose names are on record are skipped.
+    """
     log = line_log(spark, user_log, USER_LINES, partitions)
-    return publish_lines(as_lines(spark, files), USER_LINES, log, quarantine)
+    return _publish(as_lines(spark, files), USER_LINES, log, quarantine, new_only)
 
 
 def publish_transfer_files(
@@ -76,17 +47,20 @@ def publish_transfer_files(
     transfer_log: str,
     quarantine: str | None = None,
     partitions: int = PARTITIONS,
+    new_only: bool = False,
 ) -> PublishedLog:
-    """Publish the transfers in ``credit;debtor;amount;location`` files to the transfer log, keyed by credit party."""
+    """Publish ``credit;debtor;amount;location`` files to the transfer log, dated and keyed by credit party.
+
+    Bad lines and ``new_only`` are treated as for users.
+    """
     log = line_log(spark, transfer_log, TRANSFER_LINES, partitions)
-    return publish_lines(as_lines(spark, files), TRANSFER_LINES, log, quarantine)
+    return _publish(as_lines(spark, files), TRANSFER_LINES, log, quarantine, new_only)
 
 
 def screen_files(spark: SparkSession, files: DataFrame | str, line_format: LineFormat, quarantine: str) -> DataFrame:
-    """Write the lines that cannot be loaded to the quarantine, and return them, without publishing anything."""
-    table = line_quarantine(spark, quarantine, line_format)
-    set_aside(line_format.parse(as_lines(spark, files)), line_format, quarantine, table.next_batch())
-    return table.read_last()
+    """Add the lines that cannot be loaded to the quarantine, without publishing anything, and return all in it."""
+    set_aside(line_format.parse(as_lines(spark, files)), line_format, quarantine)
+    return line_quarantine(spark, quarantine, line_format).read()
 
 
 def load_strictly(spark: SparkSession, files: DataFrame | str, line_format: LineFormat, log: str) -> DataFrame:
@@ -104,3 +78,18 @@ def load_strictly(spark: SparkSession, files: DataFrame | str, line_format: Line
         F.zeroifnull("published").alias("published"),
         "first_bad_line",
     )
+
+
+def _publish(
+    lines: DataFrame, line_format: LineFormat, log: PublishedLog, quarantine: str | None, new_only: bool
+) -> PublishedLog:
+    batch_id, lines = FileLedger(log).begin_load(lines) if new_only else (log.next_batch(), lines)
+    parsed = line_format.parse(lines)
+    set_aside(parsed, line_format, quarantine)
+    log.publish(batch_id, good_lines(parsed), _line_sequence(lines))
+    return log
+
+
+def _line_sequence(lines: DataFrame) -> Column:
+    """Offsets follow from line numbers, so publishing neither sorts nor shuffles."""
+    return F.col("line_no") - (lines.agg(F.min("line_no")).first()[0] or 0)

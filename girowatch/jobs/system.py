@@ -5,33 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from girowatch.jobs.intake import FileIntake
-from girowatch.jobs.publishing import line_log, publish_lines, refuse_bad_lines
-from girowatch.operators.lines import TRANSFER_LINES, USER_LINES, LineFormat
-from girowatch.sources.folders import Folder
-from girowatch.sources.logs import PublishedLog
-from girowatch.sources.text_files import as_lines
+from girowatch.jobs.publishing import publish_transfer_files, publish_user_files
 from girowatch.streaming.alerts import watch_big_amounts, watch_bursts, watch_locations
 from girowatch.streaming.balances import keep_balances
 from girowatch.streaming.run import StreamRun
 
 
-def _publish_new_files(
-    lines: DataFrame, line_format: LineFormat, path: str, progress: str, quarantine: str | None
-) -> PublishedLog:
-    spark = lines.sparkSession
-    log = line_log(spark, path, line_format)
-    Folder(spark, path).create()
-
-    def check(new: DataFrame) -> None:
-        if quarantine is None:
-            refuse_bad_lines(line_format.parse(new), line_format)
-
-    intake = FileIntake(spark, f"{progress}/{line_format.source}")
-    intake.accept(lines, lambda new, load: publish_lines(new, line_format, log, quarantine, load), check)
-    return log
-
-
 def run_system(
     spark: SparkSession,
     user_files: DataFrame | str,
@@ -44,20 +23,26 @@ def run_system(
 
     It can be run again at any time, after a failure or with more files; no file is applied twice.
     """
-    users = _publish_new_files(as_lines(spark, user_files), USER_LINES, f"{output}/user_log", progress, quarantine)
-    transfers = _publish_new_files(
-        as_lines(spark, transfer_files), TRANSFER_LINES, f"{output}/transfer_log", progress, quarantine
-    )
-    with StreamRun(spark, progress) as run:
-        big = watch_big_amounts(run, transfers.path, f"{output}/big_amount_alerts")
-        bursts = watch_bursts(run, transfers.path, f"{output}/burst_alerts")
-        view = keep_balances(run, transfers.path, f"{output}/balance_view", f"{output}/balance_log")
-        away = watch_locations(run, transfers.path, users.path, f"{output}/enriched_transfers", f"{output}/location_alerts")
-
-    alerts = {"big_alerts": big.read(), "burst_alerts": bursts.read(), "location_alerts": away.read()}
+    users = publish_user_files(spark, user_files, f"{output}/user_log", quarantine, new_only=True)
+    transfers = publish_transfer_files(spark, transfer_files, f"{output}/transfer_log", quarantine, new_only=True)
+    # Published records are complete, so only the balance job can still meet one that it must set aside.
+    with StreamRun(spark, progress) as alerting, StreamRun(spark, progress, quarantine) as booking:
+        view = keep_balances(booking, transfers.path, f"{output}/balance_view", f"{output}/balance_log")
+        alerts = {
+            "big_alerts": watch_big_amounts(alerting, transfers.path, f"{output}/big_amount_alerts"),
+            "burst_alerts": watch_bursts(alerting, transfers.path, f"{output}/burst_alerts"),
+            "location_alerts": watch_locations(
+                alerting, transfers.path, users.path, f"{output}/enriched_transfers", f"{output}/location_alerts"
+            ),
+        }
+    return _client_summary(transfers.read(), view.read(), {name: table.read() for name, table in alerts.items()})
+
+
+def _client_summary(transfer_log: DataFrame, balances: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:
+    """Every party to a transfer, with a count of each kind of alert and the balance, in one shuffle."""
     facts = [
-        transfers.read().select(F.explode(F.array("payload.debtor", "payload.credit")).alias("client")),
-        view.read().select("client", "amount"),
+        transfer_log.select(F.explode(F.array("payload.debtor", "payload.credit")).alias("client")),
+        balances.select("client", "amount"),
         *(rows.select(F.col("rec_key").alias("client"), F.lit(True).alias(name)) for name, rows in alerts.items()),
     ]
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), facts)

@@ -9,7 +9,7 @@ from girowatch.models.features import magnitude
 from girowatch.operators.enrich import with_user
 from girowatch.operators.joins import lookup
 from girowatch.schemas import POSITION
-from girowatch.sources.scratch import materialize, store
+from girowatch.sources.scratch import store
 
 # A payer's amounts are judged as if that many typical transfers of the whole bank were among them.
 PRIOR_TRANSFERS = 5
@@ -18,8 +18,7 @@ MAX_AMOUNT_SURPRISE = 8.0
 # The total surprise that gives a score of one half.
 MIDDLING_SURPRISE = 6.0
 
-_HABITS = ("hour", "place", "payee")
-_HOURS_PER_DAYPART = 6
+_DAYPARTS = range(4)
 
 
 def anomaly_scores(transfers: DataFrame, users: DataFrame) -> DataFrame:
@@ -28,33 +27,20 @@ def anomaly_scores(transfers: DataFrame, users: DataFrame) -> DataFrame:
     A habit is measured by the share of the payer's active days on which it occurs, not by transfers, so
     that one night's burst of fraud does not make itself look normal. The home city never surprises.
     """
+    size = F.when(is_payment(), magnitude()).alias("size")
+    daypart = (utc_hour() * len(_DAYPARTS) / 24).cast("int").alias("daypart")
     facts = store(
-        transfers.select(
-            *POSITION,
-            "ts",
-            "debtor",
-            F.when(is_payment(), magnitude()).alias("size"),
-            F.floor(utc_hour() / _HOURS_PER_DAYPART).alias("hour"),
-            F.col("location").alias("place"),
-            F.col("credit").alias("payee"),
-        ),
+        transfers.select(*POSITION, "ts", "debtor", "credit", "location", size, daypart),
         mean=F.avg("size"),
         variance=F.var_pop("size"),
     )
-    active_days = F.count_distinct(utc_day())
-    payers = facts.rows.groupBy("debtor").agg(active_days.alias("days"), *_amount_profile(**facts.figures))
-    judged = lookup(facts.rows, materialize(with_user(payers, users, party="debtor", how="left")), ["debtor"])
-    for habit in _HABITS:
-        seen = facts.rows.groupBy("debtor", habit).agg(active_days.alias(f"{habit}_days"))
-        judged = lookup(judged, seen, ["debtor", habit])
-
-    surprises = {habit: F.log((F.col("days") + 1) / F.col(f"{habit}_days")) for habit in _HABITS}
-    surprises["place"] = F.when(F.col("place") == F.col("user_city"), 0.0).otherwise(surprises["place"])
-    deviation = F.pow(F.col("size") - F.col("usual_size"), 2) / (2 * F.col("size_variance"))
-    surprises = {"amount": F.least(deviation, F.lit(MAX_AMOUNT_SURPRISE)), **surprises}
+    payers = with_user(_payer_profiles(facts.rows, **facts.figures), users, party="debtor", how="left")
+    places = lookup(_days_seen(facts.rows, "location"), payers, ["debtor"])
+    with_payee = lookup(facts.rows, _days_seen(facts.rows, "credit"), ["debtor", "credit"])
+    surprises = _surprises()
     overall = sum(surprises.values())
     ranked = [F.struct(surprise.alias("surprise"), F.lit(name).alias("name")) for name, surprise in surprises.items()]
-    return judged.select(
+    return lookup(with_payee, places, ["debtor", "location"]).select(
         *POSITION,
         "ts",
         "debtor",
@@ -64,14 +50,44 @@ def anomaly_scores(transfers: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _amount_profile(mean: float | None, variance: float | None) -> list[Column]:
-    """A payer's mean and variance of log amounts, drawn towards the bank's where there are few."""
-    count = F.count("size")
+def _surprises() -> dict[str, Column]:
+    def rarity(days_seen: Column) -> Column:
+        return F.log((F.col("days") + 1) / days_seen)
+
+    deviation = F.pow(F.col("size") - F.col("usual_size"), 2) / (2 * F.col("size_variance"))
+    return {
+        "amount": F.least(deviation, F.lit(MAX_AMOUNT_SURPRISE)),
+        "hour": rarity(F.get("daypart_days", "daypart")),
+        "place": F.when(F.col("location") == F.col("user_city"), 0.0).otherwise(rarity(F.col("location_days"))),
+        "payee": rarity(F.col("credit_days")),
+    }
+
+
+def _days_seen(facts: DataFrame, habit: str) -> DataFrame:
+    return facts.groupBy("debtor", habit).agg(F.count_distinct(utc_day()).alias(f"{habit}_days"))
+
+
+def _payer_profiles(facts: DataFrame, mean: float | None, variance: float | None) -> DataFrame:
+    """Each payer's active days, in all and by daypart, and the mean and variance of log amounts.
+
+    The latter two are drawn towards the bank's where the payer has few transfers.
+    """
+    days = facts.groupBy("debtor", utc_day()).agg(
+        F.count("size").alias("count"),
+        F.sum("size").alias("sizes"),
+        F.sum(F.col("size") ** 2).alias("squares"),
+        *(F.bool_or(F.col("daypart") == part).alias(f"in_part_{part}") for part in _DAYPARTS),
+    )
+    count = F.sum("count")
+    own_mean = F.try_divide(F.sum("sizes"), count)
+    own_variance = F.greatest(F.try_divide(F.sum("squares"), count) - own_mean**2, F.lit(0.0))
 
     def shrunk(own: Column, prior: float) -> Column:
         return (count * F.zeroifnull(own) + PRIOR_TRANSFERS * prior) / (count + PRIOR_TRANSFERS)
 
-    return [
-        shrunk(F.avg("size"), mean or 0.0).alias("usual_size"),
-        shrunk(F.var_pop("size"), variance or 1.0).alias("size_variance"),
-    ]
+    return days.groupBy("debtor").agg(
+        F.count("*").alias("days"),
+        F.array(*(F.count_if(f"in_part_{part}") for part in _DAYPARTS)).alias("daypart_days"),
+        shrunk(own_mean, mean or 0.0).alias("usual_size"),
+        shrunk(own_variance, variance or 1.0).alias("size_variance"),
+    )

@@ -13,6 +13,9 @@ from girowatch.operators.joins import lookup
 from girowatch.operators.tuning import verdicts
 from girowatch.sources.scratch import materialize
 
+PENALTY = 0.002
+
+# A petty payment is one of about 10 euros or less; rapid ones are under 3 seconds apart on average.
 _PETTY_MAGNITUDE = 2.4
 _RAPID_MILLIS_PER_PAYMENT = 3000
 
@@ -57,12 +60,12 @@ def _bot_verdicts(user_reviews: DataFrame) -> DataFrame:
 def train_bot_model(features: DataFrame, user_reviews: DataFrame, model: str) -> None:
     """Learn from the reviewed clients, and save the model."""
     examples = features.join(_bot_verdicts(user_reviews), "client")
-    classifier.train(materialize(examples), list(_features()), "is_bot", model, penalty=0.02)
+    classifier.train(materialize(examples), features.drop("client").columns, "is_bot", model, PENALTY)
 
 
 def score_bots(features: DataFrame, model: str) -> DataFrame:
     """Each client's ``score`` under a saved model; higher means likelier a bot."""
-    return classifier.apply(features, list(_features()), model).select("client", "score")
+    return classifier.apply(features, features.drop("client").columns, model).select("client", "score")
 
 
 def backtest_bot_model(transfers: DataFrame, user_reviews: DataFrame, cutoff: datetime, output: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.operators.ordered import running, total
+from girowatch.sources.scratch import materialize
 
 # Scores are cut to this many decimals, which hides the noise of adding doubles in varying order.
 SCORE_DECIMALS = 6
@@ -16,39 +17,39 @@ _PRIOR_WEIGHT = 0.001
 
 
 def _vectorized(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*(F.col(name).cast("double") for name in features))))
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
-def train(examples: DataFrame, features: Sequence[str], label: str, model: str, penalty: float = 0.01) -> None:
+def train(examples: DataFrame, features: Sequence[str], label: str, model: str, penalty: float) -> None:
     """Fit a logistic regression to examples with a boolean label, and save it under a new path.
 
-    One faint, featureless example of each label is added, so that a model exists even before analysts
-    have given both verdicts.
+    Newton's method needs only a handful of passes over the examples. Faint examples of both labels are added,
+    so that a model exists even before analysts have given both verdicts.
     """
     weighted = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in features),
-        F.col("id").cast("double").alias("label"),
-        F.lit(_PRIOR_WEIGHT).alias("weight"),
+    prior = examples.sparkSession.range(4, numPartitions=1).selectExpr(
+        *(f"id div 2 AS {name}" for name in features), "id % 2 AS label", f"{_PRIOR_WEIGHT}D AS weight"
     )
-    learner = LogisticRegression(regParam=penalty, weightCol="weight", family="binomial")
+    learner = GeneralizedLinearRegression(family="binomial", regParam=penalty, weightCol="weight")
     learner.fit(_vectorized(weighted.unionByName(prior), features)).save(model)
 
 
 def apply(rows: DataFrame, features: Sequence[str], model: str) -> DataFrame:
     """Add the saved model's ``score``, from 0 to 1."""
-    predicted = LogisticRegressionModel.load(model).transform(_vectorized(rows, features))
-    return predicted.select(*rows.columns, F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score"))
+    predicted = GeneralizedLinearRegressionModel.load(model).transform(_vectorized(rows, features))
+    return predicted.select(*rows.columns, F.round("prediction", SCORE_DECIMALS).alias("score"))
 
 
 def quality(scored: DataFrame, label: str) -> DataFrame:
     """One row: the ``positives``, the ``negatives`` and the area under the ROC curve, null unless both occur."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    levels = scored.groupBy("score").agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
-    ranked = running(levels, [], ["score"], negatives_so_far=total("negatives"))
-    counted = ranked.agg(
+    levels = scored.groupBy("score").agg(
+        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    )
+    counted = running(materialize(levels), [], ["score"], negatives_so_far=total("negatives")).agg(
         F.zeroifnull(F.sum(positives)).alias("positives"),
         F.zeroifnull(F.sum(negatives)).alias("negatives"),
         F.sum(positives * (F.col("negatives_so_far") - negatives / 2)).alias("wins"),
     )
-    return counted.select(positives, negatives, F.try_divide("wins", positives.cast("double") * negatives).alias("roc_auc"))
+    roc_auc = F.try_divide("wins", positives.cast("double") * negatives)
+    return counted.select(positives, negatives, roc_auc.alias("roc_auc"))

@@ -10,12 +10,17 @@ from girowatch.models import classifier
 from girowatch.models.features import as_feature, is_at_night, magnitude
 from girowatch.operators.alerts import BIG_AMOUNT
 from girowatch.operators.balances import is_credit, legs
-from girowatch.operators.joins import as_of
-from girowatch.operators.ordered import latest, previous, total
+from girowatch.operators.joins import IS_POINT, timeline
+from girowatch.operators.ordered import latest, previous, running, total
 from girowatch.operators.tuning import fraud_verdicts
 from girowatch.schemas import EVENT_ORDER, POSITION
 from girowatch.sources.scratch import materialize
 
+PENALTY = 0.001
+
+# Magnitudes are summed as whole steps, so that a running sum does not depend on how a client's rows are split.
+_MAGNITUDE_STEPS = 10_000
+
 
 def _seconds_since(instant: str) -> Column:
     return (F.unix_millis("ts") - F.unix_millis(instant)) / 1000
@@ -23,7 +28,7 @@ def _seconds_since(instant: str) -> Column:
 
 def _payer_features() -> dict[str, Column]:
     return {
-        "above_payer_habit": F.col("magnitude") - F.try_divide("sent_magnitudes", "sent"),
+        "above_payer_habit": F.col("magnitude") - F.try_divide("sent_magnitudes", "sent") / _MAGNITUDE_STEPS,
         "payer_experience": F.log1p("sent"),
         "paid_seconds_ago": _seconds_since("last_sent.ts") < 10,
         "paid_minutes_ago": _seconds_since("last_sent.ts") < 600,
@@ -48,28 +53,29 @@ def _payee_features() -> dict[str, Column]:
     }
 
 
-def _feature_names() -> list[str]:
-    return [*_payer_features(), *_payee_features()]
-
-
-def fraud_features(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
-    """One row of features per transfer, none of which depends on a record with a later event time."""
-    sides = legs(transfers.select(*EVENT_ORDER, "debtor", "credit", "amount", "location", magnitude().alias("magnitude")))
+def informed_sides(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
+    """Both legs of each transfer, with what was known of their client from records up to that instant."""
+    described = transfers.select(*EVENT_ORDER, "debtor", "credit", "amount", "location", magnitude().alias("magnitude"))
     versions = user_records.select(F.col("rec_key").alias("client"), *EVENT_ORDER, F.struct("city").alias("version"))
-    informed = as_of(
-        sides,
-        versions,
+    pays = ~is_credit()
+    scanned = running(
+        timeline(legs(described), versions),
         ["client"],
-        ties=[*POSITION, "leg"],
+        ["ts", IS_POINT, *POSITION, "leg"],
         home=latest("version"),
-        sent=total((~is_credit()).cast("int")),
-        received=total(is_credit().cast("int")),
-        sent_magnitudes=total(F.when(~is_credit(), F.col("magnitude").cast("decimal(8,4)"))),
-        last_sent=previous(F.when(~is_credit(), F.struct("ts", "location"))),
-        last_received=previous(F.when(is_credit(), F.struct("ts", "magnitude"))),
+        sent=total(pays.cast("int")),
+        received=total((~pays).cast("int")),
+        sent_magnitudes=total(F.when(pays, (F.col("magnitude") * _MAGNITUDE_STEPS).cast("long"))),
+        last_sent=previous(F.when(pays, F.struct("ts", "location"))),
+        last_received=previous(F.when(~pays, F.struct("ts", "magnitude"))),
     )
+    return scanned.where(IS_POINT)
+
+
+def fraud_features(sides: DataFrame, *keep: str) -> DataFrame:
+    """One row of features per transfer from its ``informed_sides``, with the named columns kept."""
     by_side = ((~is_credit(), _payer_features()), (is_credit(), _payee_features()))
-    return informed.groupBy(*EVENT_ORDER).agg(
+    return sides.groupBy(*EVENT_ORDER, *keep).agg(
         *(
             F.max(F.when(side, as_feature(measure))).alias(name)
             for side, features in by_side
@@ -78,25 +84,32 @@ def fraud_features(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
     )
 
 
-def train_fraud_model(features: DataFrame, transfer_reviews: DataFrame, cutoff: datetime, model: str) -> None:
-    """Learn from the transfers and verdicts dated before the cutoff, and save the model."""
-    known = fraud_verdicts(transfer_reviews.where(F.col("reviewed_at") < cutoff))
-    examples = features.where(F.col("ts") < cutoff).join(known, list(POSITION))
-    classifier.train(materialize(examples), _feature_names(), "is_fraud", model)
+def _feature_names(features: DataFrame) -> list[str]:
+    return [name for name in features.columns if name not in (*EVENT_ORDER, "is_fraud")]
+
+
+def _scores(features: DataFrame, model: str) -> DataFrame:
+    return classifier.apply(features, _feature_names(features), model).select(*POSITION, "score")
 
 
-def score_fraud(features: DataFrame, model: str) -> DataFrame:
-    """Each transfer's ``score`` under a saved model; higher means likelier fraud."""
-    return classifier.apply(features, _feature_names(), model).select(*POSITION, "score")
+def score_fraud(transfers: DataFrame, user_records: DataFrame, model: str, since: datetime) -> DataFrame:
+    """Score the transfers from ``since`` on with a saved model; higher means likelier fraud."""
+    return _scores(fraud_features(informed_sides(transfers, user_records).where(F.col("ts") >= since)), model)
 
 
 def backtest_fraud_model(
     transfers: DataFrame, user_records: DataFrame, transfer_reviews: DataFrame, cutoff: datetime, output: str
 ) -> DataFrame:
-    """Train up to the cutoff and score every transfer from then on. Writes ``model`` and ``quality``."""
-    features = materialize(fraud_features(transfers, user_records))
-    train_fraud_model(features, transfer_reviews, cutoff, f"{output}/model")
-    scores = materialize(score_fraud(features.where(F.col("ts") >= cutoff), f"{output}/model"))
+    """Train on the transfers and verdicts before the cutoff, and score every transfer from then on.
+
+    Writes the ``model``, and its ``quality`` on the verdicts of the scored transfers.
+    """
+    is_new = F.col("ts") >= cutoff
+    known = fraud_verdicts(transfer_reviews.where(F.col("reviewed_at") < cutoff))
+    sides = informed_sides(transfers, user_records).join(known, list(POSITION), "left")
+    features = materialize(fraud_features(sides.where(is_new | F.isnotnull("is_fraud")), "is_fraud"))
+    classifier.train(features.where(~is_new), _feature_names(features), "is_fraud", f"{output}/model", PENALTY)
+    scores = materialize(_scores(features.where(is_new), f"{output}/model"))
     held_out = scores.join(fraud_verdicts(transfer_reviews), list(POSITION))
     classifier.quality(held_out, "is_fraud").write.parquet(f"{output}/quality")
     return scores

@@ -1,9 +1,4 @@
-"""When payers are active and when they are silent.
-
-Both questions look for gaps longer than some duration. No such gap fits inside a slot of that duration, so
-a payer's transfers are first reduced to one span per slot. What remains per payer is bounded by the
-calendar, however many transfers there are.
-"""
+"""When payers are active and when they are silent."""
 
 from datetime import timedelta
 
@@ -11,40 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.functions.times import period_number, shifted
-from girowatch.operators.joins import lookup
+from girowatch.operators.ordered import Slices, highest, previous
+from girowatch.schemas import EVENT_ORDER
 
 SESSION_GAP = timedelta(minutes=5)
 DORMANCY = timedelta(days=14)
 
 
-def payee_spans(transfers: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Per debtor, slot and payee: the first instant ``ts``, the ``last_ts`` and the number of ``operations``."""
-    return transfers.groupBy("debtor", period_number("ts", gap).alias("slot"), "credit").agg(
-        F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias("operations")
-    )
-
-
-def sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each debtor's runs of transfers at most ``gap`` apart, from ``payee_spans`` made with the same gap."""
-    slots = spans.groupBy("debtor", "slot").agg(F.min("ts").alias("first"), F.max("last_ts").alias("last"))
-    in_time = Window.partitionBy("debtor").orderBy("slot")
-    continues = F.col("first") <= shifted(F.lag("last").over(in_time), gap)
-    labelled = slots.withColumn("opened", F.when(continues, None).otherwise(F.col("first"))).select(
-        "debtor", "slot", F.max("opened").over(in_time).alias("started_at")
-    )
-    return (
-        lookup(spans, labelled, ["debtor", "slot"])
-        .groupBy("debtor", "started_at")
-        .agg(
-            F.max("last_ts").alias("ended_at"),
-            F.sum("operations").alias("operations"),
-            F.count_distinct("credit").alias("payees"),
-        )
+def sessions(transfers: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each debtor's runs of transfers that are at most ``gap`` apart."""
+    payments = transfers.select(*EVENT_ORDER, "debtor", "credit")
+    slices = Slices(payments, ["debtor"], EVENT_ORDER)
+    paced = slices.running(payments, before=previous("ts"))
+    opens = F.isnull("before") | (F.col("ts") > shifted("before", gap))
+    dated = slices.running(paced, started_at=highest(F.when(opens, F.col("ts"))))
+    return dated.groupBy("debtor", "started_at").agg(
+        F.max("ts").alias("ended_at"), F.count("*").alias("operations"), F.count_distinct("credit").alias("payees")
     )
 
 
 def active_spans(transfers: DataFrame, silence: timedelta = DORMANCY) -> DataFrame:
-    """The first and last instant of each debtor in each slot. Takes a batch or a stream."""
+    """The first and last instant of each debtor in each slot of length ``silence``. Takes a batch or a stream.
+
+    No longer silence fits inside a slot, so nothing is lost, and what remains per debtor is bounded by the
+    calendar, however many transfers there are.
+    """
     return transfers.groupBy("debtor", period_number("ts", silence).alias("slot")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -58,28 +58,26 @@ def debtors_away_from_home(transfers: DataFrame, users: DataFrame) -> DataFrame:
     return away.select(*POSITION, "ts", "debtor", "amount", "location", F.col("user_city").alias("debtor_city"))
 
 
-def with_rule_flags(transfers: DataFrame, users: DataFrame, burst_windows: DataFrame) -> DataFrame:
-    """Add ``is_big``, ``is_burst`` and ``is_away`` under the standard settings.
+def with_rule_flags(transfers: DataFrame, users: DataFrame, burst_windows: DataFrame, minimum: int = 0) -> DataFrame:
+    """Add ``is_big``, ``is_burst`` and ``is_away``, and keep the transfers with at least ``minimum`` of them.
 
     The ``bursts`` are passed in because they may have been found among more transfers than are flagged.
     """
-    windows = burst_windows.select("rec_key", "window_start", F.lit(True).alias("is_burst"))
+    windows = burst_windows.select("rec_key", "window_start", "operations")
     windowed = transfers.withColumn("window_start", period_start("ts", BURST_WINDOW))
-    joined = with_user(lookup(windowed, windows, ["rec_key", "window_start"], "left"), users, how="left")
-    return joined.select(
-        *transfers.columns,
-        exceeds(BIG_AMOUNT).alias("is_big"),
-        F.isnotnull("is_burst").alias("is_burst"),
-        is_away().alias("is_away"),
+    flagged = lookup(windowed, windows, ["rec_key", "window_start"], "left").select(
+        *transfers.columns, exceeds(BIG_AMOUNT).alias("is_big"), F.isnotnull("operations").alias("is_burst")
     )
+    tripped = F.col("is_big").cast("int") + F.col("is_burst").cast("int")
+    # Transfers that the last flag cannot bring to the minimum, which are most, need not meet their users.
+    located = with_user(flagged.where(tripped + 1 >= minimum), users, how="left").withColumn("is_away", is_away())
+    return located.where(tripped + F.col("is_away").cast("int") >= minimum).select(*flagged.columns, "is_away")
 
 
 def tripping_several_rules(transfers: DataFrame, users: DataFrame, minimum: int = 2) -> DataFrame:
     """The transfers that at least ``minimum`` of the three rules flag."""
-    flags = ("is_big", "is_burst", "is_away")
-    tripped = sum(F.col(flag).cast("int") for flag in flags)
-    flagged = with_rule_flags(transfers, users, bursts(transfers))
-    return flagged.where(tripped >= minimum).select(*POSITION, "rec_key", "ts", "amount", *flags)
+    flagged = with_rule_flags(transfers, users, bursts(transfers), minimum)
+    return flagged.select(*POSITION, "rec_key", "ts", "amount", "is_big", "is_burst", "is_away")
 
 
 def sanity_rules() -> dict[str, Column]:
@@ -119,22 +117,19 @@ def late_transfers(transfers: DataFrame, window: timedelta = BURST_WINDOW, grace
     return timed.where(is_too_late(window, grace)).select(*POSITION, "ts", "rec_key", window_end, "stream_time")
 
 
-def window_tallies(transfers: DataFrame, users: DataFrame) -> DataFrame:
-    """Per key and burst window, which starts at ``ts``: its transfers, the big ones and those away from home."""
+def digest_entries(transfers: DataFrame, users: DataFrame) -> DataFrame:
+    """All that a digest needs of each keyed transfer: its key, its time, ``is_big`` and ``is_away``."""
     joined = with_user(keyed(transfers), users, how="left")
-    return joined.groupBy("rec_key", period_start("ts", BURST_WINDOW).alias("ts")).agg(
-        F.count("*").alias("operations"),
-        F.count_if(exceeds(BIG_AMOUNT)).alias("big"),
-        F.count_if(is_away()).alias("away"),
-    )
+    return joined.select("rec_key", "ts", exceeds(BIG_AMOUNT).alias("is_big"), is_away().alias("is_away"))
 
 
-def daily_digest(tallies: DataFrame) -> DataFrame:
-    """Count each key's alerts per day and rule from ``window_tallies``, of which a window may have several."""
-    windows = tallies.groupBy("rec_key", "ts").agg(*(F.sum(name).alias(name) for name in ("operations", "big", "away")))
-    digests = windows.groupBy("rec_key", utc_day().alias("event_day")).agg(
-        F.sum("big").alias("big_alerts"),
-        F.count_if(F.col("operations") >= BURST_OPERATIONS).alias("burst_alerts"),
-        F.sum("away").alias("location_alerts"),
+def daily_digest(entries: DataFrame) -> DataFrame:
+    """Count each key's alerts per day and rule from ``digest_entries``."""
+    windows = entries.groupBy("rec_key", period_start("ts", BURST_WINDOW).alias("ts")).agg(
+        F.count_if("is_big").alias("big_alerts"),
+        (F.count("*") >= BURST_OPERATIONS).cast("long").alias("burst_alerts"),
+        F.count_if("is_away").alias("location_alerts"),
     )
-    return digests.where(F.greatest("big_alerts", "burst_alerts", "location_alerts") > 0)
+    counts = ("big_alerts", "burst_alerts", "location_alerts")
+    alerting = windows.where(F.greatest(*counts) > 0)
+    return alerting.groupBy("rec_key", utc_day().alias("event_day")).agg(*(F.sum(name).alias(name) for name in counts))

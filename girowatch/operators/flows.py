@@ -120,11 +120,14 @@ def monetary_unit_sample(
     transfers: DataFrame, start: Decimal = Decimal(50_000), interval: Decimal = Decimal(100_000)
 ) -> DataFrame:
     """The payments that, laid end to end in time, cover one of the points ``start + n * interval``."""
-    if start <= 0 or interval <= 0:
-        raise ValueError("start and interval must be positive")
+    if min(start, interval) <= 0 or (100 * start) % 1 or (100 * interval) % 1:
+        raise ValueError("start and interval must be positive amounts in whole cents")
 
     def points_up_to(money: Column) -> Column:
-        return F.greatest(floor_div(money - start, F.lit(interval)) + 1, F.lit(0))
+        cents, step = 100 * (money - start), int(100 * interval)
+        # Dividing decimals is slow, so it is left to the totals that are too large for a long.
+        steps = F.coalesce(floor_div(cents.try_cast("long"), step), floor_div(cents, step))
+        return F.greatest(steps + 1, F.lit(0))
 
     payments = in_cents(transfers.where(is_payment())).select(*EVENT_ORDER, "amount")
     laid_out = running(payments, [], EVENT_ORDER, running_total=total("amount"))

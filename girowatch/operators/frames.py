@@ -1,63 +1,115 @@
-"""Transfers in wire format: a zero byte, a four-byte schema id, then the record in Avro's binary encoding."""
+"""Records in wire format: a zero byte, a four-byte schema id, then the record in Avro's binary encoding.
 
-from pyspark.sql import DataFrame
+All of the bank's records consist of required doubles and strings, so a few column expressions read and
+write them. Unlike a general decoder, they say why a frame is unreadable and reject broken UTF-8.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from girowatch.functions.binary import (
+    DOUBLE_BYTES,
+    double_bytes,
     double_from_bits,
     leading_varint,
     little_endian_at,
     unsigned_at,
     unzigzag,
+    varint_bytes,
     varint_window,
 )
-from girowatch.schemas import TRANSFER
-
-TRANSFER_SCHEMA_ID = 2
+from girowatch.operators.records import is_complete
+from girowatch.schemas import TRANSFER, USER
 
 _HEADER_BYTES = 5
-_AMOUNT_BYTES = 8
-_TEXT_FIELDS = TRANSFER.names[1:]
 
 
-def _read_text(frames: DataFrame, name: str) -> DataFrame:
-    """Take the length-prefixed bytes at ``_cursor`` and move the cursor on; it turns null on damage."""
-    frame, prefix = F.col("frame"), F.col("_prefix")
-    start, length = F.col("_cursor") + prefix["size"], unzigzag(prefix["value"])
-    fits = (length >= 0) & (start + length <= F.length(frame) + 1)
-    taken = {
-        name: F.when(fits, F.substring(frame, start, length.try_cast("int")).cast("string")),
-        "_cursor": F.when(fits, (start + length).try_cast("int")),
-    }
-    return (
-        frames.withColumn("_window", varint_window(frame, F.col("_cursor")))
-        .withColumn("_prefix", leading_varint(F.col("_window")))
-        .withColumns(taken)
-    )
+@dataclass(frozen=True)
+class WireFormat:
+    """A record type with its registered schema id. In a changelog, a null frame is a deletion."""
+
+    source: str
+    record: StructType
+    schema_id: int
+    is_changelog: bool = False
+
+    def is_readable(self) -> Column:
+        """Whether a decoded frame can enter the log."""
+        return F.col("status").isin(["ok", "null"] if self.is_changelog else ["ok"])
+
+
+USER_FRAMES = WireFormat("user_frames", USER, schema_id=1, is_changelog=True)
+TRANSFER_FRAMES = WireFormat("transfer_frames", TRANSFER, schema_id=2)
 
 
-def decode_frames(frames: DataFrame, schema_id: int = TRANSFER_SCHEMA_ID) -> DataFrame:
-    """Add a ``status`` to each record and, where it is ``ok``, the transfer as ``payload``.
+def encode_frames(log: DataFrame, wire: WireFormat = TRANSFER_FRAMES) -> DataFrame:
+    """Replace each record's ``payload`` by its ``frame``. Takes a batch or a stream.
+
+    A null payload gives a null frame. A payload with a missing field cannot be sent and fails the job.
+    """
+    parts = [F.lit(wire.schema_id.to_bytes(_HEADER_BYTES, "big"))]
+    for field in wire.record:
+        value = F.col("payload")[field.name]
+        if field.dataType == DoubleType():
+            parts.append(double_bytes(value))
+        else:
+            parts += [varint_bytes(2 * F.octet_length(value).cast("long")), value.cast("binary")]
+    refusal = F.raise_error(F.format_string("a required field is missing in %s", F.to_json("payload")))
+    frame = F.when(is_complete(wire.record), F.concat(*parts)).when(F.isnotnull("payload"), refusal)
+    return log.withColumn("frame", frame).drop("payload")
+
+
+def decode_frames(frames: DataFrame, wire: WireFormat = TRANSFER_FRAMES) -> DataFrame:
+    """Add a ``status`` to each record and, where it is ``ok``, the decoded ``payload``.
 
     The other statuses are ``null``, ``bad_header``, ``wrong_schema`` and ``corrupt``. Bytes after the record
     are ignored. Takes a batch or a stream.
     """
+    readers = {DoubleType(): _double_reader(), StringType(): _text_reader()}
+    decoded = frames.withColumn("_cursor", F.lit(_HEADER_BYTES + 1))
+    intact = F.isnotnull("_cursor")
+    for field in wire.record:
+        for projection in readers[field.dataType]:
+            decoded = decoded.withColumns(projection)
+        decoded = decoded.withColumnRenamed("_value", field.name)
+        if field.dataType == StringType():
+            intact &= F.is_valid_utf8(field.name)
     frame = F.col("frame")
-    start = {"_bits": little_endian_at(frame, _HEADER_BYTES + 1), "_cursor": F.lit(_HEADER_BYTES + _AMOUNT_BYTES + 1)}
-    decoded = frames.withColumns(start)
-    readable = F.isnotnull("_cursor")
-    for name in _TEXT_FIELDS:
-        decoded = _read_text(decoded, name)
-        readable &= F.is_valid_utf8(name)
     status = (
         F.when(frame.isNull(), "null")
         .when((F.length(frame) < _HEADER_BYTES) | (unsigned_at(frame, 1) != 0), "bad_header")
-        .when(unsigned_at(frame, 2, 4) != schema_id, "wrong_schema")
-        .when(readable, "ok")
+        .when(unsigned_at(frame, 2, 4) != wire.schema_id, "wrong_schema")
+        .when(intact, "ok")
         .otherwise("corrupt")
     )
-    payload = F.struct(double_from_bits(F.col("_bits")).alias("amount"), *_TEXT_FIELDS)
     # Generating the status keeps Spark from inlining every step above into a caller's filter on it, which
     # would grow the expression exponentially with the number of fields.
     judged = decoded.withColumn("status", F.explode(F.array(status)))
-    return judged.select(*frames.columns, "status", F.when(F.col("status") == "ok", payload).alias("payload"))
+    payload = F.when(F.col("status") == "ok", F.struct(*wire.record.names))
+    return judged.select(*frames.columns, "status", payload.alias("payload"))
+
+
+def _double_reader() -> list[dict[str, Column]]:
+    """Projections that read the double at ``_cursor`` into ``_value``. On damage the cursor turns null."""
+    frame, cursor = F.col("frame"), F.col("_cursor")
+    end = cursor + DOUBLE_BYTES
+    return [
+        {"_bits": little_endian_at(frame, cursor)},
+        {"_value": double_from_bits(F.col("_bits")), "_cursor": F.when(end <= F.length(frame) + 1, end)},
+    ]
+
+
+def _text_reader() -> list[dict[str, Column]]:
+    """The same for a string, which is a byte length followed by that many bytes."""
+    frame, cursor, prefix = F.col("frame"), F.col("_cursor"), F.col("_prefix")
+    start, length = cursor + prefix["size"], unzigzag(prefix["value"])
+    fits = (length >= 0) & (start + length <= F.length(frame) + 1)
+    text = F.substring(frame, start, length.try_cast("int")).cast("string")
+    return [
+        {"_window": varint_window(frame, cursor)},
+        {"_prefix": leading_varint(F.col("_window"))},
+        {"_value": F.when(fits, text), "_cursor": F.when(fits, (start + length).try_cast("int"))},
+    ]

@@ -1,15 +1,18 @@
 """Joins by key and by time that hold up when one key has most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.times import shifted
-from girowatch.operators.ordered import Running, running, total
+from girowatch.operators.ordered import Running, Slices, running, total
 from girowatch.schemas import POSITION
 
+IS_POINT = "_is_point"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table with few rows per key.
@@ -19,7 +22,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     after it, which is the usual case. Joining on the keys' hash as well gives the join shuffles of its own.
     """
     digest = F.hash(*keys)
-    return rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), [*keys, "_digest"], how).drop("_digest")
+    joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), ["_digest", *keys], how)
+    return joined.drop("_digest")
+
+
+def timeline(points: DataFrame, events: DataFrame) -> DataFrame:
+    """Both kinds of rows in one table, told apart by ``IS_POINT``."""
+    events, points = events.withColumn(IS_POINT, F.lit(False)), points.withColumn(IS_POINT, F.lit(True))
+    return events.unionByName(points, allowMissingColumns=True)
 
 
 def as_of(
@@ -30,11 +40,10 @@ def as_of(
     Events at that very instant count as past, in the order of ``ties``. The aggregates must read columns
     that only the events have. No point is ever paired with several events: both are merged into one timeline.
     """
-    timeline = events.withColumn("_is_point", F.lit(False)).unionByName(
-        points.withColumn("_is_point", F.lit(True)), allowMissingColumns=True
-    )
-    scanned = running(timeline, keys, ["ts", "_is_point", *ties], **aggregates)
-    return scanned.where("_is_point").select(*points.columns, *aggregates)
+    merged = timeline(points, events)
+    slices = Slices(merged, keys, ["ts", IS_POINT, *ties])
+    scanned = slices.running(merged, merged.where(~F.col(IS_POINT)), **aggregates)
+    return scanned.where(IS_POINT).select(*points.columns, *aggregates)
 
 
 def span_totals(
@@ -54,24 +63,26 @@ def span_totals(
     returned, and they may look up another key than their own, given by the columns ``asked_keys``.
     """
 
-    def entry(names: Sequence[str], lead: timedelta, sign: int) -> Column:
+    def entry(key_names: Sequence[str], at: Column, changes: Iterable[Column], row: Column | None = None) -> Column:
         return F.struct(
-            *(F.col(name).alias(f"_key{index}") for index, name in enumerate(names)),
-            shifted("ts", -lead).alias("_at"),
-            F.lit(sign == 0).alias("_is_point"),
+            *(F.col(name).alias(f"_key{index}") for index, name in enumerate(key_names)),
+            at.alias("_at"),
+            F.lit(row is not None).alias(IS_POINT),
             F.col("log_offset").alias("_tie"),
-            *((value if sign > 0 else -value if sign else F.lit(None)).alias(f"_{name}") for name, value in values.items()),
-            F.when(F.lit(sign == 0), F.struct(*rows.columns)).alias("_row"),
+            *(change.alias(f"_{name}") for name, change in zip(values, changes)),
+            F.lit(row).alias("_row"),
         )
 
-    changes = [entry(keys, until, 1), entry(keys, after, -1)]
-    entries = F.array(*changes, entry(asked_keys or keys, timedelta(0), 0))
+    enters = entry(keys, shifted("ts", -until), values.values())
+    leaves = entry(keys, shifted("ts", -after), (-value for value in values.values()))
+    asks = entry(asked_keys or keys, F.col("ts"), repeat(F.lit(None)), F.struct(*rows.columns))
+    entries = F.array(enters, leaves, asks)
     if asking is not None:
-        entries = F.when(asking, entries).otherwise(F.array(*changes))
+        entries = F.when(asking, entries).otherwise(F.array(enters, leaves))
     scanned = running(
         rows.select(F.inline(entries)),
         [f"_key{index}" for index in range(len(keys))],
-        ["_at", "_is_point", "_tie"],
+        ["_at", IS_POINT, "_tie"],
         **{name: total(f"_{name}") for name in values},
     )
-    return scanned.where("_is_point").select("_row.*", *(F.zeroifnull(name).alias(name) for name in values))
+    return scanned.where(IS_POINT).select("_row.*", *(F.zeroifnull(name).alias(name) for name in values))

@@ -16,16 +16,25 @@ from pyspark.sql import functions as F
 from girowatch.session import shuffle_partitions
 from girowatch.sources.scratch import Stored, store
 
-PILOT_RATE = 1 / 256
+# Keys with fewer rows than this are never split. The session setting overrides the default.
+MIN_SLICE_SETTING = "spark.girowatch.minSliceRows"
+MIN_SLICE_ROWS = 65_536
+
 SAMPLES_PER_SLICE = 16
 SLICES_PER_TASK = 4
 # Bounds the sample and both broadcasts, whatever the size of the input.
 MAX_CUTS = 200_000
 
+_SLICE_COLUMNS = ("_slice", "_last_slice")
+
 
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate that can be computed slice by slice."""
+    """A running aggregate of ``value`` that can be computed slice by slice.
+
+    ``accumulate`` is the window function. ``summarize(value, position)`` reduces a whole slice to one value,
+    and ``combine(own, inherited)`` joins a row's result within its slice to that over the other slices.
+    """
 
     value: Column | str
     accumulate: Callable[[Column], Column]
@@ -38,9 +47,8 @@ class Running:
     def column(self) -> Column:
         return F.col(self.value) if isinstance(self.value, str) else self.value
 
-    def frame(self, keys: Sequence[Column | str], order: Sequence[str], skip_own_row: bool) -> WindowSpec:
-        direction = F.desc if self.looks_ahead else F.asc
-        ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
+    def frame(self, keys: Sequence[str], order: Sequence[str], skip_own_row: bool) -> WindowSpec:
+        ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self.looks_ahead else order))
         return ordered.rowsBetween(Window.unboundedPreceding, -1 if skip_own_row else Window.currentRow)
 
 
@@ -99,16 +107,18 @@ class Slices:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.order = list(order)
-        self.columns = [*keys, "_is_split", "_slice"]
         self._key = F.struct(*keys) if keys else F.lit(0)
         self._position = F.struct(*order)
         self._cuts = self._choose_cuts(rows)
+        self.columns = [*keys, *_SLICE_COLUMNS] if self._cuts else list(keys)
 
     def _choose_cuts(self, rows: DataFrame) -> Stored | None:
         """The sorted cut points of each oversized key, or None if there is no such key."""
-        slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+        spark = rows.sparkSession
+        slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS // 2)
+        pilot_rate = SAMPLES_PER_SLICE / int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
         positions = rows.select(F.xxhash64(self._key).alias("_key_hash"), self._position.alias("position"))
-        pilot = positions.sample(PILOT_RATE, seed=1).persist()
+        pilot = positions.sample(min(1.0, pilot_rate), seed=1).persist()
         try:
             size, largest = pilot.groupBy("_key_hash").count().agg(F.sum("count"), F.max("count")).first()
             if not size or largest <= max(SAMPLES_PER_SLICE, size / slices):
@@ -123,21 +133,22 @@ class Slices:
             pilot.unpersist()
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that, with the keys, name each row's slice."""
-        if "_slice" in rows.columns:
+        """Add what the keys need to make up ``columns``, which name each row's slice."""
+        if self._cuts is None or "_slice" in rows.columns:
             return rows
-        if self._cuts is None:
-            return rows.withColumns({"_is_split": F.lit(False), "_slice": F.lit(0)})
         rows = rows.join(F.broadcast(self._cuts.rows), F.xxhash64(self._key) == F.col("_key_hash"), "left")
-        rows = rows.withColumns({"_is_split": F.isnotnull("_cuts"), "_slice": F.lit(0)})
+        rows = rows.withColumns({"_last_slice": F.zeroifnull(F.array_size("_cuts")), "_slice": F.lit(0)})
         # A binary search for the number of cuts at or below the row, one projection per bit.
         for bit in reversed(range(self._cuts.figures["most"].bit_length())):
             passed = F.try_element_at("_cuts", F.col("_slice") + 2**bit) <= self._position
             rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**bit).otherwise(0))
         return rows.drop("_key_hash", "_cuts")
 
-    def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
-        """Add one column per named aggregate. The slice columns stay, for further calls."""
+    def running(self, rows: DataFrame, sources: DataFrame | None = None, **aggregates: Running) -> DataFrame:
+        """Add one column per named aggregate. The slice columns stay, for further calls.
+
+        ``sources`` may give the rows that have values to aggregate, if they are cheaper to read than all.
+        """
         rows = self.tag(rows)
         within_slice = {
             name: each.accumulate(each.column).over(each.frame(self.columns, self.order, each.skips_own_row))
@@ -146,26 +157,32 @@ class Slices:
         result = rows.withColumns(within_slice)
         if self._cuts is None:
             return result
+        inheritances = self._inheritances(rows if sources is None else self.tag(sources), aggregates)
         own_slice = (self._key == F.col("_heir_key")) & (F.col("_slice") == F.col("_heir_slice"))
         combined = {name: each.combine(F.col(name), F.col("_inherited")[name]) for name, each in aggregates.items()}
-        return (
-            result.join(F.broadcast(self._inheritances(rows, aggregates)), own_slice, "left")
-            .withColumns(combined)
-            .drop("_heir_key", "_heir_slice", "_inherited")
-        )
+        joined = result.join(F.broadcast(inheritances), own_slice, "left")
+        return joined.withColumns(combined).drop(*inheritances.columns)
 
-    def _inheritances(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+    def _inheritances(self, sources: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice of a split key, the aggregates over the slices before it: at most two rows per cut."""
         summaries = (
-            rows.where("_is_split")
-            .groupBy(self._key.alias("_heir_key"), F.col("_slice").alias("_heir_slice"))
+            sources.where(F.col("_last_slice") > 0)
+            .groupBy(self._key.alias("_heir_key"), *_SLICE_COLUMNS)
             .agg(*(each.summarize(each.column, self._position).alias(name) for name, each in aggregates.items()))
         )
+        # Slices without sources inherit too, so each summary also stands for the empty slices next to it.
+        in_order = Window.partitionBy("_heir_key").orderBy("_slice")
+        first = F.lag("_slice", default=-1).over(in_order) + 1
+        last = F.when(F.lead("_slice").over(in_order).isNull(), F.col("_last_slice")).otherwise(F.col("_slice"))
+        heirs = summaries.withColumn("_heirs", F.sequence(first, last)).withColumn("_heir_slice", F.explode("_heirs"))
+        is_summarized = F.col("_heir_slice") == F.col("_slice")
         inherited = [
-            each.accumulate(F.col(name)).over(each.frame(["_heir_key"], ["_heir_slice"], True)).alias(name)
+            each.accumulate(F.when(is_summarized, F.col(name)))
+            .over(each.frame(["_heir_key"], ["_heir_slice"], skip_own_row=True))
+            .alias(name)
             for name, each in aggregates.items()
         ]
-        return summaries.select("_heir_key", "_heir_slice", F.struct(*inherited).alias("_inherited"))
+        return heirs.select("_heir_key", "_heir_slice", F.struct(*inherited).alias("_inherited"))
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
@@ -173,4 +190,4 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggreg
 
     The input is read up to three times, so store it first if it is costly to compute.
     """
-    return Slices(rows, keys, order).running(rows, **aggregates).drop("_is_split", "_slice")
+    return Slices(rows, keys, order).running(rows, **aggregates).drop(*_SLICE_COLUMNS)

@@ -45,7 +45,7 @@ def outdated_cities(transfers: DataFrame, users: DataFrame, minimum: int = 5) ->
 
 
 def _pattern(hole: Column | int, rest: Column) -> Column:
-    return F.struct(F.lit(hole).alias("hole"), rest.alias("rest"))
+    return F.xxhash64(F.lit(hole), rest)
 
 
 def _patterns(names: DataFrame, at_each_character: list[Column], at_the_end: Column) -> DataFrame:
@@ -53,15 +53,15 @@ def _patterns(names: DataFrame, at_each_character: list[Column], at_the_end: Col
     end = F.char_length("rec_key") + 1
     indexed = names.withColumn("index", F.explode(F.sequence(F.lit(1), end)))
     patterns = F.when(F.col("index") < end, F.array(*at_each_character)).otherwise(F.array(at_the_end))
-    return indexed.select("rec_key", F.inline(patterns))
+    return indexed.select("rec_key", F.explode(patterns).alias("pattern"))
 
 
 def typo_suggestions(transfers: DataFrame, users: DataFrame) -> DataFrame:
     """For each transfer key that is nobody's, the users who are one inserted, lost or wrong character away.
 
-    A pattern is a text ``rest`` with a ``hole`` for any one character, or with none (0). Users are filed
+    A pattern is the hash of a text with a hole for any one character, or with none (0). Users are filed
     under the patterns that they fit and each unknown key looks up those of its neighbours, so the join
-    yields true neighbours only.
+    yields true neighbours only, but for a chance collision that the edit distance then rules out.
     """
     known = materialize(users.select("rec_key"))
     counts = keyed(transfers).groupBy("rec_key").agg(F.count("*").alias("transfers"))
@@ -73,7 +73,9 @@ def typo_suggestions(transfers: DataFrame, users: DataFrame) -> DataFrame:
     wanted = _patterns(
         unknown, [_pattern(index, shortened), _pattern(0, shortened), _pattern(index, key)], _pattern(index, key)
     )
-    neighbours = wanted.distinct().join(fitted, ["hole", "rest"]).groupBy("rec_key").agg(
+    # Spark's size estimates overlook that each key has many patterns, so neither side may be broadcast.
+    pairs = wanted.hint("merge").join(fitted, "pattern").where(F.levenshtein("rec_key", "user", 1) == 1)
+    neighbours = pairs.groupBy("rec_key").agg(
         F.count_distinct("user").alias("candidates"), F.min("user").alias("suggestion")
     )
     return unknown.join(neighbours, "rec_key", "left").fillna(0, "candidates")

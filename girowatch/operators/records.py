@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from girowatch.errors import BadRecords
+from girowatch.functions.money import is_bookable
+from girowatch.operators.summaries import summary_lines
 from girowatch.schemas import ENVELOPE, TRANSFER, USER
 
 
-def _is_complete(record: StructType) -> Column:
-    complete = F.lit(True)
-    for name in record.names:
-        complete &= F.col("payload")[name].isNotNull()
-    return complete
+def is_complete(record: StructType) -> Column:
+    """Whether a log record has a payload with every field of the given record type."""
+    return F.expr(" AND ".join(f"payload.{name} IS NOT NULL" for name in record.names))
 
 
 def is_transfer() -> Column:
     """Whether a record of the transfer log has all its fields. It need not have a key."""
-    return _is_complete(TRANSFER)
+    return is_complete(TRANSFER)
+
+
+def is_bookable_transfer() -> Column:
+    """Whether a record of the transfer log is complete and has an amount that can enter a balance."""
+    return is_transfer() & is_bookable("payload.amount")
 
 
 def is_user_record() -> Column:
     """Whether a record of the user log has a key and either a whole user or no payload, which is a deletion."""
-    return F.isnotnull("rec_key") & (F.isnull("payload") | _is_complete(USER))
+    return F.isnotnull("rec_key") & (F.isnull("payload") | is_complete(USER))
 
 
 def flatten(log: DataFrame) -> DataFrame:
@@ -81,8 +86,7 @@ def field_report(log: DataFrame, optional: Collection[str]) -> DataFrame:
     for name in log.schema["payload"].dataType.names:
         counts[name] = (F.count("payload"), F.count(F.col("payload")[name]))
     lines = [
-        F.struct(F.lit(name).alias("field"), checked.alias("checked"), (checked - present).alias("missing"))
-        for name, (checked, present) in counts.items()
+        {"field": name, "checked": checked, "missing": checked - present} for name, (checked, present) in counts.items()
     ]
-    report = log.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-    return report.withColumn("violations", F.when(F.col("field").isin(*optional), 0).otherwise(F.col("missing")))
+    violations = F.when(F.col("field").isin(*optional), 0).otherwise(F.col("missing"))
+    return summary_lines(log, lines).withColumn("violations", violations)

@@ -1,15 +1,20 @@
 """How well the alert rules work, and what other settings would have done."""
 
 from collections.abc import Sequence
-from math import gcd
+from datetime import timedelta
+from math import gcd, lcm
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import exceeds
-from girowatch.functions.times import SECOND, floor_div, period_start
-from girowatch.operators.alerts import bursts, with_rule_flags
-from girowatch.schemas import POSITION
+from girowatch.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK, floor_div, period_number, period_start
+from girowatch.operators.alerts import BURST_WINDOW, big_amounts, bursts, is_too_late, with_rule_flags, with_stream_time
+from girowatch.operators.records import keyed
+from girowatch.operators.summaries import summary_lines
+from girowatch.schemas import EVENT_ORDER, POSITION
+
+GRACES = (timedelta(0), MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, WEEK)
 
 
 def verdicts(reviews: DataFrame, subject: Sequence[str], label: str) -> DataFrame:
@@ -31,18 +36,17 @@ def rule_scores(transfers: DataFrame, users: DataFrame, transfer_reviews: DataFr
     big, burst, away, fraud = (F.col(name) for name in ("is_big", "is_burst", "is_away", "is_fraud"))
     rules = {"big_amount": big, "too_many_operations": burst, "different_location": away, "any": big | burst | away}
     lines = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count_if(flag & fraud).alias("hits"),
-            F.count_if(flag & ~fraud).alias("false_alarms"),
-            F.count_if(~flag & fraud).alias("misses"),
-        )
+        {
+            "rule_name": name,
+            "hits": F.count_if(flag & fraud),
+            "false_alarms": F.count_if(flag & ~fraud),
+            "misses": F.count_if(~flag & fraud),
+        }
         for name, flag in rules.items()
     ]
     hits = F.col("hits")
     return (
-        flagged.agg(F.array(*lines).alias("lines"))
-        .select(F.inline("lines"))
+        summary_lines(flagged, lines)
         .withColumn("alert_precision", F.try_divide(hits, hits + F.col("false_alarms")))
         .withColumn("alert_recall", F.try_divide(hits, hits + F.col("misses")))
     )
@@ -54,35 +58,62 @@ def setting_sweep(
     window_seconds: Sequence[int] = (1, 3, 10, 60),
     counts: Sequence[int] = (2, 3, 5),
 ) -> DataFrame:
-    """The alerts and alerted users that each setting of the amount and burst rules would give, in one scan."""
-    big = {("big_amount", 0, amount): f"above_{amount}" for amount in amounts}
-    ticks = transfers.groupBy("rec_key", period_start("ts", gcd(*window_seconds) * SECOND).alias("ts")).agg(
-        F.count("*").alias("operations"), *(F.count_if(exceeds(amount)).alias(name) for (_, _, amount), name in big.items())
-    )
-    windows = (
-        ticks.withColumn("seconds", F.explode(F.lit(list(window_seconds))))
-        .groupBy("rec_key", "seconds", floor_div(F.unix_seconds("ts"), F.col("seconds")))
-        .agg(*(F.sum(name).alias(name) for name in ("operations", *big.values())))
+    """The alerts and alerted users that each setting of the amount and burst rules would give."""
+    by_amount = {(0, amount): exceeds(amount) for amount in amounts}
+    by_count = {
+        (seconds, count): (F.col("seconds") == seconds) & (F.col("operations") >= count)
+        for seconds in window_seconds
+        for count in counts
+    }
+    big = _tally("big_amount", big_amounts(transfers, min(amounts)), by_amount)
+    busy = _tally("too_many_operations", _busy_windows(transfers, window_seconds, min(counts)), by_count)
+    return big.unionByName(busy)
+
+
+def _busy_windows(transfers: DataFrame, lengths: Sequence[int], minimum: int) -> DataFrame:
+    """Each key's windows of each length in ``seconds`` that have at least ``minimum`` ``operations``."""
+    ticks = keyed(transfers).groupBy("rec_key", period_start("ts", gcd(*lengths) * SECOND).alias("ts")).count()
+    # Windows of all lengths nest in a common period, which has few ticks. Most periods are too quiet for any.
+    period = ["rec_key", "period"]
+    return (
+        ticks.withColumn("period", period_number("ts", lcm(*lengths) * SECOND))
+        .withColumn("in_period", F.sum("count").over(Window.partitionBy(*period)))
+        .where(F.col("in_period") >= minimum)
+        .withColumn("seconds", F.explode(F.lit(sorted(set(lengths)))))
+        .groupBy(*period, "seconds", floor_div(F.unix_seconds("ts"), F.col("seconds")))
+        .agg(F.sum("count").alias("operations"))
+        .where(F.col("operations") >= minimum)
     )
 
-    def of_length(seconds: int) -> Column:
-        return F.col("seconds") == seconds
 
-    # Every transfer is counted once per window length, so big amounts are taken from just one length.
-    alerts = {setting: F.sum(F.when(of_length(window_seconds[0]), F.col(name))) for setting, name in big.items()}
-    for seconds in window_seconds:
-        for count in counts:
-            is_alert = F.isnotnull("rec_key") & of_length(seconds) & (F.col("operations") >= count)
-            alerts["too_many_operations", seconds, count] = F.count_if(is_alert)
-    per_key = windows.groupBy("rec_key").agg(F.array(*alerts.values()).alias("alerts"))
+def _tally(rule: str, rows: DataFrame, conditions: dict[tuple[int, int], Column]) -> DataFrame:
+    """One line per window length and threshold, counting the rows that meet its condition and their keys."""
+    per_key = rows.groupBy("rec_key").agg(F.array(*map(F.count_if, conditions.values())).alias("alerts"))
+    has_key, alerts = F.isnotnull("rec_key"), F.col("alerts")
+    lines = [
+        {
+            "rule_name": rule,
+            "window_seconds": seconds,
+            "threshold": threshold,
+            "alerts": F.zeroifnull(F.sum(alerts[index])),
+            "user_count": F.count_if(has_key & (alerts[index] > 0)),
+        }
+        for index, (seconds, threshold) in enumerate(conditions)
+    ]
+    return summary_lines(per_key, lines)
+
+
+def grace_sweep(
+    transfers: DataFrame, graces: Sequence[timedelta] = GRACES, window: timedelta = BURST_WINDOW
+) -> DataFrame:
+    """How many keyed transfers each grace would drop as too late, in all and as a share."""
+    timed = with_stream_time(keyed(transfers).select(*EVENT_ORDER))
     lines = [
-        F.struct(
-            F.lit(rule).alias("rule_name"),
-            F.lit(seconds).alias("window_seconds"),
-            F.lit(threshold).alias("threshold"),
-            F.zeroifnull(F.sum(F.col("alerts")[index])).alias("alerts"),
-            F.count_if(F.isnotnull("rec_key") & (F.col("alerts")[index] > 0)).alias("user_count"),
-        )
-        for index, (rule, seconds, threshold) in enumerate(alerts)
+        {
+            "grace_seconds": grace // SECOND,
+            "transfers": F.count("*"),
+            "dropped": F.count_if(is_too_late(window, grace)),
+        }
+        for grace in graces
     ]
-    return per_key.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return summary_lines(timed, lines).withColumn("dropped_share", F.try_divide("dropped", "transfers"))

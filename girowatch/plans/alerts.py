@@ -1,15 +1,24 @@
 """The three alert rules, live and over history, and how well they do."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from girowatch.operators.alerts import (
+    BIG_AMOUNT,
+    BURST_OPERATIONS,
+    BURST_WINDOW,
+    away_from_home,
+    big_amounts,
     burst_updates,
+    bursts,
     debtors_away_from_home,
     late_transfers,
     sanity_rules,
     tripping_several_rules,
 )
-from girowatch.operators.tuning import rule_scores, setting_sweep
+from girowatch.operators.enrich import enrich
+from girowatch.operators.tuning import grace_sweep, rule_scores, setting_sweep
 from girowatch.plans.bank import Bank
 from girowatch.plans.sql_views import over_views
 from girowatch.plans.users import ENRICH_TRANSFER_USER_SQL
@@ -62,6 +71,33 @@ def alert_different_location(spark: SparkSession, data_dir: str, out_dir: str |
 ALERT_DIFFERENT_LOCATION_SQL = f"{ENRICH_TRANSFER_USER_SQL} WHERE banktransfer_location <> user_city"
 
 
+def filter_big_amount(spark: SparkSession, data_dir: str, threshold: float = BIG_AMOUNT) -> DataFrame:
+    """Apply the big-amount rule to history in batch, to backfill or audit the live alerts."""
+    return big_amounts(Bank(spark, data_dir).transfers(), threshold)
+
+
+FILTER_BIG_AMOUNT_SQL = ALERT_BIG_AMOUNT_SQL
+
+
+def window_count_ops(
+    spark: SparkSession, data_dir: str, window: timedelta = BURST_WINDOW, minimum: int = BURST_OPERATIONS
+) -> DataFrame:
+    """Apply the too-many-operations rule to history in batch, which needs no state."""
+    return bursts(Bank(spark, data_dir).transfers(), window, minimum)
+
+
+WINDOW_COUNT_OPS_SQL = ALERT_TOO_MANY_OPERATIONS_SQL
+
+
+def filter_different_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the location rule to history in batch, against the users as they stand now."""
+    bank = Bank(spark, data_dir)
+    return away_from_home(enrich(bank.transfers(), bank.users()))
+
+
+FILTER_DIFFERENT_LOCATION_SQL = ALERT_DIFFERENT_LOCATION_SQL
+
+
 def stream_location_alert_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow both logs and alert on transfers made away from the city that the user had at that moment."""
     bank = Bank(spark, data_dir, out_dir)
@@ -112,6 +148,23 @@ LATE_EVENTS_SQL = over_views("""
 """)
 
 
+def grace_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the transfers that shorter and longer graces would drop, to choose when windows may close."""
+    return grace_sweep(Bank(spark, data_dir).transfers())
+
+
+GRACE_SETTING_SWEEP_SQL = over_views("""
+    WITH delays AS (
+        SELECT epoch_us(max(ts) OVER (PARTITION BY log_partition ORDER BY log_offset)) - epoch_us(window_start) AS delay
+        FROM keyed)
+    SELECT grace_seconds, count(delay) AS transfers,
+           count(*) FILTER (delay >= (grace_seconds + 3) * 1000000::BIGINT) AS dropped,
+           dropped / nullif(count(delay), 0) AS dropped_share
+    FROM (VALUES (0), (60), (3600), (21600), (86400), (259200), (604800)) g(grace_seconds)
+    LEFT JOIN delays ON true GROUP BY grace_seconds
+""")
+
+
 def window_count_with_grace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the too-many-operations alert with windows that close for good after 24 hours."""
     bank = Bank(spark, data_dir, out_dir)

@@ -88,7 +88,7 @@ def restore_and_resume_balance(spark: SparkSession, data_dir: str, out_dir: str
 
 RESTORE_AND_RESUME_BALANCE_SQL = over_views("""
     WITH openings AS (
-        SELECT rec_key AS client, payload.amount::VARCHAR::DECIMAL(18, 2) AS cents FROM prior_balance_log
+        SELECT rec_key AS client, TRY_CAST(payload.amount::VARCHAR AS DECIMAL(18, 2)) AS cents FROM prior_balance_log
         WHERE rec_key IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY log_offset DESC, log_partition DESC) = 1
             AND abs(payload.amount) < 1e16)
@@ -128,7 +128,7 @@ def merge_files_into_balances(spark: SparkSession, data_dir: str, out_dir: str |
     lines = bank.table("transfer_lines")
     newest = lines.select("file_name").distinct().agg(F.max("file_name")).first()[0]
     for delivery in (lines.where(F.col("file_name") < newest), lines):
-        table = merge_transfer_files(spark, delivery, bank.out("file_balances"), bank.out("progress"), bank.out("quarantine"))
+        table = merge_transfer_files(spark, delivery, bank.out("file_balances"), bank.out("quarantine"))
     return table.read().select("client", *as_doubles("amount"), "file_count")
 
 

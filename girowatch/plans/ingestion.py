@@ -6,13 +6,48 @@ from girowatch.jobs.maintenance import check_logs, decode_frame_log, peek
 from girowatch.jobs.publishing import load_strictly, publish_transfer_files, publish_user_files, screen_files
 from girowatch.jobs.system import run_system
 from girowatch.operators.changelog import stray_keys
-from girowatch.operators.lines import TRANSFER_LINES, USER_LINES
+from girowatch.operators.frames import encode_frames
+from girowatch.operators.lines import TRANSFER_LINES, USER_LINES, good_lines
 from girowatch.operators.quality import clock_drift
+from girowatch.operators.records import flatten, is_transfer
 from girowatch.plans.bank import TABLES, Bank
 from girowatch.plans.sql_views import over_views
 from girowatch.schemas import POSITION
 from girowatch.streaming.alerts import archive_by_day
 from girowatch.streaming.behaviour import drop_resends
+from girowatch.streaming.wire import relay_frames
+
+
+def scan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the complete records of the transfer log as a flat table, the starting point of ad hoc work."""
+    return Bank(spark, data_dir).transfers()
+
+
+SCAN_TRANSFERS_SQL = over_views("SELECT * FROM transfers")
+
+
+def read_users_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the delivered user files without publishing them, to see what a load would bring."""
+    parsed = USER_LINES.parse(Bank(spark, data_dir).table("user_lines"))
+    return good_lines(parsed).select("line_no", "file_name", "payload.*")
+
+
+READ_USERS_DELIMITED_SQL = over_views("""
+    SELECT line_no, file_name, name, city FROM parsed_user_lines WHERE reason IS NULL
+""")
+
+
+def read_transfers_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse and date the delivered transfer files without publishing them, to see what a load would bring."""
+    parsed = TRANSFER_LINES.parse(Bank(spark, data_dir).table("transfer_lines"))
+    return good_lines(parsed).select("line_no", "file_name", "payload.*")
+
+
+READ_TRANSFERS_DELIMITED_SQL = over_views("""
+    SELECT line_no, file_name, amount, debtor, credit,
+           strftime(make_timestamp(epoch_us(read_at)), '%a %b %d %H:%M:%S UTC %Y') AS date, location
+    FROM parsed_transfer_lines WHERE reason IS NULL
+""")
 
 
 def publish_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,9 +67,8 @@ def publish_transfers(spark: SparkSession, data_dir: str, out_dir: str | None =
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside every delivered line that cannot be loaded, with the reason, so that it can be repaired."""
     bank = Bank(spark, data_dir, out_dir)
-    users, transfers = (
-        screen_files(spark, bank.table(kind.source), kind, bank.out("quarantine")) for kind in (USER_LINES, TRANSFER_LINES)
-    )
+    users = screen_files(spark, bank.table("user_lines"), USER_LINES, bank.out("quarantine"))
+    transfers = screen_files(spark, bank.table("transfer_lines"), TRANSFER_LINES, bank.out("quarantine"))
     return users.unionByName(transfers)
 
 
@@ -73,6 +107,19 @@ def decode_transfer_frames(spark: SparkSession, data_dir: str, out_dir: str | No
     return decoded.select(*POSITION, "status", "payload.*")
 
 
+def stream_decode_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the stream of wire frames into a transfer log that the other jobs can follow, and read it back."""
+    bank = Bank(spark, data_dir, out_dir)
+    with bank.stream_run() as run:
+        log = relay_frames(run, bank.path("transfer_frames"), bank.out("decoded_transfer_log"))
+    return flatten(log.read())
+
+
+def encode_transfer_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serialize the complete transfers to their wire format, for consumers that read a message broker."""
+    return encode_frames(Bank(spark, data_dir).table("transfer_log").where(is_transfer()))
+
+
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each field of the three logs, the missing values and those that the schema forbids."""
     bank = Bank(spark, data_dir)

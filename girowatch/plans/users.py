@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from girowatch.jobs.maintenance import compact_log
 from girowatch.operators.changelog import residence_periods
 from girowatch.operators.enrich import enrich, enrich_as_of, without_user
 from girowatch.operators.quality import outdated_cities, spelling_mismatches, typo_suggestions
 from girowatch.plans.bank import Bank
 from girowatch.plans.sql_views import over_views
+from girowatch.schemas import POSITION, USER_LOG
 from girowatch.sources.tables import write_table
+from girowatch.streaming.alerts import keep_enriched
 from girowatch.streaming.users import keep_users
 
 
@@ -30,6 +33,21 @@ def stream_user_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 STREAM_USER_TABLE_SQL = over_views("SELECT rec_key, name, city, log_offset, ts AS updated_at FROM users")
 
 
+def compact_user_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compact the user changelog to each name's last record, so that new consumers start from a short log."""
+    bank = Bank(spark, data_dir, out_dir)
+    survivors = compact_log(spark, bank.user_log, bank.out("compacted_user_log"), USER_LOG)
+    return survivors.select("rec_key", *POSITION, "ts", "payload.*", "removed")
+
+
+COMPACT_USER_CHANGELOG_SQL = """
+    SELECT rec_key, log_offset, log_partition, ts, payload.*, count(*) OVER (PARTITION BY rec_key) - 1 AS removed
+    FROM user_log WHERE rec_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY log_offset DESC, log_partition DESC) = 1
+        AND payload IS NOT NULL
+"""
+
+
 def user_city_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a table of where each user lived from when to when."""
     bank = Bank(spark, data_dir, out_dir)
@@ -59,6 +77,17 @@ ENRICH_TRANSFER_USER_SQL = over_views("""
 """)
 
 
+def stream_enrich_transfer_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the enriched-transfer table growing from the transfer stream, and read it back."""
+    bank = Bank(spark, data_dir, out_dir)
+    with bank.stream_run() as run:
+        enriched = keep_enriched(run, bank.transfer_log, bank.user_log, bank.out("enriched_transfers"))
+    return enriched.read()
+
+
+STREAM_ENRICH_TRANSFER_USER_SQL = ENRICH_TRANSFER_USER_SQL
+
+
 def temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each transfer to its user as that user stood when the transfer was made."""
     bank = Bank(spark, data_dir)

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whichever file system Spark resolves a path to."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,7 +25,18 @@ class Folder:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        if not len(paths):
+            return []
+        # The listing leaves the JVM as one text, "{a,b}", because a call per entry is slow for a long-lived table.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return f",{listing[1:-1]}".split(f",{parent}/")[1:]
+
+    def numbers(self, prefix: str = "") -> list[int]:
+        """The numbers, in rising order, of the entries named by ``prefix`` and a number, with any extension."""
+        matches = (re.fullmatch(rf"{prefix}(-?\d+)(\.\w+)?", name) for name in self.names())
+        return sorted(int(match[1]) for match in matches if match)
 
     def create(self) -> None:
         self._files.mkdirs(self._path)

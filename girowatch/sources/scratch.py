@@ -50,22 +50,31 @@ class Stored:
         self.folder.remove()
 
 
-def store(rows: DataFrame, **figures: Column) -> Stored:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder that is removed when the enclosing ``scratch_scope`` or else the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    folder.create()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
+def store(rows: DataFrame, replacing: Stored | None = None, **figures: Column) -> Stored:
     """Write rows to a new intermediate table, computing the given aggregates in the same pass.
 
-    The table is removed when the enclosing ``scratch_scope`` or else the application ends.
+    A loop can name its previous state as ``replacing``, which is discarded once the new one is safe.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    folder = scratch_folder(spark)
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    rows.write.parquet(folder.path)
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    if replacing is not None:
+        replacing.discard()
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), observation.get if figures else {}, folder)
 
 

@@ -25,8 +25,9 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)))
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _as_struct(schema))
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -43,6 +44,9 @@ class SinkFolder:
     path: str
     schema: StructType
 
+    def next_batch(self) -> int:
+        return max(Folder(self.spark, f"{self.path}/_spark_metadata").numbers(), default=-1) + 1
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
@@ -61,9 +65,7 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the batches written so far, in rising order."""
-        prefix = f"{BATCH.name}="
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return Folder(self.spark, self.path).numbers(f"{BATCH.name}=")
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -76,9 +78,9 @@ class AppendTable:
         if self.has(batch_id):
             return
         staging = OwnFolder(self.spark, self.path, "_staging")
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
         try:
-            rows.select(*columns).write.partitionBy(*self.partition_by).parquet(staging.path)
+            rows.selectExpr(*columns).write.partitionBy(*self.partition_by).parquet(staging.path)
             staging.rename(Folder(self.spark, self.batch_path(batch_id)))
         finally:
             staging.remove()
@@ -88,7 +90,8 @@ class AppendTable:
         batches = self.batches() if batches is None else batches
         schema = StructType([*self.schema, BATCH])
         if batches:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.batch_path, batches))
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*map(self.batch_path, batches))
         else:
             rows = no_rows(self.spark, schema)
         return rows.select(*(schema if numbered else self.schema).names)
@@ -106,6 +109,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+        self.path = path
         self.keys = list(keys)
         self.columns = _as_struct(schema).names
         flagged = StructType(list(_as_struct(schema))).add(_DELETED, "boolean")
@@ -116,6 +120,9 @@ class KeyedTable:
         """The batches applied so far; ``read`` can show the table as it stood after each."""
         return self.changes.batches()
 
+    def next_batch(self) -> int:
+        return self.changes.next_batch()
+
     def has(self, batch_id: int) -> bool:
         return self.changes.has(batch_id)
 
@@ -156,3 +163,6 @@ class KeyedTable:
 
         snapshot = up_to(self.snapshots)[-1:]
         return snapshot, [batch for batch in up_to(self.changes) if not snapshot or batch > snapshot[0]]
+
+
+Output = SinkFolder | AppendTable | KeyedTable

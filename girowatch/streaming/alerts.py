@@ -16,9 +16,9 @@ from girowatch.operators.alerts import (
     big_amounts,
     bursts,
     daily_digest,
+    digest_entries,
     is_away,
     rule_matches,
-    window_tallies,
 )
 from girowatch.operators.enrich import enrich, with_user_in_force
 from girowatch.operators.joins import lookup
@@ -33,7 +33,8 @@ from girowatch.streaming.users import loaded_users
 
 def enriched_table(spark: SparkSession, path: str) -> AppendTable:
     """A table of transfers joined to their users: all of them, or the location alerts among them."""
-    return AppendTable(spark, path, StructType([*(ENVELOPE[name] for name in (*POSITION, "rec_key")), *TRANSFER_WITH_USER]))
+    identity = [ENVELOPE[name] for name in (*POSITION, "rec_key")]
+    return AppendTable(spark, path, StructType([*identity, *TRANSFER_WITH_USER]))
 
 
 def archive_by_day(run: StreamRun, transfer_log: str, archive: str) -> SinkFolder:
@@ -68,21 +69,31 @@ def watch_bursts(
     return run.upsert("bursts", bursts(transfers, window, minimum), table)
 
 
-def watch_locations(run: StreamRun, transfer_log: str, user_log: str, enriched: str, alerts: str) -> AppendTable:
-    """Join each transfer to the current user of its key, and alert if it was made outside that user's city.
+def keep_enriched(
+    run: StreamRun, transfer_log: str, user_log: str, enriched: str, alerts: str | None = None
+) -> AppendTable:
+    """Append each transfer, joined to the current user of its key; those made away from home also to ``alerts``.
 
     Each batch meets the user table as it stands then. A later change to a user alters no earlier output.
     """
     transfers = run.transfers(transfer_log)
     users = loaded_users(run, user_log)
-    joined, away = enriched_table(run.spark, enriched), enriched_table(run.spark, alerts)
+    joined = enriched_table(run.spark, enriched)
+    alert_tables = [] if alerts is None else [enriched_table(run.spark, alerts)]
 
     def join_and_alert(batch: DataFrame, batch_id: int) -> None:
         joined.append(batch_id, enrich(batch, users.read()))
-        away.append(batch_id, away_from_home(joined.read([batch_id])))
+        for table in alert_tables:
+            table.append(batch_id, away_from_home(joined.read([batch_id])))
+
+    run.each_batch("enriched", keyed(transfers), join_and_alert, [joined, *alert_tables])
+    return joined
 
-    run.each_batch("locations", keyed(transfers), join_and_alert)
-    return away
+
+def watch_locations(run: StreamRun, transfer_log: str, user_log: str, enriched: str, alerts: str) -> AppendTable:
+    """Join each transfer to the current user of its key, and alert if it was made outside that user's city."""
+    keep_enriched(run, transfer_log, user_log, enriched, alerts)
+    return enriched_table(run.spark, alerts)
 
 
 def watch_locations_as_of(run: StreamRun, transfer_log: str, user_log: str, alerts: str) -> KeyedTable:
@@ -126,4 +137,4 @@ def keep_daily_digests(run: StreamRun, transfer_log: str, user_log: str, digests
         dated_by=utc_midnight("event_day"),
         reach_back=lambda disturbed: disturbed.withColumn("since", period_start("since", DAY)),
     )
-    return revision.follow(run, "digests", transfers, lambda batch, _: window_tallies(batch, users.read()))
+    return revision.follow(run, "digests", transfers, lambda batch, _: digest_entries(batch, users.read()))

@@ -45,18 +45,20 @@ def keep_balances(
     ``after_write`` is called with the number of each batch that is written, before it is recorded as done.
     """
     table = balance_view(run.spark, view)
+    logs = [] if balance_log is None else [PublishedLog(run.spark, balance_log, BALANCE_LOG)]
     openings = None
     if table.has(_RESTORED):
         # As a second source of the stream, the restored balances enter its state once, like any record.
         openings = run.spark.readStream.schema(table.changes.schema).parquet(table.changes.batch_path(_RESTORED))
 
     def announce(batch_id: int) -> None:
-        if balance_log is not None:
-            _publish(table.changes.read([batch_id]), PublishedLog(run.spark, balance_log, BALANCE_LOG), batch_id)
+        for log in logs:
+            _publish(table.changes.read([batch_id]), log, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
-    return run.upsert(BALANCE_STORE, balances(run.transfers(transfer_log), openings), table, then=announce)
+    totals = balances(run.bookable_transfers(transfer_log), openings)
+    return run.upsert(BALANCE_STORE, totals, table, then=announce, outputs=logs)
 
 
 def _publish(changed: DataFrame, log: PublishedLog, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_payment
 from girowatch.functions.times import HOUR, MINUTE, interval, shifted
-from girowatch.operators.activity import DORMANCY, SESSION_GAP, active_spans, dormant_periods, payee_spans, sessions
+from girowatch.operators.activity import DORMANCY, SESSION_GAP, active_spans, dormant_periods, sessions
 from girowatch.operators.alerts import BIG_AMOUNT, big_amounts
 from girowatch.operators.joins import lookup
 from girowatch.operators.patterns import first_payments, heavy_spending, location_hops, returned_transfers
@@ -107,12 +107,11 @@ def keep_sessions(run: StreamRun, transfer_log: str, output: str, gap: timedelta
     revision = Revision(
         table,
         ["debtor"],
-        lambda spans: sessions(spans, gap),
+        lambda history: sessions(history, gap),
         dated_by="started_at",
         reach_back=lambda disturbed: _reopen(disturbed, table.read(), "debtor", "started_at", shifted("ended_at", gap)),
     )
-    transfers = run.transfers(transfer_log).select("debtor", "credit", "ts")
-    return revision.follow(run, "sessions", transfers, lambda batch, _: payee_spans(batch, gap))
+    return revision.follow(run, "sessions", run.transfers(transfer_log).select(*EVENT_ORDER, "debtor", "credit"))
 
 
 def notify_of_big_amounts(
@@ -145,5 +144,5 @@ def watch_dormancy(run: StreamRun, transfer_log: str, periods: str, silence: tim
     def revise(batch_id: int) -> None:
         table.replace(batch_id, table.read(), dormant_periods(spans.read(), silence))
 
-    run.upsert("dormancy", active_spans(run.transfers(transfer_log), silence), spans, then=revise)
+    run.upsert("dormancy", active_spans(run.transfers(transfer_log), silence), spans, then=revise, outputs=[table])
     return table

@@ -1,13 +1,15 @@
 """A recovery drill, which shows on a given cluster and file system that a crash books nothing twice."""
 
+from functools import reduce
+from math import ceil
+
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from girowatch.schemas import POSITION, TRANSFER_LOG
-from girowatch.session import shuffle_partitions
+from girowatch.schemas import TRANSFER_LOG
 from girowatch.sources.logs import read_log
-from girowatch.sources.scratch import store
+from girowatch.sources.scratch import scratch_folder, scratch_scope
 from girowatch.sources.tables import KeyedTable
 from girowatch.streaming.balances import keep_balances
 from girowatch.streaming.run import StreamRun
@@ -24,29 +26,42 @@ def rehearse_recovery(
 
     Fails if any version of the resulting view does not sum to zero.
     """
-    files_per_batch = -(-shuffle_partitions(spark) // batches)
-    segments = store(read_log(spark, transfer_log, TRANSFER_LOG).repartition(batches * files_per_batch, *POSITION))
-    middle = (len(segments.rows.inputFiles()) - 1) // files_per_batch // 2
+    with scratch_scope():
+        source, file_count = _in_enough_files(spark, transfer_log, batches)
+        files_per_batch = ceil(file_count / batches)
+        middle = (file_count - 1) // files_per_batch // 2
 
-    def crash(batch_id: int) -> None:
-        if batch_id == middle:
-            raise PlannedCrash(f"after writing batch {batch_id}")
+        def crash(batch_id: int) -> None:
+            if batch_id == middle:
+                raise PlannedCrash(f"after writing batch {batch_id}")
 
-    def run_job(after_write=None) -> KeyedTable:
+        try:
+            with StreamRun(spark, progress, quarantine, files_per_batch) as run:
+                keep_balances(run, source, view, after_write=crash)
+        except StreamingQueryException as failure:
+            if PlannedCrash.__name__ not in str(failure):
+                raise
+        else:
+            raise RuntimeError("the job never reached the planned crash; a drill needs a new progress folder")
         with StreamRun(spark, progress, quarantine, files_per_batch) as run:
-            return keep_balances(run, segments.folder.path, view, after_write=after_write)
-
-    try:
-        run_job(crash)
-    except StreamingQueryException as failure:
-        if PlannedCrash.__name__ not in str(failure):
-            raise
-    else:
-        raise RuntimeError("the job never reached the planned crash; a drill needs a new progress folder")
-    table = run_job()
-    segments.discard()
-    for version in table.versions():
-        imbalance = table.read(version).agg(F.sum("amount")).first()[0]
-        if imbalance:
-            raise RuntimeError(f"version {version} of {view} sums to {imbalance}")
+            table = keep_balances(run, source, view)
+    _require_balanced(table)
     return table
+
+
+def _in_enough_files(spark: SparkSession, transfer_log: str, batches: int) -> tuple[str, int]:
+    """A path to the log and its number of files. Batches are whole files, so a log with too few is cut up."""
+    log = read_log(spark, transfer_log, TRANSFER_LOG)
+    if len(log.inputFiles()) < batches:
+        transfer_log = scratch_folder(spark).path
+        log.write.mode("append").option("maxRecordsPerFile", ceil(log.count() / batches)).parquet(transfer_log)
+        log = read_log(spark, transfer_log, TRANSFER_LOG)
+    return transfer_log, len(log.inputFiles())
+
+
+def _require_balanced(view: KeyedTable) -> None:
+    versions = (view.read(version).select(F.lit(version).alias("version"), "amount") for version in view.versions())
+    sums = reduce(DataFrame.unionByName, versions).groupBy("version").agg(F.sum("amount").alias("imbalance"))
+    broken = sums.where(F.col("imbalance") != 0).first()
+    if broken is not None:
+        raise RuntimeError(f"version {broken.version} of {view.path} sums to {broken.imbalance}")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from girowatch.errors import OutOfOrder
 from girowatch.functions.times import period_start
-from girowatch.operators.alerts import BURST_OPERATIONS, BURST_WINDOW, GRACE, is_too_late, with_stream_time
+from girowatch.operators.alerts import BURST_OPERATIONS, BURST_WINDOW, GRACE, bursts, is_too_late, with_stream_time
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
 from girowatch.schemas import ENVELOPE
-from girowatch.sources.scratch import materialize, store
+from girowatch.sources.scratch import store
 from girowatch.sources.tables import AppendTable, KeyedTable
 from girowatch.streaming.revision import Revision
 from girowatch.streaming.run import StreamRun
@@ -51,30 +51,27 @@ def watch_closing_windows(
     clocks = AppendTable(
         run.spark, lateness_report, "log_partition int, log_offset bigint, stream_time timestamp, dropped bigint"
     )
+    too_late = is_too_late(window, grace)
 
     def admit(batch: DataFrame, batch_id: int) -> DataFrame:
         before = clocks.read_last(before=batch_id)
-        timed = _continue_stream_time(materialize(batch), before)
-        too_late = is_too_late(window, grace)
+        timed = _continue_stream_time(batch, before)
         ticks = timed.withColumn("dropped", too_late.cast("long")).select(*before.columns).unionByName(before)
         after = ticks.groupBy("log_partition").agg(
-            F.max("log_offset").alias("log_offset"), F.max("stream_time").alias("stream_time"), F.sum("dropped").alias("dropped")
+            *(F.max(name).alias(name) for name in ("log_offset", "stream_time")), F.sum("dropped").alias("dropped")
         )
         clocks.append(batch_id, after)
-        return timed.where(~too_late).groupBy("rec_key", period_start("ts", window).alias("ts")).count()
-
-    def count_windows(accepted: DataFrame) -> DataFrame:
-        counts = accepted.groupBy("rec_key", F.col("ts").alias("window_start")).agg(F.sum("count").alias("operations"))
-        return counts.where(F.col("operations") >= minimum)
+        return timed.where(~too_late).select("rec_key", period_start("ts", window).alias("ts"))
 
     transfers = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names)
-    Revision(table, ["rec_key"], count_windows, dated_by="window_start").follow(run, "closing_windows", transfers, admit)
+    revision = Revision(table, ["rec_key"], lambda accepted: bursts(accepted, window, minimum), dated_by="window_start")
+    revision.follow(run, "closing_windows", transfers, admit, [clocks])
     return ClosingWindows(table, clocks)
 
 
 def _continue_stream_time(batch: DataFrame, clocks: DataFrame) -> DataFrame:
     """Add each record's ``stream_time``, going on from where earlier batches left its partition."""
-    reached = clocks.select("log_partition", F.col("log_offset").alias("passed"), F.col("stream_time").alias("earlier_time"))
+    reached = clocks.selectExpr("log_partition", "log_offset AS passed", "stream_time AS earlier_time")
     joined = lookup(with_stream_time(batch), reached, ["log_partition"], "left")
     timed = store(
         joined.withColumn("stream_time", F.greatest("stream_time", "earlier_time")),

@@ -32,9 +32,10 @@ def track_heavy_keys(
         total = (before.agg(F.sum("total_transfers")).first()[0] or 0) + (arrived.figures["size"] or 0)
         counts = before.select(F.inline("counters")).unionByName(arrived.rows)
         merged = counts.groupBy("rec_key").agg(F.sum("operations").alias("operations"))
-        states.append(batch_id, frequent_key_summary(merged, ceil(1 / error)).withColumn("total_transfers", F.lit(total)))
+        summary = frequent_key_summary(merged, ceil(1 / error))
+        states.append(batch_id, summary.withColumn("total_transfers", F.lit(total)))
         estimates = states.read([batch_id]).select(F.inline("counters"), "total_transfers")
         table.append(batch_id, estimates.where(F.col("operations") >= (share - error) * total))
 
-    run.each_batch("heavy_keys", keyed(run.transfers(transfer_log)).select("rec_key"), update)
+    run.each_batch("heavy_keys", keyed(run.transfers(transfer_log)).select("rec_key"), update, [table])
     return table

@@ -3,40 +3,49 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from girowatch.errors import ProgressMismatch
 from girowatch.functions.times import interval
-from girowatch.operators.records import fail_unless, flatten, is_transfer, is_user_record
+from girowatch.operators.records import fail_unless, flatten, is_bookable_transfer, is_transfer, is_user_record
 from girowatch.schemas import TRANSFER_LOG, USER_LOG
+from girowatch.sources.folders import Folder
 from girowatch.sources.logs import stream_log
 from girowatch.sources.scratch import scratch_scope
-from girowatch.sources.tables import KeyedTable, SinkFolder
+from girowatch.sources.tables import KeyedTable, Output, SinkFolder
 
-# Used unless the session says otherwise: state on local disk rather than on the heap, saved as changes.
-STATE_DEFAULTS = {
+# Used unless the session says otherwise: state on local disk rather than on the heap, saved as changes and
+# written without a read for row counts; instants stored in a form that has statistics to skip files by.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _POLL_SECONDS = 1
 
+_starting = Lock()
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies its settings as it starts, so the caller's session can be left as it was."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamRun:
@@ -99,34 +108,46 @@ class StreamRun:
         """The valid transfers of a log, as a flat stream."""
         return self._valid_records("transfer_log", transfer_log, TRANSFER_LOG, is_transfer())
 
+    def bookable_transfers(self, transfer_log: str) -> DataFrame:
+        """Like ``transfers``, but an amount that no balance can hold, such as NaN, also makes a record bad."""
+        return self._valid_records("unbooked_transfers", transfer_log, TRANSFER_LOG, is_bookable_transfer())
+
     def user_records(self, user_log: str) -> DataFrame:
         """The valid records of a user log, as a flat stream."""
         return self._valid_records("user_log", user_log, USER_LOG, is_user_record())
 
-    def _valid_records(self, source: str, path: str, schema: StructType, valid: Column) -> DataFrame:
-        if (source, path) not in self._inputs:
+    def _valid_records(self, name: str, path: str, schema: StructType, valid: Column) -> DataFrame:
+        if (name, path) not in self._inputs:
             log = stream_log(self.spark, path, schema, self.files_per_batch)
-            if self.quarantine is None:
-                checked = fail_unless(log, valid)
-            else:
-                self.append(f"quarantine_{source}", log.where(~valid), f"{self.quarantine}/{source}")
-                checked = log.where(valid)
-            self._inputs[source, path] = flatten(checked)
-        return self._inputs[source, path]
+            self._inputs[name, path] = flatten(self.screen(name, log, valid))
+        return self._inputs[name, path]
+
+    def screen(self, name: str, records: DataFrame, valid: Column) -> DataFrame:
+        """The valid records of a stream. The others fail the run, or go to the quarantine's folder ``name``."""
+        if self.quarantine is None:
+            return fail_unless(records, valid)
+        self.append(f"quarantine_{name}", records.where(~valid), f"{self.quarantine}/{name}")
+        return records.where(valid)
 
     def append(self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> SinkFolder:
         """Append a stream to a Parquet folder, exactly once."""
-        self._start(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
-        return SinkFolder(self.spark, path, rows.schema)
+        folder = SinkFolder(self.spark, path, rows.schema)
+        self._start(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), [folder])
+        return folder
 
-    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Call ``handle`` with each batch of new or changed rows. After a crash it may get a batch again."""
+    def each_batch(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], outputs: Sequence[Output] = ()
+    ) -> None:
+        """Call ``handle`` with each batch of new or changed rows. After a crash it may get a batch again.
+
+        ``outputs`` are the tables that it writes under the batch's number.
+        """
 
         def handle_tidily(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 handle(batch, batch_id)
 
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_tidily))
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_tidily), outputs)
 
     def upsert(
         self,
@@ -135,8 +156,12 @@ class StreamRun:
         table: KeyedTable,
         delete_if: Column | None = None,
         then: Callable[[int], None] | None = None,
+        outputs: Sequence[Output] = (),
     ) -> KeyedTable:
-        """Keep a table equal to a streaming aggregation; ``then`` runs after each batch is in the table."""
+        """Keep a table equal to a streaming aggregation.
+
+        ``then`` runs after each batch is in the table, and may write further ``outputs``.
+        """
 
         def merge(changed: DataFrame, batch_id: int) -> None:
             if table.has(batch_id):
@@ -146,19 +171,30 @@ class StreamRun:
             if then is not None:
                 then(batch_id)
 
-        self.each_batch(name, rows, merge)
+        self.each_batch(name, rows, merge, [table, *outputs])
         self.tables[name] = table
         return table
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
+    def _start(self, name: str, writer: DataStreamWriter, outputs: Sequence[Output]) -> None:
         if name in self.queries:
             raise ValueError(f"this run already has a query named {name}")
+        checkpoint = checkpoint_path(self.progress, name)
+        done = max(committed_batches(self.spark, checkpoint), default=-1) + 1
+        for output in outputs:
+            # Outputs skip the batch numbers that they know, so with foreign progress they would drop new rows.
+            written = output.next_batch()
+            if written > done + Folder(self.spark, f"{checkpoint}/offsets/{done}").exists() or (done and not written):
+                raise ProgressMismatch(f"{output.path} is at batch {written}, but {checkpoint} is at batch {done}")
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        writer = writer.option("checkpointLocation", checkpoint_path(self.progress, name)).trigger(**trigger)
-        with _state_defaults(self.spark):
-            self.queries[name] = writer.start()
+        with _stream_defaults(self.spark):
+            self.queries[name] = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def checkpoint_path(progress: str, name: str) -> str:
     """Where a run with the given progress folder keeps the offsets and state of the named query."""
     return f"{progress}/queries/{name}"
+
+
+def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """The most recent batches that a query has recorded as done."""
+    return Folder(spark, f"{checkpoint}/commits").numbers()

@@ -5,10 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from girowatch.sources.folders import Folder
 from girowatch.sources.tables import AppendTable, no_rows
 from girowatch.streaming.balances import BALANCE_STORE
-from girowatch.streaming.run import checkpoint_path
+from girowatch.streaming.run import checkpoint_path, committed_batches
 from girowatch.streaming.users import USER_STORE
 
 STORES = (BALANCE_STORE, USER_STORE)
@@ -16,7 +15,7 @@ STORES = (BALANCE_STORE, USER_STORE)
 
 def _entries(spark: SparkSession, progress: str, store: str) -> DataFrame:
     checkpoint = checkpoint_path(progress, store)
-    if not any(name.isdigit() for name in Folder(spark, f"{checkpoint}/commits").names()):
+    if not committed_batches(spark, checkpoint):
         return no_rows(spark, "store string, partition_id int")
     state = spark.read.format("statestore").load(checkpoint)
     if store == USER_STORE:
