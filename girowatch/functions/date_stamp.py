@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from girowatch.functions.times import SECOND, period_number
+from girowatch.functions.times import HOUR, MINUTE, SECOND, period_number, utc_day
 
 # The English names used in stamps, and the zones that senders use, in hours east of UTC.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -18,8 +18,22 @@ _STAMP = (
 
 def format_stamp(ts: Column | str) -> Column:
     """Write an instant as a stamp in UTC, cut to whole seconds."""
-    utc_clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=period_number(ts, SECOND))
-    return F.date_format(utc_clock, "EEE MMM dd HH:mm:ss 'UTC' yyyy")
+
+    def two_digits(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 2, "0")
+
+    # date_format would go through the session's zone, and move the times that its clocks skip in spring.
+    day = utc_day(ts)
+    clock = (F.pmod(period_number(ts, unit), size) for unit, size in ((HOUR, 24), (MINUTE, 60), (SECOND, 60)))
+    return F.concat_ws(
+        " ",
+        F.get(F.lit(list(WEEKDAYS)), F.weekday(day)),
+        F.element_at(F.lit(list(MONTHS)), F.month(day)),
+        two_digits(F.dayofmonth(day)),
+        F.concat_ws(":", *map(two_digits, clock)),
+        F.lit("UTC"),
+        F.year(day).cast("string"),
+    )
 
 
 def parse_stamp(text: Column) -> Column:

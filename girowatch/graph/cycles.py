@@ -21,8 +21,8 @@ def payment_cycles(transfers: DataFrame, within: timedelta = DAY) -> DataFrame:
     """
     edges = materialize(edges_of(transfers, *POSITION, "ts").withColumn("period", period_number("ts", within)))
     firsts = edges.select("period", "src", "dst", "ts").distinct()
-    paths = lookup(firsts, _triangles(edges), ["period", "src", "dst"]).select(
-        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("third").alias("c"), F.col("ts").alias("started_at"), "ts"
+    paths = lookup(firsts, _triangles(edges), ["period", "src", "dst"]).selectExpr(
+        "src AS a", "dst AS b", "third AS c", "ts AS started_at", "ts"
     )
     for payer, payee in (("b", "c"), ("c", "a")):
         steps = edges.select(F.col("src").alias(payer), F.col("dst").alias(payee), "ts", F.col("ts").alias("paid_at"))

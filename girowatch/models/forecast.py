@@ -50,7 +50,7 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int = 14, minimu
     weekday = F.col("ahead") % 7
     level = F.try_divide(sum(F.col("roots")[day] for day in _WEEKDAYS), F.lit(sum(root or 0.0 for root in bank_roots)))
     typical = level * F.lit([factor if weight else usual_factor for factor, weight in zip(factors, weights)])[weekday]
-    own = F.coalesce(F.try_divide(F.col("roots")[weekday], F.lit([float(weight) for weight in weights])[weekday]), typical)
+    own = F.coalesce(F.try_divide(F.col("roots")[weekday], F.lit(list(map(float, weights)))[weekday]), typical)
     return (
         locations.where(F.col("seen") >= minimum)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -19,12 +19,13 @@ def legs(transfers: DataFrame) -> DataFrame:
 
     Both rows come from one pass, so on a stream they always fall into the same batch.
     """
-
-    def leg(party: str, amount: Column) -> Column:
-        return F.struct(F.lit(party).alias("leg"), F.col(party).alias("client"), amount.alias("amount"))
-
-    others = [name for name in transfers.columns if name not in ("debtor", "credit", "amount")]
-    return transfers.select(*others, F.inline(F.array(leg("debtor", -F.col("amount")), leg("credit", F.col("amount")))))
+    receives = F.col("_receives")
+    return transfers.withColumn("_receives", F.explode(F.lit([False, True]))).select(
+        *(name for name in transfers.columns if name not in ("debtor", "credit", "amount")),
+        F.when(receives, "credit").otherwise("debtor").alias("leg"),
+        F.when(receives, F.col("credit")).otherwise(F.col("debtor")).alias("client"),
+        F.when(receives, F.col("amount")).otherwise(-F.col("amount")).alias("amount"),
+    )
 
 
 def in_cents(transfers: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def balance_totals(transfers: DataFrame) -> DataFrame:
 
 def running_balances(transfers: DataFrame) -> DataFrame:
     """The client's balance after each posting. A self-transfer is debited before it is credited."""
-    entries = postings(transfers).select(*EVENT_ORDER, "client", F.col("amount").alias("delta"), is_credit().alias("is_credit"))
+    delta = F.col("amount").alias("delta")
+    entries = postings(transfers).select(*EVENT_ORDER, "client", delta, is_credit().alias("is_credit"))
     booked = running(entries, ["client"], [*EVENT_ORDER, "is_credit"], balance=total("delta"))
     leg = F.when(F.col("is_credit"), "credit").otherwise("debtor").alias("leg")
     return booked.select(*POSITION, leg, "ts", "client", *as_doubles("delta", "balance"))
@@ -135,7 +137,7 @@ def overdrafts(transfers: DataFrame, limit: Decimal = Decimal(0)) -> DataFrame:
         raise ValueError("accounts open at 0, so the limit must not be positive")
     entries = postings(transfers).select("client", "ts", "amount")
     slices = Slices(entries, ["client"], ["ts"])
-    instants = slices.tag(entries).groupBy(*slices.columns, "ts").agg(F.sum("amount").alias("change"))
+    instants = slices.gather(entries).groupBy(*slices.columns, "ts").agg(F.sum("amount").alias("change"))
     booked = slices.running(instants, balance=total("change"))
     is_below = F.col("balance") < limit
     was_below = F.col("balance") - F.col("change") < limit
@@ -147,11 +149,11 @@ def overdrafts(transfers: DataFrame, limit: Decimal = Decimal(0)) -> DataFrame:
 
 def resend_errors(transfers: DataFrame) -> DataFrame:
     """How far surplus copies of transfers have moved the balances of the clients that they touch."""
-    distinct = transfers.where(is_bookable()).groupBy("rec_key", "ts", *TRANSFER.names).agg(F.count("*").alias("copies"))
-    copies = F.col("copies").cast("decimal(19,0)")
+    distinct = transfers.where(is_bookable()).groupBy("rec_key", "ts", *TRANSFER.names).count()
+    copies = F.col("count")
     totals = postings(distinct).groupBy("client").agg(
-        F.sum(F.col("copies") - 1).alias("surplus_operations"),
-        F.sum(F.col("amount") * copies).alias("booked"),
+        F.sum(copies - 1).alias("surplus_operations"),
+        F.sum(F.col("amount") * copies.cast("decimal(19,0)")).alias("booked"),
         F.sum("amount").alias("corrected"),
     )
     affected = totals.where(F.col("surplus_operations") > 0).withColumn("excess", F.col("booked") - F.col("corrected"))

@@ -35,7 +35,7 @@ def current_users(user_records: DataFrame) -> DataFrame:
 def residence_periods(user_records: DataFrame) -> DataFrame:
     """The periods ``[valid_from, valid_to)`` that each user spent in one city, and what ended them."""
     slices = Slices(user_records, ["rec_key"], ["ts"])
-    records = slices.tag(user_records.select("rec_key", *EVENT_ORDER, "city"))
+    records = slices.gather(user_records.select("rec_key", *EVENT_ORDER, "city"))
     settled = last_per_key(records, [*slices.columns, "ts"])
     compared = slices.running(settled, before=previous(F.struct("city")))
     changes = compared.where(~F.col("city").eqNullSafe(F.col("before.city")))

@@ -13,7 +13,7 @@ from girowatch.schemas import EVENT_ORDER, POSITION, TRANSFER
 
 def with_user(transfers: DataFrame, users: DataFrame, party: str = "rec_key", how: str = "inner") -> DataFrame:
     """Add ``user_name`` and ``user_city`` of the current user whose key is in the column ``party``."""
-    table = users.select(F.col("rec_key").alias(party), F.col("name").alias("user_name"), F.col("city").alias("user_city"))
+    table = users.select("rec_key", "name", "city").toDF(party, "user_name", "user_city")
     return lookup(transfers, table, [party], how)
 
 
@@ -22,14 +22,16 @@ def with_user_in_force(transfers: DataFrame, user_records: DataFrame, party: str
 
     Every transfer is kept. All three are null where no record existed yet; a deletion has only its time.
     """
-    versions = user_records.select(F.col("rec_key").alias(party), *EVENT_ORDER, F.struct("name", "city", "ts").alias("version"))
+    version = F.struct("name", "city", "ts").alias("version")
+    versions = user_records.select(F.col("rec_key").alias(party), *EVENT_ORDER, version)
     joined = as_of(transfers, versions, [party], user=latest("version"))
     return joined.withColumns({f"user_{name}": F.col("user")[name] for name in ("name", "city", "ts")}).drop("user")
 
 
 def joined_record() -> list[Column]:
     """The columns of ``schemas.TRANSFER_WITH_USER``, from a transfer that was given its user."""
-    return [*(F.col(name).alias(f"banktransfer_{name}") for name in TRANSFER.names), F.col("user_name"), F.col("user_city")]
+    of_transfer = [F.col(name).alias(f"banktransfer_{name}") for name in TRANSFER.names]
+    return [*of_transfer, F.col("user_name"), F.col("user_city")]
 
 
 def enrich(transfers: DataFrame, users: DataFrame, record: Sequence[Column] | None = None) -> DataFrame:

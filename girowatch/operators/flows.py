@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from girowatch.functions.money import as_doubles, exceeds, is_bookable, is_payment, to_cents
 from girowatch.functions.times import floor_div, utc_day
 from girowatch.operators.alerts import BIG_AMOUNT
-from girowatch.operators.balances import in_cents, is_credit, legs, postings
+from girowatch.operators.balances import in_cents, is_credit, legs
 from girowatch.operators.enrich import with_user_in_force
-from girowatch.operators.ordered import latest, running, total
+from girowatch.operators.ordered import Slices, latest, running, total
 from girowatch.operators.records import between_clients
 from girowatch.schemas import EVENT_ORDER, POSITION
 from girowatch.sources.scratch import materialize
@@ -55,19 +55,18 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
     the other, so each stretch need only look at the last opposite one to start: no pairs are tried.
     """
     payments = in_cents(between_clients(transfers).where(is_payment())).where(F.col("amount") > 0)
-    entries = legs(payments).select("client", *EVENT_ORDER, is_credit().alias("incoming"), F.abs("amount").alias("size"))
-    stretches = materialize(
-        running(entries, ["client", "incoming"], EVENT_ORDER, end=total("size")).select(
-            "client", "incoming", (F.col("end") - F.col("size")).alias("start"), "end", *POSITION
-        )
-    )
+    incoming, size = F.col("incoming"), F.col("size")
+    sides = legs(payments.withColumn("size", F.col("amount")))
+    entries = sides.select("client", *EVENT_ORDER, is_credit().alias("incoming"), size)
+    by_time = Slices(entries, ["client"], EVENT_ORDER)
+    summed = by_time.running(entries, received=total(F.when(incoming, size)), spent=total(F.when(~incoming, size)))
+    end = F.when(incoming, F.col("received")).otherwise(F.col("spent"))
+    stretches = summed.select("client", "incoming", (end - size).alias("start"), end.alias("end"), *POSITION)
+    if by_time.is_split:
+        stretches = materialize(stretches)
     stretch = F.struct("end", *POSITION)
-    facing = running(
-        stretches,
-        ["client"],
-        ["start", "incoming"],
-        source=latest(F.when(F.col("incoming"), stretch)),
-        use=latest(F.when(~F.col("incoming"), stretch)),
+    facing = by_time.reordered(stretches, ["start", "incoming"]).running(
+        stretches, source=latest(F.when(incoming, stretch)), use=latest(F.when(~incoming, stretch))
     )
     overlapping = facing.where((F.col("source.end") > F.col("start")) & (F.col("use.end") > F.col("start")))
     return overlapping.select(
@@ -82,16 +81,10 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
 
 def city_flows(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
     """Money between home cities, each party placed where it lived at the time; null where that is unknown."""
-    parties = postings(transfers).select(*EVENT_ORDER, "leg", "client", "amount")
-    routes = (
-        with_user_in_force(parties, user_records, party="client")
-        .groupBy(*POSITION)
-        .agg(
-            F.max(F.when(~is_credit(), F.col("user_city"))).alias("from_city"),
-            F.max(F.when(is_credit(), F.col("user_city"))).alias("to_city"),
-            F.max(F.when(is_credit(), F.col("amount"))).alias("amount"),
-        )
-    )
+    routes = in_cents(transfers).select(*EVENT_ORDER, "debtor", "credit", "amount")
+    for party, city in (("debtor", "from_city"), ("credit", "to_city")):
+        placed = with_user_in_force(routes, user_records, party)
+        routes = placed.select(*routes.columns, F.col("user_city").alias(city))
     return routes.groupBy("from_city", "to_city").agg(
         F.count("*").alias("transfers"), F.sum("amount").cast("double").alias("total")
     )
@@ -103,7 +96,11 @@ def volume_by_location_and_day(transfers: DataFrame, threshold: float = BIG_AMOU
     per_debtor = (
         transfers.where(is_bookable())
         .groupBy("location", utc_day().alias("event_day"), "debtor")
-        .agg(F.count("*").alias("transfers"), F.sum(to_cents()).alias("total"), F.count_if(exceeds(threshold)).alias("big"))
+        .agg(
+            F.count("*").alias("transfers"),
+            F.sum(to_cents()).alias("total"),
+            F.count_if(exceeds(threshold)).alias("big"),
+        )
     )
     grains = F.lit(["location_day", "location", "day", "total"])
     cube = per_debtor.cube("location", "event_day").agg(

@@ -68,11 +68,8 @@ def _fold_in_parallel(blocks: DataFrame, keys: Sequence[str], rule: Fold, block_
         *keys, "skipped", F.aggregate("values", rule.start, rule.update).alias("state"), F.size("values").alias("count")
     )
     in_order = F.sort_array(F.collect_list(F.struct("skipped", "state", "count")))
-    merged = [
-        F.min("skipped").alias("skipped"),
-        F.aggregate(in_order, rule.start, lambda state, part: rule.merge(state, part["state"], part["count"])).alias("state"),
-        F.sum("count").alias("count"),
-    ]
+    state = F.aggregate(in_order, rule.start, lambda earlier, part: rule.merge(earlier, part["state"], part["count"]))
+    merged = [F.min("skipped").alias("skipped"), state.alias("state"), F.sum("count").alias("count")]
     runs = parts.groupBy(*keys, F.floor(F.col("skipped") / block_rows**2).alias("run")).agg(*merged)
     return runs.groupBy(*keys).agg(*merged).drop("skipped")
 

@@ -21,6 +21,7 @@ from girowatch.functions.binary import (
     varint_bytes,
     varint_window,
 )
+from girowatch.functions.evaluation import computed_once
 from girowatch.operators.records import is_complete
 from girowatch.schemas import TRANSFER, USER
 
@@ -85,9 +86,7 @@ def decode_frames(frames: DataFrame, wire: WireFormat = TRANSFER_FRAMES) -> Data
         .when(intact, "ok")
         .otherwise("corrupt")
     )
-    # Generating the status keeps Spark from inlining every step above into a caller's filter on it, which
-    # would grow the expression exponentially with the number of fields.
-    judged = decoded.withColumn("status", F.explode(F.array(status)))
+    judged = decoded.withColumn("status", computed_once(status))
     payload = F.when(F.col("status") == "ok", F.struct(*wire.record.names))
     return judged.select(*frames.columns, "status", payload.alias("payload"))
 
@@ -109,7 +108,7 @@ def _text_reader() -> list[dict[str, Column]]:
     fits = (length >= 0) & (start + length <= F.length(frame) + 1)
     text = F.substring(frame, start, length.try_cast("int")).cast("string")
     return [
-        {"_window": varint_window(frame, cursor)},
+        {"_window": computed_once(varint_window(frame, cursor))},
         {"_prefix": leading_varint(F.col("_window"))},
         {"_value": F.when(fits, text), "_cursor": F.when(fits, (start + length).try_cast("int"))},
     ]

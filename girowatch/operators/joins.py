@@ -1,18 +1,20 @@
 """Joins by key and by time that hold up when one key has most of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from itertools import repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from girowatch.functions.times import shifted
-from girowatch.operators.ordered import Running, Slices, running, total
+from girowatch.functions.times import micros
+from girowatch.operators.ordered import SPLIT_KEY, Running, Slices, total
 from girowatch.schemas import POSITION
 
 IS_POINT = "_is_point"
 
+# What a row does on the timeline of ``span_totals``, in the order in which it happens at one instant.
+_ENTERS, _LEAVES, _ASKS = range(3)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table with few rows per key.
@@ -53,7 +55,7 @@ def span_totals(
     until: timedelta,
     values: dict[str, Column],
     *,
-    asking: Column | None = None,
+    asking: Column | bool = True,
     asked_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give each row the sums of ``values`` over the rows of its key in ``(ts + after, ts + until]``.
@@ -62,27 +64,39 @@ def span_totals(
     leaves, so the work does not grow with the number of rows in a span. Only rows that meet ``asking`` are
     returned, and they may look up another key than their own, given by the columns ``asked_keys``.
     """
-
-    def entry(key_names: Sequence[str], at: Column, changes: Iterable[Column], row: Column | None = None) -> Column:
-        return F.struct(
-            *(F.col(name).alias(f"_key{index}") for index, name in enumerate(key_names)),
-            at.alias("_at"),
-            F.lit(row is not None).alias(IS_POINT),
-            F.col("log_offset").alias("_tie"),
-            *(change.alias(f"_{name}") for name, change in zip(values, changes)),
-            F.lit(row).alias("_row"),
-        )
-
-    enters = entry(keys, shifted("ts", -until), values.values())
-    leaves = entry(keys, shifted("ts", -after), (-value for value in values.values()))
-    asks = entry(asked_keys or keys, F.col("ts"), repeat(F.lit(None)), F.struct(*rows.columns))
-    entries = F.array(enters, leaves, asks)
-    if asking is not None:
-        entries = F.when(asking, entries).otherwise(F.array(enters, leaves))
-    scanned = running(
-        rows.select(F.inline(entries)),
-        [f"_key{index}" for index in range(len(keys))],
-        ["_at", IS_POINT, "_tie"],
-        **{name: total(f"_{name}") for name in values},
+    role = F.col("_role")
+    key_names = [f"_key{index}" for index in range(len(keys))]
+    lead = F.when(role == _ENTERS, micros(until)).when(role == _LEAVES, micros(after)).otherwise(0)
+    entries = rows.withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES, _ASKS])))
+    entries = entries.where((role != _ASKS) | asking).withColumn("_at", F.unix_micros("ts") - lead)
+    for name, own, asked in zip(key_names, keys, asked_keys or keys):
+        entries = entries.withColumn(name, F.when(role == _ASKS, F.col(asked)).otherwise(F.col(own)))
+    slices = Slices(entries, key_names, ["_at", "_role", "log_offset"])
+
+    # Where a key is whole, a row's entry also stands for its leaving, and for its question if both coincide.
+    is_whole = F.isnull(SPLIT_KEY) if slices.is_split else F.lit(True)
+    asks_on_entry = is_whole & (not until and not asked_keys)
+    asks = (role == _ASKS) | (asks_on_entry & asking)
+    is_implied = ((role == _LEAVES) & is_whole) | ((role == _ASKS) & asks_on_entry)
+    answered_keys = dict(zip(key_names, asked_keys or keys))
+    signed = {name: F.when(role == _ENTERS, value).when(role == _LEAVES, -value) for name, value in values.items()}
+    needed = slices.tag(entries).where(~is_implied).select(
+        *slices.columns,
+        "_at",
+        asks.alias(IS_POINT),
+        *(F.when(asks, F.col(name)).alias(name) for name in rows.columns if name not in answered_keys.values()),
+        *(change.alias(f"_{name}") for name, change in signed.items()),
     )
-    return scanned.where(IS_POINT).select("_row.*", *(F.zeroifnull(name).alias(name) for name in values))
+
+    def sum_up_to(change: Column, reach: timedelta) -> Column:
+        window = Window.partitionBy(*slices.columns).orderBy("_at")
+        return F.zeroifnull(F.sum(change).over(window.rangeBetween(Window.unboundedPreceding, micros(reach))))
+
+    changes = {name: F.col(f"_{name}") for name in values}
+    within_slice = {
+        name: sum_up_to(change, timedelta(0)) - sum_up_to(F.when(is_whole, change), after - until)
+        for name, change in changes.items()
+    }
+    totals = {name: total(change) for name, change in changes.items()}
+    answers = slices.carry_over(needed.withColumns(within_slice).where(IS_POINT), needed, totals)
+    return answers.withColumnsRenamed(answered_keys).select(*rows.columns, *values)

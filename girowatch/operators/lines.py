@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from girowatch.functions.date_stamp import format_stamp
+from girowatch.functions.evaluation import computed_once
 from girowatch.functions.text import parse_amount, split_fields
 from girowatch.operators.joins import lookup
 from girowatch.schemas import TRANSFER_LOG, USER_LOG
@@ -29,7 +30,7 @@ def with_read_time(lines: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    fields = split_fields("raw_line").alias("fields")
+    fields = computed_once(split_fields("raw_line")).alias("fields")
     return with_read_time(lines).select(*LINE_COLUMNS, F.col("read_at").alias("ts"), fields)
 
 
@@ -46,7 +47,7 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 
 def parse_transfer_lines(lines: DataFrame) -> DataFrame:
     """Transfers, keyed by the credited party and stamped with the time at which the line was read."""
-    credit, debtor, amount, location = _field(0), _field(1), parse_amount(_field(2)), _field(3)
+    credit, debtor, amount, location = _field(0), _field(1), F.col("amount"), _field(3)
     record = {
         "rec_key": credit,
         "payload": F.struct(
@@ -58,7 +59,8 @@ def parse_transfer_lines(lines: DataFrame) -> DataFrame:
         ),
         "reason": F.when(location.isNull(), "missing_field").when(amount.isNull(), "bad_amount"),
     }
-    return _split(lines).withColumns(record).drop("fields")
+    priced = _split(lines).withColumn("amount", computed_once(parse_amount(_field(2))))
+    return priced.withColumns(record).drop("fields", "amount")
 
 
 @dataclass(frozen=True)
@@ -98,5 +100,5 @@ def before_first_failure(parsed: DataFrame, summaries: DataFrame, line_format: L
     failures = summaries.where(F.isnotnull("first_bad_line")).select("file_name", "first_bad_line")
     if line_format.all_or_nothing:
         return lookup(parsed, failures, ["file_name"], "anti")
-    joined = lookup(parsed, failures, ["file_name"], "left")
-    return joined.where(F.isnull("first_bad_line") | (F.col("line_no") < F.col("first_bad_line"))).drop("first_bad_line")
+    gets_through = F.isnull("first_bad_line") | (F.col("line_no") < F.col("first_bad_line"))
+    return lookup(parsed, failures, ["file_name"], "left").where(gets_through).drop("first_bad_line")

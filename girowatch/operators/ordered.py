@@ -2,30 +2,36 @@
 
 A plain window sorts all rows of a key in one task, and one client may hold a third of the bank's
 transfers. Here a sample finds the keys that exceed a task's fair share, and cut points split them into
-slices of about that share. The window runs per slice. What each slice inherits from the others is
-computed from one summary row per slice and joined back. Ordinary keys stay one slice, so the rows are
-shuffled once, as for a plain window. The sample decides only the balance of work, never the result.
+much smaller slices. The window runs per slice. What each slice inherits from the others is computed from
+one summary row per slice and joined back. Ordinary keys stay whole, so the rows are shuffled once, as for
+a plain window. The sample decides only the balance of work, never the result.
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from girowatch.session import shuffle_partitions
+from girowatch.session import input_bytes, shuffle_partitions
 from girowatch.sources.scratch import Stored, store
 
-# Keys with fewer rows than this are never split. The session setting overrides the default.
-MIN_SLICE_SETTING = "spark.girowatch.minSliceRows"
-MIN_SLICE_ROWS = 65_536
+# A task sorts this many rows in about a second, so smaller keys are never split. The setting overrides it.
+MIN_SPLIT_SETTING = "spark.girowatch.minSplitRows"
+MIN_SPLIT_ROWS = 400_000
+# A low estimate of a stored row's size. Files too small to hold a key worth splitting are not even sampled.
+_BYTES_PER_ROW = 16
 
-SAMPLES_PER_SLICE = 16
-SLICES_PER_TASK = 4
+SAMPLES_PER_TASK = 128
+SLICES_PER_TASK = 16
 # Bounds the sample and both broadcasts, whatever the size of the input.
-MAX_CUTS = 200_000
+MAX_CUTS = 160_000
 
-_SLICE_COLUMNS = ("_slice", "_last_slice")
+# Two numbers name a row's slice: that of its key, null unless the key is split, and its place in the key.
+SPLIT_KEY = "_split_key"
+_SLICE = [SPLIT_KEY, "_slice"]
 
 
 @dataclass(frozen=True)
@@ -106,46 +112,56 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys = list(keys)
         self.order = list(order)
-        self._key = F.struct(*keys) if keys else F.lit(0)
-        self._position = F.struct(*order)
-        self._cuts = self._choose_cuts(rows)
-        self.columns = [*keys, *_SLICE_COLUMNS] if self._cuts else list(keys)
-
-    def _choose_cuts(self, rows: DataFrame) -> Stored | None:
-        """The sorted cut points of each oversized key, or None if there is no such key."""
-        spark = rows.sparkSession
-        slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS // 2)
-        pilot_rate = SAMPLES_PER_SLICE / int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
-        positions = rows.select(F.xxhash64(self._key).alias("_key_hash"), self._position.alias("position"))
-        pilot = positions.sample(min(1.0, pilot_rate), seed=1).persist()
-        try:
-            size, largest = pilot.groupBy("_key_hash").count().agg(F.sum("count"), F.max("count")).first()
-            if not size or largest <= max(SAMPLES_PER_SLICE, size / slices):
-                return None
-            sample = pilot.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=2)
-            rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position"))
-            cuts = sample.withColumn("opens_slice", rank % SAMPLES_PER_SLICE == 0).where("opens_slice").limit(MAX_CUTS)
-            per_key = cuts.groupBy("_key_hash").agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-            stored = store(per_key, most=F.max(F.size("_cuts")))
-            return stored if stored.figures["most"] else None
-        finally:
-            pilot.unpersist()
+        self._cuts = _choose_cuts(rows, self.keys, self.order)
+        self.is_split = self._cuts is not None
+        self.columns = [*keys, *_SLICE] if self.is_split else self.keys
+
+    def reordered(self, rows: DataFrame, order: Sequence[str]) -> "Slices":
+        """Slices of the same rows in another order. If no key was split, they need no new sample or shuffle."""
+        if self.is_split:
+            return Slices(rows, self.keys, order)
+        whole = copy(self)
+        whole.order = list(order)
+        return whole
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add what the keys need to make up ``columns``, which name each row's slice."""
-        if self._cuts is None or "_slice" in rows.columns:
+        if not self.is_split or SPLIT_KEY in rows.columns:
             return rows
-        rows = rows.join(F.broadcast(self._cuts.rows), F.xxhash64(self._key) == F.col("_key_hash"), "left")
-        rows = rows.withColumns({"_last_slice": F.zeroifnull(F.array_size("_cuts")), "_slice": F.lit(0)})
-        # A binary search for the number of cuts at or below the row, one projection per bit.
-        for bit in reversed(range(self._cuts.figures["most"].bit_length())):
-            passed = F.try_element_at("_cuts", F.col("_slice") + 2**bit) <= self._position
-            rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**bit).otherwise(0))
-        return rows.drop("_key_hash", "_cuts")
+        # Comparing structs is slow, so it is done only if the first column of the order cannot tell cuts apart.
+        if self._cuts.figures["tied"]:
+            cuts = self._cuts.rows
+            position = F.struct(*self.order).cast(cuts.schema["_cuts"].dataType.elementType)
+        else:
+            cuts = self._cuts.rows.withColumn("_cuts", F.col("_cuts")[self.order[0]])
+            position = F.col(self.order[0])
+        found = self._with_cuts(rows, cuts).withColumns({"_position": position, "_slice": F.lit(0)})
+        # A binary search for the last cut at or below the row, one small projection per bit.
+        for bit in reversed(range((self._cuts.figures["most"] - 1).bit_length())):
+            further = f"_slice | {2**bit}"
+            found = found.withColumn("_slice", F.expr(f"IF(get(_cuts, {further}) <= _position, {further}, _slice)"))
+        return found.select(*rows.columns, *_SLICE)
+
+    def _with_cuts(self, rows: DataFrame, cuts: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+        renamed = {name: f"_cut_{name}" for name in self.keys}
+        same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+        return rows.join(F.broadcast(cuts.withColumnsRenamed(renamed)), same_key, "left")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Like ``tag``, for rows whose ties are about to be merged by grouping on ``columns`` and ``order``.
+
+        That grouping shares the shuffle of ``running``, unless ties are so many that they must shrink first.
+        """
+        if self.is_split and self._cuts.figures["tied"]:
+            return self.tag(rows)
+        return self.tag(rows).repartition(*self.columns)
 
     def running(self, rows: DataFrame, sources: DataFrame | None = None, **aggregates: Running) -> DataFrame:
-        """Add one column per named aggregate. The slice columns stay, for further calls.
+        """Add one column per named aggregate. The slice stays, for further calls.
 
         ``sources`` may give the rows that have values to aggregate, if they are cheaper to read than all.
         """
@@ -154,35 +170,63 @@ class Slices:
             name: each.accumulate(each.column).over(each.frame(self.columns, self.order, each.skips_own_row))
             for name, each in aggregates.items()
         }
-        result = rows.withColumns(within_slice)
-        if self._cuts is None:
-            return result
-        inheritances = self._inheritances(rows if sources is None else self.tag(sources), aggregates)
-        own_slice = (self._key == F.col("_heir_key")) & (F.col("_slice") == F.col("_heir_slice"))
-        combined = {name: each.combine(F.col(name), F.col("_inherited")[name]) for name, each in aggregates.items()}
-        joined = result.join(F.broadcast(inheritances), own_slice, "left")
-        return joined.withColumns(combined).drop(*inheritances.columns)
+        return self.carry_over(rows.withColumns(within_slice), rows if sources is None else sources, aggregates)
+
+    def carry_over(self, rows: DataFrame, sources: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+        """Complete results that were computed within each slice by what the key's other slices contribute."""
+        if not self.is_split:
+            return rows
+        inheritances = self._inheritances(self.tag(sources), aggregates)
+        combined = {name: each.combine(F.col(name), F.col(f"_inherited_{name}")) for name, each in aggregates.items()}
+        return rows.join(F.broadcast(inheritances), _SLICE, "left").withColumns(combined).select(*rows.columns)
 
     def _inheritances(self, sources: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """For each slice of a split key, the aggregates over the slices before it: at most two rows per cut."""
+        """For each slice, the aggregates over the other slices that count for it: one row per cut."""
+        position = F.struct(*self.order)
         summaries = (
-            sources.where(F.col("_last_slice") > 0)
-            .groupBy(self._key.alias("_heir_key"), *_SLICE_COLUMNS)
-            .agg(*(each.summarize(each.column, self._position).alias(name) for name, each in aggregates.items()))
+            sources.where(F.isnotnull(SPLIT_KEY))
+            .groupBy(*_SLICE)
+            .agg(*(each.summarize(each.column, position).alias(name) for name, each in aggregates.items()))
         )
-        # Slices without sources inherit too, so each summary also stands for the empty slices next to it.
-        in_order = Window.partitionBy("_heir_key").orderBy("_slice")
-        first = F.lag("_slice", default=-1).over(in_order) + 1
-        last = F.when(F.lead("_slice").over(in_order).isNull(), F.col("_last_slice")).otherwise(F.col("_slice"))
-        heirs = summaries.withColumn("_heirs", F.sequence(first, last)).withColumn("_heir_slice", F.explode("_heirs"))
-        is_summarized = F.col("_heir_slice") == F.col("_slice")
+        # Slices without sources inherit too.
+        slices = self._cuts.rows.selectExpr(SPLIT_KEY, "explode(sequence(0, size(_cuts) - 1)) AS _slice")
         inherited = [
-            each.accumulate(F.when(is_summarized, F.col(name)))
-            .over(each.frame(["_heir_key"], ["_heir_slice"], skip_own_row=True))
-            .alias(name)
+            each.accumulate(F.col(name))
+            .over(each.frame([SPLIT_KEY], ["_slice"], skip_own_row=True))
+            .alias(f"_inherited_{name}")
             for name, each in aggregates.items()
         ]
-        return heirs.select("_heir_key", "_heir_slice", F.struct(*inherited).alias("_inherited"))
+        return slices.join(F.broadcast(summaries), _SLICE, "left").coalesce(1).select(*_SLICE, *inherited)
+
+
+def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Stored | None:
+    """Each oversized key with its number and the ``_cuts`` at which its slices start; None if there is none."""
+    spark = rows.sparkSession
+    tasks = min(shuffle_partitions(spark), MAX_CUTS // SLICES_PER_TASK)
+    min_rows = int(spark.conf.get(MIN_SPLIT_SETTING, str(MIN_SPLIT_ROWS)))
+    if input_bytes(rows) < min_rows * _BYTES_PER_ROW:
+        return None
+    pilot_rate = min(1.0, SAMPLES_PER_TASK / min_rows)
+    pilot = rows.select(*keys, *order).sample(pilot_rate, seed=1).persist()
+    try:
+        size, largest = pilot.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+        fair_share = max(min_rows * pilot_rate, (size or 0) / tasks)
+        if not size or largest <= fair_share:
+            return None
+        thinning = min(1.0, SAMPLES_PER_TASK / fair_share)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        is_oversized = F.count("*").over(Window.partitionBy(*keys)) > fair_share * thinning
+        opens_slice = (F.row_number().over(in_order) - 1) % ceil(fair_share * thinning / SLICES_PER_TASK) == 0
+        cuts = pilot.sample(thinning, seed=2).withColumn("_is_cut", is_oversized & opens_slice).where("_is_cut")
+        per_key = cuts.limit(MAX_CUTS).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        stored = store(
+            per_key.coalesce(1).withColumn(SPLIT_KEY, F.monotonically_increasing_id().cast("int")),
+            most=F.max(F.size("_cuts")),
+            tied=F.bool_or(F.size(F.array_distinct(F.col("_cuts")[order[0]])) < F.size("_cuts")),
+        )
+        return stored if stored.figures["most"] else None
+    finally:
+        pilot.unpersist()
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
@@ -190,4 +234,4 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggreg
 
     The input is read up to three times, so store it first if it is costly to compute.
     """
-    return Slices(rows, keys, order).running(rows, **aggregates).drop(*_SLICE_COLUMNS)
+    return Slices(rows, keys, order).running(rows, **aggregates).drop(*_SLICE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import as_doubles, exceeds, is_payment, to_cents
-from girowatch.functions.times import DAY, HOUR, MINUTE, interval, shifted, utc_day
+from girowatch.functions.times import DAY, HOUR, MINUTE, interval, micros, shifted, utc_day
 from girowatch.operators.alerts import BIG_AMOUNT, BURST_OPERATIONS, BURST_WINDOW
 from girowatch.operators.joins import as_of, span_totals
 from girowatch.operators.ordered import following, previous, row_count, running
@@ -48,8 +48,8 @@ def pass_throughs(
         asking=exceeds(threshold),
         asked_keys=["credit"],
     )
-    drained = followed.where(F.col("sent_on") >= F.col("received") * share)
-    return drained.select(*POSITION, "ts", F.col("credit").alias("client"), *as_doubles("received", "sent_on"), "sent_count")
+    drained = followed.where(F.col("sent_on") >= F.col("received") * share).withColumnRenamed("credit", "client")
+    return drained.select(*POSITION, "ts", "client", *as_doubles("received", "sent_on"), "sent_count")
 
 
 def standing_orders(transfers: DataFrame, minimum_days: int = 4, regularity: float = 0.75) -> DataFrame:
@@ -65,7 +65,8 @@ def standing_orders(transfers: DataFrame, minimum_days: int = 4, regularity: flo
     days, gap_count = F.col("days"), F.size("days") - 1
     gaps = F.zip_with(F.slice(days, 2, gap_count), F.slice(days, 1, gap_count), F.datediff)
     # A gap that holds the majority is also the median.
-    timed = series.withColumn("gaps", F.sort_array(gaps)).withColumn("period_days", F.get("gaps", (gap_count / 2).cast("int")))
+    median = F.get("gaps", (gap_count / 2).cast("int"))
+    timed = series.withColumn("gaps", F.sort_array(gaps)).withColumn("period_days", median)
     on_time = F.size(F.filter("gaps", lambda gap: gap == F.col("period_days")))
     return timed.where(on_time >= regularity * gap_count).select(
         "debtor",
@@ -80,7 +81,11 @@ def standing_orders(transfers: DataFrame, minimum_days: int = 4, regularity: flo
 
 
 def unusually_large(
-    transfers: DataFrame, factor: float = 16, history: int = 50, minimum: int = 10, block_rows: int = _OUTLIER_BLOCK_ROWS
+    transfers: DataFrame,
+    factor: float = 16,
+    history: int = 50,
+    minimum: int = 10,
+    block_rows: int = _OUTLIER_BLOCK_ROWS,
 ) -> DataFrame:
     """Payments above ``factor`` times the lower median of their debtor's last ``history`` payments.
 
@@ -105,15 +110,32 @@ def unusually_large(
 def heavy_spending(
     transfers: DataFrame, threshold: float = BIG_AMOUNT, window: timedelta = HOUR, step: timedelta = 15 * MINUTE
 ) -> DataFrame:
-    """The overlapping windows in which a debtor's payments exceed the threshold. Takes a batch or a stream."""
-    spent = (
+    """The overlapping windows in which a debtor's payments exceed the threshold. Takes a batch or a stream.
+
+    The windows that start within one window length share a group, so a payment enters at most two groups
+    rather than one per step, and the shuffle and a stream's state shrink accordingly.
+    """
+    if window % step:
+        raise ValueError("the window must be a whole number of steps")
+    delays = [micros(index * step) for index in range(window // step)]
+    spread = (
         transfers.where(is_payment())
-        .withColumn("cents", to_cents())
-        .groupBy("debtor", F.window("ts", interval(window), interval(step)))
-        .agg(F.count("*").alias("operations"), F.sum("cents").alias("total"))
+        .select("debtor", "ts", to_cents().alias("cents"))
+        .withColumn("group", F.window("ts", interval(2 * window - step), interval(window)))
+        .withColumn("age", F.unix_micros("ts") - F.unix_micros("group.start"))
+    )
+    inside = [F.col("age").between(delay, delay + micros(window) - 1) for delay in delays]
+    groups = spread.groupBy("debtor", "group").agg(
+        F.array(*map(F.count_if, inside)).alias("counts"),
+        F.array(*(F.sum(F.when(each, F.col("cents"))) for each in inside)).alias("totals"),
+    )
+    windows = groups.select("*", F.posexplode("totals").alias("index", "total"))
+    return windows.where(F.col("total") > Decimal(str(threshold))).select(
+        "debtor",
+        F.timestamp_micros(F.unix_micros("group.start") + F.get(F.lit(delays), "index")).alias("window_start"),
+        F.get("counts", "index").alias("operations"),
+        *as_doubles("total"),
     )
-    over = spent.where(F.col("total") > Decimal(str(threshold)))
-    return over.select("debtor", F.col("window.start").alias("window_start"), "operations", *as_doubles("total"))
 
 
 def first_payments(transfers: DataFrame, threshold: float = BIG_AMOUNT) -> DataFrame:
@@ -130,8 +152,9 @@ def first_payments(transfers: DataFrame, threshold: float = BIG_AMOUNT) -> DataF
 def location_hops(transfers: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
     """Transfers made in another place than their key's previous one, and at most ``within`` after it."""
     places = keyed(transfers).select(*POSITION, "rec_key", "ts", "location")
-    paired = running(places, ["rec_key"], EVENT_ORDER, previous_ts=previous("ts"), previous_location=previous("location"))
-    return paired.where((F.col("location") != F.col("previous_location")) & (F.col("ts") <= shifted("previous_ts", within)))
+    before = {"previous_ts": previous("ts"), "previous_location": previous("location")}
+    moved = running(places, ["rec_key"], EVENT_ORDER, **before).where(F.col("location") != F.col("previous_location"))
+    return moved.where(F.col("ts") <= shifted("previous_ts", within))
 
 
 def returned_transfers(transfers: DataFrame, within: timedelta = HOUR) -> DataFrame:

@@ -25,7 +25,9 @@ def payer_counts(transfers: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(transfers: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def amount_quantiles(
+    transfers: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Per location, amounts whose rank is within ``rank_error`` of each percentile."""
     estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], ceil(1 / rank_error))
     per_location = transfers.groupBy("location").agg(F.count("*").alias("transfers"), estimates.alias("estimates"))

@@ -72,5 +72,5 @@ def _reached(linked: DataFrame) -> DataFrame:
         links = (
             lookup(links, onward, ["rec_key", "successor"])
             .join(found[-1].withColumn("just_reached", F.lit(True)), _INSTANT, "left")
-            .select(*_INSTANT, F.col("twice").alias("successor"), (F.col("sent") | F.isnotnull("just_reached")).alias("sent"))
+            .selectExpr(*_INSTANT, "twice AS successor", "sent OR just_reached IS NOT NULL AS sent")
         )

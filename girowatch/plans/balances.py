@@ -54,7 +54,8 @@ LIVE_USER_BALANCE_SQL = over_views("SELECT client, sum(delta)::DOUBLE AS amount
 def exactly_once_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Crash the balance job in mid-batch and restart it; the balances are those of an unbroken run."""
     bank = Bank(spark, data_dir, out_dir)
-    view = rehearse_recovery(spark, bank.transfer_log, bank.out("balance_view"), bank.out("progress"), bank.out("quarantine"))
+    folders = bank.out("balance_view"), bank.out("progress"), bank.out("quarantine")
+    view = rehearse_recovery(spark, bank.transfer_log, *folders)
     return view.read().select("client", *as_doubles("amount"), "operations")
 
 

@@ -14,7 +14,7 @@ from girowatch.plans.bank import TABLES, Bank
 from girowatch.plans.sql_views import over_views
 from girowatch.schemas import POSITION
 from girowatch.streaming.alerts import archive_by_day
-from girowatch.streaming.behaviour import drop_resends
+from girowatch.streaming.resends import drop_resends
 from girowatch.streaming.wire import relay_frames
 
 

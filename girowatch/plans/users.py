@@ -10,7 +10,7 @@ from girowatch.plans.bank import Bank
 from girowatch.plans.sql_views import over_views
 from girowatch.schemas import POSITION, USER_LOG
 from girowatch.sources.tables import write_table
-from girowatch.streaming.alerts import keep_enriched
+from girowatch.streaming.alerts import keep_enriched, keep_enriched_as_of
 from girowatch.streaming.users import keep_users
 
 
@@ -102,6 +102,17 @@ TEMPORAL_JOIN_SQL = over_views("""
 """)
 
 
+def stream_temporal_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow both logs and keep each transfer joined to the user of its moment, whichever of the two is late."""
+    bank = Bank(spark, data_dir, out_dir)
+    with bank.stream_run() as run:
+        enriched = keep_enriched_as_of(run, bank.transfer_log, bank.user_log, bank.out("enriched_transfers_as_of"))
+    return enriched.read()
+
+
+STREAM_TEMPORAL_JOIN_SQL = TEMPORAL_JOIN_SQL
+
+
 def unmatched_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transfers that escape the location alert because they had no user at the time, and say why."""
     bank = Bank(spark, data_dir)

@@ -8,7 +8,7 @@ overwritten. Like Spark's own streaming checkpoints, this needs a file system th
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,6 +18,7 @@ BATCH = StructField("batch", LongType())
 SNAPSHOT_EVERY = 16
 
 _DELETED = "is_deleted"
+_UNTIL = "_until_"
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -80,11 +81,14 @@ class AppendTable:
         staging = OwnFolder(self.spark, self.path, "_staging")
         columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
         try:
-            rows.selectExpr(*columns).write.partitionBy(*self.partition_by).parquet(staging.path)
+            self._write(rows.selectExpr(*columns), staging.path)
             staging.rename(Folder(self.spark, self.batch_path(batch_id)))
         finally:
             staging.remove()
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all; if ``numbered``, with their ``batch``."""
         batches = self.batches() if batches is None else batches
@@ -101,6 +105,31 @@ class AppendTable:
         return self.read([batch for batch in self.batches() if before is None or batch < before][-1:])
 
 
+class History(AppendTable):
+    """A growing table of rows with a ``ts``, whose recent rows are found without opening old batches.
+
+    Each batch carries its latest instant in the name of a hidden marker.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema)
+        self._markers: dict[int, list[int]] = {}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        observation = Observation()
+        super()._write(rows.observe(observation, F.max(F.unix_micros("ts")).alias("until")), folder)
+        until = observation.get["until"]
+        if until is not None:
+            Folder(self.spark, f"{folder}/{_UNTIL}{until}").create()
+
+    def since(self, epoch_micros: int) -> DataFrame:
+        """The rows from the given instant on."""
+        for batch_id in set(self.batches()) - set(self._markers):
+            self._markers[batch_id] = Folder(self.spark, self.batch_path(batch_id)).numbers(_UNTIL)
+        reaching = [batch_id for batch_id, until in self._markers.items() if until and until[0] >= epoch_micros]
+        return self.read(reaching).where(F.col("ts") >= F.timestamp_micros(F.lit(epoch_micros)))
+
+
 class KeyedTable:
     """A table with one row per key, changed by batches of inserts, updates and deletes.
 

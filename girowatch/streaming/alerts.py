@@ -1,6 +1,6 @@
 """The alert rules as stream jobs. Each takes a run, input paths and output paths, and returns its output."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,12 @@ from girowatch.operators.alerts import (
     is_away,
     rule_matches,
 )
-from girowatch.operators.enrich import enrich, with_user_in_force
+from girowatch.operators.enrich import enrich, enrich_as_of, with_user_in_force
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
-from girowatch.schemas import ENVELOPE, POSITION, TRANSFER, TRANSFER_WITH_USER, USER
+from girowatch.schemas import ENVELOPE, EVENT_ORDER, POSITION, TRANSFER, TRANSFER_WITH_USER, USER
 from girowatch.sources.scratch import materialize
-from girowatch.sources.tables import AppendTable, KeyedTable, SinkFolder
+from girowatch.sources.tables import AppendTable, History, KeyedTable, SinkFolder
 from girowatch.streaming.revision import Revision
 from girowatch.streaming.run import StreamRun
 from girowatch.streaming.users import loaded_users
@@ -96,28 +96,55 @@ def watch_locations(run: StreamRun, transfer_log: str, user_log: str, enriched:
     return enriched_table(run.spark, alerts)
 
 
+def keep_enriched_as_of(run: StreamRun, transfer_log: str, user_log: str, enriched: str) -> KeyedTable:
+    """Keep a table of the transfers joined to their user as that user stood at the time of the transfer.
+
+    A user record that arrives late corrects the transfers since its event time.
+    """
+    columns = StructType([*ENVELOPE, *TRANSFER_WITH_USER]).add("user_ts", "timestamp")
+    table = KeyedTable(run.spark, enriched, columns, keys=EVENT_ORDER)
+    return _follow_with_users(run, "enriched_as_of", run.transfers(transfer_log), user_log, enrich_as_of, table)
+
+
 def watch_locations_as_of(run: StreamRun, transfer_log: str, user_log: str, alerts: str) -> KeyedTable:
     """Keep a table of the transfers made outside the city that their user had at that moment.
 
     A user record that arrives late raises or withdraws the alerts of the transfers since its event time.
     """
-    versions = AppendTable(run.spark, run.memory("user_versions"), StructType([*ENVELOPE, *USER]))
-    transfers = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names, "amount", "location")
+
+    def away(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
+        return with_user_in_force(transfers, user_records).where(is_away())
+
+    places = run.transfers(transfer_log).select(*ENVELOPE.names, "amount", "location")
+    table = KeyedTable(run.spark, alerts, StructType(list(places.schema)).add("user_city", "string"), keys=EVENT_ORDER)
+    return _follow_with_users(run, "locations_as_of", places, user_log, away, table)
+
+
+def _follow_with_users(
+    run: StreamRun,
+    name: str,
+    transfers: DataFrame,
+    user_log: str,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    table: KeyedTable,
+) -> KeyedTable:
+    """Keep a table equal to ``join`` of all transfers and all user records, following both in one query."""
+    both = keyed(transfers).unionByName(run.user_records(user_log), allowMissingColumns=True)
     is_transfer = F.isnotnull("location")
+    history = History(run.spark, run.memory(name), both.schema)
+    # A user record is in force indefinitely, so it must be found even when only recent history is read.
+    versions = AppendTable(run.spark, run.memory(f"{name}_users"), StructType([*ENVELOPE, *USER]))
 
-    def remember(batch: DataFrame, batch_id: int) -> DataFrame:
-        # A user record is in force indefinitely, so it is kept apart; the history only notes its time.
-        versions.append(batch_id, batch.where(~is_transfer))
-        return batch.select(*transfers.columns)
+    def compute(recent: DataFrame) -> DataFrame:
+        relevant = lookup(versions.read(), recent.select("rec_key").distinct(), ["rec_key"], "semi")
+        return join(recent.where(is_transfer).select(*transfers.columns), materialize(relevant))
 
-    def compute(history: DataFrame) -> DataFrame:
-        relevant = materialize(lookup(versions.read(), history.select("rec_key").distinct(), ["rec_key"], "semi"))
-        return with_user_in_force(history.where(is_transfer), relevant).where(is_away())
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        versions.append(batch_id, batch.where(~is_transfer))
+        Revision(table, ["rec_key"], compute).absorb(history, batch, batch_id)
 
-    columns = StructType(list(transfers.schema)).add("user_city", "string")
-    table = KeyedTable(run.spark, alerts, columns, keys=["ts", *POSITION])
-    both = transfers.unionByName(run.user_records(user_log), allowMissingColumns=True)
-    return Revision(table, ["rec_key"], compute).follow(run, "locations_as_of", both, remember)
+    run.each_batch(name, both, revise, [table])
+    return table
 
 
 def watch_rules(run: StreamRun, transfer_log: str, alerts: str, rules: Mapping[str, Column]) -> SinkFolder:
@@ -137,4 +164,10 @@ def keep_daily_digests(run: StreamRun, transfer_log: str, user_log: str, digests
         dated_by=utc_midnight("event_day"),
         reach_back=lambda disturbed: disturbed.withColumn("since", period_start("since", DAY)),
     )
-    return revision.follow(run, "digests", transfers, lambda batch, _: digest_entries(batch, users.read()))
+    history = History(run.spark, run.memory("digests"), "rec_key string, ts timestamp, is_big boolean, is_away boolean")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        revision.absorb(history, digest_entries(batch, users.read()), batch_id)
+
+    run.each_batch("digests", transfers, revise, [revision.result])
+    return revision.result

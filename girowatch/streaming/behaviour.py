@@ -13,30 +13,14 @@ from girowatch.operators.joins import lookup
 from girowatch.operators.patterns import first_payments, heavy_spending, location_hops, returned_transfers
 from girowatch.operators.records import between_clients, keyed
 from girowatch.operators.throttle import throttle
-from girowatch.schemas import ENVELOPE, EVENT_ORDER, TRANSFER
-from girowatch.sources.tables import KeyedTable, SinkFolder
+from girowatch.schemas import ENVELOPE, EVENT_ORDER
+from girowatch.sources.tables import KeyedTable
 from girowatch.streaming.revision import Revision
 from girowatch.streaming.run import StreamRun
 
 _POSITION = "log_offset bigint, log_partition int"
 
 
-def drop_resends(run: StreamRun, transfer_log: str, clean_log: str, forget_after: timedelta | None = None) -> SinkFolder:
-    """Copy the transfer log without its resent copies; other jobs can follow the copy as they would the log.
-
-    By default every transfer is remembered. ``forget_after`` sets a watermark, which bounds the state but
-    drops records that are later than that.
-    """
-    transfers = run.transfers(transfer_log)
-    if forget_after is not None:
-        transfers = transfers.withWatermark("ts", interval(forget_after))
-    # State compares bits, so the two zeros and the many NaNs are each given one form.
-    comparable = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan")))
-    identity = ["rec_key", "ts", "comparable_amount", *(name for name in TRANSFER.names if name != "amount")]
-    firsts = transfers.withColumn("comparable_amount", comparable).dropDuplicates(identity)
-    return run.append("resends", firsts.select(*ENVELOPE.names, F.struct(*TRANSFER.names).alias("payload")), clean_log)
-
-
 def watch_spending(
     run: StreamRun,
     transfer_log: str,
@@ -67,7 +51,9 @@ def watch_new_payees(run: StreamRun, transfer_log: str, alerts: str, threshold:
 
 def watch_location_hops(run: StreamRun, transfer_log: str, alerts: str, within: timedelta = 10 * MINUTE) -> KeyedTable:
     """Keep a table of the transfers made somewhere else only minutes after the user's previous one."""
-    columns = f"{_POSITION}, rec_key string, ts timestamp, location string, previous_ts timestamp, previous_location string"
+    columns = (
+        f"{_POSITION}, rec_key string, ts timestamp, location string, previous_ts timestamp, previous_location string"
+    )
     table = KeyedTable(run.spark, alerts, columns, keys=EVENT_ORDER)
     places = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names, "location")
     revision = Revision(table, ["rec_key"], lambda history: location_hops(history, within), context=within)

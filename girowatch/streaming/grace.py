@@ -10,6 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from girowatch.errors import OutOfOrder
 from girowatch.functions.times import period_start
@@ -17,8 +18,7 @@ from girowatch.operators.alerts import BURST_OPERATIONS, BURST_WINDOW, GRACE, bu
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
 from girowatch.schemas import ENVELOPE
-from girowatch.sources.scratch import store
-from girowatch.sources.tables import AppendTable, KeyedTable
+from girowatch.sources.tables import AppendTable, History, KeyedTable
 from girowatch.streaming.revision import Revision
 from girowatch.streaming.run import StreamRun
 
@@ -51,32 +51,44 @@ def watch_closing_windows(
     clocks = AppendTable(
         run.spark, lateness_report, "log_partition int, log_offset bigint, stream_time timestamp, dropped bigint"
     )
-    too_late = is_too_late(window, grace)
+    history = History(run.spark, run.memory("closing_windows"), StructType(list(ENVELOPE)).add("too_late", "boolean"))
+    revision = Revision(
+        table,
+        ["rec_key"],
+        lambda judged: bursts(judged.where(~F.col("too_late")), window, minimum),
+        dated_by="window_start",
+        reach_back=lambda disturbed: disturbed.withColumn("since", period_start("since", window)),
+    )
 
-    def admit(batch: DataFrame, batch_id: int) -> DataFrame:
+    def admit(batch: DataFrame, batch_id: int) -> None:
         before = clocks.read_last(before=batch_id)
-        timed = _continue_stream_time(batch, before)
-        ticks = timed.withColumn("dropped", too_late.cast("long")).select(*before.columns).unionByName(before)
-        after = ticks.groupBy("log_partition").agg(
-            *(F.max(name).alias(name) for name in ("log_offset", "stream_time")), F.sum("dropped").alias("dropped")
-        )
-        clocks.append(batch_id, after)
-        return timed.where(~too_late).select("rec_key", period_start("ts", window).alias("ts"))
+        if batch_id:
+            _require_offset_order(batch, before)
+        judged = _continue_stream_time(batch, before).withColumn("too_late", is_too_late(window, grace))
+        revision.absorb(history, judged, batch_id)
+        clocks.append(batch_id, _advance(before, history.read([batch_id])))
 
     transfers = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names)
-    revision = Revision(table, ["rec_key"], lambda accepted: bursts(accepted, window, minimum), dated_by="window_start")
-    revision.follow(run, "closing_windows", transfers, admit, [clocks])
+    run.each_batch("closing_windows", transfers, admit, [table, clocks])
     return ClosingWindows(table, clocks)
 
 
+def _require_offset_order(batch: DataFrame, clocks: DataFrame) -> None:
+    starts = batch.groupBy("log_partition").agg(F.min("log_offset").alias("start"))
+    behind = starts.join(clocks, "log_partition").where(F.col("start") <= F.col("log_offset")).first()
+    if behind is not None:
+        raise OutOfOrder(f"offset {behind.start} of partition {behind.log_partition} came after {behind.log_offset}")
+
+
 def _continue_stream_time(batch: DataFrame, clocks: DataFrame) -> DataFrame:
     """Add each record's ``stream_time``, going on from where earlier batches left its partition."""
-    reached = clocks.selectExpr("log_partition", "log_offset AS passed", "stream_time AS earlier_time")
+    reached = clocks.select("log_partition", F.col("stream_time").alias("earlier_time"))
     joined = lookup(with_stream_time(batch), reached, ["log_partition"], "left")
-    timed = store(
-        joined.withColumn("stream_time", F.greatest("stream_time", "earlier_time")),
-        stragglers=F.count_if(F.col("log_offset") <= F.col("passed")),
+    return joined.withColumn("stream_time", F.greatest("stream_time", "earlier_time"))
+
+
+def _advance(clocks: DataFrame, judged: DataFrame) -> DataFrame:
+    ticks = judged.selectExpr("log_partition", "log_offset", "ts AS stream_time", "CAST(too_late AS bigint) AS dropped")
+    return ticks.unionByName(clocks).groupBy("log_partition").agg(
+        *(F.max(name).alias(name) for name in ("log_offset", "stream_time")), F.sum("dropped").alias("dropped")
     )
-    if timed.figures["stragglers"]:
-        raise OutOfOrder(f"{timed.figures['stragglers']} records arrived after higher offsets of their partition")
-    return timed.rows

@@ -9,42 +9,18 @@ difference is merged into the result. The operators split hot keys, so the strea
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from girowatch.functions.times import WEEK, micros, period_number, shifted
+from girowatch.functions.times import micros, shifted
 from girowatch.operators.joins import lookup
-from girowatch.sources.folders import Folder
 from girowatch.sources.scratch import materialize, store
-from girowatch.sources.tables import AppendTable, KeyedTable, Output
+from girowatch.sources.tables import History, KeyedTable
 from girowatch.streaming.run import StreamRun
 
 
-class History:
-    """Rows with a ``ts``, stored by batch and week, so that recent ones are found without opening old batches."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._table: AppendTable | None = None
-        self._weeks: dict[int, list[int]] = {}
-
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch, once, and read it back."""
-        dated = rows.withColumn("week", period_number("ts", WEEK))
-        self._table = AppendTable(self._spark, self._path, dated.schema, partition_by=["week"])
-        self._table.append(batch_id, dated)
-        return self._table.read([batch_id]).drop("week")
-
-    def from_week(self, week: int) -> DataFrame:
-        """The rows of all batches in the given week since the epoch, or later."""
-        for batch_id in set(self._table.batches()) - set(self._weeks):
-            self._weeks[batch_id] = Folder(self._spark, self._table.batch_path(batch_id)).numbers("week=")
-        reaching = [batch_id for batch_id, weeks in self._weeks.items() if weeks and weeks[-1] >= week]
-        return self._table.read(reaching).where(F.col("week") >= week).drop("week")
-
-
 @dataclass(frozen=True)
 class Revision:
     """How a result follows from a history of rows with a ``ts``, one key independently of the others.
@@ -61,32 +37,24 @@ class Revision:
     reach_back: Callable[[DataFrame], DataFrame] = lambda disturbed: disturbed
     context: timedelta = timedelta(0)
 
-    def follow(
-        self,
-        run: StreamRun,
-        name: str,
-        stream: DataFrame,
-        remember: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
-        outputs: Sequence[Output] = (),
-    ) -> KeyedTable:
-        """Keep the result current.
-
-        ``remember`` may reduce each batch to what the history needs, and write further ``outputs`` on the way.
-        """
-        history = History(run.spark, run.memory(name))
-
-        def revise(batch: DataFrame, batch_id: int) -> None:
-            arrived = history.add(batch_id, remember(batch, batch_id))
-            if batch_id == 0:
-                self.result.upsert(batch_id, self.compute(arrived))
-            elif not self.result.has(batch_id):
-                self._revise(history, arrived, batch_id)
-
-        run.each_batch(name, stream, revise, [self.result, *outputs])
+    def follow(self, run: StreamRun, name: str, stream: DataFrame) -> KeyedTable:
+        """Keep the result current, with the rows of a stream as its history."""
+        history = History(run.spark, run.memory(name), stream.schema)
+        run.each_batch(name, stream, partial(self.absorb, history), [self.result])
         return self.result
 
-    def _revise(self, history: History, arrived: DataFrame, batch_id: int) -> None:
-        firsts = arrived.groupBy(*self.keys).agg(F.min("ts").alias("since"))
+    def absorb(self, history: History, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch to the history and bring the result up to date. A repeated batch changes neither."""
+        history.append(batch_id, rows)
+        if self.result.has(batch_id):
+            return
+        if batch_id == 0:
+            self.result.upsert(batch_id, self.compute(history.read([batch_id])))
+        else:
+            self._revise(history, batch_id)
+
+    def _revise(self, history: History, batch_id: int) -> None:
+        firsts = history.read([batch_id]).groupBy(*self.keys).agg(F.min("ts").alias("since"))
         disturbed = store(self.reach_back(firsts), earliest=F.min(F.unix_micros("since")))
         if disturbed.figures["earliest"] is None:
             return
@@ -97,7 +65,6 @@ class Revision:
             joined = lookup(rows.where(time >= F.timestamp_micros(F.lit(horizon))), disturbed.rows, self.keys)
             return joined.where(time >= shifted("since", -margin)).select(*rows.columns)
 
-        recent = history.from_week(horizon // micros(WEEK))
-        recomputed = self.compute(materialize(affected(recent, "ts", self.context)))
+        recomputed = self.compute(materialize(affected(history.since(horizon), "ts", self.context)))
         old, new = (affected(rows, self.dated_by, timedelta(0)) for rows in (self.result.read(), recomputed))
         self.result.replace(batch_id, old, new)

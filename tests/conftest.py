@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from girowatch.operators import ordered
+from girowatch.operators.ordered import MIN_SPLIT_SETTING
 from tests.awkward_bank import awkward_tables
-from tests.support import write_bank
+from tests.support import settings, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +43,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def split_keys(monkeypatch):
+def split_keys(spark):
     """Sample every row, so that the busy keys of a few hundred rows are split as those of billions would be."""
-    monkeypatch.setattr(ordered, "PILOT_RATE", 1.0)
+    with settings(spark, {MIN_SPLIT_SETTING: "16"}):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -45,7 +46,8 @@ def transfer(debtor="Ann", credit="Bob", amount=10.0, second=0.0, location="Lyon
 
 def user(name, city, second=0.0, **envelope) -> dict:
     """A user record; without a city, a deletion."""
-    return {"ts": at(second), "rec_key": name, "payload": None if city is None else {"name": name, "city": city}, **envelope}
+    payload = None if city is None else {"name": name, "city": city}
+    return {"ts": at(second), "rec_key": name, "payload": payload, **envelope}
 
 
 def logged(records, first_offset=0) -> list[dict]:
@@ -130,6 +132,22 @@ def assert_matches_sql(result, data_dir: str, statement: str) -> int:
     return got.num_rows
 
 
+@contextmanager
+def settings(spark, changed: dict[str, str]):
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def final_plan(result) -> str:
     """The physical plan that a query ended up with after running."""
     result.collect()
