@@ -1,11 +1,35 @@
-"""Slow, obvious versions of the network jobs and of the measures that models are judged by."""
+"""Slow, obvious versions of the frame decoder, the network jobs and the measures that models are judged by."""
 
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import numpy as np
 
 
+def read_frame(frame: bytes | None) -> tuple:
+    """A transfer frame's status and its five fields."""
+    unread = (None,) * 5
+    if frame is None:
+        return "null", *unread
+    if len(frame) < 5 or frame[0]:
+        return "bad_header", *unread
+    if int.from_bytes(frame[1:5]) != 2:
+        return "wrong_schema", *unread
+    try:
+        fields, rest = list(struct.unpack("<d", frame[5:13])), frame[13:]
+        for _ in range(4):
+            size = 1 + [byte < 0x80 for byte in rest[:5]].index(True)
+            length, negative = divmod(sum(byte % 0x80 << 7 * index for index, byte in enumerate(rest[:size])), 2)
+            if negative or size + length > len(rest):
+                return "corrupt", *unread
+            fields.append(rest[size : size + length].decode())
+            rest = rest[size + length :]
+    except (struct.error, ValueError):
+        return "corrupt", *unread
+    return "ok", *fields
+
+
 def successors(edges: Iterable[tuple]) -> dict[str, set[str]]:
     following = defaultdict(set)
     for src, dst in edges:

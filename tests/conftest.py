@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from girowatch.operators.ordered import MIN_SPLIT_SETTING
 from tests.awkward_bank import awkward_tables
-from tests.support import settings, write_bank
+from tests.support import SPLIT_SMALL_KEYS, settings, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Clocks change in this zone while the test data runs, so any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -32,6 +32,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_bank(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -44,8 +49,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def split_keys(spark):
-    """Sample every row, so that the busy keys of a few hundred rows are split as those of billions would be."""
-    with settings(spark, {MIN_SPLIT_SETTING: "16"}):
+    with settings(spark, SPLIT_SMALL_KEYS):
         yield
 
 

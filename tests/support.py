@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,11 +11,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from girowatch.operators.ordered import MIN_SPLIT_SETTING
 from girowatch.operators.records import transfers_of, user_records_of
 from girowatch.plans.sql_views import over_views
 
 START = datetime(2024, 3, 9, tzinfo=UTC)
 
+# Splits busy keys of a few dozen rows as those of billions would be.
+SPLIT_SMALL_KEYS = {MIN_SPLIT_SETTING: "16"}
+
 _INSTANT = pa.timestamp("us", "UTC")
 _TEXT = pa.string()
 _POSITION = [("log_offset", pa.int64()), ("log_partition", pa.int32())]
@@ -108,10 +113,13 @@ def select(data_dir: str, statement: str) -> list[tuple]:
     return rows(run_sql(data_dir, over_views(statement)))
 
 
+def _as_arrow(result) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows(result) -> list[tuple]:
     """The rows of a Spark or Arrow table as tuples, with instants in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def bag(tuples) -> Counter:
@@ -126,7 +134,7 @@ def assert_rows(result, expected) -> None:
 
 def assert_matches_sql(result, data_dir: str, statement: str) -> int:
     """Compare names, types and rows exactly, and return the number of rows."""
-    got, wanted = result.toArrow(), run_sql(data_dir, statement)
+    got, wanted = _as_arrow(result), run_sql(data_dir, statement)
     assert (got.column_names, got.schema.types) == (wanted.column_names, wanted.schema.types)
     assert_rows(got, rows(wanted))
     return got.num_rows
@@ -148,10 +156,30 @@ def settings(spark, changed: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def side_by_side(request, work) -> dict[str, Future]:
+    """Call ``work`` with each ``name`` that a selected test of the fixture asks for, several at a time.
+
+    A query on small tables leaves most cores idle. A failure is raised in the test that asks for its result.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in dict.fromkeys(item.callspec.params["name"] for item in tests)}
+
+
+def evaluate(spark, expression, values, kind=None) -> list:
+    """An expression over the column ``value``, for each of the given values."""
+    table = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
+    return [row[0] for row in rows(table.select(expression))]
+
+
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result) -> str:
     """The physical plan that a query ended up with after running."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]
 
 
 def forget_last_commits(progress: Path) -> None:

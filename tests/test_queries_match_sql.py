@@ -1,27 +1,60 @@
-"""Every query that SQL can state gives exactly the rows of its statement."""
+"""Every query that SQL can state gives exactly the rows of its statement, and every query takes empty tables."""
 
 import pytest
 
 from girowatch.plans.catalog import QUERIES, sql_of
-from tests.support import assert_matches_sql, rows, run_sql
+from tests.support import SPLIT_SMALL_KEYS, assert_matches_sql, plan_of, rows, run_sql, settings, side_by_side
 
-INEXACT = "custom_keyed_aggregate"
-EXACT = [name for name in QUERIES if sql_of(name) and name != INEXACT]
-FIXED_ROWS = {"schema_contract": 15, "alert_setting_sweep": 17, "alert_rule_precision": 4, "state_report": 2}
+STATED = [name for name in QUERIES if sql_of(name)]
+FIXED_ROWS = {
+    "alert_rule_precision": 4,
+    "alert_setting_sweep": 17,
+    "grace_setting_sweep": 7,
+    "schema_contract": 15,
+    "state_report": 2,
+}
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_statement(spark, bank_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, bank_dir), bank_dir, sql_of(name)) > 0
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
-def test_smoothed_spending_equals_its_statement_but_for_float_noise(spark, bank_dir):
-    expected = rows(run_sql(bank_dir, sql_of(INEXACT)))
-    assert sorted(rows(QUERIES[INEXACT](spark, bank_dir))) == [
-        (debtor, pytest.approx(level, rel=1e-12), count) for debtor, level, count in sorted(expected)
-    ]
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir, awkward_dir):
+    def answer(name: str):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    with settings(spark, SPLIT_SMALL_KEYS if data_dir == awkward_dir else {}):
+        return side_by_side(request, answer)
+
+
+@pytest.fixture(scope="module")
+def empty_answers(request, spark, empty_dir):
+    return side_by_side(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name != "custom_keyed_aggregate"])
+def test_query_equals_its_statement(answers, data_dir, name):
+    result, _ = answers[name].result()
+    assert assert_matches_sql(result, data_dir, sql_of(name)) > 0
+
+
+@pytest.mark.parametrize("name", ["custom_keyed_aggregate"])
+def test_smoothed_spending_equals_its_statement_but_for_float_noise(answers, data_dir, name):
+    result, _ = answers[name].result()
+    expected = sorted(rows(run_sql(data_dir, sql_of(name))))
+    assert sorted(rows(result)) == [(debtor, pytest.approx(level, rel=1e-12), n) for debtor, level, n in expected]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_neither_pairs_all_rows_nor_leaves_the_jvm(answers, name):
+    _, plan = answers[name].result()
+    assert [step for step in UNWANTED_STEPS if step in plan] == []
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(empty_answers, name):
+    assert len(empty_answers[name].result()) == FIXED_ROWS.get(name, 0)
