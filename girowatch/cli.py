@@ -20,6 +20,7 @@ from girowatch.sources.logs import PARTITIONS
 from girowatch.streaming.alerts import watch_big_amounts, watch_bursts, watch_locations
 from girowatch.streaming.balances import balance_of, keep_balances, restore_balances
 from girowatch.streaming.run import StreamRun
+from girowatch.streaming.tail import tail_transfers
 from girowatch.streaming.wire import relay_frames
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -57,6 +58,12 @@ def _peek(spark: SparkSession, args: Namespace) -> None:
     peek(spark, args.transfer_log, count=args.count, echo=True)
 
 
+def _tail(spark: SparkSession, args: Namespace) -> None:
+    """Follow a transfer log and print the first records of each batch."""
+    with StreamRun(spark, args.progress, files_per_batch=args.files_per_batch, every=args.every) as run:
+        tail_transfers(run, args.transfer_log, args.count)
+
+
 def _big_amounts(spark: SparkSession, args: Namespace) -> None:
     """Follow the transfer log and alert on every amount above the threshold."""
     with _stream_run(spark, args) as run:
@@ -144,6 +151,7 @@ def build_parser() -> ArgumentParser:
     decode = add("decode", _decode, "frame_log log", "follows", "screens")
     decode.add_argument("--users", action="store_true", help="the frames hold users, not transfers")
     add("peek", _peek, "transfer_log").add_argument("--count", type=int, default=20)
+    add("tail", _tail, "transfer_log", "follows").add_argument("--count", type=int, default=20)
 
     big_amounts = add("big-amounts", _big_amounts, "transfer_log alerts", "follows", "screens")
     big_amounts.add_argument("--threshold", type=float, default=BIG_AMOUNT)

@@ -63,6 +63,11 @@ def peek(
     """The first records of a log by event time. With ``echo``, also print the key and value of each."""
     first = first_records(read_log(spark, log, schema), count)
     if echo:
-        for record in first.select("rec_key", F.to_json("payload").alias("value")).take(count):
-            print(f"{record.rec_key}, {record.value}")
+        print_records(first, count)
     return first.select("seq", *ENVELOPE.names, "payload.*")
+
+
+def print_records(log: DataFrame, count: int) -> None:
+    """Print the key and value of up to ``count`` records."""
+    for record in log.select("rec_key", F.to_json("payload").alias("value")).take(count):
+        print(f"{record.rec_key}, {record.value}")

@@ -32,6 +32,12 @@ def test_peek_prints_keys_and_values(girowatch, capsys):
     assert capsys.readouterr().out.startswith('Bob, {"amount":16000.0,"debtor":"Ann"')
 
 
+def test_tail_prints_each_record_once(girowatch, capsys):
+    for _ in range(2):
+        girowatch("tail ~/transfers --progress ~/progress")
+    assert [line[:17] for line in capsys.readouterr().out.splitlines()] == ['Bob, {"amount":16', 'Bob, {"amount":12']
+
+
 def test_the_three_alerts(spark, home, girowatch):
     girowatch("big-amounts ~/transfers ~/big --threshold 11 --progress ~/progress")
     girowatch("bursts ~/transfers ~/bursts --window 60 --progress ~/progress")
