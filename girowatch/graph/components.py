@@ -50,8 +50,8 @@ def rings(edges: DataFrame) -> DataFrame:
 
     Every node learns the busiest node that reaches it and the busiest that it reaches. Where the two agree,
     the node is in that one's ring. A ring's members share both labels, so edges between different labels are
-    dropped and all remaining parts are searched again, side by side. Labels travel one edge per pass, and
-    busy nodes are few edges away from all others.
+    dropped and all remaining parts are searched again, side by side. Busy nodes are few edges away from all
+    others, and along long chains a node also adopts its label's label, so few passes are needed.
     """
     found = [no_rows(edges.sparkSession, "client string, group string")]
     remaining = _trim(edges.select("src", "dst").distinct())
@@ -86,10 +86,14 @@ def _busiest_relatives(edges: DataFrame) -> DataFrame:
     def offers(improved: DataFrame) -> DataFrame:
         return lookup(steps, improved, keys).select("forward", F.col("dst").alias("node"), "value")
 
+    def labels_of_labels(labels: DataFrame) -> DataFrame:
+        pointers = labels.selectExpr("forward", "node AS follower", "value.node AS node")
+        return lookup(pointers, labels, keys).select("forward", F.col("follower").alias("node"), "value")
+
     # Ties go by hash, not by name, so that a chain of rings is cut at random places and halves on average.
     precedence = F.struct((-F.count("*")).alias("idleness"), F.xxhash64("node").alias("lot"), "node")
-    own = steps.groupBy("node").agg(precedence.alias("value"))
+    own = steps.groupBy("node").agg(precedence.alias("value")).withColumn("forward", F.explode(F.lit([True, False])))
     forward, label = F.col("forward"), F.col("value.node")
-    return settle(own.withColumn("forward", F.explode(F.lit([True, False]))), keys, offers).groupBy("node").agg(
+    return settle(own, keys, offers, labels_of_labels).groupBy("node").agg(
         F.min(F.when(forward, label)).alias("upstream"), F.min(F.when(~forward, label)).alias("downstream")
     )

@@ -2,16 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import between_clients
-from girowatch.sources.scratch import materialize, store
+from girowatch.sources.scratch import Stored, materialize, store
 
 HASH_BITS = 56
 
+_PASSES_BEFORE_SHORTCUTS = 6
+_SMALL_STATE_ROWS = 200_000
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def edges_of(transfers: DataFrame, *keep: str) -> DataFrame:
     """One edge per transfer between two clients, from the debtor to the credit party."""
@@ -66,19 +72,34 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     return lookup(members, groups, ["group"]).select("client", name, size)
 
 
-def settle(start: DataFrame, keys: Sequence[str], offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def settle(start: DataFrame, keys: Sequence[str], offers: Step, shortcuts: Step | None = None) -> DataFrame:
     """Keep the least ``value`` per key, asking for more offers until none is an improvement.
 
-    ``offers`` gets only the rows that improved in the last pass.
+    ``offers`` gets only the rows that improved in the last pass. ``shortcuts`` gets all rows and makes offers
+    that skip many steps; that costs a further join, so it is called only once paths have turned out long.
     """
     best = F.min("value")
     improved = ~best.eqNullSafe(F.min(F.when(F.isnotnull("improved"), F.col("value"))))
     columns = [best.alias("value"), improved.alias("improved")]
+    figures = {"size": F.count("*"), "improvements": F.count_if("improved")}
     candidates = start.withColumn("improved", F.lit(None).cast("boolean"))
     state = None
-    while True:
-        state = store(candidates.groupBy(*keys).agg(*columns), replacing=state, improvements=F.count_if("improved"))
+    for passes in count(1):
+        state = store(candidates.groupBy(*keys).agg(*columns), replacing=state, **figures)
         if not state.figures["improvements"]:
-            return state.rows.drop("improved")
-        offered = offers(state.rows.where("improved").drop("improved"))
+            break
+        offered = offers(_frontier(state))
+        if shortcuts is not None and passes >= _PASSES_BEFORE_SHORTCUTS:
+            offered = offered.unionByName(shortcuts(state.rows))
         candidates = state.rows.unionByName(offered, allowMissingColumns=True)
+    return state.rows.drop("improved")
+
+
+def _frontier(state: Stored) -> DataFrame:
+    """The rows that just improved. A few among many are stored apart, so the planner sees how small they are.
+
+    It can then broadcast them, where it would otherwise shuffle every edge in each of the last passes.
+    """
+    frontier = state.rows.where("improved").drop("improved")
+    is_sliver = state.figures["size"] > max(_SMALL_STATE_ROWS, 10 * state.figures["improvements"])
+    return materialize(frontier) if is_sliver else frontier

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_payment
-from girowatch.functions.times import utc_day, utc_hour
+from girowatch.functions.times import DAY, period_number, utc_day, utc_hour
 from girowatch.models.features import magnitude
 from girowatch.operators.enrich import with_user
 from girowatch.operators.joins import lookup
@@ -29,18 +29,21 @@ def anomaly_scores(transfers: DataFrame, users: DataFrame) -> DataFrame:
     """
     size = F.when(is_payment(), magnitude()).alias("size")
     daypart = (utc_hour() * len(_DAYPARTS) / 24).cast("int").alias("daypart")
+    # Payees and places are only compared, so 64-bit hashes stand for them and keep the shuffles narrow.
+    habits = [F.xxhash64("debtor", "credit").alias("payee"), F.xxhash64("debtor", "location").alias("place")]
     facts = store(
-        transfers.select(*POSITION, "ts", "debtor", "credit", "location", size, daypart),
+        transfers.select(*POSITION, "ts", "debtor", *habits, size, daypart),
         mean=F.avg("size"),
         variance=F.var_pop("size"),
     )
     payers = with_user(_payer_profiles(facts.rows, **facts.figures), users, party="debtor", how="left")
-    places = lookup(_days_seen(facts.rows, "location"), payers, ["debtor"])
-    with_payee = lookup(facts.rows, _days_seen(facts.rows, "credit"), ["debtor", "credit"])
+    is_home = F.isnotnull("user_city") & (F.col("place") == F.xxhash64("debtor", "user_city"))
+    places = lookup(_days_seen(facts.rows, "place", "debtor"), payers, ["debtor"]).withColumn("is_home", is_home)
+    with_payee = lookup(facts.rows, _days_seen(facts.rows, "payee"), ["payee"])
     surprises = _surprises()
     overall = sum(surprises.values())
     ranked = [F.struct(surprise.alias("surprise"), F.lit(name).alias("name")) for name, surprise in surprises.items()]
-    return lookup(with_payee, places, ["debtor", "location"]).select(
+    return lookup(with_payee, places.drop("debtor"), ["place"]).select(
         *POSITION,
         "ts",
         "debtor",
@@ -58,13 +61,28 @@ def _surprises() -> dict[str, Column]:
     return {
         "amount": F.least(deviation, F.lit(MAX_AMOUNT_SURPRISE)),
         "hour": rarity(F.get("daypart_days", "daypart")),
-        "place": F.when(F.col("location") == F.col("user_city"), 0.0).otherwise(rarity(F.col("location_days"))),
-        "payee": rarity(F.col("credit_days")),
+        "place": F.when(F.col("is_home"), 0.0).otherwise(rarity(F.col("place_days"))),
+        "payee": rarity(F.col("payee_days")),
     }
 
 
-def _days_seen(facts: DataFrame, habit: str) -> DataFrame:
-    return facts.groupBy("debtor", habit).agg(F.count_distinct(utc_day()).alias(f"{habit}_days"))
+def _with_day_bits(facts: DataFrame) -> DataFrame:
+    """Name each transfer's day by a ``season`` of 64 days and one bit, so that sets of days merge by OR."""
+    return facts.withColumns(
+        {
+            "season": period_number("ts", 64 * DAY),
+            "day_bit": F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.unix_date(utc_day()), 64)),
+        }
+    )
+
+
+def _day_count(bits: str) -> Column:
+    return F.sum(F.bit_count(bits))
+
+
+def _days_seen(facts: DataFrame, habit: str, *keep: str) -> DataFrame:
+    seasons = _with_day_bits(facts).groupBy(habit, *keep, "season").agg(F.bit_or("day_bit").alias("days"))
+    return seasons.groupBy(habit, *keep).agg(_day_count("days").alias(f"{habit}_days"))
 
 
 def _payer_profiles(facts: DataFrame, mean: float | None, variance: float | None) -> DataFrame:
@@ -72,11 +90,12 @@ def _payer_profiles(facts: DataFrame, mean: float | None, variance: float | None
 
     The latter two are drawn towards the bank's where the payer has few transfers.
     """
-    days = facts.groupBy("debtor", utc_day()).agg(
+    seasons = _with_day_bits(facts).groupBy("debtor", "season").agg(
+        F.bit_or("day_bit").alias("days"),
         F.count("size").alias("count"),
         F.sum("size").alias("sizes"),
         F.sum(F.col("size") ** 2).alias("squares"),
-        *(F.bool_or(F.col("daypart") == part).alias(f"in_part_{part}") for part in _DAYPARTS),
+        *(F.expr(f"bit_or(IF(daypart = {part}, day_bit, 0)) AS days_{part}") for part in _DAYPARTS),
     )
     count = F.sum("count")
     own_mean = F.try_divide(F.sum("sizes"), count)
@@ -85,9 +104,9 @@ def _payer_profiles(facts: DataFrame, mean: float | None, variance: float | None
     def shrunk(own: Column, prior: float) -> Column:
         return (count * F.zeroifnull(own) + PRIOR_TRANSFERS * prior) / (count + PRIOR_TRANSFERS)
 
-    return days.groupBy("debtor").agg(
-        F.count("*").alias("days"),
-        F.array(*(F.count_if(f"in_part_{part}") for part in _DAYPARTS)).alias("daypart_days"),
+    return seasons.groupBy("debtor").agg(
+        _day_count("days").alias("days"),
+        F.array(*(_day_count(f"days_{part}") for part in _DAYPARTS)).alias("daypart_days"),
         shrunk(own_mean, mean or 0.0).alias("usual_size"),
         shrunk(own_variance, variance or 1.0).alias("size_variance"),
     )

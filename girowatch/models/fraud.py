@@ -20,23 +20,29 @@ PENALTY = 0.001
 
 # Magnitudes are summed as whole steps, so that a running sum does not depend on how a client's rows are split.
 _MAGNITUDE_STEPS = 10_000
+# Stands for the city of a deletion, which must hide earlier cities as a null would not.
+_NO_CITY = 0
 
 
 def _seconds_since(instant: str) -> Column:
     return (F.unix_millis("ts") - F.unix_millis(instant)) / 1000
 
 
+def _is_away() -> Column:
+    return F.col("place") != F.col("home")
+
+
 def _payer_features() -> dict[str, Column]:
     return {
         "above_payer_habit": F.col("magnitude") - F.try_divide("sent_magnitudes", "sent") / _MAGNITUDE_STEPS,
         "payer_experience": F.log1p("sent"),
-        "paid_seconds_ago": _seconds_since("last_sent.ts") < 10,
-        "paid_minutes_ago": _seconds_since("last_sent.ts") < 600,
-        "changed_place": F.col("location") != F.col("last_sent.location"),
-        "forwards_receipt": (_seconds_since("last_received.ts") < 86400)
-        & (F.abs(F.col("magnitude") - F.col("last_received.magnitude")) < 0.2),
-        "payer_away": F.col("location") != F.col("home.city"),
-        "payer_unknown": F.isnull("home.city"),
+        "paid_seconds_ago": _seconds_since("last_sent_at") < 10,
+        "paid_minutes_ago": _seconds_since("last_sent_at") < 600,
+        "changed_place": F.col("place") != F.col("last_place"),
+        "forwards_receipt": (_seconds_since("last_received_at") < 86400)
+        & (F.abs(F.col("magnitude") - F.col("last_receipt")) < 0.2),
+        "payer_away": _is_away(),
+        "payer_unknown": F.isnull("home"),
     }
 
 
@@ -48,33 +54,40 @@ def _payee_features() -> dict[str, Column]:
         "whole_euros": F.col("amount") == F.rint("amount"),
         "at_night": is_at_night(),
         "payee_experience": F.log1p("received"),
-        "payee_away": F.col("location") != F.col("home.city"),
-        "payee_unknown": F.isnull("home.city"),
+        "payee_away": _is_away(),
+        "payee_unknown": F.isnull("home"),
     }
 
 
 def informed_sides(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
-    """Both legs of each transfer, with what was known of their client from records up to that instant."""
-    described = transfers.select(*EVENT_ORDER, "debtor", "credit", "amount", "location", magnitude().alias("magnitude"))
-    versions = user_records.select(F.col("rec_key").alias("client"), *EVENT_ORDER, F.struct("city").alias("version"))
-    pays = ~is_credit()
+    """Both legs of each transfer, with what was known of their client from records up to that instant.
+
+    Features only compare names and places, so these travel as 64-bit hashes, which are far cheaper to sort.
+    """
+    place = F.xxhash64("location").alias("place")
+    sides = legs(transfers.select(*EVENT_ORDER, "debtor", "credit", "amount", place, magnitude().alias("magnitude")))
+    sides = sides.withColumns({"client": F.xxhash64("client"), "pays": ~is_credit()}).drop("leg")
+    city = F.when(F.isnull("city"), _NO_CITY).otherwise(F.xxhash64("city")).alias("city")
+    pays = F.col("pays")
     scanned = running(
-        timeline(legs(described), versions),
+        timeline(sides, user_records.select(F.xxhash64("rec_key").alias("client"), *EVENT_ORDER, city)),
         ["client"],
-        ["ts", IS_POINT, *POSITION, "leg"],
-        home=latest("version"),
+        ["ts", IS_POINT, *POSITION, "pays"],
+        home=latest("city"),
         sent=total(pays.cast("int")),
         received=total((~pays).cast("int")),
         sent_magnitudes=total(F.when(pays, (F.col("magnitude") * _MAGNITUDE_STEPS).cast("long"))),
-        last_sent=previous(F.when(pays, F.struct("ts", "location"))),
-        last_received=previous(F.when(~pays, F.struct("ts", "magnitude"))),
+        last_sent_at=previous(F.when(pays, F.col("ts"))),
+        last_place=previous(F.when(pays, F.col("place"))),
+        last_received_at=previous(F.when(~pays, F.col("ts"))),
+        last_receipt=previous(F.when(~pays, F.col("magnitude"))),
     )
-    return scanned.where(IS_POINT)
+    return scanned.where(IS_POINT).withColumn("home", F.nullif("home", F.lit(_NO_CITY)))
 
 
 def fraud_features(sides: DataFrame, *keep: str) -> DataFrame:
     """One row of features per transfer from its ``informed_sides``, with the named columns kept."""
-    by_side = ((~is_credit(), _payer_features()), (is_credit(), _payee_features()))
+    by_side = ((F.col("pays"), _payer_features()), (~F.col("pays"), _payee_features()))
     return sides.groupBy(*EVENT_ORDER, *keep).agg(
         *(
             F.max(F.when(side, as_feature(measure))).alias(name)

@@ -15,6 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from girowatch.functions.evaluation import computed_once
 from girowatch.session import input_bytes, shuffle_partitions
 from girowatch.sources.scratch import Stored, store
 
@@ -142,7 +143,8 @@ class Slices:
         for bit in reversed(range((self._cuts.figures["most"] - 1).bit_length())):
             further = f"_slice | {2**bit}"
             found = found.withColumn("_slice", F.expr(f"IF(get(_cuts, {further}) <= _position, {further}, _slice)"))
-        return found.select(*rows.columns, *_SLICE)
+        # The optimizer traces join keys through projections, at a cost that would triple with each bit.
+        return found.select(*rows.columns, SPLIT_KEY, computed_once(F.col("_slice")).alias("_slice"))
 
     def _with_cuts(self, rows: DataFrame, cuts: DataFrame) -> DataFrame:
         if not self.keys:

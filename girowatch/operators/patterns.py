@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import as_doubles, exceeds, is_payment, to_cents
-from girowatch.functions.times import DAY, HOUR, MINUTE, interval, micros, shifted, utc_day
+from girowatch.functions.times import DAY, HOUR, MINUTE, interval, micros, period_start, shifted, utc_day
 from girowatch.operators.alerts import BIG_AMOUNT, BURST_OPERATIONS, BURST_WINDOW
 from girowatch.operators.joins import as_of, span_totals
 from girowatch.operators.ordered import following, previous, row_count, running
 from girowatch.operators.records import between_clients, keyed
 from girowatch.schemas import EVENT_ORDER, POSITION
 
+SPENDING_STEP = 15 * MINUTE
+
 _NOW = timedelta(0)
 _OUTLIER_BLOCK_ROWS = 20_000
 
@@ -107,34 +109,29 @@ def unusually_large(
     return judged.where(F.col("amount") > factor * F.col("usual_amount")).select(*payments.columns, "usual_amount")
 
 
+def spending_per_step(transfers: DataFrame, step: timedelta = SPENDING_STEP) -> DataFrame:
+    """Each debtor's ``operations`` and exact ``total`` in each step of time, which begins at ``ts``."""
+    return transfers.where(is_payment()).groupBy("debtor", period_start("ts", step).alias("ts")).agg(
+        F.count("*").alias("operations"), F.sum(to_cents()).alias("total")
+    )
+
+
 def heavy_spending(
-    transfers: DataFrame, threshold: float = BIG_AMOUNT, window: timedelta = HOUR, step: timedelta = 15 * MINUTE
+    steps: DataFrame, threshold: float = BIG_AMOUNT, window: timedelta = HOUR, step: timedelta = SPENDING_STEP
 ) -> DataFrame:
-    """The overlapping windows in which a debtor's payments exceed the threshold. Takes a batch or a stream.
-
-    The windows that start within one window length share a group, so a payment enters at most two groups
-    rather than one per step, and the shuffle and a stream's state shrink accordingly.
-    """
+    """The overlapping windows in which a debtor paid more than the threshold, from ``spending_per_step``."""
     if window % step:
         raise ValueError("the window must be a whole number of steps")
-    delays = [micros(index * step) for index in range(window // step)]
-    spread = (
-        transfers.where(is_payment())
-        .select("debtor", "ts", to_cents().alias("cents"))
-        .withColumn("group", F.window("ts", interval(2 * window - step), interval(window)))
-        .withColumn("age", F.unix_micros("ts") - F.unix_micros("group.start"))
-    )
-    inside = [F.col("age").between(delay, delay + micros(window) - 1) for delay in delays]
-    groups = spread.groupBy("debtor", "group").agg(
-        F.array(*map(F.count_if, inside)).alias("counts"),
-        F.array(*(F.sum(F.when(each, F.col("cents"))) for each in inside)).alias("totals"),
-    )
-    windows = groups.select("*", F.posexplode("totals").alias("index", "total"))
-    return windows.where(F.col("total") > Decimal(str(threshold))).select(
-        "debtor",
-        F.timestamp_micros(F.unix_micros("group.start") + F.get(F.lit(delays), "index")).alias("window_start"),
-        F.get("counts", "index").alias("operations"),
-        *as_doubles("total"),
+    limit, reach = Decimal(str(threshold)), micros(window - step)
+    # The calendar bounds a debtor's steps. Only the few with enough money around them are spread over windows.
+    around = Window.partitionBy("debtor").orderBy(F.unix_micros("ts")).rangeBetween(-reach, reach)
+    return (
+        steps.withColumn("nearby", F.sum("total").over(around))
+        .where(F.col("nearby") > limit)
+        .groupBy("debtor", F.window("ts", interval(window), interval(step)))
+        .agg(F.sum("operations").alias("operations"), F.sum("total").alias("total"))
+        .where(F.col("total") > limit)
+        .select("debtor", F.col("window.start").alias("window_start"), "operations", *as_doubles("total"))
     )
 
 

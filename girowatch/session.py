@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side has partitions up to this size is done by hashing, without sorting either side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM interprets longer methods, which is far slower than giving up whole-stage code for that stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time that it takes to build a plan.

@@ -164,10 +164,4 @@ def keep_daily_digests(run: StreamRun, transfer_log: str, user_log: str, digests
         dated_by=utc_midnight("event_day"),
         reach_back=lambda disturbed: disturbed.withColumn("since", period_start("since", DAY)),
     )
-    history = History(run.spark, run.memory("digests"), "rec_key string, ts timestamp, is_big boolean, is_away boolean")
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        revision.absorb(history, digest_entries(batch, users.read()), batch_id)
-
-    run.each_batch("digests", transfers, revise, [revision.result])
-    return revision.result
+    return revision.follow(run, "digests", transfers, lambda batch: digest_entries(batch, users.read()))

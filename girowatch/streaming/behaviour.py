@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_payment
-from girowatch.functions.times import HOUR, MINUTE, interval, shifted
+from girowatch.functions.times import HOUR, MINUTE, shifted
 from girowatch.operators.activity import DORMANCY, SESSION_GAP, active_spans, dormant_periods, sessions
 from girowatch.operators.alerts import BIG_AMOUNT, big_amounts
 from girowatch.operators.joins import lookup
-from girowatch.operators.patterns import first_payments, heavy_spending, location_hops, returned_transfers
+from girowatch.operators.patterns import (
+    SPENDING_STEP,
+    first_payments,
+    heavy_spending,
+    location_hops,
+    returned_transfers,
+    spending_per_step,
+)
 from girowatch.operators.records import between_clients, keyed
 from girowatch.operators.throttle import throttle
 from girowatch.schemas import ENVELOPE, EVENT_ORDER
@@ -27,19 +34,19 @@ def watch_spending(
     alerts: str,
     threshold: float = BIG_AMOUNT,
     window: timedelta = HOUR,
-    step: timedelta = 15 * MINUTE,
-    forget_after: timedelta | None = None,
+    step: timedelta = SPENDING_STEP,
 ) -> KeyedTable:
-    """Keep a table of the overlapping windows in which a payer spent more than the threshold.
-
-    ``forget_after`` sets a watermark, which bounds the state but ignores records that are later than that.
-    """
-    transfers = run.transfers(transfer_log)
-    if forget_after is not None:
-        transfers = transfers.withWatermark("ts", interval(forget_after))
+    """Keep a table of the overlapping windows in which a payer spent more than the threshold."""
     columns = "debtor string, window_start timestamp, operations bigint, total double"
-    table = KeyedTable(run.spark, alerts, columns, keys=["debtor", "window_start"])
-    return run.upsert("spending", heavy_spending(transfers, threshold, window, step), table)
+    revision = Revision(
+        KeyedTable(run.spark, alerts, columns, keys=["window_start", "debtor"]),
+        ["debtor"],
+        lambda steps: heavy_spending(steps, threshold, window, step),
+        dated_by="window_start",
+        reach_back=lambda disturbed: disturbed.withColumn("since", shifted("since", step - window)),
+    )
+    payments = run.transfers(transfer_log).select("debtor", "ts", "amount")
+    return revision.follow(run, "spending", payments, lambda batch: spending_per_step(batch, step))
 
 
 def watch_new_payees(run: StreamRun, transfer_log: str, alerts: str, threshold: float = BIG_AMOUNT) -> KeyedTable:

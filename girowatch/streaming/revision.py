@@ -9,7 +9,6 @@ difference is merged into the result. The operators split hot keys, so the strea
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from girowatch.functions.times import micros, shifted
 from girowatch.operators.joins import lookup
 from girowatch.sources.scratch import materialize, store
-from girowatch.sources.tables import History, KeyedTable
+from girowatch.sources.tables import History, KeyedTable, no_rows
 from girowatch.streaming.run import StreamRun
 
 
@@ -37,10 +36,20 @@ class Revision:
     reach_back: Callable[[DataFrame], DataFrame] = lambda disturbed: disturbed
     context: timedelta = timedelta(0)
 
-    def follow(self, run: StreamRun, name: str, stream: DataFrame) -> KeyedTable:
-        """Keep the result current, with the rows of a stream as its history."""
-        history = History(run.spark, run.memory(name), stream.schema)
-        run.each_batch(name, stream, partial(self.absorb, history), [self.result])
+    def follow(
+        self,
+        run: StreamRun,
+        name: str,
+        stream: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> KeyedTable:
+        """Keep the result current from a stream. ``condense`` may reduce each batch to what the history needs."""
+        history = History(run.spark, run.memory(name), condense(no_rows(run.spark, stream.schema)).schema)
+
+        def revise(batch: DataFrame, batch_id: int) -> None:
+            self.absorb(history, condense(batch), batch_id)
+
+        run.each_batch(name, stream, revise, [self.result])
         return self.result
 
     def absorb(self, history: History, rows: DataFrame, batch_id: int) -> None:

@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from girowatch.graph import network
 from girowatch.graph.communities import communities
-from girowatch.graph.components import linked_groups
+from girowatch.graph.components import linked_groups, rings
 from girowatch.graph.rank import money_rank
 from girowatch.graph.similarity import similar_payers
 from girowatch.plans import network as queries
@@ -62,6 +63,16 @@ def test_rings(spark, data_dir):
     assert_rows(queries.circular_flow_groups(spark, data_dir), expected)
 
 
+def test_a_long_ring_is_found_in_far_fewer_passes_than_it_has_members(spark, monkeypatch):
+    passes = Mock(wraps=network.store)
+    monkeypatch.setattr(network, "store", passes)
+    monkeypatch.setattr(network, "_SMALL_STATE_ROWS", 0)
+    names = [f"client {number:03}" for number in range(300)]
+    found = rings(spark.createDataFrame(list(pairwise([*names, names[0]])), "src string, dst string"))
+    assert_rows(found, [(name, "client 000", 300) for name in names])
+    assert passes.call_count < 30
+
+
 def test_hops_from_big_frauds(spark, data_dir):
     sources = {name for (name,) in select(data_dir, f"SELECT credit FROM described {JUDGED} WHERE is_big AND is_fraud")}
     assert sources

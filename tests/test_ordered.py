@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from girowatch.operators.fold import Fold, exponential_smoothing, fold_by_key
 from girowatch.operators.joins import as_of, span_totals
 from girowatch.operators.ordered import Slices, following, highest, latest, previous, row_count, running, total
-from girowatch.operators.patterns import heavy_spending, unusually_large
+from girowatch.operators.patterns import heavy_spending, spending_per_step, unusually_large
 from girowatch.operators.throttle import throttle
 from tests.support import assert_rows, at, flat_transfers, rows, transfer
 
@@ -123,7 +123,8 @@ def test_a_user_who_never_pauses_gets_one_alert_per_hour(spark):
 
 def test_spending_windows_take_other_lengths_and_steps(spark):
     payments = flat_transfers(spark, [transfer(amount=6.0, second=second) for second in (0, 599, 600, 1799, 1800)])
-    windows = heavy_spending(payments, threshold=12, window=timedelta(minutes=30), step=timedelta(minutes=10))
+    step = timedelta(minutes=10)
+    windows = heavy_spending(spending_per_step(payments, step), threshold=12, window=3 * step, step=step)
     assert_rows(windows, [("Ann", at(-600), 3, 18.0), ("Ann", at(0), 4, 24.0), ("Ann", at(600), 3, 18.0)])
     with pytest.raises(ValueError, match="whole number of steps"):
-        heavy_spending(payments, step=timedelta(minutes=25))
+        heavy_spending(spending_per_step(payments, step), window=2.5 * step, step=step)
