@@ -20,12 +20,12 @@ def payment_cycles(transfers: DataFrame, within: timedelta = DAY) -> DataFrame:
     second and third one of each of its triangles, so busy parties never have all their transfers paired.
     """
     edges = materialize(edges_of(transfers, *POSITION, "ts").withColumn("period", period_number("ts", within)))
-    firsts = edges.select("period", "src", "dst", "ts").distinct()
-    paths = lookup(firsts, _triangles(edges), ["period", "src", "dst"]).selectExpr(
+    moments = materialize(edges.select("period", "src", "dst", "ts").distinct())
+    paths = lookup(moments, _triangles(moments), ["period", "src", "dst"]).selectExpr(
         "src AS a", "dst AS b", "third AS c", "ts AS started_at", "ts"
     )
     for payer, payee in (("b", "c"), ("c", "a")):
-        steps = edges.select(F.col("src").alias(payer), F.col("dst").alias(payee), "ts", F.col("ts").alias("paid_at"))
+        steps = moments.select("src", "dst", "ts", "ts").toDF(payer, payee, "ts", "paid_at")
         advanced = as_of(materialize(paths), steps, [payer, payee], ties=["started_at"], next_ts=following("paid_at"))
         in_time = advanced.where(F.col("next_ts") <= shifted("started_at", within))
         paths = in_time.drop("ts").withColumnRenamed("next_ts", "ts")

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With few partitions, even a key with a third of all rows stays under the default of five times the median.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose smaller side has partitions up to this size is done by hashing, without sorting either side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM interprets longer methods, which is far slower than giving up whole-stage code for that stage.

@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 
 from girowatch.errors import BadRecords
 from girowatch.jobs.maintenance import decode_frame_log
-from girowatch.operators.frames import USER_FRAMES, decode_frames, encode_frames
+from girowatch.operators.frames import USER_FRAMES, WireFormat, decode_frames, encode_frames
 from girowatch.plans.ingestion import decode_transfer_frames, encode_transfer_frames, stream_decode_frames
+from girowatch.schemas import BALANCE, TRANSFER_WITH_USER
 from girowatch.sources.kafka import frames_of_messages, messages_of_frames
 from tests.awkward_bank import avro_text, wire_frame
 from tests.brute_force import read_frame
@@ -70,6 +71,14 @@ def test_any_transfer_is_written_bit_for_bit_and_read_back(spark, values):
     assert_rows(both_ways, [(wire_frame(*each), *each) for each in fields])
 
 
+@pytest.mark.parametrize("record", [BALANCE, TRANSFER_WITH_USER], ids=["balance", "joined"])
+def test_output_records_travel_in_the_same_format(spark, record):
+    wire = WireFormat("outputs", record, schema_id=7)
+    values = tuple(-1.5 if name.endswith("amount") else f"{name} é" for name in record.names)
+    log = spark.createDataFrame([values], record).selectExpr("struct(*) AS payload")
+    assert_rows(decode_frames(encode_frames(log, wire), wire).select("payload.*"), [values])
+
+
 def test_a_deleted_user_travels_as_a_null_frame(spark):
     log = frame_of(spark, "user_log", logged([user("Zoé", "Metz"), user("Zoé", None)]))
     back = decode_frames(encode_frames(log, USER_FRAMES), USER_FRAMES).where(USER_FRAMES.is_readable())

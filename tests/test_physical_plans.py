@@ -11,11 +11,19 @@ from girowatch.operators.joins import lookup
 from girowatch.operators.patterns import pass_throughs
 from girowatch.plans.bank import Bank
 from girowatch.plans.catalog import QUERIES
+from girowatch.streaming.run import StreamRun
 from tests.support import final_plan, plan_of, settings
 
 # The JVM never compiles a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 
 def longest_method(result) -> int:
     stages = result._jdf.queryExecution().debug().codegenToSeq()
@@ -52,17 +60,19 @@ def test_each_line_is_split_and_its_amount_matched_once(spark, awkward_dir):
     assert (plan.count("split("), plan.count("RLIKE(")) == (1, 1)
 
 
-def test_a_lookup_in_a_table_too_big_to_broadcast_splits_its_hot_key(spark):
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    facts = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value")
-    table = spark.range(5000).groupBy((F.col("id") % 500).alias("key")).count()
-    with settings(spark, as_if_large):
-        assert "skew=true" in final_plan(lookup(facts, table, ["key"]).groupBy("key").max("value", "count"))
+def plan_of_hot_lookup(numbers) -> str:
+    facts = numbers.selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value")
+    table = numbers.sparkSession.range(5000).groupBy((F.col("id") % 500).alias("key")).count()
+    return final_plan(lookup(facts, table, ["key"]).groupBy("key").max("value", "count"))
+
+
+def test_a_lookup_in_a_table_too_big_to_broadcast_splits_its_hot_key_in_batches_and_streams(spark, tmp_path):
+    spark.range(60_000, numPartitions=8).write.parquet(str(tmp_path / "numbers"))
+    with settings(spark, AS_IF_LARGE), StreamRun(spark, str(tmp_path / "progress")) as run:
+        plans = [plan_of_hot_lookup(spark.read.parquet(str(tmp_path / "numbers")))]
+        stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "numbers"))
+        run.each_batch("lookup", stream, lambda batch, _: plans.append(plan_of_hot_lookup(batch)))
+    assert ["skew=true" in plan for plan in plans] == [True, True]
 
 
 @pytest.mark.parametrize("operator", [running_balances, pass_throughs])
