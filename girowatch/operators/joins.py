@@ -64,27 +64,22 @@ def span_totals(
     leaves, so the work does not grow with the number of rows in a span. Only rows that meet ``asking`` are
     returned, and they may look up another key than their own, given by the columns ``asked_keys``.
     """
+    asked = {f"_key{index}": name for index, name in enumerate(asked_keys or keys)}
     role = F.col("_role")
-    key_names = [f"_key{index}" for index in range(len(keys))]
-    lead = F.when(role == _ENTERS, micros(until)).when(role == _LEAVES, micros(after)).otherwise(0)
-    entries = rows.withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES, _ASKS])))
-    entries = entries.where((role != _ASKS) | asking).withColumn("_at", F.unix_micros("ts") - lead)
-    for name, own, asked in zip(key_names, keys, asked_keys or keys):
-        entries = entries.withColumn(name, F.when(role == _ASKS, F.col(asked)).otherwise(F.col(own)))
-    slices = Slices(entries, key_names, ["_at", "_role", "log_offset"])
+    entries = _span_entries(rows, keys, asked, after, until).where((role != _ASKS) | asking)
+    slices = Slices(entries, list(asked), ["_at", "_role", "log_offset"])
 
     # Where a key is whole, a row's entry also stands for its leaving, and for its question if both coincide.
     is_whole = F.isnull(SPLIT_KEY) if slices.is_split else F.lit(True)
     asks_on_entry = is_whole & (not until and not asked_keys)
     asks = (role == _ASKS) | (asks_on_entry & asking)
     is_implied = ((role == _LEAVES) & is_whole) | ((role == _ASKS) & asks_on_entry)
-    answered_keys = dict(zip(key_names, asked_keys or keys))
     signed = {name: F.when(role == _ENTERS, value).when(role == _LEAVES, -value) for name, value in values.items()}
     needed = slices.tag(entries).where(~is_implied).select(
         *slices.columns,
         "_at",
         asks.alias(IS_POINT),
-        *(F.when(asks, F.col(name)).alias(name) for name in rows.columns if name not in answered_keys.values()),
+        *(F.when(asks, F.col(name)).alias(name) for name in rows.columns if name not in asked.values()),
         *(change.alias(f"_{name}") for name, change in signed.items()),
     )
 
@@ -99,4 +94,18 @@ def span_totals(
     }
     totals = {name: total(change) for name, change in changes.items()}
     answers = slices.carry_over(needed.withColumns(within_slice).where(IS_POINT), needed, totals)
-    return answers.withColumnsRenamed(answered_keys).select(*rows.columns, *values)
+    return answers.withColumnsRenamed(asked).select(*rows.columns, *values)
+
+
+def _span_entries(
+    rows: DataFrame, keys: Sequence[str], asked: dict[str, str], after: timedelta, until: timedelta
+) -> DataFrame:
+    """Each row once per ``_role``, with the instant ``_at`` and the key under which it plays that role."""
+    role = F.col("_role")
+    lead = F.when(role == _ENTERS, micros(until)).when(role == _LEAVES, micros(after)).otherwise(0)
+    filed_under = {
+        name: F.when(role == _ASKS, F.col(other)).otherwise(F.col(own))
+        for own, (name, other) in zip(keys, asked.items())
+    }
+    entries = rows.withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES, _ASKS])))
+    return entries.withColumns({"_at": F.unix_micros("ts") - lead, **filed_under})

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from girowatch.sources.folders import Folder, OwnFolder
 
 BATCH = StructField("batch", LongType())
-SNAPSHOT_EVERY = 16
+MERGE_EVERY = 8
 
 _DELETED = "is_deleted"
 _UNTIL = "_until_"
@@ -134,7 +134,8 @@ class KeyedTable:
     """A table with one row per key, changed by batches of inserts, updates and deletes.
 
     A batch writes only the rows that it changes, and readers take each key's newest row. Every
-    ``SNAPSHOT_EVERY`` batches the whole table is written out, which bounds what a reader must merge.
+    ``MERGE_EVERY`` batches are merged into one part, and as many parts into a larger one, so both the parts
+    that a reader opens and the times that a row is rewritten grow only with the logarithm of the table's age.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
@@ -143,11 +144,11 @@ class KeyedTable:
         self.columns = _as_struct(schema).names
         flagged = StructType(list(_as_struct(schema))).add(_DELETED, "boolean")
         self.changes = AppendTable(spark, f"{path}/changes", flagged)
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", flagged)
+        self.merges = AppendTable(spark, f"{path}/merges", flagged)
 
-    def versions(self) -> list[int]:
+    def versions(self, up_to: int | None = None) -> list[int]:
         """The batches applied so far; ``read`` can show the table as it stood after each."""
-        return self.changes.batches()
+        return [batch for batch in self.changes.batches() if up_to is None or batch <= up_to]
 
     def next_batch(self) -> int:
         return self.changes.next_batch()
@@ -159,8 +160,10 @@ class KeyedTable:
         """Apply one row per changed key, once. Rows that meet ``delete_if`` remove their key."""
         flagged = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
         self.changes.append(batch_id, flagged.sortWithinPartitions(*self.keys))
-        if len(self._parts(batch_id)[1]) >= SNAPSHOT_EVERY:
-            self.snapshots.append(batch_id, self.read(batch_id).withColumn(_DELETED, F.lit(False)))
+        versions = self.versions(batch_id)
+        span = _merge_span(len(versions))
+        if span > 1:
+            self.merges.append(batch_id, self._newest(versions, skipping=len(versions) - span))
 
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of ``old``, a part of this table, writing only what differs."""
@@ -175,23 +178,35 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after the given batch."""
-        snapshot, changes = self._parts(version)
-        rows = self.changes.read(changes, numbered=True)
-        if snapshot:
-            rows = rows.unionByName(self.snapshots.read(snapshot, numbered=True))
-        if len(snapshot) + len(changes) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH.name))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col(_DELETED)).select(*self.columns)
-
-    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot up to a version, if any, and the batches between the two."""
-
-        def up_to(table: AppendTable) -> list[int]:
-            return [batch for batch in table.batches() if version is None or batch <= version]
-
-        snapshot = up_to(self.snapshots)[-1:]
-        return snapshot, [batch for batch in up_to(self.changes) if not snapshot or batch > snapshot[0]]
+        return self._newest(self.versions(version)).where(~F.col(_DELETED)).select(*self.columns)
+
+    def _newest(self, versions: list[int], skipping: int = 0) -> DataFrame:
+        """Each key's last row or deletion in the table's first ``versions``, leaving out the oldest few."""
+        available = set(self.merges.batches())
+        merged, single, remaining = [], [], len(versions)
+        while remaining > skipping:
+            batch = versions[remaining - 1]
+            if batch in available:
+                merged.append(batch)
+                remaining -= _merge_span(remaining)
+            else:
+                single.append(batch)
+                remaining -= 1
+        rows = self.changes.read(single, numbered=True)
+        if merged:
+            rows = rows.unionByName(self.merges.read(merged, numbered=True))
+        if len(merged) + len(single) < 2:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH.name))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+
+
+def _merge_span(batches: int) -> int:
+    """How many batches are merged once there are that many: the largest power of ``MERGE_EVERY`` that divides it."""
+    span = 1
+    while batches % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return span
 
 
 Output = SinkFolder | AppendTable | KeyedTable

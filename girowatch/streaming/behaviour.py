@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_payment
-from girowatch.functions.times import HOUR, MINUTE, shifted
+from girowatch.functions.times import HOUR, MINUTE, micros, shifted
 from girowatch.operators.activity import DORMANCY, SESSION_GAP, active_spans, dormant_periods, sessions
 from girowatch.operators.alerts import BIG_AMOUNT, big_amounts
 from girowatch.operators.joins import lookup
@@ -85,9 +85,16 @@ def watch_returns(run: StreamRun, transfer_log: str, matches: str, within: timed
     return revision.follow(run, "returns", payments)
 
 
-def _reopen(disturbed: DataFrame, stored: DataFrame, key: str, start: str, end: Column) -> DataFrame:
-    """Move each key's ``since`` back to the start of a stored period that is still open at that time."""
-    periods = stored.select(key, F.col(start).alias("start"), end.alias("end"))
+def _reopen(disturbed: DataFrame, stored: DataFrame, key: str, start: str, last: str, lingers: timedelta) -> DataFrame:
+    """Move each key's ``since`` back to the ``start`` of a stored period that is still open at that time.
+
+    A period ``lingers`` for a while after its ``last`` instant. Those that closed before the batch are not read.
+    """
+    earliest = disturbed.agg(F.min(F.unix_micros("since"))).first()[0]
+    if earliest is None:
+        return disturbed
+    recent = stored.where(F.col(last) >= F.timestamp_micros(F.lit(earliest - micros(lingers))))
+    periods = recent.select(key, F.col(start).alias("start"), shifted(last, lingers).alias("end"))
     still_open = lookup(periods, disturbed, [key]).where(F.col("since").between(F.col("start"), F.col("end")))
     starts = disturbed.unionByName(still_open.select(key, F.col("start").alias("since")))
     return starts.groupBy(key).agg(F.min("since").alias("since"))
@@ -96,13 +103,13 @@ def _reopen(disturbed: DataFrame, stored: DataFrame, key: str, start: str, end:
 def keep_sessions(run: StreamRun, transfer_log: str, output: str, gap: timedelta = SESSION_GAP) -> KeyedTable:
     """Keep a table of each payer's sessions, open ones included. A late record may join two into one."""
     columns = "debtor string, started_at timestamp, ended_at timestamp, operations bigint, payees bigint"
-    table = KeyedTable(run.spark, output, columns, keys=["started_at", "debtor"])
+    table = KeyedTable(run.spark, output, columns, keys=["ended_at", "started_at", "debtor"])
     revision = Revision(
         table,
         ["debtor"],
         lambda history: sessions(history, gap),
         dated_by="started_at",
-        reach_back=lambda disturbed: _reopen(disturbed, table.read(), "debtor", "started_at", shifted("ended_at", gap)),
+        reach_back=lambda disturbed: _reopen(disturbed, table.read(), "debtor", "started_at", "ended_at", gap),
     )
     return revision.follow(run, "sessions", run.transfers(transfer_log).select(*EVENT_ORDER, "debtor", "credit"))
 
@@ -117,7 +124,7 @@ def notify_of_big_amounts(
         table,
         ["rec_key"],
         lambda alerts: throttle(alerts, pause),
-        reach_back=lambda disturbed: _reopen(disturbed, table.read(), "rec_key", "ts", shifted("ts", pause)),
+        reach_back=lambda disturbed: _reopen(disturbed, table.read(), "rec_key", "ts", "ts", pause),
     )
     alerts = big_amounts(keyed(run.transfers(transfer_log)), threshold).select(*ENVELOPE.names, "amount")
     return revision.follow(run, "notifications", alerts)

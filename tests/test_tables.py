@@ -29,13 +29,15 @@ def test_a_repeated_batch_is_skipped_and_a_failed_one_leaves_nothing(spark, tmp_
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_every_version_of_a_keyed_table_can_be_read_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+def test_every_version_of_a_keyed_table_can_be_read_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     table = KeyedTable(spark, str(tmp_path), PAIR, keys=["key"])
-    changes = [{"a": 1, "b": 1}, {"a": None}, {"b": 2, "c": 2}, {"a": 3}, {"c": None}]
+    changes = [{"a": 1, "b": 1}, {"a": None}, {"b": 2, "c": 2}, {"a": 3}, {"c": None}, {"d": 5}, {"d": None}]
     for batch_id, changed in enumerate(changes):
         table.upsert(batch_id, pairs(spark, **changed), delete_if=F.isnull("value"))
-    assert table.snapshots.batches() == [1, 3]
+    opened = {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
+    assert opened == {"merges/batch=3", "merges/batch=5", "changes/batch=6"}
+    assert_rows(table.merges.read([5]).select("key"), [("c",), ("d",)])
     state = {}
     for version, changed in enumerate(changes):
         state.update(changed)
