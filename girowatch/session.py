@@ -4,19 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the calls that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the caller or ``spark-submit`` says otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # With few partitions, even a key with a third of all rows stays under the default of five times the median.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join whose smaller side has partitions up to this size is done by hashing, without sorting either side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM interprets longer methods, which is far slower than giving up whole-stage code for that stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every column expression triples the time that it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default, INT96, has no statistics, so filters on time would skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -24,7 +26,17 @@ SETTINGS = {
 
 def build_session(name: str = "girowatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the application's session. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults that the session has no setting of its own for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

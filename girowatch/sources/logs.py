@@ -1,5 +1,7 @@
 """Keyed logs stored as Parquet: reading them whole or as a stream, and publishing to them."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,13 +38,22 @@ def stream_log(spark: SparkSession, path: str, schema: StructType, files_per_bat
 
 def require_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     """Reject a log that lacks a declared column or stores it, or a payload field, under another name or type."""
-    stored = {field.name: field.dataType.simpleString() for field in spark.read.parquet(path).schema}
+    stored = {field.name: field.dataType.simpleString() for field in _schema_of_all_files(spark, path)}
     for field in schema:
         declared = field.dataType.simpleString()
         if stored.get(field.name) != declared:
             raise SchemaMismatch(f"{path}: {field.name} is {stored.get(field.name, 'missing')}, not {declared}")
 
 
+def _schema_of_all_files(spark: SparkSession, path: str) -> StructType:
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{path}: the files disagree on the type of a field") from error
+        raise
+
+
 def partition_of(key: Column | str, partitions: int = PARTITIONS) -> Column:
     """The partition of a key. All logs use this rule, so a key has the same number in each of them."""
     return F.pmod(F.xxhash64(key), partitions).cast("int")

@@ -140,8 +140,9 @@ def _follow_with_users(
         return join(recent.where(is_transfer).select(*transfers.columns), materialize(relevant))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        versions.append(batch_id, batch.where(~is_transfer))
-        Revision(table, ["rec_key"], compute).absorb(history, batch, batch_id)
+        history.append(batch_id, batch)
+        versions.append(batch_id, history.read([batch_id]).where(~is_transfer))
+        Revision(table, ["rec_key"], compute).absorb(history, batch_id)
 
     run.each_batch(name, both, revise, [table])
     return table

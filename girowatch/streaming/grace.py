@@ -65,7 +65,8 @@ def watch_closing_windows(
         if batch_id:
             _require_offset_order(batch, before)
         judged = _continue_stream_time(batch, before).withColumn("too_late", is_too_late(window, grace))
-        revision.absorb(history, judged, batch_id)
+        history.append(batch_id, judged)
+        revision.absorb(history, batch_id)
         clocks.append(batch_id, _advance(before, history.read([batch_id])))
 
     transfers = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names)

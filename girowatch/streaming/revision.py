@@ -47,14 +47,14 @@ class Revision:
         history = History(run.spark, run.memory(name), condense(no_rows(run.spark, stream.schema)).schema)
 
         def revise(batch: DataFrame, batch_id: int) -> None:
-            self.absorb(history, condense(batch), batch_id)
+            history.append(batch_id, condense(batch))
+            self.absorb(history, batch_id)
 
         run.each_batch(name, stream, revise, [self.result])
         return self.result
 
-    def absorb(self, history: History, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch to the history and bring the result up to date. A repeated batch changes neither."""
-        history.append(batch_id, rows)
+    def absorb(self, history: History, batch_id: int) -> None:
+        """Bring the result up to date with the history's newest batch. A repeated batch changes nothing."""
         if self.result.has(batch_id):
             return
         if batch_id == 0:

@@ -13,6 +13,7 @@ from girowatch.errors import ProgressMismatch
 from girowatch.functions.times import interval
 from girowatch.operators.records import fail_unless, flatten, is_bookable_transfer, is_transfer, is_user_record
 from girowatch.schemas import TRANSFER_LOG, USER_LOG
+from girowatch.session import set_if_unset
 from girowatch.sources.folders import Folder
 from girowatch.sources.logs import stream_log
 from girowatch.sources.scratch import scratch_scope
@@ -38,9 +39,7 @@ _starting = Lock()
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies its settings as it starts, so the caller's session can be left as it was."""
     with _starting:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+        unset = set_if_unset(spark, STREAM_DEFAULTS)
         try:
             yield
         finally:

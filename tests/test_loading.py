@@ -108,6 +108,16 @@ def test_a_log_of_another_record_type_is_rejected(spark, awkward_dir):
         check_logs(spark, {"transfers": (f"{awkward_dir}/user_log.parquet", TRANSFER_LOG)})
 
 
+@pytest.mark.parametrize("field", ["amount", "currency"], ids=["another type", "a further field"])
+def test_one_deviating_file_among_sound_ones_is_enough_to_reject_a_log(spark, tmp_path, field):
+    log = deliver(tmp_path, "transfer_log", logged([transfer()]))
+    deviating = spark.read.parquet(log).withColumn("payload", F.col("payload").withField(field, F.lit("EUR")))
+    deviating.write.mode("append").parquet(log)
+    deliver(tmp_path, "transfer_log", logged([transfer()], 1))
+    with pytest.raises(SchemaMismatch):
+        check_logs(spark, {"transfers": (log, TRANSFER_LOG)})
+
+
 def test_a_strict_check_allows_missing_keys_but_no_missing_fields(spark, tmp_path):
     logs = {"transfers": (deliver(tmp_path, "transfer_log", logged([transfer(rec_key=None)])), TRANSFER_LOG)}
     assert check_logs(spark, logs, strict=True).agg(F.sum("missing")).first()[0] == 1
