@@ -56,6 +56,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in rising order, one position of each, and every value's place among them."""
+    order = np.argsort(values)
+    firsts = run_starts(values[order])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(values)))
+    return values[order[firsts]], order[firsts], places
+
+
 def tally(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values of each sequence in rising order, how often each occurs there, and their bounds."""
     values = values.copy()

@@ -19,7 +19,7 @@ BROADCAST_ENTRIES = 500_000
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-Columns = Mapping[str, Any]
+Columns = Mapping[str, Any] | pa.RecordBatch
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
@@ -33,7 +33,12 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """A batch of the given schema from lists, NumPy arrays or Arrow arrays by name."""
-    return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
+
+    def column(field: pa.Field) -> pa.Array:
+        values = columns[field.name]
+        return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+
+    return pa.record_batch([column(field) for field in schema], schema=schema)
 
 
 def map_batches(
@@ -86,8 +91,17 @@ def text_key() -> Column:
     return F.hash("text").alias("text_key")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but for those whose ``doc_id`` and ``text_key`` are in ``rejected``."""
-    gone = beside_texts(keep(rejected.select("doc_id", "text_key").distinct()))
-    same = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.hash(docs["text"]) == gone["text_key"])
-    return docs.join(gone, same, "anti")
+def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` and ``text_key`` are listed."""
+    return _filtered(docs, listed, "semi")
+
+
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` and ``text_key`` are not listed."""
+    return _filtered(docs, listed, "anti")
+
+
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = beside_texts(keep(listed.select("doc_id", "text_key")))
+    same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.hash(docs["text"]) == keys["text_key"])
+    return docs.join(keys, same, how)

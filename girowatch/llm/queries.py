@@ -7,8 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girowatch.llm.decontamination import find_contamination
+from girowatch.llm.frames import keep
+from girowatch.llm.language_model import score_language
+from girowatch.llm.near_duplicates import Similarity, group_near_duplicates
 from girowatch.llm.packing import pack_documents
 from girowatch.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from girowatch.llm.quality import MIN_SCORE, fit_quality, score_quality
+from girowatch.llm.repeats import remove_repeats
+from girowatch.llm.search import quantized, top_inner_products
+from girowatch.llm.sharding import assign_shards, equal_value_links
 from girowatch.llm.token_counts import length_histogram
 
 
@@ -17,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold() -> Column:
+    """Which of five folds a row's ``doc_id`` belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that ``labels`` marks as good, but for fold 0, which is held out to judge the classifier."""
+    return read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & (fold() != 0)).select("doc_id")
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids in place of the ids."""
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
@@ -27,11 +44,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(pack_documents(read_table(spark, data_dir, "documents")))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by length in tokens, with totals, quantiles and what a context limit of that length would keep."""
     return length_histogram(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked that share 80 percent of their word pairs."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2)).drop("text_key")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 13-word window of the benchmark, and from which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -46,6 +74,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of all but fold 1, beside that under a plain unigram model."""
+    return score_language(read_table(spark, data_dir, "documents"), held_out=fold() == 1)
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of the words left."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of the four base kinds of personal data, their digest, and the spans of all kinds."""
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
@@ -62,3 +102,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, learnt from the documents that are labelled as good."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, trusted_ids(spark, data_dir)))
+    is_good = F.col("score") >= MIN_SCORE
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", is_good.cast("int").alias("predicted"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of equal row counts that keep equal texts together. Null counts as empty."""
+    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    measures = {"size": F.length(data).cast("long") + 1, "text_crc32": F.crc32(data), "digest": F.unhex(F.sha2(data, 256))}
+    docs = keep(read_table(spark, data_dir, "documents").withColumns(measures).select("doc_id", *measures)).rows
+    placed = assign_shards(docs.drop("digest"), equal_value_links(docs, F.col("digest")))
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
