@@ -63,14 +63,16 @@ def equal_value_links(docs: DataFrame, value: Column) -> DataFrame:
 
 
 def move_quotas(demand: Mapping[tuple[int, int], int], rooms: Sequence[int]) -> Counter[tuple[int, int]]:
-    """How many may move from one shard to another: as many as come back in exchange, and then what room allows."""
-    quotas, rooms = Counter(), list(rooms)
-    for (origin, target), wanted in sorted(demand.items()):
-        exchanged = min(wanted, demand.get((target, origin), 0))
-        admitted = min(wanted - exchanged, rooms[target])
+    """How many may move from one shard to another: as many as come back in exchange, and a fair share of its room."""
+    quotas = Counter({move: min(wanted, demand.get(move[::-1], 0)) for move, wanted in demand.items()})
+    rooms, unmet = list(rooms), Counter()
+    for (origin, target), wanted in demand.items():
+        unmet[target] += wanted - quotas[origin, target]
+    for (origin, target), wanted in sorted((Counter(demand) - quotas).items()):
+        admitted = min(wanted, rooms[target] * wanted // unmet[target])
+        quotas[origin, target] += admitted
         rooms[target] -= admitted
-        rooms[origin] += admitted
-        quotas[origin, target] = exchanged + admitted
+        unmet[target] -= wanted
     return +quotas
 
 
@@ -110,17 +112,19 @@ def _wishes(edges: DataFrame, placed: DataFrame, rooms: Sequence[int], turn: int
     """Each node that would ``gain`` neighbours in another shard, and its best ``target``, if possible one with room.
 
     Of two neighbours, the one with the lower ``precedence`` goes first: one that finds room, then one with few links.
+    ``crowd`` is the least degree among the neighbours that the node would join.
     """
     votes, target = F.col("count"), F.col("target")
-    heard = lookup(edges, placed.select(F.col("node").alias("dst"), F.col("shard").alias("target")), ["dst"])
-    options = heard.groupBy(F.col("src").alias("node"), "target").count().join(placed, "node")
+    heard = lookup(edges, placed.selectExpr("node AS dst", "shard AS target", "degree AS crowd"), ["dst"])
+    tallied = heard.groupBy(F.col("src").alias("node"), "target")
+    options = tallied.agg(F.count("*").alias("count"), F.min("crowd").alias("crowd")).join(placed, "node")
     at_home = F.zeroifnull(F.max(F.when(target == F.col("shard"), votes)).over(Window.partitionBy("node")))
     better = options.withColumn("gain", votes - at_home).where("gain > 0")
     lot = F.xxhash64("node", target, F.lit(turn))
-    choice = F.struct((_longs(rooms)[target] > 0).alias("has_room"), "gain", lot.alias("lot"), target)
+    choice = F.struct((_longs(rooms)[target] > 0).alias("has_room"), "gain", lot.alias("lot"), target, "crowd")
     chosen = better.groupBy("node", "degree", "shard").agg(F.max(choice).alias("best"))
     precedence = F.struct((~F.col("best.has_room")).alias("must_swap"), "degree", "best.lot", "node")
-    return chosen.select("node", "shard", "best.target", "best.gain", precedence.alias("precedence"))
+    return chosen.select("node", "shard", "best.target", "best.gain", "best.crowd", precedence.alias("precedence"))
 
 
 def _without_rivals(wishes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -132,10 +136,10 @@ def _without_rivals(wishes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _within(movers: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
-    """For each pair of shards, the movers with the highest gains, up to the quota."""
+    """For each pair of shards, the movers up to the quota: by gain, and then small groups first, which it makes whole."""
     entries = ", ".join(f"({origin}, {target}, {quota}L)" for (origin, target), quota in quotas.items())
     limits = movers.sparkSession.sql(f"SELECT * FROM VALUES {entries} AS limits(shard, target, quota)")
-    ranked = _numbered(movers.withColumn("loss", -F.col("gain")), ["shard", "target"], ["loss"])
+    ranked = _numbered(movers.withColumn("loss", -F.col("gain")), ["shard", "target"], ["loss", "crowd"])
     return ranked.join(limits, ["shard", "target"]).where(F.col("number") < F.col("quota"))
 
 
