@@ -13,5 +13,13 @@ class ProgressMismatch(ValueError):
     """An output was not written under the given progress folder, so resuming would lose or repeat rows."""
 
 
+class BatchTaken(RuntimeError):
+    """Another writer has committed a batch under the number that this one meant to use."""
+
+
+class NotConverged(RuntimeError):
+    """A model was still changing when its fit reached the limit of iterations."""
+
+
 class OutOfOrder(ValueError):
     """A stream delivered offsets below those that the job has already passed."""

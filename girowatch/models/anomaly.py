@@ -29,7 +29,7 @@ def anomaly_scores(transfers: DataFrame, users: DataFrame) -> DataFrame:
     """
     size = F.when(is_payment(), magnitude()).alias("size")
     daypart = (utc_hour() * len(_DAYPARTS) / 24).cast("int").alias("daypart")
-    # Payees and places are only compared, so 64-bit hashes stand for them and keep the shuffles narrow.
+    # One payer's payees and places are only compared, so 64-bit hashes stand for them and keep the shuffles narrow.
     habits = [F.xxhash64("debtor", "credit").alias("payee"), F.xxhash64("debtor", "location").alias("place")]
     facts = store(
         transfers.select(*POSITION, "ts", "debtor", *habits, size, daypart),
@@ -38,12 +38,12 @@ def anomaly_scores(transfers: DataFrame, users: DataFrame) -> DataFrame:
     )
     payers = with_user(_payer_profiles(facts.rows, **facts.figures), users, party="debtor", how="left")
     is_home = F.isnotnull("user_city") & (F.col("place") == F.xxhash64("debtor", "user_city"))
-    places = lookup(_days_seen(facts.rows, "place", "debtor"), payers, ["debtor"]).withColumn("is_home", is_home)
-    with_payee = lookup(facts.rows, _days_seen(facts.rows, "payee"), ["payee"])
+    places = lookup(_days_seen(facts.rows, "place"), payers, ["debtor"]).withColumn("is_home", is_home)
+    with_payee = lookup(facts.rows, _days_seen(facts.rows, "payee"), ["debtor", "payee"])
     surprises = _surprises()
     overall = sum(surprises.values())
     ranked = [F.struct(surprise.alias("surprise"), F.lit(name).alias("name")) for name, surprise in surprises.items()]
-    return lookup(with_payee, places.drop("debtor"), ["place"]).select(
+    return lookup(with_payee, places, ["debtor", "place"]).select(
         *POSITION,
         "ts",
         "debtor",
@@ -80,9 +80,9 @@ def _day_count(bits: str) -> Column:
     return F.sum(F.bit_count(bits))
 
 
-def _days_seen(facts: DataFrame, habit: str, *keep: str) -> DataFrame:
-    seasons = _with_day_bits(facts).groupBy(habit, *keep, "season").agg(F.bit_or("day_bit").alias("days"))
-    return seasons.groupBy(habit, *keep).agg(_day_count("days").alias(f"{habit}_days"))
+def _days_seen(facts: DataFrame, habit: str) -> DataFrame:
+    seasons = _with_day_bits(facts).groupBy("debtor", habit, "season").agg(F.bit_or("day_bit").alias("days"))
+    return seasons.groupBy("debtor", habit).agg(_day_count("days").alias(f"{habit}_days"))
 
 
 def _payer_profiles(facts: DataFrame, mean: float | None, variance: float | None) -> DataFrame:

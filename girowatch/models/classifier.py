@@ -7,12 +7,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from girowatch.errors import NotConverged
 from girowatch.operators.ordered import running, total
 from girowatch.sources.scratch import materialize
 
 # Scores are cut to this many decimals, which hides the noise of adding doubles in varying order.
 SCORE_DECIMALS = 6
 
+MAX_ITERATIONS = 200
+
 _PRIOR_WEIGHT = 0.001
 
 
@@ -31,7 +34,10 @@ def train(examples: DataFrame, features: Sequence[str], label: str, model: str,
         *(f"id div 2 AS {name}" for name in features), "id % 2 AS label", f"{_PRIOR_WEIGHT}D AS weight"
     )
     learner = GeneralizedLinearRegression(family="binomial", regParam=penalty, weightCol="weight")
-    learner.fit(_vectorized(weighted.unionByName(prior), features)).save(model)
+    fitted = learner.setMaxIter(MAX_ITERATIONS).fit(_vectorized(weighted.unionByName(prior), features))
+    if fitted.summary.numIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the weights were still changing after {MAX_ITERATIONS} iterations")
+    fitted.save(model)
 
 
 def apply(rows: DataFrame, features: Sequence[str], model: str) -> DataFrame:

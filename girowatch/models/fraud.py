@@ -62,15 +62,15 @@ def _payee_features() -> dict[str, Column]:
 def informed_sides(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
     """Both legs of each transfer, with what was known of their client from records up to that instant.
 
-    Features only compare names and places, so these travel as 64-bit hashes, which are far cheaper to sort.
+    One client's places are only compared, so they travel as 64-bit hashes.
     """
     place = F.xxhash64("location").alias("place")
     sides = legs(transfers.select(*EVENT_ORDER, "debtor", "credit", "amount", place, magnitude().alias("magnitude")))
-    sides = sides.withColumns({"client": F.xxhash64("client"), "pays": ~is_credit()}).drop("leg")
+    sides = sides.withColumn("pays", ~is_credit()).drop("leg")
     city = F.when(F.isnull("city"), _NO_CITY).otherwise(F.xxhash64("city")).alias("city")
     pays = F.col("pays")
     scanned = running(
-        timeline(sides, user_records.select(F.xxhash64("rec_key").alias("client"), *EVENT_ORDER, city)),
+        timeline(sides, user_records.select(F.col("rec_key").alias("client"), *EVENT_ORDER, city)),
         ["client"],
         ["ts", IS_POINT, *POSITION, "pays"],
         home=latest("city"),

@@ -7,12 +7,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from girowatch.errors import NotConverged
 from girowatch.functions.money import is_payment
 from girowatch.operators.balances import is_credit, legs
 from girowatch.sources.scratch import store
 
 MEASURES = ("sent_count", "sent_total", "received_count", "received_total")
 
+MAX_ITERATIONS = 1000
+
 
 def turnover(transfers: DataFrame) -> DataFrame:
     """How often and how much each client paid and was paid."""
@@ -40,7 +43,9 @@ def segment_clients(transfers: DataFrame, model: str, segments: int = 8) -> Data
     if not clients.figures["size"]:
         return clients.rows.withColumn("segment", F.lit(0))
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1)
+    clustering = KMeans(k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=0.01, seed=1)
     fitted = Pipeline(stages=[scaling, clustering]).fit(_points(clients.rows))
+    if fitted.stages[-1].summary.numIter >= MAX_ITERATIONS:
+        raise NotConverged(f"the centres were still moving after {MAX_ITERATIONS} iterations")
     fitted.save(model)
     return assign_segments(clients.rows, fitted)

@@ -6,6 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.ml import PipelineModel
 
+from girowatch.errors import NotConverged
+from girowatch.models import classifier
 from girowatch.models.anomaly import anomaly_scores
 from girowatch.models.forecast import forecast_volumes
 from girowatch.models.fraud import score_fraud
@@ -80,6 +82,17 @@ def test_segments_are_tight_and_the_saved_model_assigns_the_same(spark, bank_dir
     assert_rows(again, [(client[0], client[-1]) for client in clients])
 
 
+def test_a_fit_that_has_not_converged_fails_and_saves_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    for fitter in ("segments", "classifier"):
+        monkeypatch.setattr(f"girowatch.models.{fitter}.MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        models.user_segments(spark, awkward_dir, str(tmp_path))
+    examples = spark.range(20).selectExpr("id", "id > 9 AS is_late")
+    with pytest.raises(NotConverged):
+        classifier.train(examples, ["id"], "is_late", str(tmp_path / "model"), penalty=0.1)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_forecast_beats_repeating_the_last_week_and_reports_both_errors(spark, large_dir, tmp_path):
     daily = select(large_dir, "SELECT location, event_day, count(*) FROM described GROUP BY ALL")
     counts = {line[:2]: line[2] for line in daily}

@@ -112,14 +112,14 @@ def test_communities_are_connected_named_after_their_least_member_and_modular(sp
     connected = brute_force.groups([(src, dst) for src, dst in links if home[src] == home[dst]])
     alone = [(client, client, 1) for client in home.keys() - {member[0] for member in connected}]
     assert Counter(division) == Counter(connected + alone)
-    assert brute_force.modularity(links, home) >= 0.4
+    assert brute_force.modularity(links, home) >= 0.58
 
 
 def test_communities_do_not_depend_on_row_order(spark):
     dice = random.Random(2)
     records = [transfer(f"{dice.randrange(40)}", f"{dice.randrange(40)}") for _ in range(120)]
-    division = rows(communities(flat_transfers(spark, records), sweeps=[3]))
-    assert_rows(communities(flat_transfers(spark, records[::-1]).repartition(5), sweeps=[3]), division)
+    division = rows(communities(flat_transfers(spark, records), min_gain=0.02))
+    assert_rows(communities(flat_transfers(spark, records[::-1]).repartition(5), min_gain=0.02), division)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
