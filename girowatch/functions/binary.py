@@ -1,5 +1,7 @@
 """Numbers inside binary messages. Byte positions count from 1."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,11 +60,27 @@ def big_endian_bytes(number: Column, length: int) -> Column:
     return F.unhex(F.lpad(F.hex(number), 2 * length, "0"))
 
 
-def double_bytes(value: Column) -> Column:
-    """The eight little-endian bytes of a double that is not null."""
-    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("long")
-    swapped = F.reflect(F.lit("java.lang.Long"), F.lit("reverseBytes"), bits).cast("long")
-    return big_endian_bytes(swapped, DOUBLE_BYTES)
+def binary_exponent(value: Column) -> Column:
+    """The power of two in a finite double; that of the least normal number for anything smaller."""
+    size = F.greatest(F.abs(value), F.lit(2.0**-1022))
+    nearest = F.rint(F.log2(size))
+    return nearest - (size < F.pow(2.0, nearest)).cast("int")
+
+
+def bits_of_double(value: Column, exponent: Column) -> Column:
+    """The 64 bits of an IEEE 754 double, given its ``binary_exponent``. All NaNs get the same bits."""
+    # The significand's leading one, which subnormal numbers lack, carries over into the exponent's field.
+    significand = (F.abs(value) / F.pow(2.0, exponent - 52)).cast("long")
+    finite = F.shiftleft(exponent.cast("long") + 1022, 52) + significand
+    magnitude = F.when(F.isnan(value), 0xFFF << 51).when(F.abs(value) == float("inf"), 0x7FF << 52).otherwise(finite)
+    is_negative = (value < 0) | ((value == 0) & (F.pow(value, -1.0) < 0))
+    return magnitude + F.when(is_negative, -(2**63)).otherwise(0)
+
+
+def little_endian_bytes(bits: Column) -> Column:
+    """The eight bytes of a long, least significant first."""
+    moved = (F.shiftleft(F.shiftright(bits, shift).bitwiseAND(0xFF), 56 - shift) for shift in range(0, 64, 8))
+    return big_endian_bytes(reduce(lambda left, right: left.bitwiseOR(right), moved), DOUBLE_BYTES)
 
 
 def varint_bytes(number: Column) -> Column:

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.operators.ordered import Slices, row_count
 from girowatch.schemas import EVENT_ORDER
-from girowatch.sources.scratch import materialize, store
+from girowatch.sources.folders import Folder
+from girowatch.sources.scratch import scratch_folder
 
 # The most values or states ever held in one array. Two levels of merging then cover 10^15 rows of a key.
 BLOCK_ROWS = 100_000
@@ -52,14 +52,15 @@ def fold_by_key(
     for key in keys:
         values = values.where(F.isnotnull(key))
     slices = Slices(values, keys, order)
+    numbered = slices.running(values, _place=row_count())
+    turn = F.floor((F.col("_place") - 1) / block_rows).alias("turn")
     blocks = (
-        slices.running(values, _place=row_count())
-        .groupBy(*slices.columns, F.floor(F.col("_place") / block_rows))
+        numbered.groupBy(*(slices.columns if rule.merge else keys), turn)
         .agg(F.sort_array(F.collect_list(F.struct("_place", "_value"))).alias("block"))
-        .select(*keys, (F.col("block")[0]["_place"] - 1).alias("skipped"), F.col("block._value").alias("values"))
+        .withColumns({"skipped": F.col("block")[0]["_place"] - 1, "values": F.col("block._value")})
     )
     if rule.merge is None:
-        return _fold_in_turn(blocks, list(keys), rule)
+        return _fold_in_turn(blocks.select(*keys, "values", "turn"), list(keys), rule)
     return _fold_in_parallel(blocks, keys, rule, block_rows)
 
 
@@ -75,20 +76,23 @@ def _fold_in_parallel(blocks: DataFrame, keys: Sequence[str], rule: Fold, block_
 
 
 def _fold_in_turn(blocks: DataFrame, keys: list[str], rule: Fold) -> DataFrame:
-    """Each pass folds the next block of all keys that have one; a key's last state has the greatest count."""
-    blocks = materialize(blocks)
-    due = blocks.where(F.col("skipped") == 0).withColumn("state", rule.start)
-    passes = []
-    while True:
-        folded = due.select(
-            *keys,
-            F.aggregate("values", F.col("state"), rule.update).alias("state"),
-            (F.col("skipped") + F.size("values")).alias("count"),
-        )
-        states = store(folded, size=F.count("*"))
-        passes.append(states.rows)
-        if not states.figures["size"]:
-            break
-        due = blocks.join(states.rows.withColumnRenamed("count", "skipped"), [*keys, "skipped"])
-    every_state = reduce(DataFrame.unionByName, passes)
+    """Each turn folds the next block of all keys that have one; a key's last state has the greatest count.
+
+    Blocks and states are stored by turn, so a turn reads only its own blocks and the states of the one before.
+    """
+    spark, folder = blocks.sparkSession, scratch_folder(blocks.sparkSession).path
+    blocks.write.partitionBy("turn").parquet(f"{folder}/blocks")
+
+    def folded(due: DataFrame) -> DataFrame:
+        state, count = F.aggregate("values", F.col("state"), rule.update), F.col("count") + F.size("values")
+        return due.select(*keys, state.alias("state"), count.alias("count"))
+
+    beginning = {"state": rule.start, "count": F.lit(0).cast("long")}
+    states = spark.read.schema(folded(blocks.withColumns(beginning)).schema)
+    Folder(spark, f"{folder}/states").create()
+    for turn in Folder(spark, f"{folder}/blocks").numbers("turn="):
+        due = spark.read.schema(blocks.drop("turn").schema).parquet(f"{folder}/blocks/turn={turn}")
+        due = due.join(states.parquet(f"{folder}/states/turn={turn - 1}"), keys) if turn else due.withColumns(beginning)
+        folded(due).write.parquet(f"{folder}/states/turn={turn}")
+    every_state = states.parquet(f"{folder}/states")
     return every_state.groupBy(*keys).agg(F.max_by("state", "count").alias("state"), F.max("count").alias("count"))

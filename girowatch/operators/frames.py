@@ -12,10 +12,12 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from girowatch.functions.binary import (
     DOUBLE_BYTES,
-    double_bytes,
+    binary_exponent,
+    bits_of_double,
     double_from_bits,
     leading_varint,
     little_endian_at,
+    little_endian_bytes,
     unsigned_at,
     unzigzag,
     varint_bytes,
@@ -52,15 +54,20 @@ def encode_frames(log: DataFrame, wire: WireFormat = TRANSFER_FRAMES) -> DataFra
     A null payload gives a null frame. A payload with a missing field cannot be sent and fails the job.
     """
     parts = [F.lit(wire.schema_id.to_bytes(_HEADER_BYTES, "big"))]
+    encoded = log
     for field in wire.record:
         value = F.col("payload")[field.name]
         if field.dataType == DoubleType():
-            parts.append(double_bytes(value))
+            encoded = encoded.withColumn("_exponent", binary_exponent(value))
+            encoded = encoded.withColumn("_bits", bits_of_double(value, F.col("_exponent")))
+            part = little_endian_bytes(F.col("_bits"))
         else:
-            parts += [varint_bytes(2 * F.octet_length(value).cast("long")), value.cast("binary")]
+            part = F.concat(varint_bytes(2 * F.octet_length(value).cast("long")), value.cast("binary"))
+        parts.append(f"_{field.name}_bytes")
+        encoded = encoded.withColumn(parts[-1], computed_once(part))
     refusal = F.raise_error(F.format_string("a required field is missing in %s", F.to_json("payload")))
     frame = F.when(is_complete(wire.record), F.concat(*parts)).when(F.isnotnull("payload"), refusal)
-    return log.withColumn("frame", frame).drop("payload")
+    return encoded.select(*(name for name in log.columns if name != "payload"), frame.alias("frame"))
 
 
 def decode_frames(frames: DataFrame, wire: WireFormat = TRANSFER_FRAMES) -> DataFrame:

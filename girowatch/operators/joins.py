@@ -22,7 +22,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot partitions
     of ``rows``. It declines to split when the join shares its partitioning with an aggregation before or
     after it, which is the usual case. Joining on the keys' hash as well gives the join shuffles of its own.
+    Keys of different types are first widened to a common one, or equal values would hash differently.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        common = rows.select(*keys).union(table.select(*keys)).schema
+        widened = {key: F.col(key).cast(common[key].dataType) for key in keys}
+        rows, table = rows.withColumns(widened), table.withColumns(widened)
     digest = F.hash(*keys)
     joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), ["_digest", *keys], how)
     return joined.drop("_digest")

@@ -220,7 +220,8 @@ def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Stored |
         is_oversized = F.count("*").over(Window.partitionBy(*keys)) > fair_share * thinning
         opens_slice = (F.row_number().over(in_order) - 1) % ceil(fair_share * thinning / SLICES_PER_TASK) == 0
         cuts = pilot.sample(thinning, seed=2).withColumn("_is_cut", is_oversized & opens_slice).where("_is_cut")
-        per_key = cuts.limit(MAX_CUTS).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        evenly_thinned = cuts.orderBy(F.xxhash64(*keys, *order)).limit(MAX_CUTS)
+        per_key = evenly_thinned.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         stored = store(
             per_key.coalesce(1).withColumn(SPLIT_KEY, F.monotonically_increasing_id().cast("int")),
             most=F.max(F.size("_cuts")),
