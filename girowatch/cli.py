@@ -4,21 +4,23 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from girowatch.jobs.file_balances import merge_transfer_files
 from girowatch.jobs.maintenance import peek
-from girowatch.jobs.publishing import publish_transfer_files, publish_user_files
+from girowatch.jobs.publishing import line_log, publish_transfer_files, publish_user_files
+from girowatch.jobs.retention import carried_balances, compact_in_place, expire_transfers
 from girowatch.jobs.system import run_system
 from girowatch.operators.alerts import BIG_AMOUNT, BURST_OPERATIONS, BURST_WINDOW
 from girowatch.operators.frames import TRANSFER_FRAMES, USER_FRAMES
+from girowatch.operators.lines import TRANSFER_LINES, USER_LINES, TimeField
 from girowatch.plans.catalog import QUERIES, writes_output
 from girowatch.session import build_session
 from girowatch.sources.logs import PARTITIONS
 from girowatch.streaming.alerts import watch_big_amounts, watch_bursts, watch_locations
-from girowatch.streaming.balances import balance_of, keep_balances, restore_balances
+from girowatch.streaming.balances import balance_changelog, balance_of, keep_balances, restore_balances
 from girowatch.streaming.run import StreamRun
 from girowatch.streaming.tail import tail_transfers
 from girowatch.streaming.wire import relay_frames
@@ -27,7 +29,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def _stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
-    return StreamRun(spark, args.progress, args.quarantine, args.files_per_batch, args.every)
+    return StreamRun(spark, args.progress, args.quarantine, args.files_per_batch, args.every, args.schema_report)
 
 
 def _hand_out(result: DataFrame, args: Namespace) -> None:
@@ -44,7 +46,8 @@ def _publish_users(spark: SparkSession, args: Namespace) -> None:
 
 def _publish_transfers(spark: SparkSession, args: Namespace) -> None:
     """Publish a folder of credit;debtor;amount;location files to the transfer log."""
-    publish_transfer_files(spark, args.files, args.transfer_log, args.quarantine, args.partitions, args.new_only)
+    options = args.quarantine, args.partitions, args.new_only, args.time_field
+    publish_transfer_files(spark, args.files, args.transfer_log, *options)
 
 
 def _decode(spark: SparkSession, args: Namespace) -> None:
@@ -60,7 +63,7 @@ def _peek(spark: SparkSession, args: Namespace) -> None:
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
     """Follow a transfer log and print the first records of each batch."""
-    with StreamRun(spark, args.progress, files_per_batch=args.files_per_batch, every=args.every) as run:
+    with StreamRun(spark, args.progress, None, args.files_per_batch, args.every, args.schema_report) as run:
         tail_transfers(run, args.transfer_log, args.count)
 
 
@@ -73,7 +76,7 @@ def _big_amounts(spark: SparkSession, args: Namespace) -> None:
 def _bursts(spark: SparkSession, args: Namespace) -> None:
     """Follow the transfer log and alert on users with too many operations in one window."""
     with _stream_run(spark, args) as run:
-        watch_bursts(run, args.transfer_log, args.alerts, args.window, args.minimum, args.forget_after)
+        watch_bursts(run, args.transfer_log, args.alerts, args.window, args.minimum)
 
 
 def _locations(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +90,7 @@ def _balances(spark: SparkSession, args: Namespace) -> None:
     if args.restore_from:
         print(f"restored {restore_balances(spark, args.restore_from, args.view)} balances")
     with _stream_run(spark, args) as run:
-        keep_balances(run, args.transfer_log, args.view, args.publish_to)
+        keep_balances(run, args.transfer_log, args.view, args.publish_to, compact_every=args.compact_every)
 
 
 def _balance(spark: SparkSession, args: Namespace) -> None:
@@ -105,8 +108,20 @@ def _merge_files(spark: SparkSession, args: Namespace) -> None:
 
 def _system(spark: SparkSession, args: Namespace) -> None:
     """Publish new files, update all alerts and balances, and summarize them per client."""
-    summary = run_system(spark, args.user_files, args.transfer_files, args.output, args.progress, args.quarantine)
-    _hand_out(summary, args)
+    files = args.user_files, args.transfer_files
+    _hand_out(run_system(spark, *files, args.output, args.progress, args.quarantine, args.time_field), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact a published changelog in place, and print the folders that can then be removed."""
+    log = line_log(spark, args.log, USER_LINES) if args.users else balance_changelog(spark, args.log)
+    print(*compact_in_place(log, datetime.now(UTC)), sep="\n")
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Carry old transfers of a published log forward as sums, and print the folders that can then be removed."""
+    log, carried = line_log(spark, args.transfer_log, TRANSFER_LINES), carried_balances(spark, args.carried)
+    print(*expire_transfers(log, carried, timedelta(days=args.days), datetime.now(UTC)), sep="\n")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -119,14 +134,22 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _time_field(text: str) -> TimeField:
+    return TimeField(int(text))
+
+
 def _shared_options() -> dict[str, ArgumentParser]:
-    shared = {name: ArgumentParser(add_help=False) for name in ("screens", "publishes", "follows", "reports")}
+    shared = {name: ArgumentParser(add_help=False) for name in ("screens", "publishes", "dates", "follows", "reports")}
+    shared["dates"].add_argument(
+        "--time-field", type=_time_field, metavar="N", help="place, from 0, of a further field with epoch milliseconds"
+    )
     shared["screens"].add_argument("--quarantine", help="folder for bad input, which otherwise fails the job")
     shared["publishes"].add_argument("--partitions", type=int, default=PARTITIONS)
     shared["publishes"].add_argument("--new-only", action="store_true", help="publish each file name only once")
     shared["follows"].add_argument("--progress", required=True, help="folder from which a later run resumes")
     shared["follows"].add_argument("--every", type=_seconds, metavar="SECONDS", help="keep looking for new files")
     shared["follows"].add_argument("--files-per-batch", type=int, metavar="N")
+    shared["follows"].add_argument("--schema-report", metavar="FOLDER", help="list files of another schema, and go on")
     shared["reports"].add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
     shared["reports"].add_argument("--show", type=int, default=20, metavar="N", help="rows to print otherwise")
     return shared
@@ -147,7 +170,7 @@ def build_parser() -> ArgumentParser:
         return added
 
     add("publish-users", _publish_users, "files user_log", "publishes", "screens")
-    add("publish-transfers", _publish_transfers, "files transfer_log", "publishes", "screens")
+    add("publish-transfers", _publish_transfers, "files transfer_log", "publishes", "dates", "screens")
     decode = add("decode", _decode, "frame_log log", "follows", "screens")
     decode.add_argument("--users", action="store_true", help="the frames hold users, not transfers")
     add("peek", _peek, "transfer_log").add_argument("--count", type=int, default=20)
@@ -158,16 +181,18 @@ def build_parser() -> ArgumentParser:
     bursts = add("bursts", _bursts, "transfer_log alerts", "follows", "screens")
     bursts.add_argument("--window", type=_seconds, default=BURST_WINDOW, metavar="SECONDS")
     bursts.add_argument("--minimum", type=int, default=BURST_OPERATIONS)
-    bursts.add_argument("--forget-after", type=_seconds, metavar="SECONDS", help="ignore records later than this")
     add("locations", _locations, "transfer_log user_log enriched alerts", "follows", "screens")
 
     balances = add("balances", _balances, "transfer_log view", "follows", "screens")
     balances.add_argument("--publish-to", metavar="LOG", help="balance log to publish each change to")
     balances.add_argument("--restore-from", metavar="LOG", help="balance log to take the opening balances from")
+    balances.add_argument("--compact-every", type=int, metavar="BATCHES", help="keep the published log compact")
     add("balance", _balance, "view client")
     add("merge-files", _merge_files, "files balances", "screens")
+    add("compact", _compact, "log").add_argument("--users", action="store_true", help="the log holds users")
+    add("expire", _expire, "transfer_log carried").add_argument("--days", type=float, default=7, help="the retention")
 
-    system = add("system", _system, "user_files transfer_files output", "screens", "reports")
+    system = add("system", _system, "user_files transfer_files output", "dates", "screens", "reports")
     system.add_argument("--progress", required=True, help="folder from which a later run resumes")
     query = add("query", _query, "", "reports")
     query.add_argument("name", choices=QUERIES, metavar="name")

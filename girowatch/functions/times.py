@@ -48,11 +48,6 @@ def utc_day(ts: Column | str = "ts") -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which a UTC date begins."""
-    return F.timestamp_micros(F.unix_date(day) * micros(DAY))
-
-
 def utc_hour(ts: Column | str = "ts") -> Column:
     """The UTC hour of the day of an instant, 0 to 23."""
     return F.pmod(period_number(ts, HOUR), 24).cast("int")

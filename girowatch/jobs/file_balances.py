@@ -1,13 +1,15 @@
 """A balance table that is fed straight from delivered transfer files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_bookable
-from girowatch.jobs.intake import FileLedger, set_aside
+from girowatch.jobs.intake import load_lines
 from girowatch.operators.balances import postings
-from girowatch.operators.lines import TRANSFER_LINES, good_lines, parse_transfer_lines
-from girowatch.sources.tables import KeyedTable
+from girowatch.operators.lines import TRANSFER_LINES, parse_transfer_lines
+from girowatch.sources.tables import KeyedTable, Label
 from girowatch.sources.text_files import as_lines
 
 
@@ -21,12 +23,12 @@ def merge_transfer_files(
 ) -> KeyedTable:
     """Add the files that were not applied before to a table of balances, rewriting only the clients in them."""
     table = file_balance_table(spark, balances)
-    batch_id, lines = FileLedger(table.changes).begin_load(as_lines(spark, files))
-    parsed = _parse_for_booking(lines)
-    set_aside(parsed, TRANSFER_LINES, quarantine)
-    known = table.read().select("client", F.struct("amount", "file_count").alias("before"))
-    sums = {name: F.col(name) + F.zeroifnull(F.col("before")[name]) for name in ("amount", "file_count")}
-    table.upsert(batch_id, _movements(parsed).join(known, "client", "left").withColumns(sums))
+
+    def commit(batch_id: int, records: DataFrame, label: Label) -> None:
+        table.add(batch_id, _movements(records), label)
+
+    line_format = replace(TRANSFER_LINES, parse=_parse_for_booking)
+    load_lines(as_lines(spark, files), line_format, table.changes, commit, quarantine, new_only=True)
     return table
 
 
@@ -36,8 +38,8 @@ def _parse_for_booking(lines: DataFrame) -> DataFrame:
     return parse_transfer_lines(lines).withColumn("reason", reason)
 
 
-def _movements(parsed: DataFrame) -> DataFrame:
-    entries = postings(good_lines(parsed).select("file_name", "payload.*"))
+def _movements(records: DataFrame) -> DataFrame:
+    entries = postings(records.select("file_name", "payload.*"))
     return entries.groupBy("client").agg(
         F.sum("amount").alias("amount"), F.count_distinct("file_name").alias("file_count")
     )

@@ -1,49 +1,110 @@
-"""Checking delivered files and applying each of them once, however often it is offered."""
+"""Checking delivered files and loading them so that every line is either applied or set aside, once.
+
+A load commits in one step, by becoming the next batch of its target. The names of its files go in with that batch.
+Its bad lines wait under a hidden name in the quarantine until then, and are released right after, or else by the next
+load. So a load that broke off counts for nothing, and one that loses the race against another starts over.
+"""
+
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from girowatch.errors import BatchTaken
 from girowatch.operators.joins import lookup
-from girowatch.operators.lines import LineFormat, bad_lines
+from girowatch.operators.lines import LINE_COLUMNS, LineFormat, bad_lines, good_lines
 from girowatch.operators.records import fail_on_any
-from girowatch.sources.tables import AppendTable
+from girowatch.sources.folders import Folder, OwnFolder
+from girowatch.sources.scratch import Stored, scratch_scope, store
+from girowatch.sources.tables import AppendTable, Label
 
+LOADED_FILES = "files"
 
-def line_quarantine(spark: SparkSession, quarantine: str, line_format: LineFormat) -> AppendTable:
+
+def quarantined_lines(spark: SparkSession, quarantine: str, line_format: LineFormat) -> DataFrame:
     """The lines of one format that were set aside for repair."""
-    columns = "source string, line_no bigint, file_name string, raw_line string, reason string"
-    return AppendTable(spark, f"{quarantine}/{line_format.source}", columns)
+    folder = Folder(spark, f"{quarantine}/{line_format.source}")
+    folder.create()
+    columns = "source string, line_no bigint, file_name string, raw_line string, reason string, load string"
+    return spark.read.schema(columns).parquet(folder.path).drop("load")
 
 
-def set_aside(parsed: DataFrame, line_format: LineFormat, quarantine: str | None) -> None:
-    """Add the bad lines to the quarantine, unless an earlier attempt did; without one, fail if there are any."""
-    bad = bad_lines(parsed, line_format.source)
-    if quarantine is None:
-        fail_on_any(bad, "a line cannot be loaded")
-        return
-    table = line_quarantine(parsed.sparkSession, quarantine, line_format)
-    identity = ["file_name", "raw_line"]
-    table.append(table.next_batch(), lookup(bad, table.read().select(*identity).distinct(), identity, "anti"))
+def loaded_files(target: AppendTable) -> DataFrame:
+    """The ``file_name`` and ``line_count`` of each file on record for a table."""
+    return target.attachment(LOADED_FILES, "file_name string, line_count bigint").distinct()
+
 
+def parse_once(lines: DataFrame, line_format: LineFormat) -> Stored:
+    """The parsed lines with their ``size``, the number of ``bad`` ones, the ``first_line``, and a ``digest`` of all."""
+    return store(
+        line_format.parse(lines).withColumn("digest", F.xxhash64(*LINE_COLUMNS)).withColumn(
+            "raw_line", F.when(F.isnotnull("reason"), F.col("raw_line"))
+        ),
+        size=F.count("*"),
+        bad=F.count("reason"),
+        first_line=F.zeroifnull(F.min("line_no")),
+        digest=F.hex(F.zeroifnull(F.bit_xor("digest"))),
+    )
 
-class FileLedger:
-    """The record, kept inside a table's folder, of the files behind each of its batches.
 
-    A load's files are noted before the table is written, but count as applied only once the table holds
-    that batch. The table's own atomic write thus commits both, and a load that broke off counts for nothing.
+def set_aside(parsed: Stored, line_format: LineFormat, quarantine: str) -> None:
+    """Add the bad lines of a delivery to the quarantine, unless the very same delivery was screened before."""
+    held = _hold_bad_lines(parsed, line_format, quarantine)
+    if held and not held.move_to(f"{quarantine}/{line_format.source}/load=screened-{parsed.figures['digest']}"):
+        held.remove()
+
+
+def load_lines(
+    lines: DataFrame,
+    line_format: LineFormat,
+    target: AppendTable,
+    commit: Callable[[int, DataFrame, Label], None],
+    quarantine: str | None,
+    new_only: bool,
+) -> None:
+    """Have ``commit`` write the good lines, each with its ``sequence`` from 0, as the given batch of the target.
+
+    A bad line fails the load before anything is written, unless there is a ``quarantine``. With ``new_only``, files
+    are put on record, and those already on record are skipped.
     """
+    while True:
+        batch_id = target.next_batch()
+        _release_bad_lines(target)
+        new = lookup(lines, loaded_files(target), ["file_name"], "anti") if new_only and batch_id else lines
+        with scratch_scope():
+            parsed = parse_once(new, line_format)
+            if batch_id and not parsed.figures["size"]:
+                return
+            held = _hold_bad_lines(parsed, line_format, quarantine)
+            files = parsed.rows.groupBy("file_name").agg(F.count("*").alias("line_count"))
+            label = Label(uuid4().hex, {"bad_lines": held and held.path}, {LOADED_FILES: files} if new_only else {})
+            good = good_lines(parsed.rows).withColumn("sequence", F.col("line_no") - parsed.figures["first_line"])
+            try:
+                commit(batch_id, good, label)
+            except BatchTaken:
+                if held:
+                    held.remove()
+                continue
+        _release_bad_lines(target)
+        return
 
-    def __init__(self, target: AppendTable):
-        self._target = target
-        self._notes = AppendTable(target.spark, f"{target.path}/_files", "file_name string, line_count bigint")
 
-    def applied(self) -> DataFrame:
-        """The ``file_name`` and ``line_count`` of each applied file, and the ``batch`` that it went into."""
-        return self._notes.read(sorted(set(self._notes.batches()) & set(self._target.batches())), numbered=True)
+def _hold_bad_lines(parsed: Stored, line_format: LineFormat, quarantine: str | None) -> OwnFolder | None:
+    """Write the bad lines, if any, to a hidden folder of the quarantine; without a quarantine, fail on them."""
+    if not parsed.figures["bad"]:
+        return None
+    bad = bad_lines(parsed.rows, line_format.source)
+    if quarantine is None:
+        fail_on_any(bad, "a line cannot be loaded")
+    held = OwnFolder(bad.sparkSession, f"{quarantine}/{line_format.source}", "_held")
+    bad.write.parquet(held.path)
+    return held
+
 
-    def begin_load(self, offered: DataFrame) -> tuple[int, DataFrame]:
-        """Note the files not applied yet. Returns the batch number to write them under, and their lines."""
-        new = lookup(offered, self.applied().select("file_name"), ["file_name"], "anti")
-        batch_id = max(self._notes.next_batch(), self._target.next_batch())
-        self._notes.append(batch_id, new.groupBy("file_name").agg(F.count("*").alias("line_count")))
-        return batch_id, new
+def _release_bad_lines(target: AppendTable) -> None:
+    """Make the bad lines of the target's last load visible, unless they are already."""
+    path = target.last_notes().get("bad_lines")
+    if path:
+        parent, _, name = path.rpartition("/_")
+        Folder(target.spark, path).rename_if_there(f"{parent}/load={name}")

@@ -10,8 +10,10 @@ from girowatch.operators.changelog import compact, first_records
 from girowatch.operators.frames import TRANSFER_FRAMES, WireFormat, decode_frames
 from girowatch.operators.records import fail_on_any, field_report
 from girowatch.schemas import BALANCE_LOG, ENVELOPE, FRAME_LOG, TRANSFER_LOG, USER_LOG
-from girowatch.sources.logs import read_log, require_schema
+from girowatch.sources.logs import read_log
+from girowatch.sources.schema_check import require_schema
 from girowatch.sources.scratch import materialize
+from girowatch.sources.tables import AppendTable
 
 
 def check_logs(spark: SparkSession, logs: dict[str, tuple[str, StructType]], strict: bool = False) -> DataFrame:
@@ -35,7 +37,7 @@ def check_logs(spark: SparkSession, logs: dict[str, tuple[str, StructType]], str
 def decode_frame_log(
     spark: SparkSession, frame_log: str, quarantine: str | None = None, wire: WireFormat = TRANSFER_FRAMES
 ) -> DataFrame:
-    """Decode a log of wire frames. Unreadable ones fail the job, unless they can go to a quarantine, intact."""
+    """Decode a log of wire frames. Unreadable ones fail the job, unless they go to a quarantine, intact and once."""
     is_unreadable = ~wire.is_readable()
     decoded = decode_frames(read_log(spark, frame_log, FRAME_LOG), wire)
     decoded = materialize(decoded.withColumn("frame", F.when(is_unreadable, F.col("frame"))))
@@ -43,7 +45,8 @@ def decode_frame_log(
     if quarantine is None:
         fail_on_any(unreadable, "a frame cannot be read")
     else:
-        unreadable.write.mode("append").parquet(f"{quarantine}/{wire.source}")
+        kept = AppendTable(spark, f"{quarantine}/{wire.source}/job=decode", unreadable.schema)
+        kept.append(kept.next_batch(), unreadable.exceptAll(kept.read()) if kept.batches() else unreadable)
     return decoded.drop("frame")
 
 

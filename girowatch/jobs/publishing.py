@@ -1,27 +1,34 @@
 """Loading delivered files into the keyed logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from girowatch.jobs.intake import FileLedger, line_quarantine, set_aside
+from girowatch.jobs.intake import load_lines, parse_once, quarantined_lines, set_aside
 from girowatch.operators.lines import (
-    TRANSFER_LINES,
     USER_LINES,
     LineFormat,
+    TimeField,
     before_first_failure,
     file_summaries,
-    good_lines,
+    is_timed,
+    transfer_format,
 )
+from girowatch.schemas import ANNOTATIONS
 from girowatch.sources.logs import PARTITIONS, PublishedLog
 from girowatch.sources.scratch import materialize
+from girowatch.sources.tables import Label
 from girowatch.sources.text_files import as_lines
 
+_log = logging.getLogger(__name__)
+
 
 def line_log(spark: SparkSession, path: str, line_format: LineFormat, partitions: int = PARTITIONS) -> PublishedLog:
-    """A log published from files. Each record also names the file and line that it came from."""
-    schema = StructType(list(line_format.log_schema)).add("file_name", "string").add("line_no", "long")
-    return PublishedLog(spark, path, schema, partitions)
+    """A log published from files. Each record also names its file and line, and says whether it ``is_timed``."""
+    annotations = (ANNOTATIONS[name] for name in ("file_name", "line_no", "is_timed"))
+    return PublishedLog(spark, path, StructType([*line_format.log_schema, *annotations]), partitions)
 
 
 def publish_user_files(
@@ -48,28 +55,40 @@ def publish_transfer_files(
     quarantine: str | None = None,
     partitions: int = PARTITIONS,
     new_only: bool = False,
+    time: TimeField | None = None,
 ) -> PublishedLog:
     """Publish ``credit;debtor;amount;location`` files to the transfer log, dated and keyed by credit party.
 
-    Bad lines and ``new_only`` are treated as for users.
+    ``time`` names a further field that says when each transfer happened; a table of lines may give it as ``read_at``
+    instead. Without either, transfers are dated by their load and never count towards a burst. Bad lines and
+    ``new_only`` are treated as for users.
     """
-    log = line_log(spark, transfer_log, TRANSFER_LINES, partitions)
-    return _publish(as_lines(spark, files), TRANSFER_LINES, log, quarantine, new_only)
+    lines, line_format = as_lines(spark, files), transfer_format(time)
+    if not is_timed(lines, time):
+        _log.warning("the lines for %s have no time of their own, so bursts among them cannot be judged", transfer_log)
+    return _publish(lines, line_format, line_log(spark, transfer_log, line_format, partitions), quarantine, new_only)
 
 
 def screen_files(spark: SparkSession, files: DataFrame | str, line_format: LineFormat, quarantine: str) -> DataFrame:
     """Add the lines that cannot be loaded to the quarantine, without publishing anything, and return all in it."""
-    set_aside(line_format.parse(as_lines(spark, files)), line_format, quarantine)
-    return line_quarantine(spark, quarantine, line_format).read()
+    parsed = parse_once(as_lines(spark, files), line_format)
+    set_aside(parsed, line_format, quarantine)
+    parsed.discard()
+    return quarantined_lines(spark, quarantine, line_format)
 
 
 def load_strictly(spark: SparkSession, files: DataFrame | str, line_format: LineFormat, log: str) -> DataFrame:
-    """Publish files so that a bad line fails its own file but no other, and report how far each file got."""
-    lines = as_lines(spark, files)
-    parsed = line_format.parse(lines)
-    summaries = materialize(file_summaries(parsed))
-    target = line_log(spark, log, line_format)
-    target.publish(target.next_batch(), before_first_failure(parsed, summaries, line_format), _line_sequence(lines))
+    """Publish files so that a bad line fails its own file but no other, and report how far each file got.
+
+    Repeating the log's last delivery, as a retry does, publishes nothing more.
+    """
+    parsed = parse_once(as_lines(spark, files), line_format)
+    summaries = materialize(file_summaries(parsed.rows))
+    target, delivery = line_log(spark, log, line_format), parsed.figures["digest"]
+    if target.last_notes().get("writer") != delivery:
+        passing = before_first_failure(parsed.rows, summaries, line_format)
+        target.publish(target.next_batch(), passing, F.col("line_no") - parsed.figures["first_line"], Label(delivery))
+    parsed.discard()
     published = target.read_last().groupBy("file_name").agg(F.count("*").alias("published"))
     return summaries.join(published, "file_name", "left").select(
         F.lit(line_format.source).alias("source"),
@@ -83,13 +102,8 @@ def load_strictly(spark: SparkSession, files: DataFrame | str, line_format: Line
 def _publish(
     lines: DataFrame, line_format: LineFormat, log: PublishedLog, quarantine: str | None, new_only: bool
 ) -> PublishedLog:
-    batch_id, lines = FileLedger(log).begin_load(lines) if new_only else (log.next_batch(), lines)
-    parsed = line_format.parse(lines)
-    set_aside(parsed, line_format, quarantine)
-    log.publish(batch_id, good_lines(parsed), _line_sequence(lines))
-    return log
+    def commit(batch_id: int, records: DataFrame, label: Label) -> None:
+        log.publish(batch_id, records, F.col("sequence"), label)
 
-
-def _line_sequence(lines: DataFrame) -> Column:
-    """Offsets follow from line numbers, so publishing neither sorts nor shuffles."""
-    return F.col("line_no") - (lines.agg(F.min("line_no")).first()[0] or 0)
+    load_lines(lines, line_format, log, commit, quarantine, new_only)
+    return log

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girowatch.jobs.publishing import publish_transfer_files, publish_user_files
+from girowatch.operators.lines import TimeField, is_timed
+from girowatch.sources.text_files import as_lines
 from girowatch.streaming.alerts import watch_big_amounts, watch_bursts, watch_locations
 from girowatch.streaming.balances import keep_balances
 from girowatch.streaming.run import StreamRun
@@ -18,13 +20,17 @@ def run_system(
     output: str,
     progress: str,
     quarantine: str | None = None,
+    time: TimeField | None = None,
 ) -> DataFrame:
     """Publish the new files, bring all alerts and balances up to date, and return one summary row per client.
 
-    It can be run again at any time, after a failure or with more files; no file is applied twice.
+    It can be run again at any time, after a failure or with more files; no file is applied twice. Bursts can be
+    judged only among lines that have a ``time``, as ``publish_transfer_files`` explains. If these have none, a client
+    without earlier bursts gets null for ``burst_alerts``.
     """
     users = publish_user_files(spark, user_files, f"{output}/user_log", quarantine, new_only=True)
-    transfers = publish_transfer_files(spark, transfer_files, f"{output}/transfer_log", quarantine, new_only=True)
+    lines = as_lines(spark, transfer_files)
+    transfers = publish_transfer_files(spark, lines, f"{output}/transfer_log", quarantine, new_only=True, time=time)
     # Published records are complete, so only the balance job can still meet one that it must set aside.
     with StreamRun(spark, progress) as alerting, StreamRun(spark, progress, quarantine) as booking:
         view = keep_balances(booking, transfers.path, f"{output}/balance_view", f"{output}/balance_log")
@@ -35,7 +41,8 @@ def run_system(
                 alerting, transfers.path, users.path, f"{output}/enriched_transfers", f"{output}/location_alerts"
             ),
         }
-    return _client_summary(transfers.read(), view.read(), {name: table.read() for name, table in alerts.items()})
+    summary = _client_summary(transfers.read(), view.read(), {name: table.read() for name, table in alerts.items()})
+    return summary if is_timed(lines, time) else summary.withColumn("burst_alerts", F.nullifzero("burst_alerts"))
 
 
 def _client_summary(transfer_log: DataFrame, balances: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:

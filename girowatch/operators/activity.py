@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.functions.times import period_number, shifted
@@ -36,12 +36,11 @@ def active_spans(transfers: DataFrame, silence: timedelta = DORMANCY) -> DataFra
     )
 
 
-def dormant_periods(spans: DataFrame, silence: timedelta = DORMANCY) -> DataFrame:
+def dormant_periods(spans: DataFrame, now: Column, silence: timedelta = DORMANCY) -> DataFrame:
     """The silences longer than ``silence``, from ``active_spans`` made with the same duration.
 
-    A silence that has not ended is measured up to the latest transfer of anyone, not up to the clock.
+    A silence that has not ended is measured up to ``now``, which is the latest transfer of anyone, not the clock.
     """
-    now = spans.agg(F.max("last_ts")).scalar()
     periods = spans.select(
         "debtor",
         F.col("last_ts").alias("last_active"),

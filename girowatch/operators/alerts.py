@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import exceeds
-from girowatch.functions.times import interval, period_start, shifted, utc_day
+from girowatch.functions.times import interval, period_start, shifted
 from girowatch.operators.enrich import with_user
 from girowatch.operators.joins import lookup
 from girowatch.operators.ordered import highest, row_count, running
@@ -115,21 +115,3 @@ def late_transfers(transfers: DataFrame, window: timedelta = BURST_WINDOW, grace
     window_end = shifted(period_start("ts", window), window).alias("window_end")
     timed = with_stream_time(keyed(transfers).select(*POSITION, "ts", "rec_key"))
     return timed.where(is_too_late(window, grace)).select(*POSITION, "ts", "rec_key", window_end, "stream_time")
-
-
-def digest_entries(transfers: DataFrame, users: DataFrame) -> DataFrame:
-    """All that a digest needs of each keyed transfer: its key, its time, ``is_big`` and ``is_away``."""
-    joined = with_user(keyed(transfers), users, how="left")
-    return joined.select("rec_key", "ts", exceeds(BIG_AMOUNT).alias("is_big"), is_away().alias("is_away"))
-
-
-def daily_digest(entries: DataFrame) -> DataFrame:
-    """Count each key's alerts per day and rule from ``digest_entries``."""
-    windows = entries.groupBy("rec_key", period_start("ts", BURST_WINDOW).alias("ts")).agg(
-        F.count_if("is_big").alias("big_alerts"),
-        (F.count("*") >= BURST_OPERATIONS).cast("long").alias("burst_alerts"),
-        F.count_if("is_away").alias("location_alerts"),
-    )
-    counts = ("big_alerts", "burst_alerts", "location_alerts")
-    alerting = windows.where(F.greatest(*counts) > 0)
-    return alerting.groupBy("rec_key", utc_day().alias("event_day")).agg(*(F.sum(name).alias(name) for name in counts))

@@ -52,7 +52,7 @@ def _turnover() -> list[Column]:
 
 def balances(transfers: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Each client's exact balance: the ``opening``, if any, plus the ``movement``. Takes batches or streams."""
-    entries = postings(transfers).select("client", "ts", "amount", F.lit(None).cast("decimal(18,2)").alias("opening"))
+    entries = postings(transfers).select("client", "ts", "amount", F.lit(None).cast("decimal(38,2)").alias("opening"))
     if openings is not None:
         entries = entries.unionByName(openings.select("client", "opening"), allowMissingColumns=True)
     totals = entries.groupBy("client").agg(
@@ -65,9 +65,13 @@ def balances(transfers: DataFrame, openings: DataFrame | None = None) -> DataFra
 
 
 def opening_balances(balance_log: DataFrame) -> DataFrame:
-    """The last published balance of each client, unless it was deleted or cannot be booked."""
-    last = compact(balance_log).select(F.col("rec_key").alias("client"), "payload.amount")
-    return last.where(is_bookable()).select("client", to_cents().alias("opening"))
+    """The last published balance of each client, unless it was deleted or cannot be booked.
+
+    Where a record has an ``exact_amount`` beside its payload, that counts.
+    """
+    last = compact(balance_log).select(F.col("rec_key").alias("client"), "payload.amount", "exact_amount")
+    opening = F.coalesce("exact_amount", F.when(is_bookable(), to_cents()))
+    return last.select("client", opening.alias("opening")).where(F.isnotnull("opening"))
 
 
 def balance_totals(transfers: DataFrame) -> DataFrame:

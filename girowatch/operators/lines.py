@@ -2,10 +2,13 @@
 
 Lines come as rows with a ``line_no``, a ``file_name`` and the ``raw_line``. Parsing adds the log record
 (``ts``, ``rec_key``, ``payload``) and a ``reason``, which is null unless the line cannot be loaded.
+
+A line's time is one of its fields, if the format has a ``TimeField``, or else its ``read_at``. A line with neither is
+dated by its load, a microsecond after the line before, and its ``is_timed`` is false.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +27,36 @@ def _field(index: int) -> Column:
     return F.get("fields", index)
 
 
-def with_read_time(lines: DataFrame) -> DataFrame:
-    """Give lines that do not say when they were read the present time as ``read_at``."""
-    return lines if "read_at" in lines.columns else lines.withColumn("read_at", F.current_timestamp())
+def epoch_millis(text: Column) -> Column:
+    """The instant that a whole number of milliseconds since the epoch stands for; null for any other text."""
+    return F.when(text.rlike(r"\A-?[0-9]{1,15}\z"), F.timestamp_millis(text.try_cast("long")))
+
+
+@dataclass(frozen=True)
+class TimeField:
+    """A further field, at ``position`` from 0, that holds a line's time. ``read`` gives null if it cannot be read."""
+
+    position: int = 0
+    read: Callable[[Column], Column] = epoch_millis
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    fields = computed_once(split_fields("raw_line")).alias("fields")
-    return with_read_time(lines).select(*LINE_COLUMNS, F.col("read_at").alias("ts"), fields)
+def is_timed(lines: DataFrame, time: TimeField | None) -> bool:
+    """Whether the lines have a time of their own."""
+    return time is not None or "read_at" in lines.columns
+
+
+def _split(lines: DataFrame, time: TimeField | None = None) -> DataFrame:
+    """Each line's ``ts`` and its other ``fields``."""
+    split = lines.withColumn("fields", computed_once(split_fields("raw_line")))
+    if time is not None:
+        ts, fields = time.read(_field(time.position)), F.filter("fields", lambda _, place: place != time.position)
+    elif is_timed(lines, time):
+        ts, fields = F.col("read_at"), F.col("fields")
+    else:
+        ts = F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.pmod("line_no", F.lit(10**9)))
+        fields = F.col("fields")
+    timing = ts.alias("ts"), F.lit(is_timed(lines, time)).alias("is_timed")
+    return split.select(*LINE_COLUMNS, *timing, fields.alias("fields"))
 
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:
@@ -45,8 +70,8 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     return _split(lines).withColumns(record).drop("fields")
 
 
-def parse_transfer_lines(lines: DataFrame) -> DataFrame:
-    """Transfers, keyed by the credited party and stamped with the time at which the line was read."""
+def parse_transfer_lines(lines: DataFrame, time: TimeField | None = None) -> DataFrame:
+    """Transfers, keyed by the credited party and stamped with the line's time."""
     credit, debtor, amount, location = _field(0), _field(1), F.col("amount"), _field(3)
     record = {
         "rec_key": credit,
@@ -57,9 +82,11 @@ def parse_transfer_lines(lines: DataFrame) -> DataFrame:
             format_stamp("ts").alias("date"),
             location.alias("location"),
         ),
-        "reason": F.when(location.isNull(), "missing_field").when(amount.isNull(), "bad_amount"),
+        "reason": F.when(location.isNull(), "missing_field")
+        .when(amount.isNull(), "bad_amount")
+        .when(F.isnull("ts"), "bad_time"),
     }
-    priced = _split(lines).withColumn("amount", computed_once(parse_amount(_field(2))))
+    priced = _split(lines, time).withColumn("amount", computed_once(parse_amount(_field(2))))
     return priced.withColumns(record).drop("fields", "amount")
 
 
@@ -77,6 +104,11 @@ USER_LINES = LineFormat("user_lines", parse_user_lines, USER_LOG, all_or_nothing
 TRANSFER_LINES = LineFormat("transfer_lines", parse_transfer_lines, TRANSFER_LOG, all_or_nothing=False)
 
 
+def transfer_format(time: TimeField | None) -> LineFormat:
+    """The format of transfer files that have the given further field, if any."""
+    return replace(TRANSFER_LINES, parse=lambda lines: parse_transfer_lines(lines, time))
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that can be loaded."""
     return parsed.where(F.isnull("reason"))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from girowatch.functions.times import utc_day
 from girowatch.operators.alerts import (
     BIG_AMOUNT,
     BURST_OPERATIONS,
@@ -215,7 +216,7 @@ def stream_daily_alert_digest(spark: SparkSession, data_dir: str, out_dir: str |
     bank = Bank(spark, data_dir, out_dir)
     with bank.stream_run() as run:
         digests = keep_daily_digests(run, bank.transfer_log, bank.user_log, bank.out("digests"))
-    return digests.read()
+    return digests.read().withColumn("day_start", utc_day("day_start")).withColumnRenamed("day_start", "event_day")
 
 
 STREAM_DAILY_ALERT_DIGEST_SQL = over_views("""

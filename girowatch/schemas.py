@@ -6,7 +6,9 @@ Every field of a record is required. Parquet readers ignore nullability, so that
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -39,6 +41,12 @@ USER_LOG = StructType([*ENVELOPE, StructField("payload", USER)])
 BALANCE_LOG = StructType([*ENVELOPE, StructField("payload", BALANCE)])
 FRAME_LOG = StructType([*ENVELOPE, StructField("frame", BinaryType())])
 
+# Columns that a publisher may add beside the envelope: the line that a record came from, whether its ``ts`` is the
+# time of the event rather than of the load, and a balance to the cent where a double cannot hold it.
+ANNOTATIONS = _struct(
+    file_name=StringType(), line_no=LongType(), is_timed=BooleanType(), exact_amount=DecimalType(38, 2)
+)
+
 # A transfer as operators take it: the envelope and the payload side by side.
 FLAT_TRANSFER = StructType([*ENVELOPE, *TRANSFER])
 

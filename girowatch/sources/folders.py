@@ -1,9 +1,26 @@
 """The few file operations that jobs need, on whichever file system Spark resolves a path to."""
 
 import re
+from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Spark writes the URI of one file with one slash or with three after the scheme.
+_SCHEME = r"^[^:/]+:/+"
+
+
+def path_of(uri: str) -> str:
+    """A file's URI, as Spark reports it, as a path."""
+    return unquote(uri)
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI as a path for Spark's readers, which take some characters for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path_of(uri))
 
 
 class Folder:
@@ -12,7 +29,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._resolve(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -41,9 +58,50 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def rename(self, target: "Folder") -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+    def rename_if_there(self, path: str) -> None:
+        """Give the folder an unused path, unless it is gone because someone else has just done so."""
+        try:
+            is_renamed = self.exists() and self._files.rename(self._path, self._resolve(path))
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return
+        if not is_renamed and self.exists():
+            raise OSError(f"could not rename {self.path} to {path}")
+
+    def modified(self) -> float:
+        """When the file was last changed, in seconds since the epoch."""
+        return self._files.getFileStatus(self._path).getModificationTime() / 1000
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def relative(self, uri: str) -> str:
+        """The name, in URL form, that a file has relative to this folder."""
+        return re.sub(_SCHEME, "", uri)[self._prefix_length :]
+
+    def relative_file_name(self) -> Column:
+        """The same for the file that a row is read from."""
+        return F.substr(F.regexp_replace("_metadata.file_path", _SCHEME, ""), F.lit(self._prefix_length + 1))
+
+    @cached_property
+    def _prefix_length(self) -> int:
+        return len(re.sub(_SCHEME, "", self._files.makeQualified(self._path).toUri().toString()).rstrip("/")) + 1
+
+    def _resolve(self, path: str):
+        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 class OwnFolder(Folder):
@@ -52,8 +110,22 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def move_to(self, path: str) -> bool:
+        """Take the given path, and tell whether it was still free. Either way this goes on naming its own folder."""
+        target, inside = self._resolve(path), f"{path}/{self._path.getName()}"
+        if self._files.exists(target):
+            return False
+        if not self._files.rename(self._path, target):
+            raise OSError(f"could not rename {self.path} to {path}")
+        # If another writer took the path in the meantime, the file system has moved this folder into theirs.
+        is_first = not self._files.exists(self._resolve(inside))
+        self.path = path if is_first else inside
+        self._path = self._resolve(self.path)
+        return is_first
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one named part of it."""
+        self._files.delete(self._resolve(f"{self.path}/{part}") if part else self._path, True)
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

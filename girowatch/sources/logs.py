@@ -1,17 +1,21 @@
 """Keyed logs stored as Parquet: reading them whole or as a stream, and publishing to them."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from girowatch.errors import SchemaMismatch
-from girowatch.sources.folders import Folder
-from girowatch.sources.tables import BATCH, AppendTable
+from girowatch.session import shuffle_partitions
+from girowatch.sources.folders import Folder, literal_path
+from girowatch.sources.tables import BATCH, AppendTable, Label, no_rows
 
 PARTITIONS = 3
 
+# By default a stream takes a backlog in batches of this many bytes per task of a shuffle.
+BATCH_BYTES_PER_TASK = 128 * 2**20
+
 # monotonically_increasing_id keeps the row number of a task in its lowest 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
 _MAX_TASKS = 2**20
@@ -22,36 +26,46 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def stream_log(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a log as a stream, oldest files first."""
+def read_log_files(spark: SparkSession, path: str, files: Sequence[str], schema: StructType) -> DataFrame:
+    """Read only the given files, named by their URIs, of a log."""
+    if not files:
+        return no_rows(spark, schema)
+    if Folder(spark, path).is_file():
+        return read_log(spark, path, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*map(literal_path, files)).select(*schema.names)
+
+
+def stream_log(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    leaving_out: Collection[str] = (),
+    may_shrink: bool = False,
+) -> DataFrame:
+    """Follow a log as a stream in bounded batches, oldest files first.
+
+    The files in ``leaving_out``, named relative to the log, are never opened. If the log ``may_shrink``, a file that
+    is gone before it is read is no error.
+    """
     # Columns that may come from folder names go last, where Spark will put them once such folders appear.
     in_files = [field for field in schema if field.name != "log_partition"]
     reader = spark.readStream.schema(StructType([*in_files, BATCH, schema["log_partition"]]))
+    # Left to itself, Spark silently ignores a file that arrives with a time stamp over a week old.
+    reader = reader.options(maxFileAge="36500d", ignoreMissingFiles=may_shrink)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, path).is_file():
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
+    folder = Folder(spark, path)
+    if folder.is_file():
         # The file source takes folders and patterns only, so a single file is given as a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path).select(*schema.names)
-
-
-def require_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Reject a log that lacks a declared column or stores it, or a payload field, under another name or type."""
-    stored = {field.name: field.dataType.simpleString() for field in _schema_of_all_files(spark, path)}
-    for field in schema:
-        declared = field.dataType.simpleString()
-        if stored.get(field.name) != declared:
-            raise SchemaMismatch(f"{path}: {field.name} is {stored.get(field.name, 'missing')}, not {declared}")
-
-
-def _schema_of_all_files(spark: SparkSession, path: str) -> StructType:
-    try:
-        return spark.read.option("mergeSchema", True).parquet(path).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" in str(error):
-            raise SchemaMismatch(f"{path}: the files disagree on the type of a field") from error
-        raise
+    records = reader.parquet(path)
+    if leaving_out:
+        records = records.where(~folder.relative_file_name().isin(*leaving_out))
+    return records.select(*schema.names)
 
 
 def partition_of(key: Column | str, partitions: int = PARTITIONS) -> Column:
@@ -64,24 +78,56 @@ def row_sequence() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK) * _MAX_TASKS + F.spark_partition_id()
 
 
+def is_below(offsets: Mapping[int, int]) -> Column:
+    """Whether a record lies before the offset given for its partition; false in other partitions."""
+    terms = [f"(log_partition = {partition} AND log_offset < {offset})" for partition, offset in offsets.items()]
+    return F.expr(" OR ".join(terms) or "false")
+
+
 class PublishedLog(AppendTable):
-    """A log that this library writes. A partition is a folder that all tasks write to, not a task."""
+    """A log that this library writes. A partition is a folder that all tasks write to, not a task.
+
+    Each batch notes the state of the whole log: the ``next_offset``, the ``base`` batch that has replaced all earlier
+    ones, and the offsets at which the partitions now have their ``starts``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partitions: int = PARTITIONS):
         super().__init__(spark, path, schema, partition_by=["log_partition"])
         self.partitions = partitions
 
-    def publish(self, batch_id: int, records: DataFrame, sequence: Column) -> None:
+    def publish(self, batch_id: int, records: DataFrame, sequence: Column, label: Label = Label()) -> None:
         """Append keyed records after all earlier ones, ordered by a distinct, non-negative ``sequence``."""
         placement = {
             "log_partition": partition_of("rec_key", self.partitions),
-            "log_offset": sequence + self._next_offset(),
+            "log_offset": sequence + self._state()["next_offset"],
         }
-        self.append(batch_id, records.withColumns(placement))
-
-    def _next_offset(self) -> int:
-        for batch_id in reversed(self.batches()):
-            last = self.read([batch_id]).agg(F.max("log_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+        self.append(batch_id, records.withColumns(placement), label)
+
+    def append(self, batch_id: int, rows: DataFrame, label: Label = Label()) -> None:
+        """Append records that have their partitions and offsets already."""
+        state = self._state()
+        next_offset = F.greatest(F.max("log_offset") + 1, F.lit(state["next_offset"]))
+        super().append(batch_id, rows, replace(label, notes={**state, **label.notes, "next_offset": next_offset}))
+
+    def live_batches(self) -> list[int]:
+        """The batches that no compaction has replaced."""
+        batches = self.batches()
+        base = self.notes(batches[-1]).get("base", batches[0]) if batches else 0
+        return [batch for batch in batches if batch >= base]
+
+    def starts(self) -> dict[int, int]:
+        """For each partition whose head has expired, the first offset that has not."""
+        return dict(self.last_notes().get("starts", []))
+
+    def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
+        """What the given batches hold, or else the records that are neither replaced nor expired."""
+        if batches is not None:
+            return super().read(batches, numbered)
+        return super().read(self.live_batches(), numbered).where(~is_below(self.starts()))
+
+    def _state(self) -> dict:
+        notes = self.last_notes()
+        if "next_offset" not in notes:
+            last = self.read().agg(F.max("log_offset")).first()[0] if self.batches() else None
+            return {"next_offset": 0 if last is None else last + 1}
+        return {name: notes[name] for name in ("next_offset", "base", "starts") if name in notes}

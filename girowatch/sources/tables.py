@@ -1,24 +1,38 @@
 """Parquet folders that take each numbered batch exactly once.
 
 A batch is written under a hidden name and then renamed to ``batch=N``. Readers thus see all of it or
-none of it, and a batch that is replayed after a crash is recognized and skipped. Nothing is ever
-overwritten. Like Spark's own streaming checkpoints, this needs a file system that renames atomically.
+none of it, a batch that is replayed after a crash is recognized and skipped, and of two writers only one
+gets the number. Like Spark's own streaming checkpoints, this needs a file system that renames atomically.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from girowatch.errors import BatchTaken
+from girowatch.session import shuffle_partitions
 from girowatch.sources.folders import Folder, OwnFolder
+from girowatch.sources.hours import Hours
 
 BATCH = StructField("batch", LongType())
 MERGE_EVERY = 8
 
+# The start and the end of rows that happen at one instant.
+AT_TS = ("ts", "ts")
+
 _DELETED = "is_deleted"
-_UNTIL = "_until_"
+_BUCKET = "bucket"
+_NOTES = "_notes.json"
+_ATTACHED = "_attached"
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -27,7 +41,7 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _as_struct(schema))
+    columns = (f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in _as_struct(schema))
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
@@ -38,18 +52,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 @dataclass(frozen=True)
-class SinkFolder:
-    """A folder written by Spark's streaming file sink, which keeps its own record of committed files."""
+class Label:
+    """What is committed together with a batch.
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    ``writer`` tells a replay from another writer's batch. ``notes`` are small values, or aggregates over the batch's
+    rows, and ``attached`` are further tables by name.
+    """
 
-    def next_batch(self) -> int:
-        return max(Folder(self.spark, f"{self.path}/_spark_metadata").numbers(), default=-1) + 1
+    writer: str | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
+    attached: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+    def noting(self, **notes: Any) -> "Label":
+        return replace(self, notes={**self.notes, **notes})
 
 
 class AppendTable:
@@ -60,6 +75,8 @@ class AppendTable:
         self.path = path
         self.schema = _as_struct(schema)
         self.partition_by = partition_by
+        self._notes: dict[int, dict[str, Any]] = {}
+        self._own: dict[int, OwnFolder] = {}
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH.name}={batch_id}"
@@ -74,20 +91,63 @@ class AppendTable:
     def has(self, batch_id: int) -> bool:
         return Folder(self.spark, self.batch_path(batch_id)).exists()
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the table's columns of ``rows`` as one batch, unless that batch is already there."""
-        if self.has(batch_id):
+    def append(self, batch_id: int, rows: DataFrame, label: Label = Label()) -> None:
+        """Add the table's columns of ``rows`` as one batch. A replay is skipped; another writer's batch is an error."""
+        if not self.has(batch_id):
+            staging = OwnFolder(self.spark, self.path, "_staging")
+            try:
+                self._write(rows, label, staging.path)
+                if staging.move_to(self.batch_path(batch_id)):
+                    self._own[batch_id] = staging
+                    return
+            finally:
+                if self._own.get(batch_id) is not staging:
+                    staging.remove()
+        elif self.notes(batch_id).get("writer") == label.writer:
             return
-        staging = OwnFolder(self.spark, self.path, "_staging")
-        columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
-        try:
-            self._write(rows.selectExpr(*columns), staging.path)
-            staging.rename(Folder(self.spark, self.batch_path(batch_id)))
-        finally:
-            staging.remove()
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
+        raise BatchTaken(f"{self.batch_path(batch_id)} was written by someone else")
+
+    def _write(self, rows: DataFrame, label: Label, folder: str) -> None:
+        rows = rows.selectExpr(*(f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in self.schema))
+        measures = [note.alias(name) for name, note in label.notes.items() if isinstance(note, Column)]
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *measures)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
+        for name, table in label.attached.items():
+            table.write.parquet(f"{folder}/{_ATTACHED}/{name}")
+        if label.writer or label.notes or label.attached:
+            notes = {**label.notes, **(observation.get if measures else {})}
+            text = json.dumps({**notes, "writer": label.writer, "attached": list(label.attached)})
+            Folder(self.spark, f"{folder}/{_NOTES}").write_text(text)
+
+    def notes(self, batch_id: int) -> dict[str, Any]:
+        """The notes that a stored batch was labelled with."""
+        if batch_id not in self._notes:
+            file = Folder(self.spark, f"{self.batch_path(batch_id)}/{_NOTES}")
+            self._notes[batch_id] = json.loads(file.read_text()) if file.exists() else {}
+        return self._notes[batch_id]
+
+    def last_notes(self) -> dict[str, Any]:
+        batches = self.batches()
+        return self.notes(batches[-1]) if batches else {}
+
+    def noted(self, name: str, batches: Iterable[int]) -> list:
+        """The lists that the batches note under a name, joined."""
+        return [entry for batch in batches for entry in self.notes(batch).get(name, [])]
+
+    def attachment(self, name: str, schema: str) -> DataFrame:
+        """The rows attached under a name to any batch."""
+        batches = [batch for batch in self.batches() if name in self.noted("attached", [batch])]
+        paths = [f"{self.batch_path(batch)}/{_ATTACHED}/{name}" for batch in batches]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def free(self, batch_id: int, part: str = "") -> bool:
+        """Remove an obsolete batch, or one of its partitions, if this very object wrote it; tell whether it did."""
+        if batch_id not in self._own:
+            return False
+        (self._own[batch_id] if part else self._own.pop(batch_id)).remove(part)
+        return True
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all; if ``numbered``, with their ``batch``."""
@@ -106,28 +166,32 @@ class AppendTable:
 
 
 class History(AppendTable):
-    """A growing table of rows with a ``ts``, whose recent rows are found without opening old batches.
+    """A growing table whose rows are found by time. They last from one of the columns ``dated_by`` to the other.
 
-    Each batch carries its latest instant in the name of a hidden marker.
+    Each batch notes the hours that it covers, so others are not opened, and is sorted by time, so that Parquet skips
+    the untouched pages of those that are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, dated_by: Sequence[str] = AT_TS):
         super().__init__(spark, path, schema)
-        self._markers: dict[int, list[int]] = {}
+        self.dated_by = dated_by
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        observation = Observation()
-        super()._write(rows.observe(observation, F.max(F.unix_micros("ts")).alias("until")), folder)
-        until = observation.get["until"]
-        if until is not None:
-            Folder(self.spark, f"{folder}/{_UNTIL}{until}").create()
+    def _write(self, rows: DataFrame, label: Label, folder: str) -> None:
+        hours = Hours.covered(*self.dated_by)
+        super()._write(rows.sortWithinPartitions(self.dated_by[1]), label.noting(hours=hours), folder)
+
+    def hours(self, batches: Iterable[int]) -> Hours:
+        return Hours(self.noted("hours", batches))
+
+    def during(self, hours: Hours, before: int | None = None) -> DataFrame:
+        """At least the rows that last into the given hours, from all batches or those ``before`` a given one."""
+        batches = [batch for batch in self.batches() if before is None or batch < before]
+        return self.read_during(batches, hours).drop(BATCH.name)
 
-    def since(self, epoch_micros: int) -> DataFrame:
-        """The rows from the given instant on."""
-        for batch_id in set(self.batches()) - set(self._markers):
-            self._markers[batch_id] = Folder(self.spark, self.batch_path(batch_id)).numbers(_UNTIL)
-        reaching = [batch_id for batch_id, until in self._markers.items() if until and until[0] >= epoch_micros]
-        return self.read(reaching).where(F.col("ts") >= F.timestamp_micros(F.lit(epoch_micros)))
+    def read_during(self, batches: Sequence[int], hours: Hours) -> DataFrame:
+        """The same from the given batches, with each row's ``batch``."""
+        touched = [each for each in batches if "hours" not in self.notes(each) or hours.overlaps(self.hours([each]))]
+        return self.read(touched, numbered=True).where(hours.touch(*self.dated_by))
 
 
 class KeyedTable:
@@ -136,15 +200,32 @@ class KeyedTable:
     A batch writes only the rows that it changes, and readers take each key's newest row. Every
     ``MERGE_EVERY`` batches are merged into one part, and as many parts into a larger one, so both the parts
     that a reader opens and the times that a row is rewritten grow only with the logarithm of the table's age.
+
+    A table is either ``dated_by`` a start and an end among its keys and can be read by time, or ``is_bucketed`` by a
+    hash of its keys for lookups, or neither.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        dated_by: Sequence[str] = (),
+        is_bucketed: bool = False,
+    ):
         self.path = path
         self.keys = list(keys)
         self.columns = _as_struct(schema).names
-        flagged = StructType(list(_as_struct(schema))).add(_DELETED, "boolean")
-        self.changes = AppendTable(spark, f"{path}/changes", flagged)
-        self.merges = AppendTable(spark, f"{path}/merges", flagged)
+        self.dated_by = dated_by
+        self._folders = [_BUCKET] if is_bucketed else []
+        stored = StructType(list(_as_struct(schema))).add(_DELETED, "boolean")
+        if is_bucketed:
+            stored.add(_BUCKET, "integer")
+        self.changes, self.merges = (
+            History(spark, folder, stored, dated_by) if dated_by else AppendTable(spark, folder, stored, self._folders)
+            for folder in (f"{path}/changes", f"{path}/merges")
+        )
 
     def versions(self, up_to: int | None = None) -> list[int]:
         """The batches applied so far; ``read`` can show the table as it stood after each."""
@@ -156,16 +237,26 @@ class KeyedTable:
     def has(self, batch_id: int) -> bool:
         return self.changes.has(batch_id)
 
-    def upsert(self, batch_id: int, rows: DataFrame, delete_if: Column | None = None) -> None:
+    def upsert(self, batch_id: int, rows: DataFrame, delete_if: Column | None = None, label: Label = Label()) -> None:
         """Apply one row per changed key, once. Rows that meet ``delete_if`` remove their key."""
         flagged = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
-        self.changes.append(batch_id, flagged.sortWithinPartitions(*self.keys))
+        if self._folders:
+            buckets = self._bucket_count()
+            flagged, label = flagged.withColumn(_BUCKET, _bucket(self.keys, buckets)), label.noting(buckets=buckets)
+        self.changes.append(batch_id, flagged.sortWithinPartitions(*self._folders, *self.keys), label)
         versions = self.versions(batch_id)
         span = _merge_span(len(versions))
         if span > 1:
             self.merges.append(batch_id, self._newest(versions, skipping=len(versions) - span))
 
-    def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+    def add(self, batch_id: int, amounts: DataFrame, label: Label = Label(), during: Hours | None = None) -> None:
+        """Add one row of amounts per key, all dated ``during`` some hours if given. A new key starts from zero."""
+        names = [name for name in self.columns if name not in self.keys]
+        known = self.read(during=during).select(*self.keys, F.struct(*names).alias("_known"))
+        sums = {name: F.col(name) + F.zeroifnull(F.col("_known")[name]) for name in names}
+        self.upsert(batch_id, amounts.join(known, self.keys, "left").withColumns(sums), None, label)
+
+    def replace(self, batch_id: int, old: DataFrame, new: DataFrame, label: Label = Label()) -> None:
         """Put ``new`` in the place of ``old``, a part of this table, writing only what differs."""
 
         def keyed(rows: DataFrame, side: str) -> DataFrame:
@@ -174,13 +265,29 @@ class KeyedTable:
         pairs = keyed(old, "old").join(keyed(new, "new"), self.keys, "full")
         differing = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
         rows = differing.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(_DELETED))
-        self.upsert(batch_id, rows.select("row.*", _DELETED), delete_if=F.col(_DELETED))
+        self.upsert(batch_id, rows.select("row.*", _DELETED), F.col(_DELETED), label)
+
+    def read(self, version: int | None = None, during: Hours | None = None, only: Step | None = None) -> DataFrame:
+        """The table as it stands, or as it stood after the given batch.
+
+        ``during`` limits a dated table to some hours. ``only`` picks rows by their keys before parts are merged.
+        """
+        return self._newest(self.versions(version), 0, during, only).where(~F.col(_DELETED)).select(*self.columns)
+
+    def get(self, *key: Column) -> DataFrame:
+        """The row of one key, given as literals. Of a bucketed table, only that key's bucket is opened."""
+        is_wanted = [F.col(name) == value for name, value in zip(self.keys, key, strict=True)]
+        if self._folders:
+            is_wanted.append(F.col(_BUCKET) == _bucket(key, self._bucket_count()))
+        return self.read(only=lambda rows: rows.where(reduce(and_, is_wanted)))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after the given batch."""
-        return self._newest(self.versions(version)).where(~F.col(_DELETED)).select(*self.columns)
+    def _bucket_count(self) -> int:
+        """As many as the first batch had shuffle partitions, so that each task of an aggregation writes one file."""
+        return self.changes.last_notes().get("buckets") or shuffle_partitions(self.changes.spark)
 
-    def _newest(self, versions: list[int], skipping: int = 0) -> DataFrame:
+    def _newest(
+        self, versions: list[int], skipping: int, during: Hours | None = None, only: Step | None = None
+    ) -> DataFrame:
         """Each key's last row or deletion in the table's first ``versions``, leaving out the oldest few."""
         available = set(self.merges.batches())
         merged, single, remaining = [], [], len(versions)
@@ -192,15 +299,25 @@ class KeyedTable:
             else:
                 single.append(batch)
                 remaining -= 1
-        rows = self.changes.read(single, numbered=True)
+
+        def parts(table: AppendTable, batches: list[int]) -> DataFrame:
+            return table.read(batches, numbered=True) if during is None else table.read_during(batches, during)
+
+        rows = parts(self.changes, single)
         if merged:
-            rows = rows.unionByName(self.merges.read(merged, numbered=True))
+            rows = rows.unionByName(parts(self.merges, merged))
+        if only is not None:
+            rows = only(rows)
         if len(merged) + len(single) < 2:
             return rows
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH.name))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 
 
+def _bucket(key: Sequence[Column | str], buckets: int) -> Column:
+    return F.pmod(F.hash(*key), buckets)
+
+
 def _merge_span(batches: int) -> int:
     """How many batches are merged once there are that many: the largest power of ``MERGE_EVERY`` that divides it."""
     span = 1
@@ -209,4 +326,4 @@ def _merge_span(batches: int) -> int:
     return span
 
 
-Output = SinkFolder | AppendTable | KeyedTable
+Output = AppendTable | KeyedTable

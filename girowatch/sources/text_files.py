@@ -5,32 +5,37 @@ from pyspark.sql import functions as F
 
 from girowatch.operators.joins import lookup
 from girowatch.operators.ordered import running, total
+from girowatch.sources.folders import Folder
 from girowatch.sources.scratch import materialize
 
 _SPLIT = ["file_name", "split_start"]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line: ``line_no``, ``file_name``, ``raw_line`` and ``read_at``, the time of this call.
+    """One row per line of a folder tree: ``line_no``, ``file_name`` and ``raw_line``.
 
-    Lines are numbered from 1 through all files in name order. Each split of a file counts its own lines
-    and only those counts are added up, so even one huge file is read in parallel.
+    A file is named by its path relative to the folder. Lines are numbered from 1 through all files in name order.
+    Each split of a file counts its own lines and only those counts are added up, so even one huge file is read in
+    parallel.
     """
-    # The reader reports file names in URL form, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"{folder} is neither a folder nor a file")
+    url_form = F.col("_metadata.file_name") if root.is_file() else root.relative_file_name()
+    # In a file's URL, unlike in a form, a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(url_form, F.lit("+"), F.lit("%2B")))
     lines = materialize(
-        spark.read.text(folder).select(
+        spark.read.text(folder, recursiveFileLookup=True).select(
             file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("raw_line"),
-            F.current_timestamp().alias("read_at"),
         )
     )
     splits = materialize(lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial")))
     numbered = lookup(lines, running(splits, [], _SPLIT, last_line_no=total("lines")), _SPLIT)
     line_no = F.col("last_line_no") - (F.col("last_serial") - F.col("serial"))
-    return numbered.select(line_no.alias("line_no"), "file_name", "raw_line", "read_at")
+    return numbered.select(line_no.alias("line_no"), "file_name", "raw_line")
 
 
 def as_lines(spark: SparkSession, delivery: DataFrame | str) -> DataFrame:

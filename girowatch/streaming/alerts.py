@@ -2,33 +2,35 @@
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from girowatch.functions.times import DAY, interval, period_start, utc_day, utc_midnight
+from girowatch.functions.money import exceeds
+from girowatch.functions.times import DAY, HOUR, micros, period_start, utc_day
 from girowatch.operators.alerts import (
     BIG_AMOUNT,
     BURST_OPERATIONS,
     BURST_WINDOW,
     away_from_home,
     big_amounts,
-    bursts,
-    daily_digest,
-    digest_entries,
     is_away,
     rule_matches,
 )
-from girowatch.operators.enrich import enrich, enrich_as_of, with_user_in_force
+from girowatch.operators.enrich import enrich, enrich_as_of, with_user, with_user_in_force
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
-from girowatch.schemas import ENVELOPE, EVENT_ORDER, POSITION, TRANSFER, TRANSFER_WITH_USER, USER
+from girowatch.schemas import ENVELOPE, EVENT_ORDER, FLAT_TRANSFER, POSITION, TRANSFER, TRANSFER_WITH_USER, USER
+from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import materialize
-from girowatch.sources.tables import AppendTable, History, KeyedTable, SinkFolder
-from girowatch.streaming.revision import Revision
+from girowatch.sources.tables import AT_TS, AppendTable, History, KeyedTable
+from girowatch.streaming.inputs import timed_transfers_in, transfers_in, user_records_in
+from girowatch.streaming.revision import Revision, Stretches, spans
 from girowatch.streaming.run import StreamRun
 from girowatch.streaming.users import loaded_users
+from girowatch.streaming.window_counts import WINDOW_COUNTS, count_windows, raise_bursts, with_earlier_counts
 
 
 def enriched_table(spark: SparkSession, path: str) -> AppendTable:
@@ -37,36 +39,38 @@ def enriched_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, StructType([*identity, *TRANSFER_WITH_USER]))
 
 
-def archive_by_day(run: StreamRun, transfer_log: str, archive: str) -> SinkFolder:
-    """Copy the valid transfers into a flat table with one folder per UTC day of event time."""
-    flat = run.transfers(transfer_log).select(*POSITION, "ts", utc_day().alias("event_day"), "rec_key", *TRANSFER.names)
-    return run.append("archive", flat, archive, partition_by=["event_day"])
+def archive_by_day(run: StreamRun, transfer_log: str, archive: str) -> AppendTable:
+    """Copy the valid transfers into a flat table whose batches have one folder per UTC day of event time."""
 
+    def dated(transfers: DataFrame) -> DataFrame:
+        return transfers.select(*POSITION, "ts", utc_day().alias("event_day"), "rec_key", *TRANSFER.names)
 
-def watch_big_amounts(run: StreamRun, transfer_log: str, alerts: str, threshold: float = BIG_AMOUNT) -> SinkFolder:
+    return run.append("archive", transfers_in(transfer_log), dated, archive, partition_by=["event_day"])
+
+
+def watch_big_amounts(run: StreamRun, transfer_log: str, alerts: str, threshold: float = BIG_AMOUNT) -> AppendTable:
     """Append every transfer above the threshold to an alert folder."""
-    return run.append("big_amounts", big_amounts(run.transfers(transfer_log), threshold), alerts)
+    return run.append("big_amounts", transfers_in(transfer_log), lambda batch: big_amounts(batch, threshold), alerts)
 
 
 def watch_bursts(
-    run: StreamRun,
-    transfer_log: str,
-    alerts: str,
-    window: timedelta = BURST_WINDOW,
-    minimum: int = BURST_OPERATIONS,
-    forget_after: timedelta | None = None,
+    run: StreamRun, transfer_log: str, alerts: str, window: timedelta = BURST_WINDOW, minimum: int = BURST_OPERATIONS
 ) -> KeyedTable:
     """Keep a table of the windows in which a user had too many operations, from the moment that they do.
 
-    By default every window stays open for late records. ``forget_after`` sets a watermark, which bounds the
-    state but ignores records that are later than that.
+    Every window stays open for late records, yet the executors hold no state. Transfers that are dated only by the
+    load of their file do not count.
     """
-    transfers = run.transfers(transfer_log)
-    if forget_after is not None:
-        transfers = transfers.withWatermark("ts", interval(forget_after))
     columns = "rec_key string, window_start timestamp, window_end timestamp, operations bigint"
     table = KeyedTable(run.spark, alerts, columns, keys=["rec_key", "window_start"])
-    return run.upsert("bursts", bursts(transfers, window, minimum), table)
+    counts = History(run.spark, run.memory("bursts"), WINDOW_COUNTS)
+
+    def count(batch_id: int, transfers: DataFrame) -> None:
+        counts.append(batch_id, count_windows(transfers, window))
+        raise_bursts(counts, table, batch_id, window, minimum)
+
+    run.each_batch("bursts", [timed_transfers_in(transfer_log)], count, [table])
+    return table
 
 
 def keep_enriched(
@@ -76,17 +80,16 @@ def keep_enriched(
 
     Each batch meets the user table as it stands then. A later change to a user alters no earlier output.
     """
-    transfers = run.transfers(transfer_log)
     users = loaded_users(run, user_log)
     joined = enriched_table(run.spark, enriched)
     alert_tables = [] if alerts is None else [enriched_table(run.spark, alerts)]
 
-    def join_and_alert(batch: DataFrame, batch_id: int) -> None:
-        joined.append(batch_id, enrich(batch, users.read()))
+    def join_and_alert(batch_id: int, transfers: DataFrame) -> None:
+        joined.append(batch_id, enrich(keyed(transfers), users.read()))
         for table in alert_tables:
             table.append(batch_id, away_from_home(joined.read([batch_id])))
 
-    run.each_batch("enriched", keyed(transfers), join_and_alert, [joined, *alert_tables])
+    run.each_batch("enriched", [transfers_in(transfer_log)], join_and_alert, [joined, *alert_tables])
     return joined
 
 
@@ -102,8 +105,8 @@ def keep_enriched_as_of(run: StreamRun, transfer_log: str, user_log: str, enrich
     A user record that arrives late corrects the transfers since its event time.
     """
     columns = StructType([*ENVELOPE, *TRANSFER_WITH_USER]).add("user_ts", "timestamp")
-    table = KeyedTable(run.spark, enriched, columns, keys=EVENT_ORDER)
-    return _follow_with_users(run, "enriched_as_of", run.transfers(transfer_log), user_log, enrich_as_of, table)
+    table = KeyedTable(run.spark, enriched, columns, keys=EVENT_ORDER, dated_by=AT_TS)
+    return _follow_with_users(run, "enriched_as_of", transfer_log, FLAT_TRANSFER, user_log, enrich_as_of, table)
 
 
 def watch_locations_as_of(run: StreamRun, transfer_log: str, user_log: str, alerts: str) -> KeyedTable:
@@ -115,54 +118,80 @@ def watch_locations_as_of(run: StreamRun, transfer_log: str, user_log: str, aler
     def away(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
         return with_user_in_force(transfers, user_records).where(is_away())
 
-    places = run.transfers(transfer_log).select(*ENVELOPE.names, "amount", "location")
-    table = KeyedTable(run.spark, alerts, StructType(list(places.schema)).add("user_city", "string"), keys=EVENT_ORDER)
-    return _follow_with_users(run, "locations_as_of", places, user_log, away, table)
+    places = StructType([*ENVELOPE, TRANSFER["amount"], TRANSFER["location"]])
+    columns = StructType(list(places)).add("user_city", "string")
+    table = KeyedTable(run.spark, alerts, columns, keys=EVENT_ORDER, dated_by=AT_TS)
+    return _follow_with_users(run, "locations_as_of", transfer_log, places, user_log, away, table)
 
 
 def _follow_with_users(
     run: StreamRun,
     name: str,
-    transfers: DataFrame,
+    transfer_log: str,
+    needed: StructType,
     user_log: str,
     join: Callable[[DataFrame, DataFrame], DataFrame],
     table: KeyedTable,
 ) -> KeyedTable:
-    """Keep a table equal to ``join`` of all transfers and all user records, following both in one query."""
-    both = keyed(transfers).unionByName(run.user_records(user_log), allowMissingColumns=True)
-    is_transfer = F.isnotnull("location")
-    history = History(run.spark, run.memory(name), both.schema)
-    # A user record is in force indefinitely, so it must be found even when only recent history is read.
-    versions = AppendTable(run.spark, run.memory(f"{name}_users"), StructType([*ENVELOPE, *USER]))
-
-    def compute(recent: DataFrame) -> DataFrame:
-        relevant = lookup(versions.read(), recent.select("rec_key").distinct(), ["rec_key"], "semi")
-        return join(recent.where(is_transfer).select(*transfers.columns), materialize(relevant))
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch_id, batch)
-        versions.append(batch_id, history.read([batch_id]).where(~is_transfer))
-        Revision(table, ["rec_key"], compute).absorb(history, batch_id)
-
-    run.each_batch(name, both, revise, [table])
+    """Keep a table equal to ``join`` of the ``needed`` columns of all transfers and all user records."""
+    history = History(run.spark, run.memory(name), needed)
+    # A user record is in force indefinitely, so it is looked up by key rather than by time.
+    user_record = StructType([*ENVELOPE, *USER])
+    versions = KeyedTable(run.spark, run.memory(f"{name}_users"), user_record, keys=["rec_key", *POSITION])
+
+    def compute(transfers: DataFrame) -> DataFrame:
+        keys = transfers.select("rec_key").distinct()
+        return join(transfers, materialize(versions.read(only=lambda rows: lookup(rows, keys, ["rec_key"], "semi"))))
+
+    def revise(batch_id: int, transfers: DataFrame, user_records: DataFrame) -> None:
+        def disturb(arrived: DataFrame, history: History) -> Stretches:
+            in_force = _time_in_force(versions.changes.read([batch_id]), versions, history.hours(history.batches()))
+            return Stretches(["rec_key"], spans(arrived), in_force)
+
+        history.append(batch_id, keyed(transfers))
+        versions.upsert(batch_id, user_records)
+        Revision(table, compute, disturb).absorb(history, batch_id)
+
+    run.each_batch(name, [transfers_in(transfer_log), user_records_in(user_log)], revise, [table])
     return table
 
 
-def watch_rules(run: StreamRun, transfer_log: str, alerts: str, rules: Mapping[str, Column]) -> SinkFolder:
-    """Route each transfer that meets a named condition to the folder ``rule_name=NAME`` under ``alerts``."""
-    return run.append("rules", rule_matches(run.transfers(transfer_log), rules), alerts, partition_by=["rule_name"])
+def _time_in_force(arrived: DataFrame, versions: KeyedTable, with_transfers: Hours) -> DataFrame:
+    """Per key, the span from its first new user record to the record after its last, within the transfers' time."""
+    hours = with_transfers.ranges or [[0, -1]]
+    opens, closes = (F.timestamp_micros(F.lit(hour * micros(HOUR))) for hour in (hours[0][0], hours[-1][1] + 1))
+    new = arrived.groupBy("rec_key").agg(F.greatest(F.min("ts"), opens).alias("since"), F.max("ts").alias("newest"))
+    known = versions.read(only=lambda rows: lookup(rows, new, ["rec_key"], "semi"))
+    successor = F.min(F.when(F.col("ts") > F.col("newest"), F.col("ts")))
+    reaches = lookup(known, new, ["rec_key"]).groupBy("rec_key", "since").agg(F.least(successor, closes).alias("until"))
+    return reaches.where(F.col("since") <= F.col("until"))
+
+
+def watch_rules(run: StreamRun, transfer_log: str, alerts: str, rules: Mapping[str, Column]) -> AppendTable:
+    """Route each transfer that meets a named condition to its batch's folder ``rule_name=NAME`` under ``alerts``."""
+    matches = partial(rule_matches, rules=rules)
+    return run.append("rules", transfers_in(transfer_log), matches, alerts, partition_by=["rule_name"])
 
 
 def keep_daily_digests(run: StreamRun, transfer_log: str, user_log: str, digests: str) -> KeyedTable:
-    """Keep one row per user and day with the number of alerts under each of the three rules."""
-    transfers = run.transfers(transfer_log).select("rec_key", "ts", "amount", "location")
+    """Keep one row per user and day, which begins at ``day_start``, with the number of alerts under each rule.
+
+    A batch only adds to the counts: its big and away transfers, and the windows that it turns into bursts.
+    """
     users = loaded_users(run, user_log)
-    columns = "rec_key string, event_day date, big_alerts bigint, burst_alerts bigint, location_alerts bigint"
-    revision = Revision(
-        KeyedTable(run.spark, digests, columns, keys=["event_day", "rec_key"]),
-        ["rec_key"],
-        daily_digest,
-        dated_by=utc_midnight("event_day"),
-        reach_back=lambda disturbed: disturbed.withColumn("since", period_start("since", DAY)),
-    )
-    return revision.follow(run, "digests", transfers, lambda batch: digest_entries(batch, users.read()))
+    columns = "rec_key string, day_start timestamp, big_alerts bigint, burst_alerts bigint, location_alerts bigint"
+    table = KeyedTable(run.spark, digests, columns, ["day_start", "rec_key"], dated_by=["day_start"] * 2)
+    counts = History(run.spark, run.memory("digests"), f"{WINDOW_COUNTS}, big_alerts bigint, location_alerts bigint")
+    flags = F.count_if(exceeds(BIG_AMOUNT)).alias("big_alerts"), F.count_if(is_away()).alias("location_alerts")
+    kinds, earlier = table.columns[2:], F.col("earlier")
+    turns_burst = (earlier < BURST_OPERATIONS) & (earlier + F.col("operations") >= BURST_OPERATIONS)
+
+    def add(batch_id: int, transfers: DataFrame) -> None:
+        counts.append(batch_id, count_windows(with_user(transfers, users.read(), how="left"), BURST_WINDOW, *flags))
+        windows = with_earlier_counts(counts, batch_id).withColumn("burst_alerts", turns_burst.cast("long"))
+        days = windows.where(F.greatest(*kinds) > 0).groupBy("rec_key", period_start("ts", DAY).alias("day_start"))
+        midnights = Hours([first - first % 24, last - last % 24] for first, last in counts.hours([batch_id]).ranges)
+        table.add(batch_id, days.agg(*(F.sum(kind).alias(kind) for kind in kinds)), during=midnights)
+
+    run.each_batch("digests", [timed_transfers_in(transfer_log)], add, [table])
+    return table

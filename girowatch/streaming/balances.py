@@ -1,23 +1,29 @@
 """Live balances: keeping them, restoring them and looking them up."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from girowatch.errors import BatchTaken, ProgressMismatch
 from girowatch.functions.money import as_doubles
+from girowatch.jobs.retention import compact_in_place
 from girowatch.operators.balances import balances, opening_balances
 from girowatch.operators.joins import lookup
-from girowatch.schemas import BALANCE_LOG, FLAT_TRANSFER
+from girowatch.schemas import ANNOTATIONS, BALANCE_LOG, FLAT_TRANSFER
 from girowatch.sources.logs import PublishedLog, read_log, row_sequence
-from girowatch.sources.tables import KeyedTable, no_rows
+from girowatch.sources.tables import KeyedTable, Label, no_rows
+from girowatch.streaming.inputs import bookable_transfers_in
 from girowatch.streaming.run import StreamRun
 
 BALANCE_STORE = "balance_view"
 
 # The version of the view that holds restored balances; the stream's own batches count from 0.
-_RESTORED = -1
+RESTORED = -1
 
 _log = logging.getLogger(__name__)
 
@@ -25,10 +31,15 @@ _log = logging.getLogger(__name__)
 def balance_view(spark: SparkSession, path: str) -> KeyedTable:
     """The stored balances, in exact decimals."""
     columns = (
-        "client string, opening decimal(18,2), movement decimal(38,2), amount decimal(38,2), "
+        "client string, opening decimal(38,2), movement decimal(38,2), amount decimal(38,2), "
         "operations bigint, last_ts timestamp"
     )
-    return KeyedTable(spark, path, columns, keys=["client"])
+    return KeyedTable(spark, path, columns, keys=["client"], is_bucketed=True)
+
+
+def balance_changelog(spark: SparkSession, path: str) -> PublishedLog:
+    """The log of changed balances. Each batch notes, as its ``inputs``, the transfer files that it has booked."""
+    return PublishedLog(spark, path, StructType([*BALANCE_LOG, ANNOTATIONS["exact_amount"]]))
 
 
 def keep_balances(
@@ -37,57 +48,76 @@ def keep_balances(
     view: str,
     balance_log: str | None = None,
     after_write: Callable[[int], None] | None = None,
+    compact_every: int | None = None,
 ) -> KeyedTable:
     """Keep every client's exact balance in a stored view, and publish the changes to a balance log.
 
     Both sides of a transfer fall into one batch, and a batch enters the view whole and once, so no version
-    of the view creates or loses money. If the view was restored, the job goes on from those balances.
-    ``after_write`` is called with the number of each batch that is written, before it is recorded as done.
+    of the view creates or loses money. If the view was restored, the job goes on from those balances, and passes
+    over the transfer files that they hold. The balance log is compacted whenever ``compact_every`` batches have
+    gathered. ``after_write`` is called with the number of each batch that is written, before it is recorded as done.
     """
     table = balance_view(run.spark, view)
-    logs = [] if balance_log is None else [PublishedLog(run.spark, balance_log, BALANCE_LOG)]
-    openings = None
-    if table.has(_RESTORED):
+    log = None if balance_log is None else balance_changelog(run.spark, balance_log)
+    if log and run.progress_of(BALANCE_STORE).next_batch() and not log.batches():
+        raise ProgressMismatch(f"{balance_log} lacks the balances that {view} already holds")
+    openings, booked = None, []
+    if table.has(RESTORED):
         # As a second source of the stream, the restored balances enter its state once, like any record.
-        openings = run.spark.readStream.schema(table.changes.schema).parquet(table.changes.batch_path(_RESTORED))
+        openings = run.spark.readStream.schema(table.changes.schema).parquet(table.changes.batch_path(RESTORED))
+        booked = table.changes.noted("inputs", [RESTORED])
+    transfers = bookable_transfers_in(transfer_log, booked)
 
     def announce(batch_id: int) -> None:
-        for log in logs:
-            _publish(table.changes.read([batch_id]), log, batch_id)
+        if log:
+            inputs = run.admitted_files(BALANCE_STORE, batch_id, transfers) + ([] if batch_id else booked)
+            writer = f"{run.progress_of(BALANCE_STORE).job_id()}-{batch_id}"
+            _publish(table.changes.read([batch_id]), log, writer, inputs)
+            if compact_every and len(log.live_batches()) > compact_every:
+                for folder in compact_in_place(log, datetime.now(UTC)):
+                    _log.info("%s is obsolete and can be removed", folder)
         if after_write is not None:
             after_write(batch_id)
 
-    totals = balances(run.bookable_transfers(transfer_log), openings)
-    return run.upsert(BALANCE_STORE, totals, table, then=announce, outputs=logs)
+    return run.upsert(BALANCE_STORE, transfers, lambda stream: balances(stream, openings), table, then=announce)
 
 
-def _publish(changed: DataFrame, log: PublishedLog, batch_id: int) -> None:
+def _publish(changed: DataFrame, log: PublishedLog, writer: str, inputs: Sequence[str]) -> None:
+    """Publish under the log's own next number, so that it outlives the job's progress. A replay is skipped."""
     records = changed.select(
         F.coalesce("last_ts", F.current_timestamp()).alias("ts"),
         F.col("client").alias("rec_key"),
         F.struct("client", *as_doubles("amount")).alias("payload"),
+        F.col("amount").alias("exact_amount"),
     )
-    log.publish(batch_id, records, row_sequence())
+    while log.last_notes().get("writer") != writer:
+        with suppress(BatchTaken):
+            log.publish(log.next_batch(), records, row_sequence(), Label(writer, {"inputs": inputs}))
+            return
 
 
 def restore_balances(spark: SparkSession, balance_log: str, view: str) -> int:
     """Fill a new balance view from a balance changelog, and return how many balances were restored.
 
-    Doing so again changes nothing, so a restore can stay in the start-up of a job that is restarted.
+    If ``keep_balances`` published that changelog, the view also learns which transfer files it holds, so the job
+    can go on with the same two logs. Restoring again changes nothing, so this can stay in a job's start-up.
     """
     table = balance_view(spark, view)
-    if table.versions() and not table.has(_RESTORED):
+    if table.versions() and not table.has(RESTORED):
         raise ValueError(f"{view} already holds balances; restore into a new view with a new progress folder")
-    openings = opening_balances(read_log(spark, balance_log, BALANCE_LOG))
-    table.upsert(_RESTORED, balances(no_rows(spark, FLAT_TRANSFER), openings))
-    restored = table.read(_RESTORED).count()
+    log = balance_changelog(spark, balance_log)
+    published = log.live_batches()
+    openings = opening_balances(log.read(published) if published else read_log(spark, balance_log, log.schema))
+    label = Label(notes={"inputs": sorted(set(log.noted("inputs", published)))})
+    table.upsert(RESTORED, balances(no_rows(spark, FLAT_TRANSFER), openings), label=label)
+    restored = table.read(RESTORED).count()
     _log.info("%s starts from %d balances restored from %s", view, restored, balance_log)
     return restored
 
 
 def balance_of(spark: SparkSession, view: str, client: str) -> DataFrame:
-    """One client's balance from the stored view; no row for an unknown client."""
-    return balance_view(spark, view).read().where(F.col("client") == client).select("client", *as_doubles("amount"))
+    """One client's balance from its bucket of the stored view; no row for an unknown client."""
+    return balance_view(spark, view).get(F.lit(client)).select("client", *as_doubles("amount"))
 
 
 def answer_requests(spark: SparkSession, view: str, requests: DataFrame) -> DataFrame:

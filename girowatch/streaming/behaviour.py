@@ -1,12 +1,13 @@
 """Stream jobs that watch how clients behave over time. Late records count in all of them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.functions.money import is_payment
-from girowatch.functions.times import HOUR, MINUTE, micros, shifted
+from girowatch.functions.times import HOUR, MINUTE, micros
 from girowatch.operators.activity import DORMANCY, SESSION_GAP, active_spans, dormant_periods, sessions
 from girowatch.operators.alerts import BIG_AMOUNT, big_amounts
 from girowatch.operators.joins import lookup
@@ -21,8 +22,10 @@ from girowatch.operators.patterns import (
 from girowatch.operators.records import between_clients, keyed
 from girowatch.operators.throttle import throttle
 from girowatch.schemas import ENVELOPE, EVENT_ORDER
-from girowatch.sources.tables import KeyedTable
-from girowatch.streaming.revision import Revision
+from girowatch.sources.scratch import materialize, store
+from girowatch.sources.tables import AT_TS, History, KeyedTable, Label
+from girowatch.streaming.inputs import transfers_in
+from girowatch.streaming.revision import NO_TIME, Revision, Stretches, spans
 from girowatch.streaming.run import StreamRun
 
 _POSITION = "log_offset bigint, log_partition int"
@@ -39,21 +42,20 @@ def watch_spending(
     """Keep a table of the overlapping windows in which a payer spent more than the threshold."""
     columns = "debtor string, window_start timestamp, operations bigint, total double"
     revision = Revision(
-        KeyedTable(run.spark, alerts, columns, keys=["window_start", "debtor"]),
-        ["debtor"],
+        KeyedTable(run.spark, alerts, columns, ["window_start", "debtor"], dated_by=["window_start"] * 2),
         lambda steps: heavy_spending(steps, threshold, window, step),
-        dated_by="window_start",
-        reach_back=lambda disturbed: disturbed.withColumn("since", shifted("since", step - window)),
+        lambda steps, _: Stretches(["debtor"], spans(steps, before=window - step)),
+        after=window - step,
     )
-    payments = run.transfers(transfer_log).select("debtor", "ts", "amount")
-    return revision.follow(run, "spending", payments, lambda batch: spending_per_step(batch, step))
+    return revision.follow(run, "spending", transfers_in(transfer_log), lambda batch: spending_per_step(batch, step))
 
 
 def watch_new_payees(run: StreamRun, transfer_log: str, alerts: str, threshold: float = BIG_AMOUNT) -> KeyedTable:
     """Keep a table of the pairs whose first transfer is big. An earlier small one that arrives late withdraws it."""
     columns = f"debtor string, credit string, {_POSITION}, ts timestamp, amount double"
     table = KeyedTable(run.spark, alerts, columns, keys=["debtor", "credit"])
-    return run.upsert("new_payees", first_payments(run.transfers(transfer_log), threshold), table, ~F.col("is_big"))
+    firsts = partial(first_payments, threshold=threshold)
+    return run.upsert("new_payees", transfers_in(transfer_log), firsts, table, ~F.col("is_big"))
 
 
 def watch_location_hops(run: StreamRun, transfer_log: str, alerts: str, within: timedelta = 10 * MINUTE) -> KeyedTable:
@@ -61,10 +63,17 @@ def watch_location_hops(run: StreamRun, transfer_log: str, alerts: str, within:
     columns = (
         f"{_POSITION}, rec_key string, ts timestamp, location string, previous_ts timestamp, previous_location string"
     )
-    table = KeyedTable(run.spark, alerts, columns, keys=EVENT_ORDER)
-    places = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names, "location")
-    revision = Revision(table, ["rec_key"], lambda history: location_hops(history, within), context=within)
-    return revision.follow(run, "location_hops", places)
+    revision = Revision(
+        KeyedTable(run.spark, alerts, columns, keys=EVENT_ORDER, dated_by=AT_TS),
+        lambda history: location_hops(history, within),
+        lambda places, _: Stretches(["rec_key"], spans(places, after=within)),
+        before=within,
+    )
+
+    def places(transfers: DataFrame) -> DataFrame:
+        return keyed(transfers).select(*ENVELOPE.names, "location")
+
+    return revision.follow(run, "location_hops", transfers_in(transfer_log), places)
 
 
 def watch_returns(run: StreamRun, transfer_log: str, matches: str, within: timedelta = HOUR) -> KeyedTable:
@@ -75,43 +84,33 @@ def watch_returns(run: StreamRun, transfer_log: str, matches: str, within: timed
     )
     keys = ["debtor", "credit", "amount"]
 
-    def both_directions(disturbed: DataFrame) -> DataFrame:
-        swapped = disturbed.withColumns({"debtor": F.col("credit"), "credit": F.col("debtor")})
-        return disturbed.unionByName(swapped).groupBy(*keys).agg(shifted(F.min("since"), -within).alias("since"))
+    def payments(transfers: DataFrame) -> DataFrame:
+        return between_clients(transfers).where(is_payment()).select(*EVENT_ORDER, *keys)
 
-    payments = between_clients(run.transfers(transfer_log)).where(is_payment()).select(*EVENT_ORDER, *keys)
-    table = KeyedTable(run.spark, matches, columns, keys=EVENT_ORDER)
-    revision = Revision(table, keys, lambda history: returned_transfers(history, within), reach_back=both_directions)
-    return revision.follow(run, "returns", payments)
+    def disturb(arrived: DataFrame, _: History) -> Stretches:
+        swapped = arrived.withColumns({"debtor": F.col("credit"), "credit": F.col("debtor")})
+        return Stretches(keys, spans(arrived, before=within), spans(swapped, before=within))
 
-
-def _reopen(disturbed: DataFrame, stored: DataFrame, key: str, start: str, last: str, lingers: timedelta) -> DataFrame:
-    """Move each key's ``since`` back to the ``start`` of a stored period that is still open at that time.
-
-    A period ``lingers`` for a while after its ``last`` instant. Those that closed before the batch are not read.
-    """
-    earliest = disturbed.agg(F.min(F.unix_micros("since"))).first()[0]
-    if earliest is None:
-        return disturbed
-    recent = stored.where(F.col(last) >= F.timestamp_micros(F.lit(earliest - micros(lingers))))
-    periods = recent.select(key, F.col(start).alias("start"), shifted(last, lingers).alias("end"))
-    still_open = lookup(periods, disturbed, [key]).where(F.col("since").between(F.col("start"), F.col("end")))
-    starts = disturbed.unionByName(still_open.select(key, F.col("start").alias("since")))
-    return starts.groupBy(key).agg(F.min("since").alias("since"))
+    table = KeyedTable(run.spark, matches, columns, keys=EVENT_ORDER, dated_by=AT_TS)
+    revision = Revision(table, lambda history: returned_transfers(history, within), disturb, after=within)
+    return revision.follow(run, "returns", transfers_in(transfer_log), payments)
 
 
 def keep_sessions(run: StreamRun, transfer_log: str, output: str, gap: timedelta = SESSION_GAP) -> KeyedTable:
     """Keep a table of each payer's sessions, open ones included. A late record may join two into one."""
     columns = "debtor string, started_at timestamp, ended_at timestamp, operations bigint, payees bigint"
-    table = KeyedTable(run.spark, output, columns, keys=["ended_at", "started_at", "debtor"])
-    revision = Revision(
-        table,
-        ["debtor"],
-        lambda history: sessions(history, gap),
-        dated_by="started_at",
-        reach_back=lambda disturbed: _reopen(disturbed, table.read(), "debtor", "started_at", "ended_at", gap),
-    )
-    return revision.follow(run, "sessions", run.transfers(transfer_log).select(*EVENT_ORDER, "debtor", "credit"))
+    ends = ["started_at", "ended_at"]
+    table = KeyedTable(run.spark, output, columns, keys=[*ends, "debtor"], dated_by=ends)
+
+    def payments(transfers: DataFrame) -> DataFrame:
+        return transfers.select(*EVENT_ORDER, "debtor", "credit")
+
+    def disturb(arrived: DataFrame, _: History) -> Stretches:
+        reopened = Stretches(["debtor"], spans(arrived, before=gap, after=gap)).overlapping(table)
+        return Stretches(["debtor"], spans(arrived), spans(reopened, *ends))
+
+    revision = Revision(table, lambda history: sessions(history, gap), disturb)
+    return revision.follow(run, "sessions", transfers_in(transfer_log), payments)
 
 
 def notify_of_big_amounts(
@@ -119,30 +118,55 @@ def notify_of_big_amounts(
 ) -> KeyedTable:
     """Keep a table of big-amount notifications, at most one per user and pause, with the alerts held back."""
     columns = f"{_POSITION}, rec_key string, ts timestamp, amount double, held_back bigint"
-    table = KeyedTable(run.spark, notifications, columns, keys=EVENT_ORDER)
-    revision = Revision(
-        table,
-        ["rec_key"],
-        lambda alerts: throttle(alerts, pause),
-        reach_back=lambda disturbed: _reopen(disturbed, table.read(), "rec_key", "ts", "ts", pause),
-    )
-    alerts = big_amounts(keyed(run.transfers(transfer_log)), threshold).select(*ENVELOPE.names, "amount")
-    return revision.follow(run, "notifications", alerts)
+    table = KeyedTable(run.spark, notifications, columns, keys=EVENT_ORDER, dated_by=AT_TS)
+
+    def alerts(transfers: DataFrame) -> DataFrame:
+        return big_amounts(keyed(transfers), threshold).select(*ENVELOPE.names, "amount")
+
+    def disturb(arrived: DataFrame, history: History) -> Stretches:
+        """A new alert may shift all later ones up to the next quiet pause, which is sought in growing strides."""
+        pausing = Stretches(["rec_key"], spans(arrived, before=pause)).overlapping(table)
+        disturbed, stride = Stretches(["rec_key"], spans(arrived), spans(pausing, after=pause)), pause
+        while True:
+            nearby = disturbed.widened(NO_TIME, pause).of(history)
+            beyond = store(nearby.subtract(disturbed.of(history)), size=F.count("*"))
+            if not beyond.figures["size"]:
+                return disturbed
+            stride *= 4
+            disturbed = Stretches(["rec_key"], disturbed.rows, spans(beyond.rows, after=stride))
+
+    revision = Revision(table, lambda history: throttle(history, pause), disturb)
+    return revision.follow(run, "notifications", transfers_in(transfer_log), alerts)
 
 
 def watch_dormancy(run: StreamRun, transfer_log: str, periods: str, silence: timedelta = DORMANCY) -> KeyedTable:
     """Keep a table of payers' long silences, and of when they ended.
 
-    Any transfer moves time on for all payers, so every batch looks at all of them, through a summary with
-    one row per payer and ``silence``.
+    A batch revises its own payers, and those whose silence grows long enough as it moves the stream's time on.
     """
     span_columns = "debtor string, slot bigint, first_ts timestamp, last_ts timestamp"
-    spans = KeyedTable(run.spark, run.memory("active_spans"), span_columns, keys=["debtor", "slot"])
+    active = KeyedTable(run.spark, run.memory("active_spans"), span_columns, keys=["slot", "debtor"])
     columns = "debtor string, last_active timestamp, dormant_from timestamp, woke_at timestamp"
     table = KeyedTable(run.spark, periods, columns, keys=["debtor", "last_active"])
 
     def revise(batch_id: int) -> None:
-        table.replace(batch_id, table.read(), dormant_periods(spans.read(), silence))
-
-    run.upsert("dormancy", active_spans(run.transfers(transfer_log), silence), spans, then=revise, outputs=[table])
+        changed, then = active.changes.read([batch_id]), table.changes.last_notes().get("now")
+        now = changed.agg(F.greatest(F.max(F.unix_micros("last_ts")), F.lit(then))).first()[0]
+        moment, label = F.timestamp_micros(F.lit(now).cast("long")), Label(notes={"now": now})
+        if then is None:
+            table.replace(batch_id, table.read(), dormant_periods(active.read(), moment, silence), label)
+            return
+        first, last = then - micros(silence), now - micros(silence)
+        due = active.read().where(F.col("slot").between(first // micros(silence), last // micros(silence)))
+        due = due.where(F.unix_micros("last_ts").between(first, last))
+        payers = materialize(changed.select("debtor").union(due.select("debtor")).distinct())
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return lookup(rows, payers, ["debtor"], "semi")
+
+        revised = dormant_periods(active.read(only=affected), moment, silence)
+        table.replace(batch_id, table.read(only=affected), revised, label)
+
+    summarize = partial(active_spans, silence=silence)
+    run.upsert("dormancy", transfers_in(transfer_log), summarize, active, then=revise, outputs=[table])
     return table

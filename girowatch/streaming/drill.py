@@ -52,11 +52,16 @@ def rehearse_recovery(
 def _in_enough_files(spark: SparkSession, transfer_log: str, batches: int) -> tuple[str, int]:
     """A path to the log and its number of files. Batches are whole files, so a log with too few is cut up."""
     log = read_log(spark, transfer_log, TRANSFER_LOG)
-    if len(log.inputFiles()) < batches:
+    if _file_count(log) < batches:
         transfer_log = scratch_folder(spark).path
         log.write.mode("append").option("maxRecordsPerFile", ceil(log.count() / batches)).parquet(transfer_log)
         log = read_log(spark, transfer_log, TRANSFER_LOG)
-    return transfer_log, len(log.inputFiles())
+    return transfer_log, _file_count(log)
+
+
+def _file_count(log: DataFrame) -> int:
+    """Counted in the JVM, so that the names need not be fetched."""
+    return len(log._jdf.inputFiles())
 
 
 def _require_balanced(view: KeyedTable) -> None:

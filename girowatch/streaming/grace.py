@@ -2,25 +2,35 @@
 
 Spark's watermark is global and moves only between batches, so what it drops depends on how the stream was
 cut. Here each log partition has its own stream time, which moves with every record, and the outcome is the
-same for any batches, as long as they bring each partition's records in offset order.
+same for any batches. Files need not hold the offsets in order: a batch takes every record up to its own
+highest offsets, also from files that are still waiting, and those records are passed over when their files come.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from girowatch.errors import OutOfOrder
-from girowatch.functions.times import period_start
-from girowatch.operators.alerts import BURST_OPERATIONS, BURST_WINDOW, GRACE, bursts, is_too_late, with_stream_time
+from girowatch.functions.times import HOUR, micros
+from girowatch.operators.alerts import BURST_OPERATIONS, BURST_WINDOW, GRACE, is_too_late, with_stream_time
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
 from girowatch.schemas import ENVELOPE
+from girowatch.sources.hours import Hours
+from girowatch.sources.logs import PARTITIONS, is_below
+from girowatch.sources.scratch import materialize
 from girowatch.sources.tables import AppendTable, History, KeyedTable
-from girowatch.streaming.revision import Revision
+from girowatch.streaming.inputs import timed_transfers_in
 from girowatch.streaming.run import StreamRun
+from girowatch.streaming.window_counts import WINDOW_COUNTS, count_windows, raise_bursts
+
+_JOB = "closing_windows"
+# Per partition: the last offset taken, the stream time there, and how many records were taken ``ahead`` of their files.
+_CLOCKS = "log_partition int, log_offset bigint, stream_time timestamp, dropped bigint, ahead bigint"
 
 
 @dataclass(frozen=True)
@@ -43,42 +53,63 @@ def watch_closing_windows(
     window: timedelta = BURST_WINDOW,
     minimum: int = BURST_OPERATIONS,
     grace: timedelta = GRACE,
+    partitions: int = PARTITIONS,
 ) -> ClosingWindows:
-    """Alert on too many operations, leaving out and counting transfers that arrive after their window's grace."""
+    """Alert on too many operations, leaving out and counting transfers that arrive after their window's grace.
+
+    Dropped transfers are not stored, and closed windows are never read again. The run frees its counts of them once
+    they have closed in all the log's ``partitions``. A record that turns up below an offset already taken is an error.
+    """
     table = KeyedTable(
         run.spark, alerts, "rec_key string, window_start timestamp, operations bigint", keys=["window_start", "rec_key"]
     )
-    clocks = AppendTable(
-        run.spark, lateness_report, "log_partition int, log_offset bigint, stream_time timestamp, dropped bigint"
-    )
-    history = History(run.spark, run.memory("closing_windows"), StructType(list(ENVELOPE)).add("too_late", "boolean"))
-    revision = Revision(
-        table,
-        ["rec_key"],
-        lambda judged: bursts(judged.where(~F.col("too_late")), window, minimum),
-        dated_by="window_start",
-        reach_back=lambda disturbed: disturbed.withColumn("since", period_start("since", window)),
-    )
+    clocks = AppendTable(run.spark, lateness_report, _CLOCKS)
+    counts = History(run.spark, run.memory(_JOB), WINDOW_COUNTS)
+    log = timed_transfers_in(transfer_log)
 
-    def admit(batch: DataFrame, batch_id: int) -> None:
+    def admit(batch_id: int, delivered: DataFrame) -> None:
         before = clocks.read_last(before=batch_id)
-        if batch_id:
-            _require_offset_order(batch, before)
-        judged = _continue_stream_time(batch, before).withColumn("too_late", is_too_late(window, grace))
-        history.append(batch_id, judged)
-        revision.absorb(history, batch_id)
-        clocks.append(batch_id, _advance(before, history.read([batch_id])))
-
-    transfers = keyed(run.transfers(transfer_log)).select(*ENVELOPE.names)
-    run.each_batch("closing_windows", transfers, admit, [table, clocks])
+        taken = _next_in_order(keyed(delivered), run.look_ahead(_JOB, batch_id, log), before)
+        timed = _continue_stream_time(taken.select(*ENVELOPE.names, "is_timed"), before)
+        judged = materialize(timed.select(*ENVELOPE.names, "is_timed", is_too_late(window, grace).alias("too_late")))
+        after = materialize(_advance(before, judged, keyed(delivered)))
+        readings = after.select("log_partition", "ahead", F.unix_micros("stream_time").alias("time")).collect()
+        _require_order(readings, partitions)
+        counts.append(batch_id, count_windows(judged.where(~F.col("too_late")), window))
+        raise_bursts(counts, table, batch_id, window, minimum)
+        clocks.append(batch_id, after)
+        if len(readings) == partitions:
+            _free_closed(counts, batch_id, min(reading.time for reading in readings) - micros(grace + window))
+
+    run.each_batch(_JOB, [log], admit, [table, clocks])
     return ClosingWindows(table, clocks)
 
 
-def _require_offset_order(batch: DataFrame, clocks: DataFrame) -> None:
-    starts = batch.groupBy("log_partition").agg(F.min("log_offset").alias("start"))
-    behind = starts.join(clocks, "log_partition").where(F.col("start") <= F.col("log_offset")).first()
-    if behind is not None:
-        raise OutOfOrder(f"offset {behind.start} of partition {behind.log_partition} came after {behind.log_offset}")
+def _next_in_order(delivered: DataFrame, waiting: DataFrame | None, clocks: DataFrame) -> DataFrame:
+    """Each partition's records after the last one taken, up to the highest that was delivered."""
+
+    def ends(records: DataFrame) -> dict[int, int]:
+        return dict(records.groupBy("log_partition").agg(F.max("log_offset") + 1).collect())
+
+    if waiting is not None:
+        delivered = delivered.union(keyed(waiting).where(is_below(ends(delivered))))
+    return delivered.where(~is_below(ends(clocks)))
+
+
+def _require_order(readings: Sequence[Row], partitions: int) -> None:
+    if len(readings) > partitions:
+        raise ValueError(f"the log has more than the {partitions} partitions that the job was told of")
+    for reading in readings:
+        if reading.ahead < 0:
+            raise OutOfOrder(f"partition {reading.log_partition} got records below an offset that was already taken")
+
+
+def _free_closed(counts: History, batch_id: int, oldest_open: int) -> None:
+    """Free the earlier batches whose windows all began before an instant, given in epoch microseconds."""
+    still_open = Hours([[oldest_open // micros(HOUR), inf]])
+    for earlier in counts.batches():
+        if earlier < batch_id and not counts.hours([earlier]).overlaps(still_open):
+            counts.free(earlier)
 
 
 def _continue_stream_time(batch: DataFrame, clocks: DataFrame) -> DataFrame:
@@ -88,8 +119,10 @@ def _continue_stream_time(batch: DataFrame, clocks: DataFrame) -> DataFrame:
     return joined.withColumn("stream_time", F.greatest("stream_time", "earlier_time"))
 
 
-def _advance(clocks: DataFrame, judged: DataFrame) -> DataFrame:
-    ticks = judged.selectExpr("log_partition", "log_offset", "ts AS stream_time", "CAST(too_late AS bigint) AS dropped")
-    return ticks.unionByName(clocks).groupBy("log_partition").agg(
-        *(F.max(name).alias(name) for name in ("log_offset", "stream_time")), F.sum("dropped").alias("dropped")
+def _advance(clocks: DataFrame, judged: DataFrame, delivered: DataFrame) -> DataFrame:
+    ticks = judged.selectExpr("log_partition", "log_offset", "ts", "CAST(too_late AS bigint)", "1L")
+    arrivals = delivered.selectExpr("log_partition", "NULL", "NULL", "0L", "-1L")
+    return clocks.union(ticks).union(arrivals).groupBy("log_partition").agg(
+        *(F.max(name).alias(name) for name in ("log_offset", "stream_time")),
+        *(F.sum(name).alias(name) for name in ("dropped", "ahead")),
     )

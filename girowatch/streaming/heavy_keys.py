@@ -9,6 +9,7 @@ from girowatch.operators.records import keyed
 from girowatch.operators.sketches import frequent_key_summary
 from girowatch.sources.scratch import store
 from girowatch.sources.tables import AppendTable
+from girowatch.streaming.inputs import transfers_in
 from girowatch.streaming.run import StreamRun
 
 
@@ -26,9 +27,10 @@ def track_heavy_keys(
     states = AppendTable(run.spark, run.memory("heavy_keys"), state_columns)
     table = AppendTable(run.spark, reports, "rec_key string, operations bigint, total_transfers bigint")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch_id: int, transfers: DataFrame) -> None:
         before = states.read_last(before=batch_id)
-        arrived = store(batch.groupBy("rec_key").agg(F.count("*").alias("operations")), size=F.sum("operations"))
+        per_key = keyed(transfers).groupBy("rec_key").agg(F.count("*").alias("operations"))
+        arrived = store(per_key, size=F.sum("operations"))
         total = (before.agg(F.sum("total_transfers")).first()[0] or 0) + (arrived.figures["size"] or 0)
         counts = before.select(F.inline("counters")).unionByName(arrived.rows)
         merged = counts.groupBy("rec_key").agg(F.sum("operations").alias("operations"))
@@ -37,5 +39,5 @@ def track_heavy_keys(
         estimates = states.read([batch_id]).select(F.inline("counters"), "total_transfers")
         table.append(batch_id, estimates.where(F.col("operations") >= (share - error) * total))
 
-    run.each_batch("heavy_keys", keyed(run.transfers(transfer_log)).select("rec_key"), update, [table])
+    run.each_batch("heavy_keys", [transfers_in(transfer_log)], update, [table])
     return table

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import flatten
 from girowatch.schemas import ENVELOPE, TRANSFER, TRANSFER_LOG
+from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import store
 from girowatch.sources.tables import History
+from girowatch.streaming.inputs import transfers_in
 from girowatch.streaming.run import StreamRun
 
 _CONTENT = ["rec_key", "ts", *TRANSFER.names]
@@ -22,11 +24,11 @@ def drop_resends(run: StreamRun, transfer_log: str, clean_log: str) -> History:
     """Copy the transfer log without its resent copies; other jobs can follow the copy as they would the log."""
     log = History(run.spark, clean_log, TRANSFER_LOG)
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+    def append_unseen(batch_id: int, batch: DataFrame) -> None:
         new = _not_yet_in(log, _one_of_each(batch)) if batch_id else _one_of_each(batch)
         log.append(batch_id, new.select(*ENVELOPE.names, F.struct(*TRANSFER.names).alias("payload")))
 
-    run.each_batch("resends", run.transfers(transfer_log), append_unseen, [log])
+    run.each_batch("resends", [transfers_in(transfer_log)], append_unseen, [log])
     return log
 
 
@@ -37,10 +39,8 @@ def _one_of_each(transfers: DataFrame) -> DataFrame:
 
 
 def _not_yet_in(log: History, transfers: DataFrame) -> DataFrame:
-    arrived = store(transfers, earliest=F.min(F.unix_micros("ts")))
-    if arrived.figures["earliest"] is None:
-        return arrived.rows
-    recent = flatten(log.since(arrived.figures["earliest"]))
+    arrived = store(transfers, hours=Hours.covered("ts", "ts"))
+    recent = flatten(log.during(Hours(arrived.figures["hours"])))
     seen = lookup(recent, arrived.rows.select("ts").distinct(), ["ts"], "semi")
     alike = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in _CONTENT]
     return arrived.rows.alias("new").join(seen.alias("seen"), alike, "anti")

@@ -2,55 +2,98 @@
 
 A late record can withdraw an alert or join two sessions, which Spark's stateful operators handle only up
 to a watermark and only with a whole key in one task. Instead, each batch is added to a narrow history, the
-batch operator runs again over just the stretch of time that the batch disturbs for each key, and the
-difference is merged into the result. The operators split hot keys, so the stream does too.
+batch operator runs again over just the stretches of time that the batch disturbs for each key, and the
+difference is merged into the result. Only the stored hours that those stretches touch are read, so a batch costs
+what it touches, however old its oldest record is. The operators split hot keys, so the stream does too.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from girowatch.functions.times import micros, shifted
+from girowatch.functions.times import HOUR, micros, period_number, shifted
 from girowatch.operators.joins import lookup
+from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import materialize, store
-from girowatch.sources.tables import History, KeyedTable, no_rows
+from girowatch.sources.tables import History, KeyedTable, Step
+from girowatch.streaming.inputs import Input
 from girowatch.streaming.run import StreamRun
 
+NO_TIME = timedelta(0)
+
+
+def spans(
+    rows: DataFrame, start: str = "ts", end: str = "ts", before: timedelta = NO_TIME, after: timedelta = NO_TIME
+) -> DataFrame:
+    """Give each row the span from ``since``, some time before its start, to ``until``, some time after its end."""
+    return rows.withColumns({"since": shifted(start, -before), "until": shifted(end, after)})
+
+
+def _each_hour(start: str, end: str) -> Column:
+    return F.explode(F.sequence(period_number(start, HOUR), period_number(end, HOUR)))
+
+
+class Stretches:
+    """Spans of time for each key, stored as one stretch per key and hour, so that a row joins one at most."""
+
+    def __init__(self, keys: Sequence[str], *parts: DataFrame):
+        self.keys = list(keys)
+        together = reduce(DataFrame.union, (part.select(*keys, "since", "until") for part in parts))
+        hour_start = F.col("hour") * micros(HOUR)
+        hourly = together.withColumn("hour", _each_hour("since", "until")).groupBy(*keys, "hour").agg(
+            F.greatest(F.min("since"), F.timestamp_micros(hour_start)).alias("since"),
+            F.least(F.max("until"), F.timestamp_micros(hour_start + micros(HOUR) - 1)).alias("until"),
+        )
+        stored = store(hourly, hours=Hours.covered("since", "until"))
+        self.rows, self.hours = stored.rows, Hours(stored.figures["hours"])
+
+    def widened(self, before: timedelta, after: timedelta) -> "Stretches":
+        return Stretches(self.keys, spans(self.rows, "since", "until", before, after)) if before or after else self
+
+    def inside(self, rows: DataFrame, time: str = "ts") -> DataFrame:
+        """The rows whose time lies in a stretch of their key."""
+        joined = lookup(rows.withColumn("hour", period_number(time, HOUR)), self.rows, [*self.keys, "hour"])
+        return joined.where(F.col(time).between(F.col("since"), F.col("until"))).select(*rows.columns)
+
+    def overlapping(self, table: KeyedTable) -> DataFrame:
+        """The rows of a dated table that last into a stretch of their key."""
+        rows, (start, end) = table.read(during=self.hours), table.dated_by
+        joined = lookup(rows.withColumn("hour", _each_hour(start, end)), self.rows, [*self.keys, "hour"])
+        overlaps = (F.col(start) <= F.col("until")) & (F.col(end) >= F.col("since"))
+        return joined.where(overlaps).select(*rows.columns).distinct()
+
+    def of(self, history: History) -> DataFrame:
+        """The part of a history that lies in the stretches."""
+        return self.inside(history.during(self.hours))
+
 
 @dataclass(frozen=True)
 class Revision:
-    """How a result follows from a history of rows with a ``ts``, one key independently of the others.
+    """How a dated result follows from a history of rows with a ``ts``, one key independently of the others.
 
-    ``compute`` turns history into result rows, whose time is ``dated_by``. Given each key's
-    earliest new instant as ``since``, ``reach_back`` moves it to the earliest result that may change. Those
-    results may depend on history up to ``context`` before that.
+    ``compute`` turns history into result rows. Given a batch's new rows and the history that holds them, ``disturb``
+    finds the stretches in which results may change. Those results depend on history from ``before`` to ``after`` them.
     """
 
     result: KeyedTable
-    keys: Sequence[str]
-    compute: Callable[[DataFrame], DataFrame]
-    dated_by: Column | str = "ts"
-    reach_back: Callable[[DataFrame], DataFrame] = lambda disturbed: disturbed
-    context: timedelta = timedelta(0)
-
-    def follow(
-        self,
-        run: StreamRun,
-        name: str,
-        stream: DataFrame,
-        condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    ) -> KeyedTable:
-        """Keep the result current from a stream. ``condense`` may reduce each batch to what the history needs."""
-        history = History(run.spark, run.memory(name), condense(no_rows(run.spark, stream.schema)).schema)
-
-        def revise(batch: DataFrame, batch_id: int) -> None:
-            history.append(batch_id, condense(batch))
+    compute: Step
+    disturb: Callable[[DataFrame, History], Stretches]
+    before: timedelta = NO_TIME
+    after: timedelta = NO_TIME
+
+    def follow(self, run: StreamRun, name: str, log: Input, condense: Step) -> KeyedTable:
+        """Keep the result current from a log. ``condense`` reduces each batch to what the history needs."""
+        history = History(run.spark, run.memory(name), run.schema_after(log, condense))
+
+        def revise(batch_id: int, records: DataFrame) -> None:
+            history.append(batch_id, condense(records))
             self.absorb(history, batch_id)
 
-        run.each_batch(name, stream, revise, [self.result])
+        run.each_batch(name, [log], revise, [self.result])
         return self.result
 
     def absorb(self, history: History, batch_id: int) -> None:
@@ -59,21 +102,13 @@ class Revision:
             return
         if batch_id == 0:
             self.result.upsert(batch_id, self.compute(history.read([batch_id])))
-        else:
-            self._revise(history, batch_id)
-
-    def _revise(self, history: History, batch_id: int) -> None:
-        firsts = history.read([batch_id]).groupBy(*self.keys).agg(F.min("ts").alias("since"))
-        disturbed = store(self.reach_back(firsts), earliest=F.min(F.unix_micros("since")))
-        if disturbed.figures["earliest"] is None:
             return
-        horizon = disturbed.figures["earliest"] - micros(self.context)
+        disturbed = self.disturb(history.read([batch_id]), history)
+        if not disturbed.hours.ranges:
+            return
 
-        def affected(rows: DataFrame, time: Column | str, margin: timedelta) -> DataFrame:
-            time = F.col(time) if isinstance(time, str) else time
-            joined = lookup(rows.where(time >= F.timestamp_micros(F.lit(horizon))), disturbed.rows, self.keys)
-            return joined.where(time >= shifted("since", -margin)).select(*rows.columns)
+        def affected(results: DataFrame) -> DataFrame:
+            return disturbed.inside(results, self.result.dated_by[0])
 
-        recomputed = self.compute(materialize(affected(history.since(horizon), "ts", self.context)))
-        old, new = (affected(rows, self.dated_by, timedelta(0)) for rows in (self.result.read(), recomputed))
-        self.result.replace(batch_id, old, new)
+        recomputed = self.compute(materialize(disturbed.widened(self.before, self.after).of(history)))
+        self.result.replace(batch_id, self.result.read(during=disturbed.hours, only=affected), affected(recomputed))

@@ -1,23 +1,28 @@
 """Starting a group of streaming queries, and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from girowatch.errors import ProgressMismatch
 from girowatch.functions.times import interval
-from girowatch.operators.records import fail_unless, flatten, is_bookable_transfer, is_transfer, is_user_record
-from girowatch.schemas import TRANSFER_LOG, USER_LOG
+from girowatch.operators.records import fail_unless
 from girowatch.session import set_if_unset
-from girowatch.sources.folders import Folder
-from girowatch.sources.logs import stream_log
+from girowatch.sources.folders import Folder, path_of
+from girowatch.sources.logs import read_log_files, stream_log
+from girowatch.sources.schema_check import MISMATCH, mismatches
 from girowatch.sources.scratch import scratch_scope
-from girowatch.sources.tables import KeyedTable, Output, SinkFolder
+from girowatch.sources.tables import AppendTable, KeyedTable, Output, Step, no_rows
+from girowatch.streaming.inputs import Input
+from girowatch.streaming.progress import Progress
 
 # Used unless the session says otherwise: state on local disk rather than on the heap, saved as changes and
 # written without a read for row counts; instants stored in a form that has statistics to skip files by.
@@ -52,7 +57,11 @@ class StreamRun:
 
     A later run with the same ``progress`` folder resumes where this one stopped. Without ``every``, a run
     takes what has arrived and ends; with it, the run looks for new files at that interval until it is
-    stopped. A bad record fails the run, unless there is a ``quarantine`` folder to put it in.
+    stopped. A backlog is taken in batches of bounded size, or of ``files_per_batch`` files.
+
+    A bad record fails the run, unless there is a ``quarantine`` folder to put it in. A file whose own schema
+    differs from its log's fails the run before any of its records is used, unless there is a ``schema_report``
+    folder to name it in. Any number of jobs may share these two folders.
     """
 
     def __init__(
@@ -62,15 +71,16 @@ class StreamRun:
         quarantine: str | None = None,
         files_per_batch: int | None = None,
         every: timedelta | None = None,
+        schema_report: str | None = None,
     ):
         self.spark = spark
         self.progress = progress
         self.quarantine = quarantine
         self.files_per_batch = files_per_batch
         self.every = every
+        self.schema_report = schema_report
         self.queries: dict[str, StreamingQuery] = {}
         self.tables: dict[str, KeyedTable] = {}
-        self._inputs: dict[tuple[str, str], DataFrame] = {}
 
     def __enter__(self) -> "StreamRun":
         return self
@@ -103,97 +113,174 @@ class StreamRun:
         """A place for a table that a job needs in order to resume, but that is not its output."""
         return f"{self.progress}/tables/{name}"
 
-    def transfers(self, transfer_log: str) -> DataFrame:
-        """The valid transfers of a log, as a flat stream."""
-        return self._valid_records("transfer_log", transfer_log, TRANSFER_LOG, is_transfer())
-
-    def bookable_transfers(self, transfer_log: str) -> DataFrame:
-        """Like ``transfers``, but an amount that no balance can hold, such as NaN, also makes a record bad."""
-        return self._valid_records("unbooked_transfers", transfer_log, TRANSFER_LOG, is_bookable_transfer())
-
-    def user_records(self, user_log: str) -> DataFrame:
-        """The valid records of a user log, as a flat stream."""
-        return self._valid_records("user_log", user_log, USER_LOG, is_user_record())
+    def progress_of(self, name: str) -> Progress:
+        return Progress(self.spark, self.progress, name)
 
-    def _valid_records(self, name: str, path: str, schema: StructType, valid: Column) -> DataFrame:
-        if (name, path) not in self._inputs:
-            log = stream_log(self.spark, path, schema, self.files_per_batch)
-            self._inputs[name, path] = flatten(self.screen(name, log, valid))
-        return self._inputs[name, path]
+    def schema_after(self, log: Input, step: Step) -> StructType:
+        """The schema that a step makes of a log's valid records."""
+        return step(log.shape(log.decode(no_rows(self.spark, log.schema)))).schema
 
-    def screen(self, name: str, records: DataFrame, valid: Column) -> DataFrame:
-        """The valid records of a stream. The others fail the run, or go to the quarantine's folder ``name``."""
-        if self.quarantine is None:
-            return fail_unless(records, valid)
-        self.append(f"quarantine_{name}", records.where(~valid), f"{self.quarantine}/{name}")
-        return records.where(valid)
-
-    def append(self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> SinkFolder:
-        """Append a stream to a Parquet folder, exactly once."""
-        folder = SinkFolder(self.spark, path, rows.schema)
-        self._start(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), [folder])
-        return folder
+    def append(self, name: str, log: Input, step: Step, path: str, partition_by: Sequence[str] = ()) -> AppendTable:
+        """Append what a step makes of each batch to a Parquet folder, exactly once."""
+        table = AppendTable(self.spark, path, self.schema_after(log, step), partition_by)
+        self.each_batch(name, [log], lambda batch_id, records: table.append(batch_id, step(records)), [table])
+        return table
 
     def each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], outputs: Sequence[Output] = ()
+        self, name: str, logs: Sequence[Input], handle: Callable[..., None], outputs: Sequence[Output] = ()
     ) -> None:
-        """Call ``handle`` with each batch of new or changed rows. After a crash it may get a batch again.
+        """Call ``handle`` with each batch's number and its valid records of each log, possibly again after a crash.
 
-        ``outputs`` are the tables that it writes under the batch's number.
+        The stream picks the batch's files, and those that pass the schema check are then read, once. ``outputs`` are
+        the tables that ``handle`` writes under the batch's number.
         """
 
-        def handle_tidily(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                handle(batch, batch_id)
+        def read_and_handle(_: DataFrame, batch_id: int) -> None:
+            with ExitStack() as screens:
+                admitted = [self._admit(name, batch_id, log, source) for source, log in enumerate(logs)]
+                screened = (self.screened(name, batch_id, log, records) for log, records in zip(logs, admitted))
+                handle(batch_id, *map(screens.enter_context, screened))
 
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_tidily), outputs)
+        arrivals = reduce(DataFrame.union, (self._stream(log).select("log_offset") for log in logs))
+        self.start(name, arrivals, read_and_handle, outputs)
 
     def upsert(
         self,
         name: str,
-        rows: DataFrame,
+        log: Input,
+        aggregate: Step,
         table: KeyedTable,
         delete_if: Column | None = None,
         then: Callable[[int], None] | None = None,
         outputs: Sequence[Output] = (),
     ) -> KeyedTable:
-        """Keep a table equal to a streaming aggregation.
+        """Keep a table equal to a streaming aggregation of a log's valid records, whose state Spark holds.
 
-        ``then`` runs after each batch is in the table, and may write further ``outputs``.
+        ``then`` runs after each batch is in the table, and may write further ``outputs``. Such a query reads its files
+        by itself, so it can pass over only those that were rejected when it started. One that arrives later is
+        reported too, but stops the run; the next run goes on without it.
         """
+        root = Folder(self.spark, log.path)
+        present = self._files_since(log, None) if self.schema_report else []
+        rejected = {root.relative(mismatch.file) for mismatch in mismatches(self.spark, present, log.schema)}
+        records = log.decode(self._stream(log, leaving_out={*log.done, *rejected}))
+        valid = records.where(log.valid) if self.quarantine else fail_unless(records, log.valid)
 
         def merge(changed: DataFrame, batch_id: int) -> None:
-            if table.has(batch_id):
-                # The table needs nothing from a replayed batch, but the state advances only if it is computed.
-                changed.write.format("noop").mode("append").save()
-            table.upsert(batch_id, changed, delete_if)
+            with self._setting_aside(name, batch_id, log, self._admit(name, batch_id, log, 0, rejected)):
+                if table.has(batch_id):
+                    # The table needs nothing from a replayed batch, but the state advances only if it is computed.
+                    changed.write.format("noop").mode("append").save()
+                table.upsert(batch_id, changed, delete_if)
             if then is not None:
                 then(batch_id)
 
-        self.each_batch(name, rows, merge, [table, *outputs])
+        self.start(name, aggregate(log.shape(valid)), merge, [table, *outputs])
         self.tables[name] = table
         return table
 
-    def _start(self, name: str, writer: DataStreamWriter, outputs: Sequence[Output]) -> None:
+    def start(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], outputs: Sequence[Output]
+    ) -> None:
+        """Call ``handle`` with each batch of any stream, and its number."""
         if name in self.queries:
             raise ValueError(f"this run already has a query named {name}")
-        checkpoint = checkpoint_path(self.progress, name)
-        done = max(committed_batches(self.spark, checkpoint), default=-1) + 1
+        progress = self.progress_of(name)
+        done = progress.next_batch()
         for output in outputs:
             # Outputs skip the batch numbers that they know, so with foreign progress they would drop new rows.
             written = output.next_batch()
-            if written > done + Folder(self.spark, f"{checkpoint}/offsets/{done}").exists() or (done and not written):
-                raise ProgressMismatch(f"{output.path} is at batch {written}, but {checkpoint} is at batch {done}")
+            if written > done + progress.is_begun(done) or (done and not written):
+                raise ProgressMismatch(f"{output.path} is at batch {written}, but {progress.path} is at batch {done}")
+
+        def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_tidily)
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         with _stream_defaults(self.spark):
-            self.queries[name] = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
+            self.queries[name] = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
 
-def checkpoint_path(progress: str, name: str) -> str:
-    """Where a run with the given progress folder keeps the offsets and state of the named query."""
-    return f"{progress}/queries/{name}"
+    @contextmanager
+    def screened(self, name: str, batch_id: int, log: Input, records: DataFrame) -> Iterator[DataFrame]:
+        """The valid ones among a batch's decoded records. The others fail the run, or are quarantined meanwhile."""
+        if self.quarantine is None:
+            yield log.shape(fail_unless(records, log.valid))
+            return
+        records = records.persist()
+        try:
+            with self._setting_aside(name, batch_id, log, records):
+                yield log.shape(records.where(log.valid))
+        finally:
+            records.unpersist()
+
+    def admitted_files(self, name: str, batch_id: int, log: Input) -> list[str]:
+        """The files, named relative to the query's first log, whose records a batch has used."""
+        files = self.progress_of(name).files(batch_id, 0)
+        names = map(Folder(self.spark, log.path).relative, self._sound(log, files) if self.schema_report else files)
+        return [name for name in names if name not in log.done]
+
+    def look_ahead(self, name: str, batch_id: int, log: Input) -> DataFrame | None:
+        """The valid records of all other files that are about as new as a batch's, or newer; None if there are none."""
+        root, own = Folder(self.spark, log.path), self.progress_of(name).files(batch_id, 0)
+        if not own:
+            return None
+        known = set(map(root.relative, own))
+        recent = self._files_since(log, Folder(self.spark, path_of(own[0])).modified() - 1)
+        others = self._sound(log, [file for file in recent if root.relative(file) not in known])
+        if not others:
+            return None
+        return log.shape(log.decode(read_log_files(self.spark, log.path, others, log.schema)).where(log.valid))
+
+    def _stream(self, log: Input, leaving_out: Collection[str] = ()) -> DataFrame:
+        return stream_log(self.spark, log.path, log.schema, self.files_per_batch, leaving_out, log.may_shrink)
+
+    def _files_since(self, log: Input, epoch_seconds: float | None) -> list[str]:
+        reader = self.spark.read.schema(log.schema)
+        if epoch_seconds is not None:
+            reader = reader.options(timeZone="UTC", modifiedAfter=f"{datetime.fromtimestamp(epoch_seconds, UTC):%FT%T}")
+        return reader.parquet(log.path).inputFiles()
+
+    def _sound(self, log: Input, files: Sequence[str]) -> list[str]:
+        """The files that have the log's schema. Without a report, any other fails the run."""
+        differing = mismatches(self.spark, files, log.schema)
+        if differing and not self.schema_report:
+            raise differing[0].as_error()
+        rejected = {mismatch.file for mismatch in differing}
+        return [file for file in files if file not in rejected]
+
+    def _admit(
+        self, name: str, batch_id: int, log: Input, source: int, avoidable: Collection[str] | None = None
+    ) -> DataFrame:
+        """The decoded records of a batch's sound files. The others are reported, and fail the run unless avoidable."""
+        root, progress = Folder(self.spark, log.path), self.progress_of(name)
+        files = [file for file in progress.files(batch_id, source) if root.relative(file) not in log.done]
+        if log.may_shrink:
+            files = [file for file in files if Folder(self.spark, path_of(file)).exists()]
+        differing = {mismatch.file: mismatch for mismatch in mismatches(self.spark, files, log.schema)}
+        if differing and self.schema_report:
+            report = AppendTable(self.spark, f"{self.schema_report}/log={log.name}/job={progress.job_id()}", MISMATCH)
+            report.append(batch_id, self.spark.createDataFrame(list(differing.values()), MISMATCH).coalesce(1))
+        for file, mismatch in differing.items():
+            if not self.schema_report or (avoidable is not None and root.relative(file) not in avoidable):
+                raise mismatch.as_error()
+        sound = [file for file in files if file not in differing]
+        return log.decode(read_log_files(self.spark, log.path, sound, log.schema))
+
+    @contextmanager
+    def _setting_aside(self, name: str, batch_id: int, log: Input, records: DataFrame) -> Iterator[None]:
+        """Write a batch's bad records to the job's part of the quarantine, if there is one, while the block runs."""
+        if self.quarantine is None:
+            yield
+            return
 
+        @inheritable_thread_target(self.spark)
+        def write() -> None:
+            path = f"{self.quarantine}/{log.name}/job={self.progress_of(name).job_id()}"
+            AppendTable(self.spark, path, records.schema).append(batch_id, records.where(~log.valid))
 
-def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
-    """The most recent batches that a query has recorded as done."""
-    return Folder(spark, f"{checkpoint}/commits").numbers()
+        with ThreadPoolExecutor(1) as pool:
+            written = pool.submit(write)
+            yield
+            written.result()

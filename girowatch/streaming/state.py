@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from girowatch.sources.tables import AppendTable, no_rows
 from girowatch.streaming.balances import BALANCE_STORE
-from girowatch.streaming.run import checkpoint_path, committed_batches
+from girowatch.streaming.progress import Progress
 from girowatch.streaming.users import USER_STORE
 
 STORES = (BALANCE_STORE, USER_STORE)
 
 
 def _entries(spark: SparkSession, progress: str, store: str) -> DataFrame:
-    checkpoint = checkpoint_path(progress, store)
-    if not committed_batches(spark, checkpoint):
+    checkpoint = Progress(spark, progress, store)
+    if not checkpoint.next_batch():
         return no_rows(spark, "store string, partition_id int")
-    state = spark.read.format("statestore").load(checkpoint)
+    state = spark.read.format("statestore").load(checkpoint.path)
     if store == USER_STORE:
         # The state is the buffer of a max over whole records, in which a deletion has no city.
         state = state.where(F.isnotnull("value.max.city"))

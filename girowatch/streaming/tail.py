@@ -1,13 +1,15 @@
 """Watching a stream go by, for debugging."""
 
+from pyspark.sql import functions as F
+
 from girowatch.jobs.maintenance import print_records
 from girowatch.operators.changelog import first_records
 from girowatch.schemas import TRANSFER_LOG
-from girowatch.sources.logs import stream_log
+from girowatch.streaming.inputs import Input
 from girowatch.streaming.run import StreamRun
 
 
 def tail_transfers(run: StreamRun, transfer_log: str, count: int = 20) -> None:
     """Print the key and value of the first records of each batch, valid or not."""
-    records = stream_log(run.spark, transfer_log, TRANSFER_LOG, run.files_per_batch)
-    run.each_batch("tail", records, lambda batch, _: print_records(first_records(batch, count), count))
+    log = Input("transfer_log", transfer_log, TRANSFER_LOG, F.lit(True), shape=lambda records: records)
+    run.each_batch("tail", [log], lambda _, records: print_records(first_records(records, count), count))

@@ -1,10 +1,11 @@
 """The user table, kept current from the user log."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from girowatch.operators.changelog import last_per_key
 from girowatch.sources.tables import KeyedTable
+from girowatch.streaming.inputs import user_records_in
 from girowatch.streaming.run import StreamRun
 
 USER_STORE = "user_table"
@@ -21,8 +22,12 @@ def keep_users(run: StreamRun, user_log: str, users: str) -> KeyedTable:
 
     The state remembers deletions too, so a record that arrives after a higher one of its key changes nothing.
     """
-    last = last_per_key(run.user_records(user_log)).withColumnRenamed("ts", "updated_at")
-    return run.upsert(USER_STORE, last, user_table(run.spark, users), delete_if=F.isnull("city"))
+
+    def latest(records: DataFrame) -> DataFrame:
+        return last_per_key(records).withColumnRenamed("ts", "updated_at")
+
+    table = user_table(run.spark, users)
+    return run.upsert(USER_STORE, user_records_in(user_log), latest, table, delete_if=F.isnull("city"))
 
 
 def loaded_users(run: StreamRun, user_log: str) -> KeyedTable:

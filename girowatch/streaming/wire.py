@@ -4,17 +4,32 @@ from pyspark.sql import DataFrame
 
 from girowatch.operators.frames import TRANSFER_FRAMES, WireFormat, decode_frames
 from girowatch.schemas import ENVELOPE, FRAME_LOG
-from girowatch.sources.logs import stream_log
-from girowatch.sources.tables import SinkFolder
+from girowatch.sources.tables import AppendTable
+from girowatch.streaming.inputs import Input
 from girowatch.streaming.run import StreamRun
 
 
-def relay_frames(run: StreamRun, frames: DataFrame | str, log: str, wire: WireFormat = TRANSFER_FRAMES) -> SinkFolder:
+def relay_frames(run: StreamRun, frames: DataFrame | str, log: str, wire: WireFormat = TRANSFER_FRAMES) -> AppendTable:
     """Decode a stream of frames and append the records to a log, under their own partitions and offsets.
 
     ``frames`` is the path of a frame log, or any stream with its columns, such as a broker's topic.
     """
-    if isinstance(frames, str):
-        frames = stream_log(run.spark, frames, FRAME_LOG, run.files_per_batch)
-    readable = run.screen(wire.source, decode_frames(frames, wire), wire.is_readable())
-    return run.append(f"relay_{wire.source}", readable.select(*ENVELOPE.names, "payload"), log)
+    source = Input(
+        wire.source,
+        frames if isinstance(frames, str) else "",
+        FRAME_LOG,
+        wire.is_readable(),
+        decode=lambda batch: decode_frames(batch, wire),
+        shape=lambda decoded: decoded.select(*ENVELOPE.names, "payload"),
+    )
+    name = f"relay_{wire.source}"
+    if source.path:
+        return run.append(name, source, lambda records: records, log)
+    table = AppendTable(run.spark, log, run.schema_after(source, lambda records: records))
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        with run.screened(name, batch_id, source, source.decode(batch)) as records:
+            table.append(batch_id, records)
+
+    run.start(name, frames, relay, [table])
+    return table

@@ -1,5 +1,6 @@
 """Live balances: exact sums, the published log, lookups, restores and the saved state."""
 
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -14,7 +15,7 @@ from girowatch.schemas import BALANCE_LOG
 from girowatch.sources.logs import read_log
 from girowatch.streaming.balances import balance_of, balance_view, keep_balances, restore_balances
 from girowatch.streaming.run import StreamRun
-from tests.support import assert_rows, at, deliver, flat_transfers, logged, rows, select, transfer
+from tests.support import assert_rows, at, deliver, flat_transfers, logged, plan_of, rows, select, transfer
 
 TRANSFERS = [transfer("A", "B", 10.10, 0), transfer("B", "C", 0.20, 1), transfer("C", "C", 5.00, 2)]
 FINAL = [("A", -10.10), ("B", 9.90), ("C", 0.20)]
@@ -50,6 +51,12 @@ def test_a_lookup_reads_only_the_view_and_finds_nothing_for_a_stranger(spark, ke
     assert balance_of(spark, str(kept / "view"), "b").isEmpty()
 
 
+def test_a_lookup_opens_one_bucket_of_the_view(spark, kept):
+    assert len({folder.name for folder in kept.glob("view/changes/*/bucket=*")}) > 1
+    plan = plan_of(balance_of(spark, str(kept / "view"), "B"))
+    assert re.search(r"PartitionFilters: \[[^]]*\(bucket#\d+ = \d+\)", plan)
+
+
 def test_a_lost_view_is_restored_from_the_published_log_once(spark, kept, tmp_path):
     assert [restore_balances(spark, str(kept / "balance_log"), str(tmp_path)) for _ in range(2)] == [3, 3]
     assert_rows(balance_view(spark, str(tmp_path)).read().selectExpr("client", "double(amount)"), FINAL)

@@ -21,9 +21,9 @@ def girowatch(spark, home):
         main([word.replace("~", str(home)) for word in line.split()], spark)
 
     write_files(home / "user_files", users=["Bob;Lyon", "Ann;Metz"])
-    write_files(home / "transfer_files", monday=["Bob;Ann;16000;Lyon", "Bob;Ann;12;Nice", "short"])
+    write_files(home / "transfer_files", monday=["Bob;Ann;16000;Lyon;1000", "Bob;Ann;12;Nice;9000", "short"])
     command("publish-users ~/user_files ~/users")
-    command("publish-transfers ~/transfer_files ~/transfers --quarantine ~/quarantine")
+    command("publish-transfers ~/transfer_files ~/transfers --time-field 4 --quarantine ~/quarantine")
     return command
 
 
@@ -55,6 +55,13 @@ def test_balances_are_kept_and_looked_up(girowatch, capsys):
         girowatch("balance ~/view Eve")
 
 
+def test_compacting_names_the_folders_that_an_earlier_run_wrote_and_leaves_them(home, girowatch, capsys):
+    girowatch("publish-users ~/user_files ~/compacted")
+    girowatch("compact ~/compacted --users")
+    assert capsys.readouterr().out == f"{home}/compacted/batch=0\n"
+    assert (home / "compacted" / "batch=0").exists()
+
+
 def test_decoded_frames_feed_an_alert(spark, home, girowatch):
     deliver(home, "transfer_frames", logged([{"ts": at(0), "frame": wire_frame(20000.0, "Ann", "Bob", "", "Lyon")}]))
     girowatch("decode ~/transfer_frames.parquet ~/decoded --progress ~/wire")

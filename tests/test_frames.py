@@ -94,7 +94,8 @@ def test_an_unreadable_frame_fails_the_job_unless_there_is_a_quarantine(spark, t
     log = deliver(tmp_path, "transfer_frames", frame_records(STATUSES))
     with pytest.raises(BadRecords):
         decode_frame_log(spark, log)
-    decode_frame_log(spark, log, str(tmp_path / "quarantine"))
+    for _ in range(2):
+        decode_frame_log(spark, log, str(tmp_path / "quarantine"))
     set_aside = spark.read.parquet(str(tmp_path / "quarantine" / "transfer_frames")).select("frame", "status")
     assert_rows(set_aside, [(frame, status) for frame, status in STATUSES.items() if status != "ok"])
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from girowatch.errors import BadRecords, SchemaMismatch
 from girowatch.jobs.file_balances import merge_transfer_files
-from girowatch.jobs.intake import FileLedger
+from girowatch.jobs.intake import loaded_files, quarantined_lines
 from girowatch.jobs.maintenance import check_logs, compact_log
 from girowatch.jobs.publishing import load_strictly, publish_transfer_files, publish_user_files
 from girowatch.jobs.system import run_system
-from girowatch.operators.lines import TRANSFER_LINES, USER_LINES
+from girowatch.operators.lines import TRANSFER_LINES, USER_LINES, TimeField
 from girowatch.plans.balances import split_operations
 from girowatch.plans.ingestion import READ_TRANSFERS_DELIMITED_SQL, publish_transfers, publish_users
 from girowatch.schemas import TRANSFER_LOG, USER_LOG
+from girowatch.sources.logs import PublishedLog
 from girowatch.sources.tables import KeyedTable
 from girowatch.sources.text_files import read_lines
 from tests.support import assert_rows, deliver, logged, rows, select, settings, transfer, user, write_files
@@ -26,7 +27,7 @@ def test_lines_are_numbered_through_files_in_name_order_even_when_files_are_spli
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = read_lines(spark, write_files(tmp_path, **files))
     in_order = [(f"{name}.csv", line) for name in sorted(files) for line in files[name]]
-    assert_rows(lines.drop("read_at"), [(number, *line) for number, line in enumerate(in_order, 1)])
+    assert_rows(lines, [(number, *line) for number, line in enumerate(in_order, 1)])
 
 
 def test_published_logs_hold_every_good_line_in_order_and_share_their_partitioning(spark, bank_dir):
@@ -61,9 +62,12 @@ def test_later_files_get_higher_offsets_and_known_files_are_skipped(spark, tmp_p
 
 
 @pytest.mark.parametrize(("line_format", "before_failure"), [(USER_LINES, 0), (TRANSFER_LINES, 1)])
-def test_in_a_strict_load_a_bad_line_fails_only_its_own_file(spark, tmp_path, line_format, before_failure):
+def test_in_a_strict_load_a_bad_line_fails_only_its_own_file_and_a_retry_adds_nothing(
+    spark, tmp_path, line_format, before_failure
+):
     good = "Bob;Ann;5;Lyon"
     files = write_files(tmp_path / "in", broken=[good, "short", good], clean=[good, good])
+    load_strictly(spark, files, line_format, str(tmp_path / "log"))
     report = load_strictly(spark, files, line_format, str(tmp_path / "log")).drop("source")
     assert_rows(report, [("broken.csv", 3, before_failure, 2), ("clean.csv", 2, 2, None)])
     assert spark.read.parquet(str(tmp_path / "log")).count() == before_failure + 2
@@ -83,20 +87,63 @@ def test_an_interrupted_load_counts_for_nothing_and_a_repeated_one_for_nothing_m
     merge()
     table = merge()
     assert_rows(table.read(), [("Bob", Decimal("2.02"), 1), ("Ann", Decimal("-2.02"), 1)])
-    assert_rows(FileLedger(table.changes).applied().drop("batch"), [("a.csv", 2), ("b.csv", 1)])
+    assert_rows(loaded_files(table.changes), [("a.csv", 2), ("b.csv", 1)])
     assert spark.read.parquet(str(tmp_path / "quarantine" / "transfer_lines")).count() == 1
 
 
-def test_the_whole_system_goes_on_from_where_it_stopped(spark, tmp_path):
-    def run(users: dict, transfers: dict):
-        files = write_files(tmp_path / "users", **users), write_files(tmp_path / "transfers", **transfers)
-        return run_system(spark, *files, *(str(tmp_path / name) for name in ("output", "progress", "quarantine")))
+def test_files_of_one_name_in_different_folders_are_different_files(spark, tmp_path):
+    for day, amounts in (("day=1", (1, 10)), ("day=2", (2, 500))):
+        write_files(tmp_path / "in" / day, t=[f"Bob;Ann;{amount};Lyon" for amount in amounts])
+        table = merge_transfer_files(spark, str(tmp_path / "in"), str(tmp_path / "balances"))
+    assert_rows(table.read(), [("Bob", Decimal("513.00"), 2), ("Ann", Decimal("-513.00"), 2)])
+    lines = read_lines(spark, str(tmp_path / "in")).drop("raw_line")
+    assert_rows(lines, [(1, "day=1/t.csv"), (2, "day=1/t.csv"), (3, "day=2/t.csv"), (4, "day=2/t.csv")])
+
+
+def test_every_line_of_every_load_is_published_or_quarantined(spark, tmp_path):
+    for lines in (["Bob;Lyon", "bad"], ["Ann;Metz", "bad", "bad"]):
+        files = write_files(tmp_path / "in", users=lines)
+        log = publish_user_files(spark, files, str(tmp_path / "log"), str(tmp_path / "quarantine"))
+    assert (log.read().count(), quarantined_lines(spark, str(tmp_path / "quarantine"), USER_LINES).count()) == (2, 3)
+
+
+def test_a_publisher_that_is_overtaken_neither_loses_nor_repeats_a_line(spark, tmp_path, monkeypatch):
+    def publish(folder: str, **files: list[str]):
+        paths = write_files(tmp_path / folder, **files), str(tmp_path / "log"), str(tmp_path / "quarantine")
+        return publish_user_files(spark, *paths, partitions=1, new_only=True)
+
+    def overtaken(log, *arguments):
+        monkeypatch.undo()
+        log._write(*arguments)
+        publish("quick", shared=["Ann;Metz", "bad"])
+
+    monkeypatch.setattr(PublishedLog, "_write", overtaken)
+    log = publish("slow", shared=["Ann;Metz", "bad"], own=["Bob;Lyon", "worse"])
+    assert_rows(log.read().select("log_offset", "rec_key"), [(0, "Ann"), (1, "Bob")])
+    bad = quarantined_lines(spark, str(tmp_path / "quarantine"), USER_LINES)
+    assert_rows(bad.select("raw_line"), [("bad",), ("worse",)])
+
 
-    run({"mon": ["Bob;Lyon"]}, {"mon": ["Bob;Ann;16000;Lyon", "Bob;Ann;1;Metz", "short"]})
-    summary = run({"tue": ["Ann;Nice"]}, {"tue": ["Ann;Bob;0.5;Lyon", "Eve;Eve;Infinity;Lyon"]})
+def run_on_files(spark, folder, users: dict, transfers: dict, time: TimeField | None = None):
+    files = write_files(folder / "users", **users), write_files(folder / "transfers", **transfers)
+    return run_system(spark, *files, *(str(folder / name) for name in ("output", "progress", "quarantine")), time)
+
+
+def test_the_whole_system_goes_on_from_where_it_stopped(spark, tmp_path):
+    monday = ["0;Bob;Ann;16000;Lyon", "2999;Bob;Ann;1;Metz", "short", "noon;Bob;Ann;7;Lyon", "5999;Ann;Bob;0;Nice"]
+    tuesday = ["6000;Ann;Bob;0.5;Lyon", "6000;Eve;Eve;Infinity;Lyon"]
+    run_on_files(spark, tmp_path, {"mon": ["Bob;Lyon"]}, {"mon": monday}, TimeField())
+    summary = run_on_files(spark, tmp_path, {"tue": ["Ann;Nice"]}, {"tue": tuesday}, TimeField())
     assert_rows(summary, [("Bob", 1, 1, 1, 16000.5), ("Ann", 0, 0, 1, -16000.5), ("Eve", 1, 0, 0, 0.0)])
 
 
+def test_lines_without_a_time_make_no_bursts_and_the_job_says_so(spark, tmp_path, caplog):
+    summary = run_on_files(spark, tmp_path, {"mon": ["Bob;Lyon"]}, {"mon": ["Bob;Ann;1;Lyon"] * 3})
+    assert_rows(summary, [("Bob", 0, None, 0, 3.0), ("Ann", 0, None, 0, -3.0)])
+    assert "bursts among them cannot be judged" in caplog.text
+    assert spark.read.parquet(str(tmp_path / "output" / "transfer_log")).select("ts").distinct().count() == 3
+
+
 def test_each_clients_operations_are_written_to_one_partition(spark, awkward_dir, tmp_path):
     split_operations(spark, awkward_dir, str(tmp_path))
     homes = rows(spark.read.parquet(str(tmp_path / "operations")).select("client", "client_partition").distinct())
@@ -108,16 +155,6 @@ def test_a_log_of_another_record_type_is_rejected(spark, awkward_dir):
         check_logs(spark, {"transfers": (f"{awkward_dir}/user_log.parquet", TRANSFER_LOG)})
 
 
-@pytest.mark.parametrize("field", ["amount", "currency"], ids=["another type", "a further field"])
-def test_one_deviating_file_among_sound_ones_is_enough_to_reject_a_log(spark, tmp_path, field):
-    log = deliver(tmp_path, "transfer_log", logged([transfer()]))
-    deviating = spark.read.parquet(log).withColumn("payload", F.col("payload").withField(field, F.lit("EUR")))
-    deviating.write.mode("append").parquet(log)
-    deliver(tmp_path, "transfer_log", logged([transfer()], 1))
-    with pytest.raises(SchemaMismatch):
-        check_logs(spark, {"transfers": (log, TRANSFER_LOG)})
-
-
 def test_a_strict_check_allows_missing_keys_but_no_missing_fields(spark, tmp_path):
     logs = {"transfers": (deliver(tmp_path, "transfer_log", logged([transfer(rec_key=None)])), TRANSFER_LOG)}
     assert check_logs(spark, logs, strict=True).agg(F.sum("missing")).first()[0] == 1

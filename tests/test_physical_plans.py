@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from girowatch.operators.balances import running_balances
-from girowatch.operators.frames import decode_frames
+from girowatch.operators.frames import decode_frames, encode_frames
 from girowatch.operators.joins import lookup
 from girowatch.operators.patterns import pass_throughs
 from girowatch.plans.bank import Bank
@@ -71,10 +71,15 @@ def test_a_lookup_in_a_table_too_big_to_broadcast_splits_its_hot_key_in_batches_
     with settings(spark, AS_IF_LARGE), StreamRun(spark, str(tmp_path / "progress")) as run:
         plans = [plan_of_hot_lookup(spark.read.parquet(str(tmp_path / "numbers")))]
         stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "numbers"))
-        run.each_batch("lookup", stream, lambda batch, _: plans.append(plan_of_hot_lookup(batch)))
+        run.start("lookup", stream, lambda batch, _: plans.append(plan_of_hot_lookup(batch)), outputs=[])
     assert ["skew=true" in plan for plan in plans] == [True, True]
 
 
+def test_a_lookup_matches_keys_of_different_types(spark):
+    narrow, wide = spark.range(5).selectExpr("int(id) AS key"), spark.range(5).toDF("key")
+    assert lookup(narrow, wide, ["key"]).count() == 5
+
+
 @pytest.mark.parametrize("operator", [running_balances, pass_throughs])
 def test_the_search_among_thousands_of_cuts_is_short_enough_to_be_compiled(spark, split_keys, operator):
     transfers = spark.range(40_000).selectExpr(
@@ -93,3 +98,9 @@ def test_the_search_among_thousands_of_cuts_is_short_enough_to_be_compiled(spark
 
 def test_the_frame_decoder_is_short_enough_to_be_compiled(spark, awkward_dir):
     assert longest_method(decode_frames(Bank(spark, awkward_dir).table("transfer_frames"))) < LONGEST_COMPILED_METHOD
+
+
+def test_the_frame_encoder_is_compiled_as_a_whole(spark, awkward_dir):
+    encoded = encode_frames(Bank(spark, awkward_dir).table("transfer_log"))
+    assert longest_method(encoded) < LONGEST_COMPILED_METHOD
+    assert all("*(1)" in step for step in plan_of(encoded).splitlines() if "Scan" not in step)

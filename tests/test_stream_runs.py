@@ -38,7 +38,7 @@ class Feed:
             return job(run, self.log, self.out, **options)
 
     def folders(self) -> list[str]:
-        return sorted(folder.name for folder in self.folder.glob("out/*=*"))
+        return sorted(folder.name for folder in self.folder.glob("out/batch=*/*=*"))
 
 
 @pytest.fixture
@@ -90,11 +90,47 @@ def test_a_standing_run_meets_the_users_as_they_are_when_a_transfer_arrives(spar
     assert_rows(alerts.read().select("log_offset", "user_city"), [(0, "Lyon"), (2, "Metz")])
 
 
-def test_a_watermark_ignores_only_the_records_behind_it(feed):
-    hour = timedelta(hours=1)
-    feed.run(watch_bursts, transfer(second=0), transfer(second=DAY), forget_after=hour)
-    alerts = feed.run(watch_bursts, transfer(second=1), transfer(second=2), transfer(second=DAY + 1), forget_after=hour)
-    assert_rows(alerts.read().select("window_start", "operations"), [(at(DAY), 2)])
+def test_a_record_that_is_weeks_late_still_makes_a_burst_and_no_state_is_held(feed, tmp_path):
+    feed.run(watch_bursts, transfer(second=0), transfer(second=40 * DAY))
+    alerts = feed.run(watch_bursts, transfer(second=1), transfer(second=2), transfer(second=41 * DAY))
+    assert_rows(alerts.read().select("window_start", "operations"), [(at(0), 3)])
+    assert not list(tmp_path.glob("progress/queries/*/state"))
+
+
+def test_two_jobs_share_a_quarantine_and_each_runs_one_query(spark, feed, tmp_path):
+    feed.send(transfer(amount=16000.0), transfer(debtor=None))
+    for name in ("one", "other"):
+        with StreamRun(spark, str(tmp_path / name), str(tmp_path / "quarantine")) as run:
+            watch_big_amounts(run, feed.log, str(tmp_path / f"{name}_alerts"))
+        assert list(run.queries) == ["big_amounts"]
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine" / "transfer_log")).select("log_offset"), [(1,), (1,)])
+
+
+def test_a_backlog_is_taken_in_bounded_batches(feed, monkeypatch):
+    monkeypatch.setattr("girowatch.sources.logs.BATCH_BYTES_PER_TASK", 1)
+    feed.send(transfer(amount=16000.0))
+    assert feed.run(watch_big_amounts, transfer(amount=17000.0)).batches() == [0, 1]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, None])
+def test_closing_windows_follow_a_log_whose_files_interleave_their_offsets(spark, tmp_path, files_per_batch):
+    seconds = [0, 1, 30, DAY + 3, 2, 31, DAY + 4, 3 * DAY, DAY + 5, 3 * DAY, 32, 3 * DAY + 1]
+    for task in reversed(range(4)):
+        log = deliver(tmp_path, "transfer_log", logged([transfer(second=second) for second in seconds])[task::4][:2])
+    deliver(tmp_path, "transfer_log", logged([transfer(second=second) for second in seconds])[8:])
+    with StreamRun(spark, str(tmp_path / "progress"), files_per_batch=files_per_batch) as run:
+        windows = watch_closing_windows(run, log, str(tmp_path / "alerts"), str(tmp_path / "lateness"))
+    assert_rows(windows.alerts.read().drop("rec_key"), [(at(0), 2), (at(30), 2), (at(DAY + 3), 2), (at(3 * DAY), 3)])
+    assert windows.dropped() == 3
+
+
+def test_the_counts_of_closed_windows_are_freed_and_dropped_records_are_not_stored(spark, feed, tmp_path):
+    for seconds in ([0, 1], [5 * DAY], [2, 5 * DAY + 1]):
+        feed.send(*(transfer(second=second) for second in seconds))
+    with StreamRun(spark, str(tmp_path / "progress"), files_per_batch=1) as run:
+        windows = watch_closing_windows(run, feed.log, feed.out, str(tmp_path / "lateness"), partitions=1)
+    assert_rows(windows.alerts.read().drop("rec_key"), [(at(0), 2), (at(5 * DAY), 2)])
+    assert_rows(spark.read.parquet(run.memory("closing_windows")).select("ts"), [(at(5 * DAY),)] * 2)
 
 
 def test_closing_windows_count_what_they_drop_and_refuse_a_log_out_of_order(feed, tmp_path):

@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from girowatch.errors import BatchTaken
 from girowatch.sources import tables
 from girowatch.sources.folders import Folder
+from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import scratch_scope, store
-from girowatch.sources.tables import AppendTable, History, KeyedTable
+from girowatch.sources.tables import AppendTable, History, KeyedTable, Label
 from tests.support import assert_rows, at
 
 PAIR = "key string, value int"
@@ -52,13 +54,27 @@ def test_replacing_a_part_writes_only_what_differs(spark, tmp_path):
     assert table.changes.read([1]).count() == 3
 
 
-def test_recent_history_is_read_without_opening_older_batches(spark, tmp_path):
-    for batch_id, seconds in enumerate([(0, 10), (5, 20), (), (1, 2)]):
-        batch = spark.createDataFrame([(at(second),) for second in seconds], "ts timestamp")
+def test_history_is_read_by_hour_without_opening_other_batches(spark, tmp_path):
+    for batch_id, hours in enumerate([(0, 10), (5, 20), (), (1, 30)]):
+        batch = spark.createDataFrame([(at(3600 * hour),) for hour in hours], "ts timestamp")
         History(spark, str(tmp_path), "ts timestamp").append(batch_id, batch)
-    recent = History(spark, str(tmp_path), "ts timestamp").since(int(at(20).timestamp()) * 10**6)
-    assert_rows(recent, [(at(20),)])
-    assert {Path(file).parent.name for file in recent.inputFiles()} == {"batch=1"}
+    hour = int(at(3600 * 20).timestamp()) // 3600
+    found = History(spark, str(tmp_path), "ts timestamp").during(Hours([[hour, hour]]))
+    assert_rows(found, [(at(3600 * 20),)])
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"batch=1"}
+
+
+def test_a_filter_on_very_many_hours_gives_up_only_the_shortest_gaps(spark):
+    hours = Hours([hour, hour] for hour in [*range(0, 100, 2), 500])
+    rows = spark.range(600).withColumn("ts", F.timestamp_seconds(F.col("id") * 3600)).where(hours.touch("ts", "ts"))
+    assert {first for first, _ in hours.ranges} <= {row.id for row in rows.collect()} < {*range(99), 500}
+
+
+def test_of_two_writers_the_second_is_told_that_the_batch_is_taken(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIR)
+    table.append(0, pairs(spark, a=1), Label("first"))
+    with pytest.raises(BatchTaken):
+        table.append(0, pairs(spark, a=2), Label("second"))
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
