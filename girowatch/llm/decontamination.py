@@ -162,7 +162,8 @@ def _shared_spans(marks: DataFrame, item_marks: DataFrame) -> DataFrame:
     theirs = item_marks.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     back, forth, place = agreeing("before"), agreeing("onward"), F.col("place")
     hits = lookup(marks, theirs, ["fingerprint", "width"]).where(back + forth >= F.col("width"))
-    return hits.select("row", "item_id", F.struct((place - back).alias("start"), (place + forth).alias("end")).alias("span"))
+    span = F.struct((place - back).alias("start"), (place + forth).alias("end"))
+    return hits.select("row", "item_id", span.alias("span"))
 
 
 def _words_covered(spans: Column) -> Column:

@@ -242,7 +242,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(2, power).cast("int")
         return F.transform(totals, lambda total, index: combine(total, F.zeroifnull(F.get(totals, index - reach))))
 
-    return _let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, one_pass))
+    def all_passes(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, one_pass)
+
+    return _let(values, all_passes)
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -51,7 +51,9 @@ class QualityModel:
         return quality(text.cast("string"))
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = None, sample_rows: int = 20_000) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None, sample_rows: int = 20_000
+) -> QualityModel:
     """Learn what sets the documents with a ``doc_id`` in ``trusted`` apart from the corpus as a whole.
 
     The fit uses at most ``sample_rows`` trusted and as many unlabelled documents, picked by a hash of their ids.

@@ -94,7 +94,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -115,7 +116,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal row counts that keep equal texts together. Null counts as empty."""
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    measures = {"size": F.length(data).cast("long") + 1, "text_crc32": F.crc32(data), "digest": F.unhex(F.sha2(data, 256))}
+    measures = {
+        "size": F.length(data).cast("long") + 1,
+        "text_crc32": F.crc32(data),
+        "digest": F.unhex(F.sha2(data, 256)),
+    }
     docs = keep(read_table(spark, data_dir, "documents").withColumns(measures).select("doc_id", *measures)).rows
     placed = assign_shards(docs.drop("digest"), equal_value_links(docs, F.col("digest")))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")

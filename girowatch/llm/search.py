@@ -62,7 +62,8 @@ def top_inner_products(
     )
     keys = ["query_block", "vector_block"]
     tiles = tiles.repartition(shuffle_partitions(vectors.sparkSession), *keys)
-    found = map_groups(tiles, keys, lambda tile: _search_tile(tile, k, width), f"query_id long, vec_id long, score {number}")
+    schema = f"query_id long, vec_id long, score {number}"
+    found = map_groups(tiles, keys, lambda tile: _search_tile(tile, k, width), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -70,7 +71,8 @@ def top_inner_products(
 def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Turn each component x of ``embedding`` into the long ``floor(scale * x)``, or into null if it is not finite."""
     doubles = F.col("embedding").cast("array<double>")
-    return vectors.withColumn("embedding", F.transform(doubles, lambda x: F.when(F.abs(x) < np.inf, F.floor(scale * x))))
+    longs = F.transform(doubles, lambda x: F.when(F.abs(x) < np.inf, F.floor(scale * x)))
+    return vectors.withColumn("embedding", longs)
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:

@@ -136,7 +136,7 @@ def _without_rivals(wishes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _within(movers: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
-    """For each pair of shards, the movers up to the quota: by gain, and then small groups first, which it makes whole."""
+    """For each pair of shards, the movers up to the quota: by gain, and then those of small groups first."""
     entries = ", ".join(f"({origin}, {target}, {quota}L)" for (origin, target), quota in quotas.items())
     limits = movers.sparkSession.sql(f"SELECT * FROM VALUES {entries} AS limits(shard, target, quota)")
     ranked = _numbered(movers.withColumn("loss", -F.col("gain")), ["shard", "target"], ["loss", "crowd"])

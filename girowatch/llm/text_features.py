@@ -11,10 +11,8 @@ from girowatch.llm.words import RunHashes, Words
 # Bytes fall into these classes, into one for all other ASCII, which is mostly symbols, and into one for non-ASCII.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"-()", "!?")
 _SYMBOL, _NON_ASCII = len(_CLASSES), len(_CLASSES) + 1
-_CLASS_OF_BYTE = bytes(
-    next((index for index, members in enumerate(_CLASSES) if chr(byte) in members), _SYMBOL if byte < 128 else _NON_ASCII)
-    for byte in range(256)
-)
+_LISTED = {ord(character): index for index, members in enumerate(_CLASSES) for character in members}
+_CLASS_OF_BYTE = bytes(_LISTED.get(byte, _SYMBOL if byte < 128 else _NON_ASCII) for byte in range(256))
 
 _SHORT_WORD_BYTES = 3
 _PHRASE_WORDS = 3

@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 
 NON_BLANK = r"[^\x20\x09-\x0D]+"
+LETTERS_AND_DIGITS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _LOWER_CASE = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

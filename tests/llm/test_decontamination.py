@@ -5,21 +5,19 @@ import pytest
 
 from girowatch.llm.decontamination import drop_contaminated, find_contamination, winnow
 from girowatch.llm.words import Words
-from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_of, words_of
+from tests.llm.corpus import LETTERS_AND_DIGITS, ODD_TEXTS, documents, prose, runs_of, words_of
 from tests.support import assert_rows, bag, rows
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 def brute_force(records, items) -> list[tuple]:
     owners = {}
     for item_id, text in items:
-        words = words_of(text, WORD)
+        words = words_of(text, LETTERS_AND_DIGITS)
         for window in runs_of(words, min(13, len(words))) if words else []:
             owners.setdefault(window, set()).add(item_id)
     result = []
     for doc_id, text in records:
-        words, hit, found = words_of(text, WORD), set(), set()
+        words, hit, found = words_of(text, LETTERS_AND_DIGITS), set(), set()
         for width in {len(window) for window in owners}:
             for start, run in enumerate(runs_of(words, width)):
                 if run in owners:

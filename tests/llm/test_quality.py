@@ -29,7 +29,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def trusted(spark):
-    return documents(spark, [*((doc_id, "") for doc_id in range(1500) if is_good(doc_id)), (0, ""), (None, ""), (-1, "")])
+    return documents(spark, [(doc_id, "") for doc_id in [*filter(is_good, range(1500)), 0, None, -1]])
 
 
 @pytest.fixture(scope="module")

@@ -47,7 +47,8 @@ def test_factors_are_exactly_the_longest_shared_runs(earlier, words):
 def test_removal_equals_brute_force(spark, without_broadcasts, block_words):
     chance = random.Random(8)
     passage, long = prose(chance, 200), prose(chance, 20_000)
-    made = [long, edited(chance, long, 200), ["la"] * 49, ["la"] * 60, ["la"] * 3000, ["a", "b"] * 200, ["A", "b"] * 200]
+    made = [long, edited(chance, long, 200), ["la"] * 49, ["la"] * 60, ["la"] * 3000]
+    made += [["a", "b"] * 200, ["A", "b"] * 200]
     for _ in range(120):
         start = chance.randrange(150)
         quote = passage[start : start + chance.choice([49, 50, 51, 80])]

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from girowatch.llm.arrays import even_slices, sliding_min
 from girowatch.llm.words import ALPHANUMERIC, RunHashes, Words
-from tests.llm.corpus import runs_of, words_of
+from tests.llm.corpus import LETTERS_AND_DIGITS, runs_of, words_of
 
 TEXTS = st.lists(st.none() | st.text(" \t\n\x00\x1c.aAbé\U0001f600", max_size=40), min_size=1, max_size=6)
 
@@ -21,7 +21,7 @@ def test_words_are_those_of_the_regular_expressions(texts):
     column = pa.array(["cut off", *texts], pa.string())[1:]
     assert spelled(Words(column)) == [words_of(text) for text in texts]
     assert spelled(Words(column, fold_case=False)) == [words_of(text, fold_case=False) for text in texts]
-    assert spelled(Words(column, ALPHANUMERIC)) == [words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") for text in texts]
+    assert spelled(Words(column, ALPHANUMERIC)) == [words_of(text, LETTERS_AND_DIGITS) for text in texts]
 
 
 @settings(deadline=None)
