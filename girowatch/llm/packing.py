@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from girowatch.llm.arrays import text_chunks
 from girowatch.llm.frames import Columns, keep, map_batches, map_groups, texts_of
-from girowatch.llm.tokens import ENCODING_CHUNK_BYTES, Encoder, share_tokenizer
+from girowatch.llm.tokens import ENCODING_CHUNK_BYTES, share_tokenizer, worker_encoder
 
 ID_BYTES = 4
 
@@ -61,11 +61,11 @@ def pack_documents(
     """
     if sequence_length < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("sequence_length and open_windows must be positive, and max_padding at least 0")
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     separator = separator_id.to_bytes(ID_BYTES, "little")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(definition.value)
+        encoder = worker_encoder(tokenizer)
         packer = Packer(sequence_length, open_windows, max_padding, TaskContext.get().partitionId() << _SERIAL_BITS)
         for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from girowatch.llm.arrays import text_chunks
 from girowatch.llm.frames import Columns, keep, map_batches
-from girowatch.llm.tokens import ENCODING_CHUNK_BYTES, Encoder, share_tokenizer
+from girowatch.llm.tokens import ENCODING_CHUNK_BYTES, share_tokenizer, worker_encoder
 
 # Suffix sums run inside bands of 2**12 lengths, and then over the totals of the bands, of which there are few.
 _BAND_BITS = 12
@@ -31,10 +31,10 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     Null and empty texts have length 0, and long ones are counted whole. Every row counts, repeated or not. Only
     ``text`` is read, and no documents give no rows.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(definition.value)
+        encoder = worker_encoder(tokenizer)
         for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
             lengths, documents = np.unique(np.diff(encoder.encode(chunk["text"])[1]), return_counts=True)
             yield {"n_tokens": lengths, "documents": documents}

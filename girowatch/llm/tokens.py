@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -15,10 +16,13 @@ from girowatch.llm.arrays import bounds_of, joined_bytes, list_column
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Each distinct word of a chunk is encoded once, so larger chunks take less time and more memory.
+# Each distinct word of a chunk is looked up once, so larger chunks take less time and more memory.
 ENCODING_CHUNK_BYTES = 8 << 20
 
+# An encoder remembers the ids of the most recently used words, up to this many bytes of them.
+_REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
+_IDS = pa.list_(pa.uint32())
 
 # Bytes that can begin a character of white space in UTF-8: ASCII blanks and controls, and four lead bytes.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -29,7 +33,14 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+
+
+def worker_encoder(shared: Broadcast) -> "Encoder":
+    """The encoder of a shared tokenizer. It is kept with the worker's copy, so later tasks profit from its memory."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
 class Encoder:
@@ -41,6 +52,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = _token_bytes(self._tokenizer) if _is_word_local(self._tokenizer) else None
+        self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their bounds. A null text is empty."""
@@ -49,9 +61,20 @@ class Encoder:
             return _joined_ids(encoded), bounds_of([len(ids) for ids in encoded])
         words, word_bounds = _cut_before_spaces(texts)
         coded = words.dictionary_encode()
-        ids_by_word = self._encode_each(coded.dictionary).take(coded.indices)
+        ids_by_word = self._look_up(coded.dictionary).take(coded.indices)
         return ids_by_word.values.to_numpy(), ids_by_word.offsets.to_numpy()[word_bounds].astype(np.int64)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only those that are not remembered go through the tokenizer."""
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        is_asked = places >= 0
+        fresh = np.delete(np.arange(len(words)), places[is_asked])
+        ids = pa.concat_arrays([self._known["ids"].filter(is_asked), self._encode_each(words.take(fresh))])
+        ids = ids.take(np.argsort(np.append(places[is_asked], fresh)))
+        known = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._known.filter(~is_asked)])
+        self._known = known[: np.searchsorted(joined_bytes(known["word"])[1], _REMEMBERED_BYTES, "right") - 1]
+        return ids
+
     def _encode_each(self, words: pa.Array) -> pa.Array:
         calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
         ids = _joined_ids(self._ids(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)

@@ -8,7 +8,7 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def tokenizer(spark) -> Tokenizer:
-    return Tokenizer.from_str(share_tokenizer(spark).value)
+    return Tokenizer.from_str(share_tokenizer(spark).value["definition"])
 
 
 @pytest.fixture

@@ -39,6 +39,13 @@ def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizer, encoder
     assert encoded(encoder, texts) == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_forgotten_words_are_encoded_again(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("girowatch.llm.tokens._REMEMBERED_BYTES", 200)
+    chance = random.Random(0)
+    for text in (" ".join(prose(chance, 40)) for _ in range(30)):
+        assert encoded(encoder, [text]) == [tokenizer.encode(text).ids]
+
+
 def test_a_tokenizer_that_changes_the_text_gets_whole_texts(tokenizer):
     stripping = Tokenizer.from_str(tokenizer.to_str())
     stripping.normalizer = normalizers.Strip()
