@@ -9,6 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# For writes whose success shows otherwise, so that they need no ``_SUCCESS`` file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Spark writes the URI of one file with one slash or with three after the scheme.
 _SCHEME = r"^[^:/]+:/+"
 

@@ -9,11 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from girowatch.sources.folders import OwnFolder
+from girowatch.sources.folders import WITHOUT_MARKER, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,8 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="girowatch-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="girowatch-")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,7 +77,7 @@ def store(rows: DataFrame, replacing: Stored | None = None, **figures: Column) -
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**WITHOUT_MARKER).parquet(folder.path)
     if replacing is not None:
         replacing.discard()
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), observation.get if figures else {}, folder)

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from girowatch.errors import BatchTaken
 from girowatch.session import shuffle_partitions
-from girowatch.sources.folders import Folder, OwnFolder
+from girowatch.sources.folders import WITHOUT_MARKER, Folder, OwnFolder
 from girowatch.sources.hours import Hours
 
 BATCH = StructField("batch", LongType())
@@ -113,7 +113,7 @@ class AppendTable:
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *measures)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.options(**WITHOUT_MARKER).partitionBy(*self.partition_by).parquet(folder)
         for name, table in label.attached.items():
             table.write.parquet(f"{folder}/{_ATTACHED}/{name}")
         if label.writer or label.notes or label.attached:

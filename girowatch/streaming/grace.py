@@ -58,7 +58,8 @@ def watch_closing_windows(
     """Alert on too many operations, leaving out and counting transfers that arrive after their window's grace.
 
     Dropped transfers are not stored, and closed windows are never read again. The run frees its counts of them once
-    they have closed in all the log's ``partitions``. A record that turns up below an offset already taken is an error.
+    they have closed in all partitions, of which it awaits at least ``partitions``. It is an error if yet another turns
+    up after that, or a record below an offset that was already taken.
     """
     table = KeyedTable(
         run.spark, alerts, "rec_key string, window_start timestamp, operations bigint", keys=["window_start", "rec_key"]
@@ -74,11 +75,13 @@ def watch_closing_windows(
         judged = materialize(timed.select(*ENVELOPE.names, "is_timed", is_too_late(window, grace).alias("too_late")))
         after = materialize(_advance(before, judged, keyed(delivered)))
         readings = after.select("log_partition", "ahead", F.unix_micros("stream_time").alias("time")).collect()
-        _require_order(readings, partitions)
+        _require_order(readings)
+        if not set(range(batch_id)) <= set(counts.batches()) and len(readings) > before.count():
+            raise OutOfOrder(f"a further partition turned up after windows were freed; await {len(readings)} of them")
         counts.append(batch_id, count_windows(judged.where(~F.col("too_late")), window))
         raise_bursts(counts, table, batch_id, window, minimum)
         clocks.append(batch_id, after)
-        if len(readings) == partitions:
+        if len(readings) >= partitions:
             _free_closed(counts, batch_id, min(reading.time for reading in readings) - micros(grace + window))
 
     run.each_batch(_JOB, [log], admit, [table, clocks])
@@ -96,9 +99,7 @@ def _next_in_order(delivered: DataFrame, waiting: DataFrame | None, clocks: Data
     return delivered.where(~is_below(ends(clocks)))
 
 
-def _require_order(readings: Sequence[Row], partitions: int) -> None:
-    if len(readings) > partitions:
-        raise ValueError(f"the log has more than the {partitions} partitions that the job was told of")
+def _require_order(readings: Sequence[Row]) -> None:
     for reading in readings:
         if reading.ahead < 0:
             raise OutOfOrder(f"partition {reading.log_partition} got records below an offset that was already taken")

@@ -81,6 +81,7 @@ class StreamRun:
         self.schema_report = schema_report
         self.queries: dict[str, StreamingQuery] = {}
         self.tables: dict[str, KeyedTable] = {}
+        self._sound_files: set[str] = set()
 
     def __enter__(self) -> "StreamRun":
         return self
@@ -244,11 +245,12 @@ class StreamRun:
 
     def _sound(self, log: Input, files: Sequence[str]) -> list[str]:
         """The files that have the log's schema. Without a report, any other fails the run."""
-        differing = mismatches(self.spark, files, log.schema)
+        unjudged = [file for file in files if file not in self._sound_files]
+        differing = mismatches(self.spark, unjudged, log.schema)
         if differing and not self.schema_report:
             raise differing[0].as_error()
-        rejected = {mismatch.file for mismatch in differing}
-        return [file for file in files if file not in rejected]
+        self._sound_files |= set(unjudged) - {mismatch.file for mismatch in differing}
+        return [file for file in files if file in self._sound_files]
 
     def _admit(
         self, name: str, batch_id: int, log: Input, source: int, avoidable: Collection[str] | None = None

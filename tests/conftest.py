@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs spend their time compiling, not computing.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Clocks change in this zone while the test data runs, so any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
