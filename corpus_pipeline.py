@@ -42,11 +42,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    masked = mask_personal_data(docs)
+    """Mask personal data, and move ``n_chars`` by as much as the text. Every row stays, and nulls stay null."""
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+        return mask_personal_data(docs)
+    length = F.zeroifnull(F.length("text"))
+    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
