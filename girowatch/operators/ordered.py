@@ -27,7 +27,8 @@ _BYTES_PER_ROW = 16
 
 SAMPLES_PER_TASK = 128
 SLICES_PER_TASK = 16
-# Bounds the sample and both broadcasts, whatever the size of the input.
+# Bounds the sample that is sorted and both broadcasts. The pilot sample, which stays on the executors, is a fixed
+# share of the input: ``SAMPLES_PER_TASK`` in ``MIN_SPLIT_ROWS``.
 MAX_CUTS = 160_000
 
 # Two numbers name a row's slice: that of its key, null unless the key is split, and its place in the key.

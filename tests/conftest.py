@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_bank import awkward_tables
-from tests.support import SPLIT_SMALL_KEYS, settings, write_bank
+from tests.support import SPLIT_SMALL_KEYS, settings, supplied_dir, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -29,12 +26,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def supplied_dir(name: str) -> str:
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return supplied_dir("sf0.01")
