@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.llm.arrays import binary_column, bounds_of, list_column, run_starts, sliding_min, spread, sums
-from girowatch.llm.frames import Columns, beside_texts, keep, map_batches, map_texts, text_key, texts_of
 from girowatch.llm.factoring import Reference
+from girowatch.llm.frames import Columns, keep, map_batches, map_texts, text_key, texts_of
 from girowatch.llm.words import RunHashes, Words
 from girowatch.operators.joins import lookup
 
@@ -89,9 +89,9 @@ def _mark_copies(passages: DataFrame) -> DataFrame:
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame, how: str, *fields: str) -> DataFrame:
-    """Join each text to the list of its ``spans``."""
+    """Join each text to the list of its ``spans``. These grow with the corpus, so no broadcast is asked for."""
     listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end", *fields)).alias("spans"))
-    return texts.join(beside_texts(keep(listed, size=F.sum(F.size("spans")))), _DOCUMENT, how)
+    return texts.join(keep(listed).rows, _DOCUMENT, how)
 
 
 def _passages(chunk: pa.RecordBatch, window: int) -> Columns:
