@@ -23,6 +23,7 @@ from girowatch.sources.hours import Hours
 
 BATCH = StructField("batch", LongType())
 MERGE_EVERY = 8
+READABLE_VERSIONS = 100
 
 # The start and the end of rows that happen at one instant.
 AT_TS = ("ts", "ts")
@@ -149,6 +150,13 @@ class AppendTable:
         (self._own[batch_id] if part else self._own.pop(batch_id)).remove(part)
         return True
 
+    def empty(self, batch_id: int) -> None:
+        """Like ``free``, but keep the batch's number and notes."""
+        folder = self._own.pop(batch_id, None)
+        for name in folder.names() if folder else []:
+            if not name.startswith("_"):
+                folder.remove(name)
+
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all; if ``numbered``, with their ``batch``."""
         batches = self.batches() if batches is None else batches
@@ -200,6 +208,7 @@ class KeyedTable:
     A batch writes only the rows that it changes, and readers take each key's newest row. Every
     ``MERGE_EVERY`` batches are merged into one part, and as many parts into a larger one, so both the parts
     that a reader opens and the times that a row is rewritten grow only with the logarithm of the table's age.
+    The last ``READABLE_VERSIONS`` can be read; a writer empties those of its own parts that only older ones need.
 
     A table is either ``dated_by`` a start and an end among its keys and can be read by time, or ``is_bucketed`` by a
     hash of its keys for lookups, or neither.
@@ -228,7 +237,7 @@ class KeyedTable:
         )
 
     def versions(self, up_to: int | None = None) -> list[int]:
-        """The batches applied so far; ``read`` can show the table as it stood after each."""
+        """The batches applied so far; ``read`` can show the table as it stood after each of the recent ones."""
         return [batch for batch in self.changes.batches() if up_to is None or batch <= up_to]
 
     def next_batch(self) -> int:
@@ -248,6 +257,10 @@ class KeyedTable:
         span = _merge_span(len(versions))
         if span > 1:
             self.merges.append(batch_id, self._newest(versions, skipping=len(versions) - span))
+            oldest = versions[: max(len(versions) - READABLE_VERSIONS + 1, 0)]
+            for table, needed in zip((self.merges, self.changes), self._parts(oldest, skipping=0)):
+                for batch in set(oldest) - set(needed):
+                    table.empty(batch)
 
     def add(self, batch_id: int, amounts: DataFrame, label: Label = Label(), during: Hours | None = None) -> None:
         """Add one row of amounts per key, all dated ``during`` some hours if given. A new key starts from zero."""
@@ -272,7 +285,10 @@ class KeyedTable:
 
         ``during`` limits a dated table to some hours. ``only`` picks rows by their keys before parts are merged.
         """
-        return self._newest(self.versions(version), 0, during, only).where(~F.col(_DELETED)).select(*self.columns)
+        versions = self.versions(version)
+        if version is not None and len(self.versions()) - len(versions) >= READABLE_VERSIONS:
+            raise ValueError(f"only the last {READABLE_VERSIONS} versions of {self.path} can be read")
+        return self._newest(versions, 0, during, only).where(~F.col(_DELETED)).select(*self.columns)
 
     def get(self, *key: Column) -> DataFrame:
         """The row of one key, given as literals. Of a bucketed table, only that key's bucket is opened."""
@@ -285,10 +301,8 @@ class KeyedTable:
         """As many as the first batch had shuffle partitions, so that each task of an aggregation writes one file."""
         return self.changes.last_notes().get("buckets") or shuffle_partitions(self.changes.spark)
 
-    def _newest(
-        self, versions: list[int], skipping: int, during: Hours | None = None, only: Step | None = None
-    ) -> DataFrame:
-        """Each key's last row or deletion in the table's first ``versions``, leaving out the oldest few."""
+    def _parts(self, versions: list[int], skipping: int) -> tuple[list[int], list[int]]:
+        """The merges and the single batches that hold the table's first ``versions``, but for the oldest few."""
         available = set(self.merges.batches())
         merged, single, remaining = [], [], len(versions)
         while remaining > skipping:
@@ -299,6 +313,13 @@ class KeyedTable:
             else:
                 single.append(batch)
                 remaining -= 1
+        return merged, single
+
+    def _newest(
+        self, versions: list[int], skipping: int, during: Hours | None = None, only: Step | None = None
+    ) -> DataFrame:
+        """Each key's last row or deletion in those parts."""
+        merged, single = self._parts(versions, skipping)
 
         def parts(table: AppendTable, batches: list[int]) -> DataFrame:
             return table.read(batches, numbered=True) if during is None else table.read_during(batches, during)

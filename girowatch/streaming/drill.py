@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from girowatch.schemas import TRANSFER_LOG
 from girowatch.sources.logs import read_log
 from girowatch.sources.scratch import scratch_folder, scratch_scope
-from girowatch.sources.tables import KeyedTable
+from girowatch.sources.tables import READABLE_VERSIONS, KeyedTable
 from girowatch.streaming.balances import keep_balances
 from girowatch.streaming.run import StreamRun
 
@@ -24,7 +24,7 @@ def rehearse_recovery(
 ) -> KeyedTable:
     """Replay a log through the balance job in batches, crash it in the middle one, and let a restart finish.
 
-    Fails if any version of the resulting view does not sum to zero.
+    Fails if any readable version of the resulting view does not sum to zero.
     """
     with scratch_scope():
         source, file_count = _in_enough_files(spark, transfer_log, batches)
@@ -65,7 +65,8 @@ def _file_count(log: DataFrame) -> int:
 
 
 def _require_balanced(view: KeyedTable) -> None:
-    versions = (view.read(version).select(F.lit(version).alias("version"), "amount") for version in view.versions())
+    readable = view.versions()[-READABLE_VERSIONS:]
+    versions = (view.read(version).select(F.lit(version).alias("version"), "amount") for version in readable)
     sums = reduce(DataFrame.unionByName, versions).groupBy("version").agg(F.sum("amount").alias("imbalance"))
     broken = sums.where(F.col("imbalance") != 0).first()
     if broken is not None:

@@ -46,6 +46,20 @@ def test_every_version_of_a_keyed_table_can_be_read_across_merges(spark, tmp_pat
         assert_rows(table.read(version), [(key, value) for key, value in state.items() if value is not None])
 
 
+def test_parts_that_no_readable_version_needs_are_emptied_by_their_own_writer_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+    monkeypatch.setattr(tables, "READABLE_VERSIONS", 2)
+    KeyedTable(spark, str(tmp_path), PAIR, keys=["key"]).upsert(0, pairs(spark, first=0))
+    table = KeyedTable(spark, str(tmp_path), PAIR, keys=["key"])
+    for batch_id in range(1, 6):
+        table.upsert(batch_id, pairs(spark, a=batch_id))
+    filled = {str(file.parent.relative_to(tmp_path)).replace("/batch=", " ") for file in tmp_path.rglob("*.parquet")}
+    assert filled == {"changes 0", "merges 3", "changes 4", "changes 5", "merges 5"}
+    assert_rows(table.read(4), [("first", 0), ("a", 4)])
+    with pytest.raises(ValueError, match="only the last 2 versions"):
+        table.read(3)
+
+
 def test_replacing_a_part_writes_only_what_differs(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, keys=["key"])
     table.upsert(0, pairs(spark, same=1, changed=1, gone=1, outside=1))
