@@ -55,6 +55,12 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int = 16) -> DataFr
     )
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write a new folder with one subfolder per shard, whose files, made by many tasks, hold its slots in order."""
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def equal_value_links(docs: DataFrame, value: Column) -> DataFrame:
     """Link each document to the first with the same ``value``: one link per copy, not one per pair."""
     members = docs.select(F.col("doc_id").alias("src"), value.alias("value"))

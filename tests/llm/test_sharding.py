@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from girowatch.llm.sharding import assign_shards, equal_value_links, move_quotas
+from girowatch.llm.sharding import assign_shards, equal_value_links, move_quotas, write_shards
 from tests.llm.corpus import documents
 from tests.support import rows
 
@@ -47,6 +48,11 @@ def test_odd_rows_are_all_placed(spark):
     assert Counter(row[:2] for row in placement(docs, equal_value_links(docs, F.col("text")), 16)) == Counter(records)
 
 
+def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path):
+    write_shards(spark.range(20).selectExpr("id % 2 AS shard", "9 - id div 2 AS slot"), str(tmp_path / "shards"))
+    assert rows(pq.read_table(tmp_path / "shards" / "shard=1", columns=["slot"])) == [(slot,) for slot in range(10)]
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert placement(docs, equal_value_links(docs, F.col("text")), 16) == []
