@@ -70,7 +70,7 @@ def keep_balances(
 
     def announce(batch_id: int) -> None:
         if log:
-            inputs = run.admitted_files(BALANCE_STORE, batch_id, transfers) + ([] if batch_id else booked)
+            inputs = run.gate(BALANCE_STORE, transfers).admitted(batch_id) + ([] if batch_id else booked)
             writer = f"{run.progress_of(BALANCE_STORE).job_id()}-{batch_id}"
             _publish(table.changes.read([batch_id]), log, writer, inputs)
             if compact_every and len(log.live_batches()) > compact_every:

@@ -67,10 +67,11 @@ def watch_closing_windows(
     clocks = AppendTable(run.spark, lateness_report, _CLOCKS)
     counts = History(run.spark, run.memory(_JOB), WINDOW_COUNTS)
     log = timed_transfers_in(transfer_log)
+    gate = run.gate(_JOB, log)
 
     def admit(batch_id: int, delivered: DataFrame) -> None:
         before = clocks.read_last(before=batch_id)
-        taken = _next_in_order(keyed(delivered), run.look_ahead(_JOB, batch_id, log), before)
+        taken = _next_in_order(keyed(delivered), gate.look_ahead(batch_id), before)
         timed = _continue_stream_time(taken.select(*ENVELOPE.names, "is_timed"), before)
         judged = materialize(timed.select(*ENVELOPE.names, "is_timed", is_too_late(window, grace).alias("too_late")))
         after = materialize(_advance(before, judged, keyed(delivered)))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 from threading import Lock
 
@@ -16,23 +16,25 @@ from girowatch.errors import ProgressMismatch
 from girowatch.functions.times import interval
 from girowatch.operators.records import fail_unless
 from girowatch.session import set_if_unset
-from girowatch.sources.folders import Folder, path_of
-from girowatch.sources.logs import read_log_files, stream_log
-from girowatch.sources.schema_check import MISMATCH, mismatches
+from girowatch.sources.logs import stream_log
 from girowatch.sources.scratch import scratch_scope
 from girowatch.sources.tables import AppendTable, KeyedTable, Output, Step, no_rows
+from girowatch.streaming.gate import FileGate
 from girowatch.streaming.inputs import Input
 from girowatch.streaming.progress import Progress
 
+# Instants in a form that has statistics to skip pages by. Unless it says otherwise, the session has this during a run.
+TABLE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Used unless the session says otherwise: state on local disk rather than on the heap, saved as changes and
-# written without a read for row counts; instants stored in a form that has statistics to skip files by.
+# written without a read for row counts.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TABLE_DEFAULTS,
 }
 
 _POLL_SECONDS = 1
@@ -81,9 +83,11 @@ class StreamRun:
         self.schema_report = schema_report
         self.queries: dict[str, StreamingQuery] = {}
         self.tables: dict[str, KeyedTable] = {}
-        self._sound_files: set[str] = set()
+        self._defaulted: list[str] = []
 
     def __enter__(self) -> "StreamRun":
+        with _starting:
+            self._defaulted = set_if_unset(self.spark, TABLE_DEFAULTS)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -92,6 +96,8 @@ class StreamRun:
                 self.wait()
         finally:
             self.stop()
+            for name in self._defaulted:
+                self.spark.conf.unset(name)
 
     def wait(self) -> None:
         """Block until all queries have ended, raising the failure of any as soon as it is seen."""
@@ -117,6 +123,10 @@ class StreamRun:
     def progress_of(self, name: str) -> Progress:
         return Progress(self.spark, self.progress, name)
 
+    def gate(self, name: str, log: Input, source: int = 0) -> FileGate:
+        """The schema check of one of the named query's logs."""
+        return FileGate(self.spark, log, self.progress_of(name), source, self.schema_report)
+
     def schema_after(self, log: Input, step: Step) -> StructType:
         """The schema that a step makes of a log's valid records."""
         return step(log.shape(log.decode(no_rows(self.spark, log.schema)))).schema
@@ -138,7 +148,7 @@ class StreamRun:
 
         def read_and_handle(_: DataFrame, batch_id: int) -> None:
             with ExitStack() as screens:
-                admitted = [self._admit(name, batch_id, log, source) for source, log in enumerate(logs)]
+                admitted = [self.gate(name, log, source).admit(batch_id) for source, log in enumerate(logs)]
                 screened = (self.screened(name, batch_id, log, records) for log, records in zip(logs, admitted))
                 handle(batch_id, *map(screens.enter_context, screened))
 
@@ -161,14 +171,13 @@ class StreamRun:
         by itself, so it can pass over only those that were rejected when it started. One that arrives later is
         reported too, but stops the run; the next run goes on without it.
         """
-        root = Folder(self.spark, log.path)
-        present = self._files_since(log, None) if self.schema_report else []
-        rejected = {root.relative(mismatch.file) for mismatch in mismatches(self.spark, present, log.schema)}
+        gate = self.gate(name, log)
+        rejected = gate.to_report()
         records = log.decode(self._stream(log, leaving_out={*log.done, *rejected}))
         valid = records.where(log.valid) if self.quarantine else fail_unless(records, log.valid)
 
         def merge(changed: DataFrame, batch_id: int) -> None:
-            with self._setting_aside(name, batch_id, log, self._admit(name, batch_id, log, 0, rejected)):
+            with self._setting_aside(name, batch_id, log, gate.admit(batch_id, avoidable=rejected)):
                 if table.has(batch_id):
                     # The table needs nothing from a replayed batch, but the state advances only if it is computed.
                     changed.write.format("noop").mode("append").save()
@@ -216,60 +225,9 @@ class StreamRun:
         finally:
             records.unpersist()
 
-    def admitted_files(self, name: str, batch_id: int, log: Input) -> list[str]:
-        """The files, named relative to the query's first log, whose records a batch has used."""
-        files = self.progress_of(name).files(batch_id, 0)
-        names = map(Folder(self.spark, log.path).relative, self._sound(log, files) if self.schema_report else files)
-        return [name for name in names if name not in log.done]
-
-    def look_ahead(self, name: str, batch_id: int, log: Input) -> DataFrame | None:
-        """The valid records of all other files that are about as new as a batch's, or newer; None if there are none."""
-        root, own = Folder(self.spark, log.path), self.progress_of(name).files(batch_id, 0)
-        if not own:
-            return None
-        known = set(map(root.relative, own))
-        recent = self._files_since(log, Folder(self.spark, path_of(own[0])).modified() - 1)
-        others = self._sound(log, [file for file in recent if root.relative(file) not in known])
-        if not others:
-            return None
-        return log.shape(log.decode(read_log_files(self.spark, log.path, others, log.schema)).where(log.valid))
-
     def _stream(self, log: Input, leaving_out: Collection[str] = ()) -> DataFrame:
         return stream_log(self.spark, log.path, log.schema, self.files_per_batch, leaving_out, log.may_shrink)
 
-    def _files_since(self, log: Input, epoch_seconds: float | None) -> list[str]:
-        reader = self.spark.read.schema(log.schema)
-        if epoch_seconds is not None:
-            reader = reader.options(timeZone="UTC", modifiedAfter=f"{datetime.fromtimestamp(epoch_seconds, UTC):%FT%T}")
-        return reader.parquet(log.path).inputFiles()
-
-    def _sound(self, log: Input, files: Sequence[str]) -> list[str]:
-        """The files that have the log's schema. Without a report, any other fails the run."""
-        unjudged = [file for file in files if file not in self._sound_files]
-        differing = mismatches(self.spark, unjudged, log.schema)
-        if differing and not self.schema_report:
-            raise differing[0].as_error()
-        self._sound_files |= set(unjudged) - {mismatch.file for mismatch in differing}
-        return [file for file in files if file in self._sound_files]
-
-    def _admit(
-        self, name: str, batch_id: int, log: Input, source: int, avoidable: Collection[str] | None = None
-    ) -> DataFrame:
-        """The decoded records of a batch's sound files. The others are reported, and fail the run unless avoidable."""
-        root, progress = Folder(self.spark, log.path), self.progress_of(name)
-        files = [file for file in progress.files(batch_id, source) if root.relative(file) not in log.done]
-        if log.may_shrink:
-            files = [file for file in files if Folder(self.spark, path_of(file)).exists()]
-        differing = {mismatch.file: mismatch for mismatch in mismatches(self.spark, files, log.schema)}
-        if differing and self.schema_report:
-            report = AppendTable(self.spark, f"{self.schema_report}/log={log.name}/job={progress.job_id()}", MISMATCH)
-            report.append(batch_id, self.spark.createDataFrame(list(differing.values()), MISMATCH).coalesce(1))
-        for file, mismatch in differing.items():
-            if not self.schema_report or (avoidable is not None and root.relative(file) not in avoidable):
-                raise mismatch.as_error()
-        sound = [file for file in files if file not in differing]
-        return log.decode(read_log_files(self.spark, log.path, sound, log.schema))
-
     @contextmanager
     def _setting_aside(self, name: str, batch_id: int, log: Input, records: DataFrame) -> Iterator[None]:
         """Write a batch's bad records to the job's part of the quarantine, if there is one, while the block runs."""

@@ -3,6 +3,7 @@
 import math
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -95,6 +96,8 @@ def test_a_record_that_is_weeks_late_still_makes_a_burst_and_no_state_is_held(fe
     alerts = feed.run(watch_bursts, transfer(second=1), transfer(second=2), transfer(second=41 * DAY))
     assert_rows(alerts.read().select("window_start", "operations"), [(at(0), 3)])
     assert not list(tmp_path.glob("progress/queries/*/state"))
+    counts = pq.read_metadata(next(tmp_path.glob("progress/tables/bursts/*/*.parquet")))
+    assert counts.row_group(0).column(1).statistics.min == at(0)
 
 
 def test_two_jobs_share_a_quarantine_and_each_runs_one_query(spark, feed, tmp_path):
