@@ -1,4 +1,4 @@
-"""Small made-up corpora, and the definitions that several tests spell out by brute force."""
+"""Small made-up corpora, and their words."""
 
 import random
 import re

@@ -5,28 +5,11 @@ import pytest
 
 from girowatch.llm.decontamination import drop_contaminated, find_contamination, winnow
 from girowatch.llm.words import Words
-from tests.llm.corpus import LETTERS_AND_DIGITS, ODD_TEXTS, documents, prose, runs_of, words_of
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, bag, rows
 
 
-def brute_force(records, items) -> list[tuple]:
-    owners = {}
-    for item_id, text in items:
-        words = words_of(text, LETTERS_AND_DIGITS)
-        for window in runs_of(words, min(13, len(words))) if words else []:
-            owners.setdefault(window, set()).add(item_id)
-    result = []
-    for doc_id, text in records:
-        words, hit, found = words_of(text, LETTERS_AND_DIGITS), set(), set()
-        for width in {len(window) for window in owners}:
-            for start, run in enumerate(runs_of(words, width)):
-                if run in owners:
-                    hit.update(range(start, start + width))
-                    found |= owners[run] - {None}
-        result.append((doc_id, len(words), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(words)))
-    return result
-
-
 def measured(spark, records, items, **rule) -> list[tuple]:
     found = find_contamination(documents(spark, records), documents(spark, items, key="item_id"), **rule)
     return [(*row[:3], tuple(row[3]), row[4]) for row in rows(found.drop("text_key"))]
@@ -45,7 +28,8 @@ def test_every_shared_window_is_found(spark, gram):
         quote = chance.choice([" ", ", ", "\n"]).join(source[start : start + chance.randrange(10, 30)]).upper()
         texts.append(" ".join([*prose(chance, chance.choice([0, 3, 300])), quote, *prose(chance, chance.randrange(3))]))
     records = [*enumerate(texts), (20, texts[20]), (20, texts[21]), (None, texts[22])]
-    assert bag(measured(spark, records, [*items, items[6]], gram=gram)) == bag(brute_force(records, items))
+    found = measured(spark, records, [*items, items[6]], gram=gram)
+    assert bag(found) == bag(brute_force.contamination(records, items))
 
 
 def test_documents_go_from_five_percent_on(spark, without_broadcasts):

@@ -1,5 +1,4 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,26 +7,11 @@ import pytest
 from girowatch.llm import near_duplicates
 from girowatch.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from girowatch.llm.shingles import half_keys, least_differences, parity_bitmaps, shingle_sets
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, runs_of, words_of
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_rows, rows
 
 
-def shingles(text: str | None, width: int) -> set:
-    words = words_of(text)
-    return set(runs_of(words, min(width, len(words)))) if words else set()
-
-
-def brute_force(texts: list, width: int) -> list[tuple]:
-    sets = [shingles(text, width) for text in texts]
-    groups = list(range(len(texts)))
-    for one, other in combinations(range(len(texts)), 2):
-        common = len(sets[one] & sets[other])
-        if common and 100 * common >= 80 * (len(sets[one]) + len(sets[other]) - common):
-            joined = {groups[one], groups[other]}
-            groups = [min(joined) if group in joined else group for group in groups]
-    return [(doc_id, len(sets[doc_id]), group, group == doc_id) for doc_id, group in enumerate(groups)]
-
-
 @pytest.fixture(scope="module")
 def texts() -> list:
     """A crowd of copies on both sides of the limit, a chain of edits, a common passage, and odd texts."""
@@ -46,14 +30,14 @@ def texts() -> list:
 
 def test_groups_of_word_pairs_equal_brute_force(spark, texts):
     grouped = group_near_duplicates(documents(spark, enumerate(texts)), Similarity(shingle_words=2))
-    assert_rows(grouped.drop("text_key"), brute_force(texts, 2))
+    assert_rows(grouped.drop("text_key"), brute_force.near_duplicate_groups(texts, 2))
 
 
 def test_tiles_alone_find_every_link(spark, texts, monkeypatch, without_broadcasts):
     proposals = near_duplicates._proposals
     monkeypatch.setattr(near_duplicates, "_proposals", lambda meetings: proposals(meetings).where("src % 4 = 0"))
     grouped = group_near_duplicates(documents(spark, enumerate(texts)), Similarity(tile_rows=16))
-    assert_rows(grouped.drop("text_key"), brute_force(texts, 5))
+    assert_rows(grouped.drop("text_key"), brute_force.near_duplicate_groups(texts, 5))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -80,7 +64,7 @@ def test_half_keys_agree_as_often_as_the_similarity_promises():
 
 
 def test_bitmaps_never_overstate_a_difference(texts):
-    sets = [shingles(text, 2) for text in texts[:80]]
+    sets = [brute_force.shingles(text, 2) for text in texts[:80]]
     left, right = np.triu_indices(len(sets), 1)
     bounds = least_differences(parity_bitmaps(shingle_sets(pa.array(texts[:80]), 2)), left, right)
     differences = np.array([len(sets[one] ^ sets[other]) for one, other in zip(left, right)])

@@ -4,6 +4,7 @@ import random
 import re
 
 from girowatch.llm.personal_data import BASE_RECOGNIZERS, find_personal_data, mask_personal_data
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_rows, plan_of, rows
 
@@ -14,27 +15,6 @@ FRAGMENTS = [
 ]
 
 
-def passes_luhn(digits: str) -> bool:
-    terms = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return 12 <= len(digits) <= 19 and sum(term // 10 + term % 10 for term in terms) % 10 == 0
-
-
-def brute_force(text: str | None) -> list[tuple]:
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: all(int(part) <= 255 for part in match.split("."))),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: passes_luhn(re.sub("[^0-9]", "", match))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(re.findall("[0-9]", match)) <= 15),
-    }
-    found = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in rules.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 def spans_of(spark, texts, **settings) -> list[list]:
     found = dict(find_personal_data(documents(spark, enumerate(texts)), **settings).collect())
     return [found[doc_id] for doc_id in range(len(texts))]
@@ -44,7 +24,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(10)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(chance.choices(FRAGMENTS, k=25)) for _ in range(1500))]
     found = spans_of(spark, texts, recognizers=BASE_RECOGNIZERS)
-    assert [[(span.kind, span.start, span.end) for span in spans] for spans in found] == list(map(brute_force, texts))
+    places = [[(span.kind, span.start, span.end) for span in spans] for spans in found]
+    assert places == list(map(brute_force.personal_spans, texts))
 
 
 def test_very_long_matches_and_very_many_take_neither_stack_nor_quadratic_time(spark):

@@ -12,11 +12,9 @@ import pytest
 
 import corpus_pipeline
 from girowatch.llm import queries, statements
-from tests.conftest import supplied_dir
-from tests.llm import test_decontamination, test_near_duplicates, test_personal_data
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.llm.test_language_model import assert_unigram_scores, unigram_scores
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, supplied_dir
 
 TABLES = ("documents", "embeddings", "benchmark", "labels")
 
@@ -55,13 +53,14 @@ def test_a_query_equals_its_statement(spark, corpus_dir, name):
 
 def test_the_language_model_beats_the_unigram_model_on_the_held_out_fold(spark, corpus_dir):
     scored = rows(queries.language_model_scores(spark, corpus_dir))
-    assert_unigram_scores(scored, unigram_scores(pairs(corpus_dir, "documents").items(), lambda key: fold(key) == 1))
+    wanted = brute_force.unigram_scores(pairs(corpus_dir, "documents").items(), lambda doc_id: fold(doc_id) == 1)
+    brute_force.assert_unigram_scores(scored, wanted)
     assert sum(row[6] - row[5] for row in scored if row[1]) > 0
 
 
 def test_personal_data_is_counted_and_digested(spark, corpus_dir):
     def row(doc_id: int, text: str | None) -> tuple:
-        spans = test_personal_data.brute_force(text)
+        spans = brute_force.personal_spans(text)
         kinds, listed = Counter(span[0] for span in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = (kinds[kind] for kind in ("email", "ip", "card", "phone"))
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -100,12 +99,12 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, corp
 
     assert raw == pairs(corpus_dir, "documents")
     assert np.mean([(doc_id in good) == label for doc_id, label in pairs(corpus_dir, "labels").items()]) > 0.95
-    groups = test_near_duplicates.brute_force(list(good.values()), 5)
+    groups = brute_force.near_duplicate_groups(list(good.values()), 5)
     assert list(distinct) == [doc_id for doc_id, group in zip(good, groups) if group[-1]]
-    hits = test_decontamination.brute_force(distinct.items(), pairs(corpus_dir, "benchmark").items())
+    hits = brute_force.contamination(distinct.items(), pairs(corpus_dir, "benchmark").items())
     assert clean == {row[0]: raw[row[0]] for row in hits if not row[-1]}
     assert len(raw) > len(good) > len(distinct) > len(clean) == len(masked)
-    assert [any(map(test_personal_data.brute_force, texts.values())) for texts in (clean, masked)] == [True, False]
+    assert [any(map(brute_force.personal_spans, texts.values())) for texts in (clean, masked)] == [True, False]
     for doc_id, text in masked.items():
         ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
         assert tokenizer.decode(ids[:-1].tolist()) == (text or "")

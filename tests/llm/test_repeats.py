@@ -6,28 +6,13 @@ from hypothesis import strategies as st
 
 from girowatch.llm.factoring import Reference
 from girowatch.llm.repeats import remove_repeats
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, runs_of, words_of
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import bag, rows
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=25)
 
 
-def brute_force(records, window: int) -> list[tuple]:
-    first = {}
-    for doc_id, text in records:
-        for run in runs_of(words_of(text, fold_case=False), window) if doc_id is not None else []:
-            first[run] = min(first.get(run, doc_id), doc_id)
-    result = []
-    for doc_id, text in records:
-        words, gone = words_of(text, fold_case=False), set()
-        for start, run in enumerate(runs_of(words, window)):
-            if doc_id is not None and first[run] < doc_id:
-                gone.update(range(start, start + window))
-        kept = " ".join(word for place, word in enumerate(words) if place not in gone)
-        result.append((doc_id, len(words), len(gone), kept))
-    return result
-
-
 def cleaned(spark, records, **settings) -> list[tuple]:
     result = rows(remove_repeats(documents(spark, records), **settings).drop("spans"))
     return [(*row[:3], " ".join(words_of(row[3], fold_case=False))) for row in result]
@@ -56,13 +41,13 @@ def test_removal_equals_brute_force(spark, without_broadcasts, block_words):
     texts = [*ODD_TEXTS, *(chance.choice([" ", "\n", " \t"]).join(words) for words in made)]
     chance.shuffle(texts)
     records = [*enumerate(texts), (200, texts[9]), (200, texts[9]), (200, texts[10]), (None, " ".join(passage))]
-    assert bag(cleaned(spark, records, block_words=block_words)) == bag(brute_force(records, 50))
+    assert bag(cleaned(spark, records, block_words=block_words)) == bag(brute_force.without_repeats(records, 50))
 
 
 def test_windows_that_straddle_factors_are_found(spark):
     chance = random.Random(9)
     records = [(doc_id, " ".join(chance.choice("abc") for _ in range(60))) for doc_id in range(80)]
-    assert bag(cleaned(spark, records, window=7)) == bag(brute_force(records, 7))
+    assert bag(cleaned(spark, records, window=7)) == bag(brute_force.without_repeats(records, 7))
 
 
 def test_what_stays_keeps_its_layout(spark):
