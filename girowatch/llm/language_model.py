@@ -11,7 +11,7 @@ vocabulary is broadcast or collected.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,12 @@ ROOT_STRENGTH = 1.0
 _BOUNDARY = 0
 _RESTAURANT, _PARENT, _DISH, _ROOT_DISH = range(4)
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+# A chunk has several times fewer words than dishes, so a task can add up the words of that many chunks.
+_DISHES_PER_WORD = 4
+
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_language(
@@ -77,9 +82,10 @@ def score_language(
 
     customers, rare = _exchange(_per_chunk([chunks], count_dishes, MESSAGE), route, conclude, figures=2)
     menus = keep(_per_chunk([chunks, customers], _menu, MESSAGE))
-    chain = [_sweep(menus, None, route, _discount(*rare), seed)]
-    for _ in range(burn_in + samples):
-        chain.append(_sweep(menus, chain[-1], route, _discount(*rare), seed))
+    sweep = partial(_sweep, menus, route._replace(load=_DISHES_PER_WORD), _discount(*rare), seed)
+    chain = [sweep(None, with_counts=False)]
+    for remaining in reversed(range(burn_in + samples)):
+        chain.append(sweep(chain[-1], with_counts=not remaining))
         if len(chain) > samples + 1:
             chain.pop(0)[0].discard()
     menus.discard()
@@ -120,17 +126,21 @@ class _Dishes(NamedTuple):
 
 
 class _Seating(NamedTuple):
-    """For each word of a chunk, after one sweep: the totals of its restaurant, and its own at the root.
-
-    Every token is followed by one, so a word's ``customers`` are also its count in the training text.
-    """
+    """For each word of a chunk, after one sweep: the tables in its restaurant, and its own seating at the root."""
 
-    is_owner: np.ndarray
-    customers: np.ndarray
     tables: np.ndarray
     root_customers: np.ndarray
     root_tables: np.ndarray
 
+    def for_sending(self) -> Arrays:
+        """A word's tables and its customers at the root are about as many, so they differ in their low bits only."""
+        return [self.tables, self.root_customers ^ self.tables, self.root_tables]
+
+    @classmethod
+    def received(cls, reply: Arrays) -> "_Seating":
+        _, tables, differing_bits, root_tables = reply[:4]
+        return cls(tables, differing_bits ^ tables, root_tables)
+
 
 class _State(NamedTuple):
     """What holds for the whole model after one sweep."""
@@ -156,12 +166,16 @@ class _State(NamedTuple):
 
     def reseat(self, words: np.ndarray, dishes: _Dishes, seating: _Seating) -> np.ndarray:
         """The tables of the dishes after the next sweep."""
-        opening = Chance(words[dishes.context], self.seed, self.sweep, _RESTAURANT)
-        parent = Chance(words[dishes.word], self.seed, self.sweep, _PARENT)
-        appeal = self.discount * opening.gamma(self.strength / self.discount + seating.tables[dishes.context])
-        appeal *= parent.gamma(self.root_weights(seating)[dishes.word]) / self.root_total
+
+        def draw_per_word(used: np.ndarray, shapes: np.ndarray, purpose: int) -> np.ndarray:
+            needed, draws = np.flatnonzero(np.bincount(used)), np.zeros(len(words))
+            draws[needed] = Chance(words[needed], self.seed, self.sweep, purpose).gamma(shapes[needed])
+            return draws[used]
+
+        opening = draw_per_word(dishes.context, self.strength / self.discount + seating.tables, _RESTAURANT)
+        parent = draw_per_word(dishes.word, self.root_weights(seating), _PARENT) / self.root_total
         chance = Chance(_dish_keys(words, dishes.context, dishes.word), self.seed, self.sweep, _DISH)
-        return draw_tables(dishes.customers, appeal, self.discount, chance)
+        return draw_tables(dishes.customers, self.discount * opening * parent, self.discount, chance)
 
     def reseat_root(self, words: np.ndarray, customers: np.ndarray) -> np.ndarray:
         """The root's tables of the words after the next sweep."""
@@ -170,24 +184,30 @@ class _State(NamedTuple):
         appeal = np.full(len(words), opening / (self.known_words + 1))
         return draw_tables(customers, appeal, self.root_discount, Chance(words, self.seed, self.sweep, _ROOT_DISH))
 
-    def predict(self, dishes: _Dishes, tables: np.ndarray, seating: _Seating) -> np.ndarray:
-        """The probability that a new customer of each dish's restaurant orders it."""
+    def predict(self, dishes: _Dishes, tables: np.ndarray, seating: _Seating, counts: np.ndarray) -> np.ndarray:
+        """The probability that a new customer of each dish's restaurant orders it.
+
+        Every token is followed by one, so the ``counts`` of the words are also the customers of their restaurants.
+        """
         parent = self.root_weights(seating) / self.root_total
         opening = self.strength + self.discount * seating.tables
         weights = dishes.customers - self.discount * tables + opening[dishes.context] * parent[dishes.word]
-        return weights / (self.strength + seating.customers)[dishes.context]
+        return weights / (self.strength + counts)[dishes.context]
 
 
 def _sweep(
-    menus: Stored, last: tuple[Stored, _State] | None, route: Route, discount: float, seed: int
+    menus: Stored, route: Route, discount: float, seed: int, last: tuple[Stored, _State] | None, with_counts: bool
 ) -> tuple[Stored, _State]:
-    """Reseat every restaurant and draw their strength. The chain starts with a table for each customer."""
+    """Reseat every restaurant and draw their strength. The chain starts with a table for each customer.
+
+    Each chunk is sent its words' seating, and after that their counts if asked for.
+    """
     before, state = last or (None, None)
 
     def count_tables(sender: int, menu: Arrays, seating: Arrays = ()) -> Columns:
         words, counts, lone_in_context, lone_as_word, *shared = menu
         dishes = _Dishes(*shared)
-        tables = state.reseat(words, dishes, _Seating(*seating)) if state else dishes.customers
+        tables = state.reseat(words, dishes, _Seating.received(seating)) if state else dishes.customers
         in_context, as_word = (np.bincount(side, tables, len(words)) for side in (dishes.context, dishes.word))
         return route.requests(sender, words, [counts, lone_in_context + in_context, lone_as_word + as_word])
 
@@ -196,7 +216,8 @@ def _sweep(
         root_tables = state.reseat_root(words, root_customers) if state else np.minimum(root_customers, 1)
         sizes = [counts.sum(), np.count_nonzero(counts), root_customers.sum(), root_tables.sum()]
         evidence = strength_evidence(counts, tables, discount, STRENGTHS)
-        return [*totals, root_tables], [*_rare_counts(root_customers), *sizes, *evidence]
+        reply = _Seating(tables, root_customers, root_tables).for_sending()
+        return [*reply, counts] if with_counts else reply, [*_rare_counts(root_customers), *sizes, *evidence]
 
     requests = _per_chunk([menus, before] if before else [menus], count_tables, MESSAGE)
     seating, figures = _exchange(requests, route, conclude, figures=6 + len(STRENGTHS))
@@ -243,8 +264,7 @@ def _encode(documents: pa.RecordBatch) -> Columns:
     found = Words(documents["text"])
     coded = pa.array(np.insert(found.hashes().view(np.int64), found.bounds[1:], _BOUNDARY)).dictionary_encode()
     words, _, places = distinct(coded.dictionary.to_numpy())
-    ids = documents["doc_id"]
-    heads = (column.to_numpy(zero_copy_only=False) for column in (ids.fill_null(0), ids.is_null(), documents["held_out"]))
+    heads = map(np.asarray, (documents["doc_id"].fill_null(0), documents["doc_id"].is_null(), documents["held_out"]))
     return {"part": [0], "data": [pack(_Chunk(*heads, found.counts + 1, words, places[coded.indices.to_numpy()]))]}
 
 
@@ -262,17 +282,17 @@ def _menu(sender: int, chunk: Arrays, counted: Arrays) -> Columns:
     return {"sender": [sender], "part": [0], "data": [pack([chunk.words, *counts, *owned.where(owned.customers > 1)])]}
 
 
-def _score(states: Sequence[_State], chunk: Arrays, counted: Arrays, *seatings: Arrays) -> Columns:
+def _score(states: Sequence[_State], chunk: Arrays, counted: Arrays, *replies: Arrays) -> Columns:
     """Each dish's tables are drawn again as its owner drew them, which is cheaper than fetching them."""
-    chunk, seatings = _Chunk(*chunk), [_Seating(*seating) for seating in seatings]
+    chunk, seatings, counts = _Chunk(*chunk), list(map(_Seating.received, replies)), replies[-1][-1]
     _, at, places = chunk.dishes()
     dishes = _Dishes(chunk.tokens[at - 1], chunk.tokens[at], counted[1])
     is_shared, tables, probabilities = dishes.customers > 1, np.minimum(dishes.customers, 1), np.zeros(len(at))
     for earlier in range(len(states) - 1):
         tables[is_shared] = states[earlier].reseat(chunk.words, dishes.where(is_shared), seatings[earlier])
-        probabilities += states[earlier + 1].predict(dishes, tables, seatings[earlier + 1]) / (len(states) - 1)
+        probabilities += states[earlier + 1].predict(dishes, tables, seatings[earlier + 1], counts) / (len(states) - 1)
 
-    counts, state, bounds = seatings[0].customers, states[0], bounds_of(chunk.sizes)
+    state, bounds = states[0], bounds_of(chunk.sizes)
     unigram = np.log10((counts + 0.5) / (state.tokens + 0.5 * (state.known_words + 1)))
     return {
         "doc_id": pa.array(chunk.doc_ids, mask=chunk.lacks_id > 0),

@@ -4,6 +4,7 @@ The randomness of a draw comes from a hash of what it is about. Every task that
 one, and so does a task that is run again.
 """
 
+from collections.abc import Iterator
 from math import lgamma
 
 import numpy as np
@@ -14,15 +15,15 @@ from girowatch.llm.arrays import mix
 EXACT_CUSTOMERS = 64
 
 _NEWTON_STEPS = 12
+# With this much appeal nearly every customer of a small dish sits alone; much more would overflow its weights.
+_GREATEST_APPEAL = 1e6
 
 
 class Chance:
     """A stream of random numbers for each of some keys; another ``purpose`` gives independent streams."""
 
     def __init__(self, keys: np.ndarray, *purpose: int):
-        self._states = mix(keys)
-        for number in purpose:
-            self._states = mix(self._states + (number + 1))
+        self._states = keys.astype(np.uint64) ^ np.random.SeedSequence(purpose).generate_state(1, np.uint64)
 
     def uniform(self) -> np.ndarray:
         self._states = mix(self._states + 1)
@@ -34,7 +35,8 @@ class Chance:
     def gamma(self, shapes: np.ndarray) -> np.ndarray:
         """By the method of Marsaglia and Tsang (2000) for one more than the shape, scaled back."""
         level, normal = shapes + 2 / 3, self.normal()
-        cube = np.maximum(1 + normal / np.sqrt(9 * level), 1e-100) ** 3
+        root = np.maximum(1 + normal / np.sqrt(9 * level), 1e-100)
+        cube = root * root * root
         is_rejected = np.log(self.uniform()) >= normal**2 / 2 + level * (1 - cube + np.log(cube))
         draws = level * cube * self.uniform() ** (1 / shapes)
         if is_rejected.any():
@@ -51,14 +53,10 @@ def draw_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, chan
     All else being given, c customers sit at t tables with a probability in proportion to ``S(c, t) * appeal**t``,
     where S are the generalized Stirling numbers of the discount.
     """
-    tables = np.minimum(customers, 1)
-    log_appeal, lots, log_stirling = np.log(appeal), chance.uniform(), np.zeros(1)
-    for size in range(2, min(EXACT_CUSTOMERS, customers.max(initial=0)) + 1):
-        log_stirling = _next_stirling_row(log_stirling, discount)
-        dishes = np.flatnonzero(customers == size)
-        weights = log_stirling[:, None] + np.arange(size)[:, None] * log_appeal[dishes]
-        cumulative = np.cumsum(np.exp(weights - weights.max(axis=0)), axis=0)
-        tables[dishes] = 1 + (cumulative < lots[dishes] * cumulative[-1]).sum(axis=0)
+    tables, lots = np.minimum(customers, 1), chance.uniform()
+    small = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    small = small[np.argsort(customers[small].astype(np.uint8), kind="stable")]
+    tables[small] = _exact_tables(customers[small], appeal[small].clip(max=_GREATEST_APPEAL), discount, lots[small])
     crowded = np.flatnonzero(customers > EXACT_CUSTOMERS)
     mean, variance = _further_tables(customers[crowded] - 1, appeal[crowded], discount)
     drawn = np.floor(mean + np.sqrt(variance) * chance[crowded].normal() + lots[crowded])
@@ -66,6 +64,31 @@ def draw_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, chan
     return tables
 
 
+def _exact_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, lots: np.ndarray) -> np.ndarray:
+    """Invert the distribution at the lots, for dishes in rising order of customers. One table has the weight 1."""
+    steps, logs = np.zeros((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1)), np.zeros(1)
+    for size in range(2, EXACT_CUSTOMERS + 1):
+        logs = _next_stirling_row(logs, discount)
+        steps[2 : size + 1, size] = np.exp(np.diff(logs))
+
+    def weights() -> Iterator[tuple[slice, np.ndarray]]:
+        """For two tables, then three and so on: the dishes that can have as many, and the weight of that."""
+        latest = np.ones(len(customers))
+        for count in range(2, customers.max(initial=0) + 1):
+            able = slice(np.searchsorted(customers, count), None)
+            latest[able] *= steps[count][customers[able]] * appeal[able]
+            yield able, latest[able]
+
+    totals, tables = np.ones(len(customers)), np.ones(len(customers), np.int64)
+    for able, weight in weights():
+        totals[able] += weight
+    unspent = lots * totals - 1
+    for able, weight in weights():
+        tables[able] += unspent[able] > 0
+        unspent[able] -= weight
+    return tables
+
+
 def _next_stirling_row(logs: np.ndarray, discount: float) -> np.ndarray:
     """From log S(c, 1..c) to log S(c + 1, 1..c + 1): the new customer opens a table or joins one."""
     joining = logs + np.log(len(logs) - discount * np.arange(1, len(logs) + 1))

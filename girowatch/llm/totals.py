@@ -4,7 +4,7 @@ This is a ``groupBy(key).sum()`` joined back to its input, for when there is abo
 a row for each would shuffle several times the text. A chunk instead sends its sorted keys and their values as one
 compressed row per range of keys, and gets back just the totals, in the same order. It names a key once, however
 hot. If there are many chunks, relays add up the requests of ``fan_out`` chunks at a time, so no task reads more than
-about one chunk's keys and no row becomes tiny.
+a few chunks' keys and no row becomes tiny.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -29,7 +29,7 @@ Conclusion = Callable[[np.ndarray, Arrays], tuple[Arrays, Sequence[float]]]
 
 
 def pack(arrays: Arrays) -> bytes:
-    """Compress arrays of non-negative integers. Bytes of one significance lie together, and unused ones are left out."""
+    """Compress arrays of integers. Bytes of one significance lie together, and unused ones are left out."""
     header, planes = [len(arrays)], []
     for values in arrays:
         values = values.astype("<u8")
@@ -58,11 +58,15 @@ def unpack_parts(messages: pa.RecordBatch) -> list[np.ndarray]:
 
 
 class Route(NamedTuple):
-    """How keys are dealt out when each of some ``ranges`` of keys has this many ``senders``."""
+    """How keys are dealt out when each of some ``ranges`` of keys has this many ``senders``.
+
+    A task receives about ``load`` times as many keys as one sender has.
+    """
 
     senders: int
     fan_out: int = 1024
     ranges: int = 1
+    load: int = 1
 
     @property
     def relays(self) -> int:
@@ -70,7 +74,7 @@ class Route(NamedTuple):
 
     @property
     def parts(self) -> int:
-        return self.ranges * (ceil(self.senders / self.relays) or 1)
+        return self.ranges * (ceil(self.senders / self.relays / self.load) or 1)
 
     def requests(self, sender: int, keys: np.ndarray, values: Arrays) -> Columns:
         """A sender's messages, for distinct keys in rising order that are hashes spread over all longs."""

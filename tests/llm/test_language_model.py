@@ -1,6 +1,4 @@
 import random
-from collections import Counter
-from math import log10
 
 import numpy as np
 import pytest
@@ -12,34 +10,13 @@ from girowatch.llm import language_model
 from girowatch.llm.language_model import score_language
 from girowatch.llm.seating import Chance, draw_tables, strength_evidence
 from girowatch.llm.totals import pack, unpack
-from tests.llm.corpus import ODD_TEXTS, documents, words_of
+from tests.llm.brute_force import assert_unigram_scores, unigram_scores
+from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import rows
 
 DRAWS = 40_000
 
 
-def unigram_scores(records, is_held_out) -> list[tuple]:
-    tokens = [(doc_id, [*words_of(text), None]) for doc_id, text in records]
-    counts = Counter(token for doc_id, words in tokens if not is_held_out(doc_id) for token in words)
-    total = counts.total()
-    return [
-        (
-            doc_id,
-            is_held_out(doc_id),
-            len(words),
-            sum(token in counts for token in words),
-            total,
-            sum(log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in words),
-        )
-        for doc_id, words in tokens
-    ]
-
-
-def assert_unigram_scores(scored: list[tuple], wanted: list[tuple]) -> None:
-    for got, row in zip(sorted(scored, key=str), sorted(wanted, key=str), strict=True):
-        assert got[:6] == (*row[:5], pytest.approx(row[5]))
-
-
 def table_distribution(customers: int, appeal: float, discount: float) -> np.ndarray:
     """The weight of all seatings by their number of tables, found by seating one customer after another."""
     weights = np.array([1.0])
@@ -98,13 +75,14 @@ def test_without_training_text_everything_is_the_unknown_word(spark):
 
 
 def test_predictions_add_up_to_one_over_known_words_and_the_unknown_one():
-    seating = language_model._Seating(None, *np.array([[9, 4, 2, 0], [3, 2, 2, 0], [4, 2, 1, 0], [2, 1, 1, 0]]))
+    seating = language_model._Seating(*np.array([[3, 2, 2, 0], [4, 2, 1, 0], [2, 1, 1, 0]]))
+    counts = np.array([9, 4, 2, 0])
     state = language_model._State(0, 1, 0.7, 2.0, 0.4, tokens=15, known_words=3, root_customers=7, root_tables=4)
     after_first_word = language_model._Dishes(np.zeros(4, int), np.arange(4), np.array([6, 3, 0, 0]))
-    assert state.predict(after_first_word, np.array([2, 1, 0, 0]), seating).sum() == pytest.approx(1)
+    assert state.predict(after_first_word, np.array([2, 1, 0, 0]), seating, counts).sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("customers, appeal, discount", [(2, 0.3, 0.8), (9, 2.0, 0.5), (64, 30.0, 0.9)])
+@pytest.mark.parametrize("customers, appeal, discount", [(2, 0.3, 0.8), (9, 2.0, 0.5), (64, 30.0, 0.9), (64, 1e9, 0.9)])
 def test_small_dishes_are_seated_by_their_exact_distribution(customers, appeal, discount):
     tables = draw_tables(np.full(DRAWS, customers), np.full(DRAWS, appeal), discount, Chance(np.arange(DRAWS)))
     shares = np.bincount(tables, minlength=customers + 1)[1:] / DRAWS
