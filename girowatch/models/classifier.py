@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from girowatch.sources.scratch import materialize
 # Scores are cut to this many decimals, which hides the noise of adding doubles in varying order.
 SCORE_DECIMALS = 6
 
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 2000
 
+_NEWTON_STEPS = 25
 _PRIOR_WEIGHT = 0.001
 
 
@@ -26,24 +29,32 @@ def _vectorized(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def train(examples: DataFrame, features: Sequence[str], label: str, model: str, penalty: float) -> None:
     """Fit a logistic regression to examples with a boolean label, and save it under a new path.
 
-    Newton's method needs only a handful of passes over the examples. Faint examples of both labels are added,
-    so that a model exists even before analysts have given both verdicts.
+    Faint examples of both labels are added, so that a model exists even before analysts have given both verdicts.
     """
     weighted = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     prior = examples.sparkSession.range(4, numPartitions=1).selectExpr(
         *(f"id div 2 AS {name}" for name in features), "id % 2 AS label", f"{_PRIOR_WEIGHT}D AS weight"
     )
-    learner = GeneralizedLinearRegression(family="binomial", regParam=penalty, weightCol="weight")
-    fitted = learner.setMaxIter(MAX_ITERATIONS).fit(_vectorized(weighted.unionByName(prior), features))
-    if fitted.summary.numIterations >= MAX_ITERATIONS:
+    PipelineModel([_fit(_vectorized(weighted.unionByName(prior), features), penalty)]).save(model)
+
+
+def _fit(examples: DataFrame, penalty: float) -> Model:
+    """Newton's method needs only a handful of passes, but may circle on few examples. L-BFGS always descends."""
+    steps, settings = min(_NEWTON_STEPS, MAX_ITERATIONS), {"regParam": penalty, "weightCol": "weight"}
+    quick = GeneralizedLinearRegression(family="binomial", maxIter=steps, **settings).fit(examples)
+    if quick.summary.numIterations < steps:
+        return quick
+    careful = LogisticRegression(standardization=False, maxIter=MAX_ITERATIONS, **settings).fit(examples)
+    if careful.summary.totalIterations >= MAX_ITERATIONS:
         raise NotConverged(f"the weights were still changing after {MAX_ITERATIONS} iterations")
-    fitted.save(model)
+    return careful
 
 
 def apply(rows: DataFrame, features: Sequence[str], model: str) -> DataFrame:
     """Add the saved model's ``score``, from 0 to 1."""
-    predicted = GeneralizedLinearRegressionModel.load(model).transform(_vectorized(rows, features))
-    return predicted.select(*rows.columns, F.round("prediction", SCORE_DECIMALS).alias("score"))
+    predicted = PipelineModel.load(model).transform(_vectorized(rows, features))
+    score = vector_to_array(F.col("probability"))[1] if "probability" in predicted.columns else F.col("prediction")
+    return predicted.select(*rows.columns, F.round(score, SCORE_DECIMALS).alias("score"))
 
 
 def quality(scored: DataFrame, label: str) -> DataFrame:
