@@ -127,5 +127,17 @@ def even_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, in chunks whose ``text`` has a bounded size."""
-    return (batch[rows] for batch in batches for rows in even_slices(batch["text"], chunk_bytes))
+    """The rows of the batches in chunks whose ``text`` has a bounded size: small batches joined, large ones cut."""
+    return (batch[rows] for batch in _joined(batches, chunk_bytes) for rows in even_slices(batch["text"], chunk_bytes))
+
+
+def _joined(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > most_bytes:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -18,6 +18,8 @@ BROADCAST_SETTING = "spark.girowatch.llm.maxBroadcastEntries"
 BROADCAST_ENTRIES = 500_000
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark hands Python up to 64 MB at once, of which the JVM and the worker each hold about two copies per task.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1000000"}
 
 Columns = Mapping[str, Any] | pa.RecordBatch
 
@@ -41,12 +43,25 @@ def batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([column(field) for field in schema], schema=schema)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, once their session has a limit of 1 MB on Arrow batches, unless it has one of its own."""
+    set_if_unset(rows.sparkSession, _SMALL_BATCHES)
+    return rows
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``task`` over the batches of each partition; it yields the columns of ``schema`` by name."""
     layout = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (batch_of(columns, layout) for columns in task(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in task(batches):
+            yield batch_of(columns, layout)
+            # Workers are reused, and Arrow's pool would otherwise keep the most that any task ever needed.
+            pa.default_memory_pool().release_unused()
+
+    return in_small_batches(rows).mapInArrow(apply, schema)
 
 
 def map_texts(

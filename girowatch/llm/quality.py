@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.llm.arrays import even_slices, matrix_column, matrix_of
-from girowatch.llm.frames import Columns, beside_texts, keep, map_texts, texts_of
+from girowatch.llm.frames import Columns, beside_texts, in_small_batches, keep, map_texts, texts_of
 from girowatch.llm.text_features import FEATURE_COUNT, text_features
 
 MIN_SCORE = 0.3
@@ -78,12 +78,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null text scores as an empty one, and a long one is measured whole; equal texts tie. Each row gives one row, also
     if it is repeated or has no id. Other columns are ignored, and no documents give no rows.
     """
-    return docs.select("doc_id", model.score(F.col("text")).alias("score"))
+    return in_small_batches(docs).select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns, whose text scores at least ``min_score``."""
-    return docs.where(model.score(F.col("text")) >= min_score)
+    return in_small_batches(docs).where(model.score(F.col("text")) >= min_score)
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:

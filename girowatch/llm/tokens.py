@@ -17,10 +17,10 @@ from girowatch.llm.arrays import bounds_of, joined_bytes, list_column
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Each distinct word of a chunk is looked up once, so larger chunks take less time and more memory.
-ENCODING_CHUNK_BYTES = 8 << 20
+ENCODING_CHUNK_BYTES = 4 << 20
 
 # An encoder remembers the ids of the most recently used words, up to this many bytes of them.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 6 << 20
 _WORDS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from girowatch.llm.arrays import even_slices, sliding_min
+from girowatch.llm.arrays import sliding_min, text_chunks
 from girowatch.llm.words import ALPHANUMERIC, RunHashes, Words
 from tests.llm.corpus import LETTERS_AND_DIGITS, runs_of, words_of
 
@@ -43,6 +43,9 @@ def test_sliding_minimum(values, width):
     assert sliding_min(np.array(values), width).tolist() == [min(run) for run in runs_of(values, width)]
 
 
-@given(st.lists(st.none() | st.text(max_size=50), max_size=30))
-def test_slices_cover_every_row_once(texts):
-    assert [text for rows in even_slices(pa.array(texts, pa.string()), 32) for text in texts[rows]] == texts
+@settings(deadline=None)
+@given(st.lists(st.lists(st.none() | st.text(max_size=50), max_size=10), max_size=6))
+def test_chunks_hold_every_row_once_and_in_order(batches):
+    chunks = list(text_chunks((pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in batches), 64))
+    assert all(map(len, chunks))
+    assert [text for chunk in chunks for text in chunk["text"].to_pylist()] == sum(batches, [])
