@@ -12,7 +12,9 @@ Documents that meet in a bucket are candidates, but a bucket's pairs are never l
    tiles, by a bound that never rejects a true link. Only the pairs that pass are compared.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from girowatch.graph.components import connected_nodes
-from girowatch.llm.arrays import even_slices, matrix_column, matrix_of
+from girowatch.llm.arrays import even_slices, matrix_column, matrix_of, run_starts, spread, sums
 from girowatch.llm.frames import (
     Columns,
     among,
@@ -43,9 +45,15 @@ from girowatch.llm.shingles import (
     shingle_sets,
 )
 from girowatch.operators.joins import lookup
+from girowatch.sources.scratch import Stored
 
 _SKETCH = "doc_id long, text_key int, n_shingles long, digest binary, halves array<long>, bitmap binary"
 _PAIR = "src long, dst long"
+_TILE = ["half", "low", "high"]
+
+# Most half keys have very few nodes. The tiles of those with at most this many are screened in bundles.
+_SMALL_CROWD = 32
+_PAIRS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -130,16 +138,17 @@ def _linked_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -
     members = keep(_shared_halves(nodes))
     meetings = keep(_meetings(members.rows))
     involved = keep(meetings.rows.select(F.explode(F.array("node", "leader")).alias("doc_id")).distinct())
-    suspects = keep(texts.join(beside_texts(involved), "doc_id", "semi"), replacing=involved)
+    suspects = keep(texts.join(beside_texts(involved), "doc_id", "semi"))
     groups = connected_nodes(_confirmed(_proposals(meetings.rows), suspects.rows, similarity))
 
-    undecided = keep(_undecided(_with_group(members.rows, groups)), replacing=members)
+    accompanied = members.rows.join(involved.rows.toDF("node"), "node", "semi")
+    undecided = keep(_undecided(_with_group(accompanied.drop("centrality"), groups)), replacing=members)
     if undecided.figures["size"]:
-        further = keep(_confirmed(_screened(undecided.rows, nodes, similarity), suspects.rows, similarity))
+        further = keep(_confirmed(_screened(undecided, nodes, similarity), suspects.rows, similarity))
         if further.figures["size"]:
             stars = groups.where(F.col("node") != F.col("group")).toDF("src", "dst")
             groups = connected_nodes(further.rows.union(stars))
-    for table in (meetings, suspects, undecided):
+    for table in (meetings, involved, suspects, undecided):
         table.discard()
     return groups
 
@@ -203,48 +212,67 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """Each ``node`` and its ``group`` under the first ``half`` of every bucket that it shares with another group."""
-    entries = _table_entries(members.drop("centrality"))
-    mixed = entries.groupBy("key").agg((F.min("group") < F.max("group")).alias("is_mixed")).where("is_mixed")
-    return lookup(entries, mixed, ["key"], "semi").select("half", "node", "group").distinct()
+    """Each ``node`` under each ``half`` with which its ``group`` begins a bucket that another group is in too.
+
+    Buckets are examined group by group, so a large group shrinks to one row per bucket before the shuffle.
+    """
+    entries = _table_entries(members.drop("node")).distinct()
+    mixed = entries.groupBy("key").count().where(F.col("count") > 1)
+    contested = lookup(entries, mixed, ["key"], "semi").select("half", "group").distinct()
+    held = members.select("node", "group", F.explode("halves").alias("half"))
+    return lookup(held, contested, ["half", "group"], "semi")
 
 
-def _screened(undecided: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _screened(undecided: Stored, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs from different groups that share a bucket and that their sketches cannot rule out.
 
     The nodes under a half key are dealt into blocks, those of its largest group last. A tile is a pair of blocks.
     None pairs two blocks of the largest group, so a huge group with a few strangers takes linear work.
     """
-    group_sizes = undecided.groupBy("half", "group").count()
-    crowds = group_sizes.groupBy("half").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("all"))
+    crowds = undecided.rows.groupBy("half", "group").count().groupBy("half").agg(
+        F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("all")
+    )
     inner = F.ceil(F.col("main.count") / similarity.tile_rows)
     outer = F.ceil((F.col("all") - F.col("main.count")) / similarity.tile_rows)
     is_inner, lot = F.col("group") == F.col("main.group"), F.xxhash64("node")
-    dealt = lookup(undecided.join(nodes.drop("digest"), "node"), crowds, ["half"]).withColumns(
+    dealt = lookup(undecided.rows.join(nodes.drop("digest"), "node"), crowds, ["half"]).withColumns(
         {
             "block": F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
             "partner": F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)),
         }
     )
     tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = tiles.drop("main", "all", "partner")
-    return map_groups(tiles, ["half", "low", "high"], lambda tile: _screen_tile(tile, similarity), _PAIR)
+    bundles = F.lit(ceil(undecided.figures["size"] / similarity.tile_rows))
+    bundle = F.when(F.col("all") <= _SMALL_CROWD, F.pmod("half", bundles)).otherwise(F.xxhash64(*_TILE))
+    bundled = tiles.withColumn("bundle", bundle).drop("main", "all", "partner")
+    return map_groups(bundled, ["bundle"], lambda rows: _screen_tiles(rows, similarity), _PAIR)
 
 
-def _screen_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
+def _screen_tiles(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
     """A pair shares many buckets, so it is reported only under the first half key on which it agrees."""
-    half, low, high = (tile[name][0].as_py() for name in ("half", "low", "high"))
-    node, group, block, size = (tile[name].to_numpy() for name in ("node", "group", "block", "n_shingles"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    is_open = (group[left, None] != group[right]) & ((low != high) | (node[left, None] < node[right]))
-    shares_bucket = np.zeros_like(is_open)
-    for collection, keys in enumerate(matrix_of(tile["halves"], len(tile["halves"][0])).T):
-        if collection < half >> HALF_KEY_BITS:
-            is_open &= keys[left, None] != keys[right]
-        elif collection > half >> HALF_KEY_BITS:
-            shares_bucket |= keys[left, None] == keys[right]
-    rows, columns = np.nonzero(is_open & shares_bucket)
-    left, right = left[rows], right[columns]
-    difference = np.maximum(np.abs(size[left] - size[right]), least_differences(tile["bitmap"], left, right))
-    is_possible = similarity.is_reached(size[left] + size[right], difference)
+    rows = rows.sort_by([(name, "ascending") for name in (*_TILE, "block")])
+    half, node, group, size = (rows[name].to_numpy() for name in ("half", "node", "group", "n_shingles"))
+    halves = matrix_of(rows["halves"], len(rows["halves"][0]))
+
+    def candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        is_alike = similarity.is_reached(size[left] + size[right], np.abs(size[left] - size[right]))
+        pairs = np.stack([left, right])[:, is_alike & (group[left] != group[right])]
+        agreeing = halves[pairs[0]] == halves[pairs[1]]
+        return pairs[:, (agreeing.argmax(axis=1) == half[pairs[0]] >> HALF_KEY_BITS) & (agreeing.sum(axis=1) > 1)]
+
+    left, right = np.hstack([candidates(*some) for some in _tile_pairs(rows)])
+    is_possible = similarity.is_reached(size[left] + size[right], least_differences(rows["bitmap"], left, right))
     return {"src": node[right[is_possible]], "dst": node[left[is_possible]]}
+
+
+def _tile_pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For rows sorted by tile and block, each of a tile's low block with each later one of its high block, in parts."""
+    half, low, high, block = (rows[name].to_numpy() for name in (*_TILE, "block"))
+    bounds, places = np.append(run_starts(half, low, high), len(rows)), np.arange(len(rows))
+    tiles, _ = spread(np.diff(bounds))
+    ends = bounds[tiles + 1]
+    firsts = np.maximum(places + 1, ends - sums(block == high, bounds)[tiles])
+    partners = np.where(block == low, ends - firsts, 0)
+    for some in np.split(places, run_starts(np.cumsum(partners) // _PAIRS_AT_ONCE)[1:]):
+        owners, steps = spread(partners[some])
+        yield some[owners], firsts[some[owners]] + steps
