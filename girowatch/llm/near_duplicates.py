@@ -96,19 +96,23 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     has none and is linked with nothing. So is a row without an id; it is kept, with a null component. Each row
     gives one row, also a repeated one. Other columns are ignored, and no documents give no rows.
     """
-    sketches = keep(map_texts(texts_of(docs, text_key()), lambda chunk: _sketch(chunk, similarity), _SKETCH)).rows
+    sketches = keep(map_texts(texts_of(docs, text_key()), lambda chunk: _sketch(chunk, similarity), _SKETCH))
     is_linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
     shared_columns = (F.any_value(name).alias(name) for name in ("n_shingles", "halves", "bitmap"))
-    nodes = keep(sketches.where(is_linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), *shared_columns)).rows
-    groups = _with_group(nodes.select("digest", "node"), _linked_groups(nodes, texts_of(docs), similarity))
+    equal_sets = sketches.rows.where(is_linkable).groupBy("digest")
+    nodes = keep(equal_sets.agg(F.min("doc_id").alias("node"), *shared_columns))
+    groups = _with_group(nodes.rows.select("digest", "node"), _linked_groups(nodes.rows, texts_of(docs), similarity))
     component = F.when(is_linkable, F.col("group")).otherwise(F.col("doc_id"))
-    return lookup(sketches, groups, ["digest"], "left").select(
+    grouped = lookup(sketches.rows, groups, ["digest"], "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
+    result = keep(grouped, replacing=sketches).rows
+    nodes.discard()
+    return result
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
