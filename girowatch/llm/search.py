@@ -8,6 +8,7 @@ nothing on uniform noise in many dimensions. The result is exact either way.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from math import ceil
 from typing import NamedTuple
 
@@ -26,7 +27,9 @@ from girowatch.sources.scratch import Stored
 PIVOT_SAMPLE_ROWS = 2048
 
 # Caps are raised by this share of the squared lengths involved, which is far more than rounding can take away.
-_SLACK = 1e-9
+_SLACK = 1e-5
+# Single precision holds every integer below this exactly.
+_EXACT_IN_SINGLE = 1 << 24
 _LONG = np.iinfo(np.int64)
 
 
@@ -99,12 +102,16 @@ class Found(NamedTuple):
 
 
 class PivotTable:
-    """A block of vectors with their distances to the pivots."""
+    """A block of vectors with their distances to the pivots.
+
+    Every query reads the whole table, so it is kept in single precision, in units of its greatest distance.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._by_pivot = np.ascontiguousarray(distances.T)
-        self._reach = distances.max(initial=0)
+        self._ids, self._vectors, self._squared_lengths = ids, vectors, distances[:, 0] ** 2
+        self._reach = distances.max(initial=0) or 1.0
+        self._by_pivot = np.ascontiguousarray(distances.T / self._reach, np.float32)
+        self._gaps = np.empty_like(self._by_pivot)
 
     def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> Found:
         """Score candidates in the order of their caps, in steps that double."""
@@ -122,14 +129,23 @@ class PivotTable:
         return Found(ids, scores, done)
 
     def _caps(self, distances: np.ndarray) -> np.ndarray:
-        apart, gaps = np.zeros(len(self._ids)), np.empty(len(self._ids))
-        for column, distance in zip(self._by_pivot, distances):
-            np.maximum(apart, np.abs(np.subtract(column, distance, out=gaps), out=gaps), out=apart)
+        """A query too far away for single precision counts as nearer than it is, which only raises its caps."""
+        own = np.minimum(distances / self._reach, np.finfo(np.float32).max).astype(np.float32)
+        np.subtract(self._by_pivot, own[:, None], out=self._gaps)
+        apart = np.abs(self._gaps, out=self._gaps).max(axis=0).astype(float) * self._reach
         slack = _SLACK * (self._reach + distances.max()) ** 2
-        return (distances[0] ** 2 + self._by_pivot[0] ** 2 - apart**2) / 2 + slack
+        return (distances[0] ** 2 + self._squared_lengths - apart**2) / 2 + slack
+
+    @cached_property
+    def _singles(self) -> np.ndarray:
+        return self._vectors.astype(np.float32)
 
     def _scores(self, rows: np.ndarray, query: np.ndarray, query_length: float) -> np.ndarray:
-        if query.dtype == np.int64 and query_length * self._reach > _LONG.max / 2:
+        """No partial sum exceeds the product of the lengths, which so decides the cheapest type that is exact."""
+        is_whole, greatest = query.dtype == np.int64, query_length * self._reach
+        if is_whole and greatest < _EXACT_IN_SINGLE:
+            return np.einsum("ij,j", self._singles.take(rows, axis=0), query.astype(np.float32)).astype(np.int64)
+        if is_whole and greatest > _LONG.max / 2:
             exact = self._vectors[rows].astype(object) @ query.astype(object)
             return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
         return self._vectors[rows] @ query

@@ -57,3 +57,25 @@ def test_bounds_spare_most_of_a_table_with_a_pivot_in_each_cluster():
     found = PivotTable(np.arange(5000), vectors, distances).search(0, vectors[0], distances[0], 5)
     assert found.scores.tolist() == sorted(vectors[1:] @ vectors[0], reverse=True)[:5]
     assert found.evaluated < 1000
+
+
+@pytest.mark.parametrize("size", [0, 3, 900, 1100, 1 << 25])
+def test_nearly_tied_integers_of_any_size_are_scored_exactly(size):
+    vectors = size + np.random.default_rng(5).integers(-1, 2, (2000, 16))
+    distances = pivot_distances(vectors, choose_pivots(vectors, 32))
+    index = PivotTable(np.arange(2000), vectors, distances)
+    for row in range(20):
+        scores = vectors @ vectors[row]
+        wanted = [key for key in np.argsort(-scores, kind="stable").tolist() if key != row][:5]
+        found = index.search(row, vectors[row], distances[row], 5)
+        assert (found.ids.tolist(), found.scores.tolist()) == (wanted, scores[wanted].tolist())
+
+
+@pytest.mark.parametrize("scale, query_scale", [(1e-60, 1e-60), (1e60, 1e60), (1e-30, 1e30), (1e30, 1e-30)])
+def test_bounds_hold_for_doubles_beyond_single_precision(scale, query_scale):
+    chance = np.random.default_rng(6)
+    vectors, query = chance.normal(size=(1000, 3)) * scale, chance.normal(size=3) * query_scale
+    pivots = choose_pivots(vectors, 8)
+    index = PivotTable(np.arange(1000), vectors, pivot_distances(vectors, pivots))
+    found = index.search(-1, query, pivot_distances(query[None], pivots)[0], 5)
+    assert found.ids.tolist() == np.argsort(-(vectors @ query))[:5].tolist()
