@@ -2,7 +2,10 @@
 
 The fingerprint of a window of words is the least hash among its k-grams. Neighbouring windows mostly share it, so a
 text has far fewer fingerprints than windows. Yet equal windows choose the same k-gram at the same place, so
-joining fingerprints and extending each hit word by word finds every shared window.
+joining fingerprints and extending each hit to the windows around it finds every shared window.
+
+Items often share a preamble, and a document may repeat it many times. So occurrences only ever meet distinct
+fingerprints and distinct windows, and items are looked up last, once for each different window of a document.
 """
 
 from collections.abc import Sequence
@@ -26,6 +29,8 @@ _FILTER_SHIFTS = (32, 38, 44)
 
 # A fingerprint of a window of ``width`` words, the place of its k-gram, and the word hashes outwards from there.
 _MARK = "struct<fingerprint: long, width: int, place: int, before: array<long>, onward: array<long>>"
+# A window is known by a fingerprint in it and a digest of its words.
+_WINDOW = ["fingerprint", "digest"]
 
 
 def find_contamination(
@@ -60,11 +65,12 @@ def find_contamination(
     marked = keep(marked.withColumn("row", F.monotonically_increasing_id())).rows
     known.unpersist()
 
-    hits = _shared_spans(marked.select("row", F.inline("marks")), items.rows).groupBy("row").agg(
-        _words_covered(F.collect_set("span")).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    item_windows = keep(_extended(items.rows).select("item_id", *_WINDOW).distinct(), replacing=items).rows
+    hits = keep(_hits(marked.select("row", F.inline("marks")), item_windows)).rows
+    sources = lookup(hits.select("row", F.inline("windows")), item_windows, _WINDOW)
+    quoted = sources.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_hit = F.zeroifnull("n_hit").cast("long")
-    return marked.drop("marks").join(hits, "row", "left").select(
+    return marked.drop("marks").join(hits, "row", "left").join(quoted, "row", "left").select(
         "doc_id",
         "text_key",
         "n_words",
@@ -152,18 +158,23 @@ def _may_contain(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return cells[fingerprints % len(cells)] & bits == bits
 
 
-def _shared_spans(marks: DataFrame, item_marks: DataFrame) -> DataFrame:
-    """Join fingerprints, extend each hit both ways, and keep the spans of words that hold a whole window."""
+def _extended(marks: DataFrame) -> DataFrame:
+    """Each mark once per window around its k-gram, with how many words ``back`` that begins and its ``digest``."""
+    width, back = F.col("width"), F.col("back")
+    windows = marks.withColumn("back", F.explode(F.sequence(width - F.size("onward"), F.size("before"))))
+    words = F.concat(F.reverse(F.slice("before", 1, back)), F.slice("onward", 1, width - back))
+    return windows.withColumn("digest", F.xxhash64(words)).drop("before", "onward")
 
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda own, other: own.eqNullSafe(other))
-        return F.array_position(F.array_append(same, False), False) - 1
 
-    theirs = item_marks.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    back, forth, place = agreeing("before"), agreeing("onward"), F.col("place")
-    hits = lookup(marks, theirs, ["fingerprint", "width"]).where(back + forth >= F.col("width"))
-    span = F.struct((place - back).alias("start"), (place + forth).alias("end"))
-    return hits.select("row", "item_id", span.alias("span"))
+def _hits(marks: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each ``row`` that holds windows of items, with those distinct ``windows`` and the ``n_hit`` words in them."""
+    matching = lookup(marks, item_windows.select("fingerprint").distinct(), ["fingerprint"], "semi")
+    shared = lookup(_extended(matching), item_windows.select(*_WINDOW).distinct(), _WINDOW, "semi")
+    start = F.col("place") - F.col("back")
+    span = F.struct(start.alias("start"), (start + F.col("width")).alias("end"))
+    return shared.groupBy("row").agg(
+        _words_covered(F.collect_set(span)).alias("n_hit"), F.collect_set(F.struct(*_WINDOW)).alias("windows")
+    )
 
 
 def _words_covered(spans: Column) -> Column:

@@ -49,3 +49,15 @@ def test_empty_tables(spark):
 def test_winnowing_keeps_about_a_quarter_of_the_grams():
     text = " ".join(prose(random.Random(7), 20_000))
     assert len(winnow(Words(pa.array([text])), [13], 7)[0]) == pytest.approx(5000, rel=0.05)
+
+
+def test_a_preamble_of_all_items_is_not_paired_with_each_of_its_occurrences(spark, without_broadcasts):
+    preamble, size = [f"p{place}" for place in range(30)], 1500
+    items = [(number, " ".join([*preamble, f"q{number}", f"a{number}"])) for number in range(size)]
+    whole_benchmark, fragments = " ".join(text for _, text in items), " gap ".join([" ".join(preamble[9:21])] * size)
+    found = measured(spark, [(1, whole_benchmark), (2, fragments), (3, " ".join([*preamble[-12:], "q7"]))], items)
+    assert sorted(found) == [
+        (1, 32 * size, 32 * size, tuple(range(size)), True),
+        (2, 13 * size - 1, 0, (), False),
+        (3, 13, 13, (7,), True),
+    ]
