@@ -52,7 +52,8 @@ def find_contamination(
     """
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be positive")
-    items = keep(_item_marks(benchmark, window, gram), widths=F.collect_set("width"))
+    figures = {"widths": F.collect_set("width"), "fingerprints": F.approx_count_distinct("fingerprint")}
+    items = keep(_item_windows(benchmark, window, gram), **figures)
     widths, known = sorted(items.figures["widths"]), _bloom_filter(items)
 
     def mark_documents(chunk: pa.RecordBatch) -> Columns:
@@ -65,12 +66,9 @@ def find_contamination(
     marked = keep(marked.withColumn("row", F.monotonically_increasing_id())).rows
     known.unpersist()
 
-    item_windows = keep(_extended(items.rows).select("item_id", *_WINDOW).distinct(), replacing=items).rows
-    hits = keep(_hits(marked.select("row", F.inline("marks")), item_windows)).rows
-    sources = lookup(hits.select("row", F.inline("windows")), item_windows, _WINDOW)
-    quoted = sources.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    hits = _hits(marked.select("row", F.inline("marks")), items.rows)
     n_hit = F.zeroifnull("n_hit").cast("long")
-    return marked.drop("marks").join(hits, "row", "left").join(quoted, "row", "left").select(
+    return marked.drop("marks").join(hits, "row", "left").select(
         "doc_id",
         "text_key",
         "n_words",
@@ -130,7 +128,7 @@ def _least_grams(words: Words, grams: np.ndarray, width: int, slack: int) -> tup
     return texts[distinct], places[distinct]
 
 
-def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     def mark_items(chunk: pa.RecordBatch) -> Columns:
         widths = np.clip(Words(chunk["text"], ALPHANUMERIC).counts, 1, window)
         alike = {width: chunk.filter(widths == width) for width in np.unique(widths).tolist()}
@@ -139,12 +137,12 @@ def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
 
     items = benchmark.select("item_id", F.col("text").cast("string"))
     marked = map_texts(items, mark_items, f"item_id {dict(items.dtypes)['item_id']}, marks array<{_MARK}>")
-    return marked.select("item_id", F.inline("marks")).drop("place").distinct()
+    return _extended(marked.select("item_id", F.inline("marks"))).select("item_id", "width", *_WINDOW).distinct()
 
 
 def _bloom_filter(items: Stored) -> Broadcast:
     """A filter of the fingerprints. Beyond its largest size it lets more strangers pass, but never loses a member."""
-    size = int(np.clip(items.figures["size"], *_FILTER_CELLS))
+    size = int(np.clip(items.figures["fingerprints"], *_FILTER_CELLS))
     bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     filled = items.rows.groupBy(F.pmod("fingerprint", F.lit(size))).agg(F.bit_or(F.expr(bits))).toArrow()
     cells = np.zeros(size, np.int64)
@@ -167,14 +165,18 @@ def _extended(marks: DataFrame) -> DataFrame:
 
 
 def _hits(marks: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Each ``row`` that holds windows of items, with those distinct ``windows`` and the ``n_hit`` words in them."""
+    """Each ``row`` that holds windows of items, with the ``n_hit`` words in them and those ``item_ids``."""
     matching = lookup(marks, item_windows.select("fingerprint").distinct(), ["fingerprint"], "semi")
     shared = lookup(_extended(matching), item_windows.select(*_WINDOW).distinct(), _WINDOW, "semi")
     start = F.col("place") - F.col("back")
     span = F.struct(start.alias("start"), (start + F.col("width")).alias("end"))
-    return shared.groupBy("row").agg(
+    covered = shared.groupBy("row").agg(
         _words_covered(F.collect_set(span)).alias("n_hit"), F.collect_set(F.struct(*_WINDOW)).alias("windows")
     )
+    sources = lookup(covered.select("row", "n_hit", F.inline("windows")), item_windows, _WINDOW)
+    return sources.groupBy("row").agg(
+        F.max("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    )
 
 
 def _words_covered(spans: Column) -> Column:
