@@ -190,6 +190,20 @@ def final_plan(result) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
+def task_metrics(spark, work) -> list:
+    """Call ``work`` and return Spark's metrics of each task that ran meanwhile, as far as its stages are retained."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    metrics = []
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, 2**31 - 1)
+        measured = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
+        metrics += [each.get() for each in measured if each.isDefined()]
+    return metrics
+
+
 def forget_last_commits(progress: Path) -> None:
     """Leave every query of a run as if it had crashed after writing its last batch."""
     folders = list(progress.glob("queries/*/commits"))
