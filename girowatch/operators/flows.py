@@ -13,8 +13,12 @@ from girowatch.operators.enrich import with_user_in_force
 from girowatch.operators.ordered import Slices, latest, running, total
 from girowatch.operators.records import between_clients
 from girowatch.schemas import EVENT_ORDER, POSITION
+from girowatch.session import tasks_for
 from girowatch.sources.scratch import materialize
 
+# Grouped by debtor, transfers take over ten times as much memory as their files do.
+_ROLLUP_BYTES_PER_TASK = 16 * 2**20
+
 
 def net_positions(transfers: DataFrame) -> DataFrame:
     """One position per pair of clients, seen from ``client_a``, the lesser name."""
@@ -91,26 +95,46 @@ def city_flows(transfers: DataFrame, user_records: DataFrame) -> DataFrame:
 
 
 def volume_by_location_and_day(transfers: DataFrame, threshold: float = BIG_AMOUNT) -> DataFrame:
-    """Volume, distinct debtors and big transfers by location and day, with both subtotals and a grand total."""
-    # Reducing to one row per debtor first means that the cube multiplies far fewer rows.
-    per_debtor = (
-        transfers.where(is_bookable())
-        .groupBy("location", utc_day().alias("event_day"), "debtor")
+    """Volume, distinct debtors and big transfers by location and day, with both subtotals and a grand total.
+
+    A distinct count inside a cube would hold every debtor four times over in a task. So only the sums go through the
+    cube, and each grain's debtors are counted apart, in as many tasks as the size of the input calls for.
+    """
+    tasks = tasks_for(transfers, _ROLLUP_BYTES_PER_TASK)
+    cell = ["location", "event_day"]
+    sums = [F.sum(name).alias(name) for name in ("transfers", "total", "big_transfers")]
+
+    def once_per(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, "debtor").repartition(tasks, *keys, "debtor").distinct()
+
+    def debtors(rows: DataFrame, grain: str, *keys: str) -> DataFrame:
+        return rows.groupBy(F.lit(grain).alias("grain"), *keys).agg(F.count("debtor").alias("debtors"))
+
+    dated = transfers.where(is_bookable()).select("location", utc_day().alias("event_day"), "debtor", "amount")
+    per_debtor = materialize(
+        dated.repartition(tasks, *cell, "debtor")
+        .groupBy(*cell, "debtor")
         .agg(
             F.count("*").alias("transfers"),
             F.sum(to_cents()).alias("total"),
-            F.count_if(exceeds(threshold)).alias("big"),
+            F.count_if(exceeds(threshold)).alias("big_transfers"),
         )
     )
-    grains = F.lit(["location_day", "location", "day", "total"])
-    cube = per_debtor.cube("location", "event_day").agg(
-        F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.sum("transfers").alias("transfers"),
-        F.sum("total").cast("double").alias("total"),
-        F.count_distinct("debtor").alias("debtors"),
-        F.sum("big").alias("big_transfers"),
+    cells = per_debtor.groupBy(*cell).agg(*sums, F.count("debtor").alias("debtors"))
+    cube = cells.cube(*cell).agg(
+        F.get(F.lit(["location_day", "location", "day", "total"]), F.grouping_id().cast("int")).alias("grain"),
+        *sums,
+        F.when(F.grouping_id() == 0, F.sum("debtors")).alias("debtors"),
     )
-    return cube.select("grain", "location", "event_day", "transfers", "total", "debtors", "big_transfers")
+    daily = once_per(per_debtor, "event_day")
+    for counts in (
+        debtors(once_per(per_debtor, "location"), "location", "location"),
+        debtors(daily, "day", "event_day"),
+        debtors(once_per(daily), "total"),
+    ):
+        cube = cube.unionByName(counts, allowMissingColumns=True)
+    report = cube.groupBy("grain", *cell).agg(*sums, F.sum("debtors").alias("debtors"))
+    return report.select("grain", *cell, "transfers", *as_doubles("total"), "debtors", "big_transfers")
 
 
 def monetary_unit_sample(

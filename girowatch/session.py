@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library; any other session works too."""
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The size that Spark assumes for a source that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def build_session(name: str = "girowatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the application's session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -48,3 +52,9 @@ def input_bytes(rows: DataFrame) -> int:
     """The total size of the files that a DataFrame reads, known without running it; huge for other sources."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """The session's number of shuffle tasks, or more if each would get over that much of a DataFrame's files."""
+    size = input_bytes(rows)
+    return max(shuffle_partitions(rows.sparkSession), ceil(size / bytes_per_task) if size < _UNKNOWN_BYTES else 0)

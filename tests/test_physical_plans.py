@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from girowatch.operators import flows
 from girowatch.operators.balances import running_balances
 from girowatch.operators.frames import decode_frames, encode_frames
 from girowatch.operators.joins import lookup
 from girowatch.operators.patterns import pass_throughs
 from girowatch.plans.bank import Bank
 from girowatch.plans.catalog import QUERIES
+from girowatch.session import input_bytes
 from girowatch.streaming.run import StreamRun
-from tests.support import final_plan, plan_of, settings
+from tests.support import assert_rows, at, final_plan, logged, plan_of, settings, task_metrics, transfer, write_bank
 
 # The JVM never compiles a method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -60,6 +62,18 @@ def test_each_line_is_split_and_its_amount_matched_once(spark, awkward_dir):
     assert (plan.count("split("), plan.count("RLIKE(")) == (1, 1)
 
 
+def test_the_rollup_spreads_its_debtors_over_as_many_tasks_as_their_size_calls_for(spark, tmp_path, monkeypatch):
+    records = logged(transfer(f"payer {number}") for number in range(2000))
+    transfers = Bank(spark, write_bank(tmp_path, transfer_log=records)).transfers()
+    monkeypatch.setattr(flows, "_ROLLUP_BYTES_PER_TASK", input_bytes(transfers) // 10, raising=False)
+    day = at(0).date()
+    groups = [("location_day", "Lyon", day), ("location", "Lyon", None), ("day", None, day), ("total", None, None)]
+    expected = [(*group, 2000, 20000.0, 2000, 0) for group in groups]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        tasks = task_metrics(spark, lambda: assert_rows(flows.volume_by_location_and_day(transfers), expected))
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 400
+
+
 def plan_of_hot_lookup(numbers) -> str:
     facts = numbers.selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value")
     table = numbers.sparkSession.range(5000).groupBy((F.col("id") % 500).alias("key")).count()
