@@ -18,6 +18,7 @@ class Input:
 
     ``name`` is the folder of its bad records in a quarantine. The files in ``done``, named relative to the log, were
     taken in by an earlier job. A log that ``may_shrink`` is a changelog whose survivors compaction writes anew.
+    One that ``is_costly`` to fetch or decode is read only once per batch.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Input:
     shape: Step = flatten
     done: Collection[str] = frozenset()
     may_shrink: bool = False
+    is_costly: bool = False
 
 
 def transfers_in(transfer_log: str) -> Input:

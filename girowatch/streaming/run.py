@@ -17,7 +17,7 @@ from girowatch.functions.times import interval
 from girowatch.operators.records import fail_unless
 from girowatch.session import set_if_unset
 from girowatch.sources.logs import stream_log
-from girowatch.sources.scratch import scratch_scope
+from girowatch.sources.scratch import materialize, scratch_scope
 from girowatch.sources.tables import AppendTable, KeyedTable, Output, Step, no_rows
 from girowatch.streaming.gate import FileGate
 from girowatch.streaming.inputs import Input
@@ -142,7 +142,7 @@ class StreamRun:
     ) -> None:
         """Call ``handle`` with each batch's number and its valid records of each log, possibly again after a crash.
 
-        The stream picks the batch's files, and those that pass the schema check are then read, once. ``outputs`` are
+        The stream picks the batch's files, and those that pass the schema check are then read. ``outputs`` are
         the tables that ``handle`` writes under the batch's number.
         """
 
@@ -214,16 +214,18 @@ class StreamRun:
 
     @contextmanager
     def screened(self, name: str, batch_id: int, log: Input, records: DataFrame) -> Iterator[DataFrame]:
-        """The valid ones among a batch's decoded records. The others fail the run, or are quarantined meanwhile."""
+        """The valid ones among a batch's decoded records. The others fail the run, or are quarantined meanwhile.
+
+        The job and the quarantine each scan the files, since a cache of them would be several times their size and
+        could skip nothing. Records that are costly to read again, or whose files may go, are stored first.
+        """
         if self.quarantine is None:
             yield log.shape(fail_unless(records, log.valid))
             return
-        records = records.persist()
-        try:
-            with self._setting_aside(name, batch_id, log, records):
-                yield log.shape(records.where(log.valid))
-        finally:
-            records.unpersist()
+        if log.is_costly or log.may_shrink:
+            records = materialize(records)
+        with self._setting_aside(name, batch_id, log, records):
+            yield log.shape(records.where(log.valid))
 
     def _stream(self, log: Input, leaving_out: Collection[str] = ()) -> DataFrame:
         return stream_log(self.spark, log.path, log.schema, self.files_per_batch, leaving_out, log.may_shrink)

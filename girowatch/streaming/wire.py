@@ -21,6 +21,7 @@ def relay_frames(run: StreamRun, frames: DataFrame | str, log: str, wire: WireFo
         wire.is_readable(),
         decode=lambda batch: decode_frames(batch, wire),
         shape=lambda decoded: decoded.select(*ENVELOPE.names, "payload"),
+        is_costly=True,
     )
     name = f"relay_{wire.source}"
     if source.path:
