@@ -9,6 +9,7 @@ from tests.support import logged, plan_of, transfer, user, write_bank
 STREAMS = [
     "alert_too_many_operations",
     "stream_daily_alert_digest",
+    "window_count_with_grace",
 ]
 
 
