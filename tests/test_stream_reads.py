@@ -10,6 +10,7 @@ STREAMS = [
     "alert_too_many_operations",
     "stream_daily_alert_digest",
     "window_count_with_grace",
+    "stream_alert_throttle",
 ]
 
 
