@@ -11,6 +11,7 @@ STREAMS = [
     "stream_daily_alert_digest",
     "window_count_with_grace",
     "stream_alert_throttle",
+    "stream_returned_transfers",
 ]
 
 
