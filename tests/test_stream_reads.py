@@ -12,6 +12,7 @@ STREAMS = [
     "window_count_with_grace",
     "stream_alert_throttle",
     "stream_returned_transfers",
+    "stream_location_hops",
 ]
 
 
