@@ -13,6 +13,7 @@ STREAMS = [
     "stream_alert_throttle",
     "stream_returned_transfers",
     "stream_location_hops",
+    "archive_transfers",
 ]
 
 
