@@ -14,6 +14,7 @@ STREAMS = [
     "stream_returned_transfers",
     "stream_location_hops",
     "archive_transfers",
+    "stream_location_alert_as_of",
 ]
 
 
