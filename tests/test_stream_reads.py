@@ -16,6 +16,7 @@ STREAMS = [
     "archive_transfers",
     "stream_location_alert_as_of",
     "alert_different_location",
+    "stream_drop_resends",
 ]
 
 
