@@ -17,6 +17,7 @@ STREAMS = [
     "stream_location_alert_as_of",
     "alert_different_location",
     "stream_drop_resends",
+    "stream_enrich_transfer_user",
 ]
 
 
