@@ -18,6 +18,7 @@ STREAMS = [
     "alert_different_location",
     "stream_drop_resends",
     "stream_enrich_transfer_user",
+    "stream_heavy_keys",
 ]
 
 
