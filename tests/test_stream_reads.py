@@ -19,6 +19,7 @@ STREAMS = [
     "stream_drop_resends",
     "stream_enrich_transfer_user",
     "stream_heavy_keys",
+    "stream_hourly_spend_alerts",
 ]
 
 
