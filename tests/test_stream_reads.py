@@ -20,6 +20,7 @@ STREAMS = [
     "stream_enrich_transfer_user",
     "stream_heavy_keys",
     "stream_hourly_spend_alerts",
+    "stream_temporal_join",
 ]
 
 
