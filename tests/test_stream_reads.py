@@ -21,6 +21,7 @@ STREAMS = [
     "stream_heavy_keys",
     "stream_hourly_spend_alerts",
     "stream_temporal_join",
+    "custom_rule_alerts",
 ]
 
 
