@@ -22,6 +22,7 @@ STREAMS = [
     "stream_hourly_spend_alerts",
     "stream_temporal_join",
     "custom_rule_alerts",
+    "stream_activity_sessions",
 ]
 
 
