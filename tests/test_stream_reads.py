@@ -23,6 +23,7 @@ STREAMS = [
     "stream_temporal_join",
     "custom_rule_alerts",
     "stream_activity_sessions",
+    "alert_big_amount",
 ]
 
 
