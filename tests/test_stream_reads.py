@@ -43,4 +43,4 @@ def assert_batches_are_scanned(spark, folder, monkeypatch, query) -> None:
     transfers = logged([transfer(amount=16000.0), transfer(debtor=None)])
     query(spark, write_bank(folder, transfer_log=transfers, user_log=logged([user("Bob", "Metz")])))
     assert plans
-    assert all("FileScan" in plan and "InMemory" not in plan for plan in plans)
+    assert all("FileScan" in plan and "InMemoryRelation" not in plan for plan in plans)
