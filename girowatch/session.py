@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library; any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,13 @@ SQL_DEFAULTS = {
 # The size that Spark assumes for a source that it cannot measure.
 _UNKNOWN_BYTES = 2**63 - 1
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Shuffled rows are up to four times the size of their files, so this gives partitions of about 64 MB at most.
+FILE_BYTES_PER_PARTITION = 16 * 2**20
+
+_sizing = Lock()
+_wanted_partitions: dict[SparkSession, list[int]] = {}
+
 
 def build_session(name: str = "girowatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the application's session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -58,3 +67,41 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     """The session's number of shuffle tasks, or more if each would get over that much of a DataFrame's files."""
     size = input_bytes(rows)
     return max(shuffle_partitions(rows.sparkSession), ceil(size / bytes_per_task) if size < _UNKNOWN_BYTES else 0)
+
+
+def partitions_for(rows: DataFrame) -> int | None:
+    """The partitions that a shuffle of a DataFrame's files needs; None if the session's usual number will do."""
+    usual = shuffle_partitions(rows.sparkSession)
+    needed = tasks_for(rows, FILE_BYTES_PER_PARTITION)
+    # With a multiple of the usual number, each partition still lies in one bucket of a bucketed table.
+    return usual * ceil(needed / usual) if needed > usual else None
+
+
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """While the block runs, start the session's shuffles with enough partitions for a DataFrame's files.
+
+    Adaptive execution still merges small partitions and splits hot ones, which a ``repartition`` would prevent. Blocks
+    may nest or run side by side, and the largest need counts. A session's own ``INITIAL_PARTITIONS`` is left alone.
+    """
+    spark, partitions = rows.sparkSession, partitions_for(rows)
+    with _sizing:
+        applies = partitions and (spark in _wanted_partitions or not spark.conf.get(INITIAL_PARTITIONS, None))
+        if applies:
+            _wanted_partitions.setdefault(spark, []).append(partitions)
+            _apply_wanted_partitions(spark)
+    try:
+        yield
+    finally:
+        if applies:
+            with _sizing:
+                _wanted_partitions[spark].remove(partitions)
+                _apply_wanted_partitions(spark)
+
+
+def _apply_wanted_partitions(spark: SparkSession) -> None:
+    if _wanted_partitions[spark]:
+        spark.conf.set(INITIAL_PARTITIONS, max(_wanted_partitions[spark]))
+    else:
+        del _wanted_partitions[spark]
+        spark.conf.unset(INITIAL_PARTITIONS)

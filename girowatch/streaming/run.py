@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from girowatch.errors import ProgressMismatch
 from girowatch.functions.times import interval
 from girowatch.operators.records import fail_unless
-from girowatch.session import set_if_unset
+from girowatch.session import set_if_unset, shuffles_sized_for
 from girowatch.sources.logs import stream_log
 from girowatch.sources.scratch import materialize, scratch_scope
 from girowatch.sources.tables import AppendTable, KeyedTable, Output, Step, no_rows
@@ -143,12 +143,14 @@ class StreamRun:
         """Call ``handle`` with each batch's number and its valid records of each log, possibly again after a crash.
 
         The stream picks the batch's files, and those that pass the schema check are then read. ``outputs`` are
-        the tables that ``handle`` writes under the batch's number.
+        the tables that ``handle`` writes under the batch's number. A larger batch is shuffled by more tasks.
         """
 
         def read_and_handle(_: DataFrame, batch_id: int) -> None:
             with ExitStack() as screens:
                 admitted = [self.gate(name, log, source).admit(batch_id) for source, log in enumerate(logs)]
+                for records in admitted:
+                    screens.enter_context(shuffles_sized_for(records))
                 screened = (self.screened(name, batch_id, log, records) for log, records in zip(logs, admitted))
                 handle(batch_id, *map(screens.enter_context, screened))
 
