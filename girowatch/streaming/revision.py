@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from girowatch.functions.times import HOUR, micros, period_number, shifted
 from girowatch.operators.joins import lookup
+from girowatch.session import shuffles_sized_for
 from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import materialize, store
 from girowatch.sources.tables import History, KeyedTable, Step
@@ -48,7 +49,8 @@ class Stretches:
             F.greatest(F.min("since"), F.timestamp_micros(hour_start)).alias("since"),
             F.least(F.max("until"), F.timestamp_micros(hour_start + micros(HOUR) - 1)).alias("until"),
         )
-        stored = store(hourly, hours=Hours.covered("since", "until"))
+        with shuffles_sized_for(hourly):
+            stored = store(hourly, hours=Hours.covered("since", "until"))
         self.rows, self.hours = stored.rows, Hours(stored.figures["hours"])
 
     def widened(self, before: timedelta, after: timedelta) -> "Stretches":
@@ -110,5 +112,8 @@ class Revision:
         def affected(results: DataFrame) -> DataFrame:
             return disturbed.inside(results, self.result.dated_by[0])
 
-        recomputed = self.compute(materialize(disturbed.widened(self.before, self.after).of(history)))
-        self.result.replace(batch_id, self.result.read(during=disturbed.hours, only=affected), affected(recomputed))
+        needed = disturbed.widened(self.before, self.after).of(history)
+        # Even a small batch can touch every hour of a large history.
+        with shuffles_sized_for(needed):
+            recomputed = self.compute(materialize(needed))
+            self.result.replace(batch_id, self.result.read(during=disturbed.hours, only=affected), affected(recomputed))

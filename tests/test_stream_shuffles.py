@@ -12,6 +12,11 @@ SHUFFLING_BATCHES = [
     "stream_daily_alert_digest",
     "window_count_with_grace",
     "stream_alert_throttle",
+    "stream_returned_transfers",
+]
+
+SHUFFLING_HISTORY = [
+    "stream_returned_transfers",
 ]
 
 
@@ -54,6 +59,13 @@ def test_a_large_batch_is_shuffled_by_more_tasks(spark, busy_dir, name):
     assert_spread(spark, name, busy_dir)
 
 
+@pytest.mark.parametrize("name", SHUFFLING_HISTORY)
+def test_a_large_history_is_shuffled_by_more_tasks_even_for_one_late_record(spark, tmp_path, busy_dir, name):
+    QUERIES[name](spark, busy_dir, f"{busy_dir}/out")
+    deliver(tmp_path, "transfer_log", logged([transfer("payee 7", "payer 7", 16007.0, second=8)], TRANSFERS))
+    assert_spread(spark, name, busy_dir)
+
+
 def test_the_largest_need_counts_until_its_block_ends_in_whatever_order(spark):
     small, large = shuffles_sized_for(spark.range(1200)), shuffles_sized_for(spark.range(5000))
     large.__enter__()
