@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import flatten
 from girowatch.schemas import ENVELOPE, TRANSFER, TRANSFER_LOG
+from girowatch.session import shuffles_sized_for
 from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import store
 from girowatch.sources.tables import History
@@ -26,7 +27,8 @@ def drop_resends(run: StreamRun, transfer_log: str, clean_log: str) -> History:
 
     def append_unseen(batch_id: int, batch: DataFrame) -> None:
         new = _not_yet_in(log, _one_of_each(batch)) if batch_id else _one_of_each(batch)
-        log.append(batch_id, new.select(*ENVELOPE.names, F.struct(*TRANSFER.names).alias("payload")))
+        with shuffles_sized_for(new):
+            log.append(batch_id, new.select(*ENVELOPE.names, F.struct(*TRANSFER.names).alias("payload")))
 
     run.each_batch("resends", [transfers_in(transfer_log)], append_unseen, [log])
     return log
