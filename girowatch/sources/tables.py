@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from girowatch.errors import BatchTaken
-from girowatch.session import shuffle_partitions
+from girowatch.session import partitions_for, shuffle_partitions
 from girowatch.sources.folders import WITHOUT_MARKER, Folder, OwnFolder
 from girowatch.sources.hours import Hours
 
@@ -331,6 +331,8 @@ class KeyedTable:
             rows = only(rows)
         if len(merged) + len(single) < 2:
             return rows
+        if during is None and only is None and (partitions := partitions_for(rows)):
+            rows = rows.repartition(partitions, *self.keys)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH.name))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 

@@ -4,6 +4,7 @@ import pytest
 
 from girowatch.plans.catalog import QUERIES, sql_of
 from girowatch.session import INITIAL_PARTITIONS, shuffles_sized_for
+from girowatch.sources.tables import KeyedTable
 from tests.support import assert_matches_sql, deliver, logged, settings, task_metrics, transfer, user, write_bank
 
 TRANSFERS, CLIENTS = 1200, 150
@@ -19,11 +20,13 @@ SHUFFLING_BATCHES = [
     "stream_drop_resends",
     "stream_enrich_transfer_user",
     "stream_hourly_spend_alerts",
+    "stream_temporal_join",
 ]
 
 SHUFFLING_HISTORY = [
     "stream_returned_transfers",
     "stream_drop_resends",
+    "stream_temporal_join",
 ]
 
 
@@ -73,6 +76,15 @@ def test_a_large_history_is_shuffled_by_more_tasks_even_for_one_late_record(spar
     assert_spread(spark, name, busy_dir)
 
 
+def test_the_parts_of_a_large_table_are_merged_by_more_tasks(spark, tmp_path):
+    table, newest = KeyedTable(spark, str(tmp_path), "id bigint, version int", keys=["id"]), []
+    for batch in range(2):
+        table.upsert(batch, spark.range(TRANSFERS, numPartitions=8).selectExpr("id", f"{batch} AS version"))
+    tasks = task_metrics(spark, lambda: newest.extend(table.read().collect()))
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < TRANSFERS / 3
+    assert sorted(newest) == [(key, 1) for key in range(TRANSFERS)]
+
+
 def test_the_largest_need_counts_until_its_block_ends_in_whatever_order(spark):
     small, large = shuffles_sized_for(spark.range(1200)), shuffles_sized_for(spark.range(5000))
     large.__enter__()
