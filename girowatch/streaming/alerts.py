@@ -23,6 +23,7 @@ from girowatch.operators.enrich import enrich, enrich_as_of, with_user, with_use
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
 from girowatch.schemas import ENVELOPE, EVENT_ORDER, FLAT_TRANSFER, POSITION, TRANSFER, TRANSFER_WITH_USER, USER
+from girowatch.session import shuffles_sized_for
 from girowatch.sources.hours import Hours
 from girowatch.sources.scratch import materialize
 from girowatch.sources.tables import AT_TS, AppendTable, History, KeyedTable
@@ -191,7 +192,8 @@ def keep_daily_digests(run: StreamRun, transfer_log: str, user_log: str, digests
         windows = with_earlier_counts(counts, batch_id).withColumn("burst_alerts", turns_burst.cast("long"))
         days = windows.where(F.greatest(*kinds) > 0).groupBy("rec_key", period_start("ts", DAY).alias("day_start"))
         midnights = Hours([first - first % 24, last - last % 24] for first, last in counts.hours([batch_id]).ranges)
-        table.add(batch_id, days.agg(*(F.sum(kind).alias(kind) for kind in kinds)), during=midnights)
+        with shuffles_sized_for(windows):
+            table.add(batch_id, days.agg(*(F.sum(kind).alias(kind) for kind in kinds)), during=midnights)
 
     run.each_batch("digests", [timed_transfers_in(transfer_log)], add, [table])
     return table

@@ -20,6 +20,7 @@ from girowatch.operators.alerts import BURST_OPERATIONS, BURST_WINDOW, GRACE, is
 from girowatch.operators.joins import lookup
 from girowatch.operators.records import keyed
 from girowatch.schemas import ENVELOPE
+from girowatch.session import shuffles_sized_for
 from girowatch.sources.hours import Hours
 from girowatch.sources.logs import PARTITIONS, is_below
 from girowatch.sources.scratch import materialize
@@ -68,18 +69,22 @@ def watch_closing_windows(
     counts = History(run.spark, run.memory(_JOB), WINDOW_COUNTS)
     log = timed_transfers_in(transfer_log)
     gate = run.gate(_JOB, log)
+    too_late = is_too_late(window, grace).alias("too_late")
 
     def admit(batch_id: int, delivered: DataFrame) -> None:
         before = clocks.read_last(before=batch_id)
         taken = _next_in_order(keyed(delivered), gate.look_ahead(batch_id), before)
-        timed = _continue_stream_time(taken.select(*ENVELOPE.names, "is_timed"), before)
-        judged = materialize(timed.select(*ENVELOPE.names, "is_timed", is_too_late(window, grace).alias("too_late")))
+        # The records taken from waiting files may be far more than the batch's own.
+        with shuffles_sized_for(taken):
+            timed = _continue_stream_time(taken.select(*ENVELOPE.names, "is_timed"), before)
+            judged = materialize(timed.select(*ENVELOPE.names, "is_timed", too_late))
         after = materialize(_advance(before, judged, keyed(delivered)))
         readings = after.select("log_partition", "ahead", F.unix_micros("stream_time").alias("time")).collect()
         _require_order(readings)
         if not set(range(batch_id)) <= set(counts.batches()) and len(readings) > before.count():
             raise OutOfOrder(f"a further partition turned up after windows were freed; await {len(readings)} of them")
-        counts.append(batch_id, count_windows(judged.where(~F.col("too_late")), window))
+        with shuffles_sized_for(judged):
+            counts.append(batch_id, count_windows(judged.where(~F.col("too_late")), window))
         raise_bursts(counts, table, batch_id, window, minimum)
         clocks.append(batch_id, after)
         if len(readings) >= partitions:

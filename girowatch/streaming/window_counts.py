@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from girowatch.functions.times import period_start, shifted
 from girowatch.operators.records import keyed
+from girowatch.session import shuffles_sized_for
 from girowatch.sources.tables import History, KeyedTable
 
 WINDOW_COUNTS = "rec_key string, ts timestamp, operations bigint"
@@ -37,4 +38,5 @@ def raise_bursts(counts: History, alerts: KeyedTable, batch_id: int, window: tim
         shifted("ts", window).alias("window_end"),
         (F.col("earlier") + F.col("operations")).alias("operations"),
     )
-    alerts.upsert(batch_id, totals.where(F.col("operations") >= minimum))
+    with shuffles_sized_for(totals):
+        alerts.upsert(batch_id, totals.where(F.col("operations") >= minimum))

@@ -5,6 +5,8 @@ import pytest
 from girowatch.plans.catalog import QUERIES, sql_of
 from girowatch.session import INITIAL_PARTITIONS, shuffles_sized_for
 from girowatch.sources.tables import KeyedTable
+from girowatch.streaming.grace import watch_closing_windows
+from girowatch.streaming.run import StreamRun
 from tests.support import assert_matches_sql, deliver, logged, settings, task_metrics, transfer, user, write_bank
 
 TRANSFERS, CLIENTS = 1200, 150
@@ -105,3 +107,30 @@ def test_small_input_and_a_session_with_its_own_number_are_left_alone(spark):
         with shuffles_sized_for(spark.range(5000)):
             assert spark.conf.get(INITIAL_PARTITIONS) == "3"
         assert spark.conf.get(INITIAL_PARTITIONS) == "3"
+
+
+@pytest.fixture
+def small_slices(split_keys, monkeypatch):
+    """Split small keys by a sample that is small too; at its usual size it would hold nearly all of these rows."""
+    monkeypatch.setattr("girowatch.operators.ordered.SAMPLES_PER_TASK", 32)
+
+
+def test_records_taken_from_waiting_files_are_shuffled_by_more_tasks(spark, tmp_path, small_slices):
+    records = logged([transfer(f"payer {n}", f"payee {n // 2}", second=n // 2) for n in range(TRANSFERS)])
+    data_dir = write_bank(tmp_path, transfer_log=records[-1:])
+    deliver(tmp_path, "transfer_log", records[:-1])
+    paths, jobs = [f"{data_dir}/{name}" for name in ("transfer_log.parquet", "alerts", "lateness")], []
+
+    def follow() -> None:
+        with StreamRun(spark, f"{data_dir}/progress", files_per_batch=1) as run:
+            jobs.append(watch_closing_windows(run, *paths))
+
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, follow)) < TRANSFERS / 5
+    assert assert_matches_sql(jobs[0].alerts.read(), data_dir, sql_of("window_count_with_grace")) == TRANSFERS / 2
+
+
+@pytest.mark.parametrize("name", ["window_count_with_grace", "alert_too_many_operations", "stream_daily_alert_digest"])
+def test_many_earlier_counts_are_shuffled_by_more_tasks_even_for_one_late_record(spark, tmp_path, busy_dir, name):
+    QUERIES[name](spark, busy_dir, f"{busy_dir}/out")
+    deliver(tmp_path, "transfer_log", logged([transfer("payer 7", "payee 7", second=8)], TRANSFERS))
+    assert_spread(spark, name, busy_dir)
