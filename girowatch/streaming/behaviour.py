@@ -22,6 +22,7 @@ from girowatch.operators.patterns import (
 from girowatch.operators.records import between_clients, keyed
 from girowatch.operators.throttle import throttle
 from girowatch.schemas import ENVELOPE, EVENT_ORDER
+from girowatch.session import shuffles_sized_for
 from girowatch.sources.scratch import materialize, store
 from girowatch.sources.tables import AT_TS, History, KeyedTable, Label
 from girowatch.streaming.inputs import transfers_in
@@ -129,7 +130,8 @@ def notify_of_big_amounts(
         disturbed, stride = Stretches(["rec_key"], spans(arrived), spans(pausing, after=pause)), pause
         while True:
             nearby = disturbed.widened(NO_TIME, pause).of(history)
-            beyond = store(nearby.subtract(disturbed.of(history)), size=F.count("*"))
+            with shuffles_sized_for(nearby):
+                beyond = store(nearby.subtract(disturbed.of(history)), size=F.count("*"))
             if not beyond.figures["size"]:
                 return disturbed
             stride *= 4

@@ -134,3 +134,9 @@ def test_many_earlier_counts_are_shuffled_by_more_tasks_even_for_one_late_record
     QUERIES[name](spark, busy_dir, f"{busy_dir}/out")
     deliver(tmp_path, "transfer_log", logged([transfer("payer 7", "payee 7", second=8)], TRANSFERS))
     assert_spread(spark, name, busy_dir)
+
+
+def test_a_quiet_pause_is_sought_among_many_alerts_by_more_tasks(spark, tmp_path, busy_dir):
+    QUERIES["stream_alert_throttle"](spark, busy_dir, f"{busy_dir}/out")
+    deliver(tmp_path, "transfer_log", logged([transfer("payer 7", "payee 7", 16007.0, second=2)], TRANSFERS))
+    assert_spread(spark, "stream_alert_throttle", busy_dir)
