@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from girowatch.functions.evaluation import computed_once
-from girowatch.session import input_bytes, shuffle_partitions
+from girowatch.session import initial_partitions, input_bytes, shuffle_partitions
 from girowatch.sources.scratch import Stored, store
 
 # A task sorts this many rows in about a second, so smaller keys are never split. The setting overrides it.
@@ -27,6 +27,8 @@ _BYTES_PER_ROW = 16
 
 SAMPLES_PER_TASK = 128
 SLICES_PER_TASK = 16
+# Adaptive execution gives a task about this many partitions of a shuffle that was sized for a large input.
+_PARTITIONS_PER_TASK = 4
 # Bounds the sample that is sorted and both broadcasts. The pilot sample, which stays on the executors, is a fixed
 # share of the input: ``SAMPLES_PER_TASK`` in ``MIN_SPLIT_ROWS``.
 MAX_CUTS = 160_000
@@ -205,7 +207,8 @@ class Slices:
 def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Stored | None:
     """Each oversized key with its number and the ``_cuts`` at which its slices start; None if there is none."""
     spark = rows.sparkSession
-    tasks = min(shuffle_partitions(spark), MAX_CUTS // SLICES_PER_TASK)
+    shuffling = max(shuffle_partitions(spark), initial_partitions(spark) // _PARTITIONS_PER_TASK)
+    tasks = min(shuffling, MAX_CUTS // SLICES_PER_TASK)
     min_rows = int(spark.conf.get(MIN_SPLIT_SETTING, str(MIN_SPLIT_ROWS)))
     if input_bytes(rows) < min_rows * _BYTES_PER_ROW:
         return None

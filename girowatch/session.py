@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def initial_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle now starts with, before adaptive execution merges the small ones."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or shuffle_partitions(spark))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files that a DataFrame reads, known without running it; huge for other sources."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -140,3 +140,23 @@ def test_a_quiet_pause_is_sought_among_many_alerts_by_more_tasks(spark, tmp_path
     QUERIES["stream_alert_throttle"](spark, busy_dir, f"{busy_dir}/out")
     deliver(tmp_path, "transfer_log", logged([transfer("payer 7", "payee 7", 16007.0, second=2)], TRANSFERS))
     assert_spread(spark, "stream_alert_throttle", busy_dir)
+
+
+@pytest.fixture
+def lopsided_dir(tmp_path) -> str:
+    """One payer and payee have 45% of the transfers: less than a fair share of two tasks, but far more than of many."""
+    clients = [0 if n % 20 < 9 else 1 + n % (CLIENTS - 1) for n in range(TRANSFERS)]
+    records = logged(
+        [
+            transfer(f"payer {client}", f"payee {client}", 16000.0 + n, location=f"town {n}", second=n)
+            for n, client in enumerate(clients)
+        ]
+    )
+    data_dir = write_bank(tmp_path, user_log=logged([user(f"payee {n}", "Metz") for n in range(CLIENTS)]))
+    for first in range(0, TRANSFERS, CLIENTS):
+        deliver(tmp_path, "transfer_log", records[first : first + CLIENTS])
+    return data_dir
+
+
+def test_the_hops_of_a_busy_user_are_found_by_more_tasks_in_a_large_batch(spark, lopsided_dir, small_slices):
+    assert_spread(spark, "stream_location_hops", lopsided_dir)
