@@ -151,7 +151,9 @@ def _follow_with_users(
 
         history.append(batch_id, keyed(transfers))
         versions.upsert(batch_id, user_records)
-        Revision(table, compute, disturb).absorb(history, batch_id)
+        # However small the batch, its users are sought among all stored user records.
+        with shuffles_sized_for(versions.read()):
+            Revision(table, compute, disturb).absorb(history, batch_id)
 
     run.each_batch(name, [transfers_in(transfer_log), user_records_in(user_log)], revise, [table])
     return table

@@ -160,3 +160,16 @@ def lopsided_dir(tmp_path) -> str:
 
 def test_the_hops_of_a_busy_user_are_found_by_more_tasks_in_a_large_batch(spark, lopsided_dir, small_slices):
     assert_spread(spark, "stream_location_hops", lopsided_dir)
+
+
+def assert_users_are_spread(spark, folder, name: str) -> None:
+    """Run a query on many users, and then again on one further transfer."""
+    users = logged([user(f"payee {n}", "Metz") for n in range(3 * TRANSFERS)])
+    data_dir = write_bank(folder, transfer_log=logged([transfer("payer 1", "payee 1", second=1)]), user_log=users)
+    QUERIES[name](spark, data_dir, f"{data_dir}/out")
+    deliver(folder, "transfer_log", logged([transfer("payer 7", "payee 7", second=8)], TRANSFERS))
+    assert_spread(spark, name, data_dir)
+
+
+def test_many_user_records_are_searched_by_more_tasks_even_for_one_transfer(spark, tmp_path):
+    assert_users_are_spread(spark, tmp_path, "stream_location_alert_as_of")
