@@ -13,11 +13,14 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+_SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+
 # Used unless the caller or ``spark-submit`` says otherwise.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # With few partitions, even a key with a third of all rows stays under the default of five times the median.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    _SKEW_FACTOR: "2",
     # A join whose smaller side has partitions up to this size is done by hashing, without sorting either side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM interprets longer methods, which is far slower than giving up whole-stage code for that stage.
@@ -52,6 +55,12 @@ def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def hot_key_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a join splits a hot key as soon as it outgrows the size that the session's tasks aim at."""
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {_SKEW_FACTOR: SQL_DEFAULTS[_SKEW_FACTOR], _SKEW_THRESHOLD: task_size}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

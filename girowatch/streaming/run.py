@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from girowatch.errors import ProgressMismatch
 from girowatch.functions.times import interval
 from girowatch.operators.records import fail_unless
-from girowatch.session import set_if_unset, shuffles_sized_for
+from girowatch.session import hot_key_defaults, set_if_unset, shuffles_sized_for
 from girowatch.sources.logs import stream_log
 from girowatch.sources.scratch import materialize, scratch_scope
 from girowatch.sources.tables import AppendTable, KeyedTable, Output, Step, no_rows
@@ -87,7 +87,7 @@ class StreamRun:
 
     def __enter__(self) -> "StreamRun":
         with _starting:
-            self._defaulted = set_if_unset(self.spark, TABLE_DEFAULTS)
+            self._defaulted = set_if_unset(self.spark, {**TABLE_DEFAULTS, **hot_key_defaults(self.spark)})
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:

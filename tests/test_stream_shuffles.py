@@ -173,3 +173,9 @@ def assert_users_are_spread(spark, folder, name: str) -> None:
 
 def test_many_user_records_are_searched_by_more_tasks_even_for_one_transfer(spark, tmp_path):
     assert_users_are_spread(spark, tmp_path, "stream_location_alert_as_of")
+
+
+def test_the_transfers_of_a_busy_user_are_joined_by_several_tasks(spark, lopsided_dir):
+    before = spark.conf.getAll
+    assert_spread(spark, "alert_different_location", lopsided_dir)
+    assert spark.conf.getAll == before
