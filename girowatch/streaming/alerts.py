@@ -86,7 +86,9 @@ def keep_enriched(
     alert_tables = [] if alerts is None else [enriched_table(run.spark, alerts)]
 
     def join_and_alert(batch_id: int, transfers: DataFrame) -> None:
-        joined.append(batch_id, enrich(keyed(transfers), users.read()))
+        records = enrich(keyed(transfers), users.read())
+        with shuffles_sized_for(records):
+            joined.append(batch_id, records)
         for table in alert_tables:
             table.append(batch_id, away_from_home(joined.read([batch_id])))
 
@@ -190,7 +192,9 @@ def keep_daily_digests(run: StreamRun, transfer_log: str, user_log: str, digests
     turns_burst = (earlier < BURST_OPERATIONS) & (earlier + F.col("operations") >= BURST_OPERATIONS)
 
     def add(batch_id: int, transfers: DataFrame) -> None:
-        counts.append(batch_id, count_windows(with_user(transfers, users.read(), how="left"), BURST_WINDOW, *flags))
+        located = with_user(transfers, users.read(), how="left")
+        with shuffles_sized_for(located):
+            counts.append(batch_id, count_windows(located, BURST_WINDOW, *flags))
         windows = with_earlier_counts(counts, batch_id).withColumn("burst_alerts", turns_burst.cast("long"))
         days = windows.where(F.greatest(*kinds) > 0).groupBy("rec_key", period_start("ts", DAY).alias("day_start"))
         midnights = Hours([first - first % 24, last - last % 24] for first, last in counts.hours([batch_id]).ranges)

@@ -179,3 +179,8 @@ def test_the_transfers_of_a_busy_user_are_joined_by_several_tasks(spark, lopside
     before = spark.conf.getAll
     assert_spread(spark, "alert_different_location", lopsided_dir)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("name", ["stream_enrich_transfer_user", "stream_daily_alert_digest"])
+def test_a_large_user_table_is_joined_by_more_tasks_even_for_one_transfer(spark, tmp_path, name):
+    assert_users_are_spread(spark, tmp_path, name)
