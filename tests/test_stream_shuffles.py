@@ -184,3 +184,7 @@ def test_the_transfers_of_a_busy_user_are_joined_by_several_tasks(spark, lopside
 @pytest.mark.parametrize("name", ["stream_enrich_transfer_user", "stream_daily_alert_digest"])
 def test_a_large_user_table_is_joined_by_more_tasks_even_for_one_transfer(spark, tmp_path, name):
     assert_users_are_spread(spark, tmp_path, name)
+
+
+def test_the_sessions_of_a_busy_payer_are_found_by_more_tasks_in_a_large_batch(spark, lopsided_dir, small_slices):
+    assert_spread(spark, "stream_activity_sessions", lopsided_dir)
