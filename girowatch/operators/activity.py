@@ -6,23 +6,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from girowatch.functions.times import period_number, shifted
-from girowatch.operators.ordered import Slices, highest, previous
+from girowatch.operators.ordered import SPLIT_KEY, Slices, highest, previous
 from girowatch.schemas import EVENT_ORDER
 
 SESSION_GAP = timedelta(minutes=5)
 DORMANCY = timedelta(days=14)
 
+# Sorting transfers and counting each session's distinct payees takes about forty times their stored size in memory.
+_SESSION_BYTES_PER_TASK = 8 * 2**20
+
 
 def sessions(transfers: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each debtor's runs of transfers that are at most ``gap`` apart."""
     payments = transfers.select(*EVENT_ORDER, "debtor", "credit")
-    slices = Slices(payments, ["debtor"], EVENT_ORDER)
-    paced = slices.running(payments, before=previous("ts"))
+    slices = Slices(payments, ["debtor"], EVENT_ORDER, _SESSION_BYTES_PER_TASK)
+    paced = slices.running(slices.spread(payments), payments, before=previous("ts"))
     opens = F.isnull("before") | (F.col("ts") > shifted("before", gap))
     dated = slices.running(paced, started_at=highest(F.when(opens, F.col("ts"))))
-    return dated.groupBy("debtor", "started_at").agg(
+    if not slices.is_split:
+        return _session_totals(dated, ["debtor"])
+    # Only the sessions of a split debtor can lie in several tasks. The others are summed up without another shuffle.
+    whole = _session_totals(dated.where(F.isnull(SPLIT_KEY)), slices.columns)
+    return whole.union(_session_totals(dated.where(F.isnotnull(SPLIT_KEY)), ["debtor"]))
+
+
+def _session_totals(dated: DataFrame, keys: list[str]) -> DataFrame:
+    totals = dated.groupBy(*keys, "started_at").agg(
         F.max("ts").alias("ended_at"), F.count("*").alias("operations"), F.count_distinct("credit").alias("payees")
     )
+    return totals.select("debtor", "started_at", "ended_at", "operations", "payees")
 
 
 def active_spans(transfers: DataFrame, silence: timedelta = DORMANCY) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from girowatch.functions.evaluation import computed_once
-from girowatch.session import initial_partitions, input_bytes, shuffle_partitions
+from girowatch.session import initial_partitions, input_bytes, shuffle_partitions, tasks_for
 from girowatch.sources.scratch import Stored, store
 
 # A task sorts this many rows in about a second, so smaller keys are never split. The setting overrides it.
@@ -112,13 +112,15 @@ class Slices:
     """A division of each key's rows into consecutive slices that are small enough for one task.
 
     Successive ``running`` calls on one instance share a single shuffle. With no keys, all rows form one
-    sequence. Rows that tie in ``order`` stay in one slice.
+    sequence. Rows that tie in ``order`` stay in one slice. Work that needs much memory for each row can name the
+    ``bytes_per_task`` of the rows' files that it bears, and ``spread`` the rows over tasks of that size.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], bytes_per_task: int | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = _choose_cuts(rows, self.keys, self.order)
+        self._tasks = tasks_for(rows, bytes_per_task) if bytes_per_task and input_bytes(rows) > bytes_per_task else 0
+        self._cuts = _choose_cuts(rows, self.keys, self.order, self._tasks)
         self.is_split = self._cuts is not None
         self.columns = [*keys, *_SLICE] if self.is_split else self.keys
 
@@ -165,6 +167,13 @@ class Slices:
             return self.tag(rows)
         return self.tag(rows).repartition(*self.columns)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Like ``tag``, but more than ``bytes_per_task`` go to tasks that adaptive execution does not merge.
+
+        ``running`` shares that shuffle.
+        """
+        return self.tag(rows).repartition(self._tasks, *self.columns) if self._tasks else self.tag(rows)
+
     def running(self, rows: DataFrame, sources: DataFrame | None = None, **aggregates: Running) -> DataFrame:
         """Add one column per named aggregate. The slice stays, for further calls.
 
@@ -204,10 +213,10 @@ class Slices:
         return slices.join(F.broadcast(summaries), _SLICE, "left").coalesce(1).select(*_SLICE, *inherited)
 
 
-def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> Stored | None:
+def _choose_cuts(rows: DataFrame, keys: list[str], order: list[str], min_tasks: int) -> Stored | None:
     """Each oversized key with its number and the ``_cuts`` at which its slices start; None if there is none."""
     spark = rows.sparkSession
-    shuffling = max(shuffle_partitions(spark), initial_partitions(spark) // _PARTITIONS_PER_TASK)
+    shuffling = max(shuffle_partitions(spark), initial_partitions(spark) // _PARTITIONS_PER_TASK, min_tasks)
     tasks = min(shuffling, MAX_CUTS // SLICES_PER_TASK)
     min_rows = int(spark.conf.get(MIN_SPLIT_SETTING, str(MIN_SPLIT_ROWS)))
     if input_bytes(rows) < min_rows * _BYTES_PER_ROW:

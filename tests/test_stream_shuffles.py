@@ -2,6 +2,8 @@
 
 import pytest
 
+from girowatch.operators.activity import sessions
+from girowatch.plans.bank import Bank
 from girowatch.plans.catalog import QUERIES, sql_of
 from girowatch.session import INITIAL_PARTITIONS, shuffles_sized_for
 from girowatch.sources.tables import KeyedTable
@@ -188,3 +190,33 @@ def test_a_large_user_table_is_joined_by_more_tasks_even_for_one_transfer(spark,
 
 def test_the_sessions_of_a_busy_payer_are_found_by_more_tasks_in_a_large_batch(spark, lopsided_dir, small_slices):
     assert_spread(spark, "stream_activity_sessions", lopsided_dir)
+
+
+@pytest.fixture
+def small_session_tasks(monkeypatch):
+    monkeypatch.setattr("girowatch.operators.activity._SESSION_BYTES_PER_TASK", 2048, raising=False)
+
+
+def test_the_tasks_that_sum_up_sessions_are_not_merged_into_large_ones(spark, busy_dir, small_session_tasks):
+    merging_all = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with settings(spark, merging_all):
+        assert_spread(spark, "stream_activity_sessions", busy_dir)
+
+
+def test_only_a_busy_payer_is_shuffled_again_for_its_sessions(spark, tmp_path, small_slices, small_session_tasks):
+    name, ordinary = "stream_activity_sessions", TRANSFERS * 5 // 6
+    payers = [f"payer {n}" if n % 6 else "busy payer" for n in range(TRANSFERS)]
+    records = [transfer(payer, f"payee {n % 7}", second=n + n // 600 * 400) for n, payer in enumerate(payers)]
+    data_dir = write_bank(tmp_path, transfer_log=logged(records))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        found = sessions(Bank(spark, data_dir).transfers())
+        tasks = task_metrics(spark, found.collect)
+    assert TRANSFERS < sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 2 * TRANSFERS
+    assert assert_matches_sql(found, data_dir, sql_of(name)) == ordinary + 2
+
+    QUERIES[name](spark, data_dir, f"{data_dir}/out")
+    deliver(tmp_path, "transfer_log", logged([transfer("busy payer", "payee 7", second=800)], TRANSFERS))
+    assert assert_matches_sql(QUERIES[name](spark, data_dir, f"{data_dir}/out"), data_dir, sql_of(name)) == ordinary + 1
