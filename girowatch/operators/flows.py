fifo_fund_matching: store and reread only the busy accounts

Symptom: One account too busy for a task made the job read nine times as many rows as the log holds.
Evidence: With a fifth of 2.4 million transfers between two accounts, the 4.8 million stretches of all accounts were stored, scanned three more times and shuffled again.
Fix: Finish ordinary accounts in their first shuffle, over twice as many tasks since each sorts twice, and store and slice only the busy ones.
Effect: at 1 GB of input CPU 1305 -> 1168 s, shuffle 3.41 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.18 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 5174 -> 3964 s, shuffle 20.44 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 13.17 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 1290 -> 854 s, shuffle 3.41 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.18 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -13,7 +13,7 @@ from girowatch.operators.enrich import with_user_in_force
 from girowatch.operators.ordered import Slices, latest, running, total
 from girowatch.operators.records import between_clients
 from girowatch.schemas import EVENT_ORDER, POSITION
-from girowatch.session import tasks_for
+from girowatch.session import FILE_BYTES_PER_PARTITION, initial_partitions, tasks_for
 from girowatch.sources.scratch import materialize
 
 # Grouped by debtor, transfers take over ten times as much memory as their files do.
@@ -57,12 +57,24 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
 
     Both sides are laid end to end along the money axis. Two stretches overlap exactly if one starts inside
     the other, so each stretch need only look at the last opposite one to start: no pairs are tried.
+
+    An ordinary account is finished in one shuffle. Only those too busy for one task are stored and read again.
     """
     payments = in_cents(between_clients(transfers).where(is_payment())).where(F.col("amount") > 0)
-    incoming, size = F.col("incoming"), F.col("size")
     sides = legs(payments.withColumn("size", F.col("amount")))
-    entries = sides.select("client", *EVENT_ORDER, is_credit().alias("incoming"), size)
+    entries = sides.select("client", *EVENT_ORDER, is_credit().alias("incoming"), "size")
     by_time = Slices(entries, ["client"], EVENT_ORDER)
+    if not by_time.is_split:
+        return _overlaps(entries, by_time)
+    unsplit, ordinary, busy = by_time.apart(entries)
+    # A task sorts its whole accounts twice, by time and by money, so it is given half as many rows.
+    tasks = 2 * max(tasks_for(entries, FILE_BYTES_PER_PARTITION), initial_partitions(entries.sparkSession))
+    return _overlaps(ordinary.repartition(tasks, "client"), unsplit).union(_overlaps(materialize(busy), by_time))
+
+
+def _overlaps(entries: DataFrame, by_time: Slices) -> DataFrame:
+    """The matches among all the ``entries`` of some accounts."""
+    incoming, size = F.col("incoming"), F.col("size")
     summed = by_time.running(entries, received=total(F.when(incoming, size)), spent=total(F.when(~incoming, size)))
     end = F.when(incoming, F.col("received")).otherwise(F.col("spent"))
     stretches = summed.select("client", "incoming", (end - size).alias("start"), end.alias("end"), *POSITION)

@@ -132,6 +132,14 @@ class Slices:
         whole.order = list(order)
         return whole
 
+    def apart(self, rows: DataFrame) -> tuple["Slices", DataFrame, DataFrame]:
+        """Where some key is split: slices that leave every key whole, the rows that they suit, and the other rows."""
+        whole = copy(self)
+        whole._cuts, whole.is_split, whole.columns = None, False, self.keys
+        marked = self._with_cuts(rows, self._cuts.rows.drop("_cuts"))
+        is_whole = F.isnull(SPLIT_KEY)
+        return whole, marked.where(is_whole).select(*rows.columns), self.tag(rows).where(~is_whole)
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add what the keys need to make up ``columns``, which name each row's slice."""
         if not self.is_split or SPLIT_KEY in rows.columns:
