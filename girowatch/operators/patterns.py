stream_returned_transfers: drop one-way payments before seeking returns

Symptom: The job read six times as many rows as the log holds and shuffled every payment twice.
Evidence: The hot-key sample and the as-of search each scanned the history twice, once per direction, though only 39,351 of 2,375,616 payments had an amount that also went the other way.
Fix: Keep those payments in one pass, sliced for busy pairs, store them, and run the same search over them alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 624 -> 529 s, shuffle 2.96 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2455 -> 1585 s, shuffle 17.75 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 29.06 -> 19.20 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 648 -> 462 s, shuffle 2.96 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.17 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,9 +10,10 @@ from girowatch.functions.money import as_doubles, exceeds, is_payment, to_cents
 from girowatch.functions.times import DAY, HOUR, MINUTE, interval, micros, period_start, shifted, utc_day
 from girowatch.operators.alerts import BIG_AMOUNT, BURST_OPERATIONS, BURST_WINDOW
 from girowatch.operators.joins import as_of, span_totals
-from girowatch.operators.ordered import following, previous, row_count, running
+from girowatch.operators.ordered import SPLIT_KEY, Slices, following, previous, row_count, running
 from girowatch.operators.records import between_clients, keyed
 from girowatch.schemas import EVENT_ORDER, POSITION
+from girowatch.sources.scratch import materialize
 
 SPENDING_STEP = 15 * MINUTE
 
@@ -155,8 +156,12 @@ def location_hops(transfers: DataFrame, within: timedelta = 10 * MINUTE) -> Data
 
 
 def returned_transfers(transfers: DataFrame, within: timedelta = HOUR) -> DataFrame:
-    """Payments whose very amount was sent back soon afterwards, each with its first such return."""
+    """Payments whose very amount was sent back soon afterwards, each with its first such return.
+
+    The search reads a payment several times, so those whose amount only ever went one way are dropped first.
+    """
     payments = between_clients(transfers).where(is_payment()).select(*POSITION, "ts", "debtor", "credit", "amount")
+    payments = materialize(_paid_both_ways(payments))
     reversed_payments = payments.select(
         *EVENT_ORDER,
         F.col("credit").alias("debtor"),
@@ -172,3 +177,18 @@ def returned_transfers(transfers: DataFrame, within: timedelta = HOUR) -> DataFr
         F.col("back.log_partition").alias("return_partition"),
         F.col("back.ts").alias("return_ts"),
     )
+
+
+def _paid_both_ways(payments: DataFrame) -> DataFrame:
+    """At least the payments whose amount also went the other way between their two parties, at any time.
+
+    Groups whose hashes collide are judged together, and those too large for one task are kept unjudged.
+    """
+    parties = F.least("debtor", "credit"), F.greatest("debtor", "credit")
+    grouped = payments.withColumn("_group", F.xxhash64(*parties, "amount"))
+    slices = Slices(grouped, ["_group"], EVENT_ORDER)
+    group = Window.partitionBy(*slices.columns)
+    is_kept = F.min("debtor").over(group) != F.max("debtor").over(group)
+    if slices.is_split:
+        is_kept |= F.isnotnull(SPLIT_KEY)
+    return slices.tag(grouped).withColumn("_is_kept", is_kept).where("_is_kept").select(*payments.columns)
